@@ -7,7 +7,7 @@ from callweave.archive import open_archive
 from callweave.functions.conditions import total
 from callweave.functions.text import word_count
 from callweave.operators.sequence import accumulate, running_max, with_previous
-from callweave.plans.graph import stack
+from callweave.operators.stacking import stack
 from callweave.session import for_each
 from callweave.sources.schemas import ANALYSTS, EXECUTIVES
 from callweave.storage.warehouse import Warehouse
@@ -95,7 +95,7 @@ def assign_questions(turns: DataFrame) -> DataFrame:
     it. Statements without a position take no part in the conversation.
     """
     ordered = turns.where(F.col("statement_order").isNotNull()).select(
-        "keydevid", "statement_order", "statement_id", "person_id", "speaker_type"
+        "companyid", "keydevid", "statement_order", "statement_id", "person_id", "speaker_type"
     )
     executive = F.col("speaker_type").eqNullSafe(EXECUTIVES)
     question = F.when(F.col("speaker_type") == ANALYSTS, F.col("statement_id"))

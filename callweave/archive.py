@@ -93,8 +93,9 @@ class Archive(ABC):
         return joined.withColumnsRenamed(_RESEARCH_NAMES)
 
     def with_text(self, turns: DataFrame) -> DataFrame:
-        """Add ``text`` to rows that hold a ``statement_id``. Filter them first where possible."""
-        return turns.join(self.transcripts.texts.toDF("statement_id", "text"), "statement_id")
+        """Add ``text`` to rows with a ``companyid`` and ``statement_id``. Filter them first."""
+        worded = self.transcripts.with_text(turns.withColumnRenamed("statement_id", COMPONENT))
+        return worded.withColumnsRenamed({COMPONENT: "statement_id", "componenttext": "text"})
 
 
 class DerivedArchive(Archive):

@@ -6,48 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callweave.archive import open_archive
-from callweave.functions.conditions import first_that_applies
 from callweave.operators.joins import salted_join
-from callweave.plans.companies import (
-    DEFAULT_SINCE,
-    build_companies,
-    latest_names,
-    located_profiles,
-    main_industries,
-    shortest_symbols,
-)
-from callweave.plans.graph import node_keys, stack, transcript_edges
+from callweave.operators.stacking import stack
+from callweave.plans.companies import DEFAULT_SINCE, build_companies, company_facts
+from callweave.plans.graph import node_keys, transcript_edges
 from callweave.plans.statements import POSITION, company_listings, newest_passages, published_versions
-from callweave.sources.schemas import MASTER_SOURCES, UPSTREAM_SOURCES
+from callweave.sources.schemas import UPSTREAM_SOURCES
 from callweave.sources.tables import Sources
 from callweave.storage.scratch import materialize
 
 
 def company_drop_reasons(spark: SparkSession, source_dir: str, *, since: date = DEFAULT_SINCE) -> DataFrame:
     """Explain why a company with transcripts is not in the master, and how many calls that costs."""
-    sources = Sources.at(spark, source_dir).check(*MASTER_SOURCES)
+    sources = Sources.at(spark, source_dir)
+    facts = company_facts(sources, since).select("companyid", "reason", F.lit(True).alias("known"))
     recent_call = F.when(F.col("mostimportantdateutc") >= F.lit(since), F.col("keydevid"))
-    facts = (
+    # A company with old listings and nothing else has no facts at all.
+    reason = F.when(F.col("known"), F.col("reason")).otherwise("no_recent_call")
+    return (
         sources["transcript_detail"]
-        .where(F.col("companyid").isNotNull())
         .groupBy("companyid")
         .agg(F.count_distinct(recent_call).alias("calls_lost"))
-        .join(latest_names(sources, since).withColumn("recent", F.lit(True)), "companyid", "left")
-        .join(shortest_symbols(sources), "companyid", "left")
-        .join(located_profiles(sources).withColumn("profiled", F.lit(True)), "companyid", "left")
-        .join(main_industries(sources), "companyid", "left")
-    )
-    reason = first_that_applies(
-        no_recent_call=F.isnull("recent"),
-        no_symbol=F.isnull("symbol"),
-        no_profile=F.isnull("profiled"),
-        no_country=F.isnull("country"),
-        no_industry=F.isnull("industry"),
-        null_city=F.isnull("city"),
-        null_status=F.isnull("companystatustypeid"),
-        null_name=F.isnull("companyname"),
+        .join(facts, "companyid", "left")
+        .select("companyid", reason.alias("reason"), "calls_lost")
+        .dropna()
     )
-    return facts.select("companyid", reason.alias("reason"), "calls_lost").dropna()
 
 
 def duplicate_component_counts(
@@ -61,10 +44,11 @@ def duplicate_component_counts(
     """
     sources = Sources.at(spark, source_dir).check(*UPSTREAM_SOURCES)
     listings = company_listings(sources, materialize(build_companies(sources, since)), since)
-    spoken = sources["transcript_component"].join(sources["component_person"], "transcriptcomponentid")
+    speaker_rows = sources["component_person"].groupBy("transcriptcomponentid").count()
+    spoken = sources["transcript_component"].join(speaker_rows, "transcriptcomponentid")
     joined = (
         published_versions(sources, listings)
-        .join(spoken.groupBy("transcriptid").count(), "transcriptid")
+        .join(spoken.groupBy("transcriptid").agg(F.sum("count").alias("count")), "transcriptid")
         .groupBy("companyid")
         .agg(F.sum(F.col("listings") * F.col("count")).alias("joined_rows"))
     )

@@ -9,8 +9,8 @@ from callweave.functions.conditions import total
 from callweave.functions.text import is_blank
 from callweave.operators.joins import salted_join
 from callweave.operators.keys import repeated_keys
-from callweave.plans.companies import active_symbols
-from callweave.plans.graph import stack
+from callweave.operators.stacking import stack
+from callweave.plans.companies import active_symbols, shortest_symbol
 from callweave.plans.speakers import SPEAKER_SOURCES
 from callweave.sources.schemas import UPSTREAM_SOURCES
 from callweave.sources.tables import Sources
@@ -92,14 +92,13 @@ def symbol_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     characters, the usual length of a ticker, and counts the other companies that get the same.
     """
     sources = Sources.at(spark, source_dir).check("company_profile", "company_symbol")
-    length = F.length("symbol")
     choices = (
         active_symbols(sources)
         .groupBy("companyid")
         .agg(
             F.count_distinct("symbol").alias("active_symbols"),
-            F.min(F.struct(length, "symbol"))["symbol"].alias("symbol"),
-            F.min(F.when(length == 4, F.col("symbol"))).alias("four_char_symbol"),
+            shortest_symbol().alias("symbol"),
+            F.min(F.when(F.length("symbol") == 4, F.col("symbol"))).alias("four_char_symbol"),
         )
     )
     companies = sources["company_profile"].select("companyid").join(choices, "companyid", "left")

@@ -12,14 +12,17 @@ from pathlib import Path
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
-def definition(name: str) -> str:
-    """Return one self-contained query over the source tables."""
-    texts = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+def definition(name: str, **replacements: str) -> str:
+    """Return one self-contained query over the source tables.
+
+    ``replacements`` gives other SQL for any of the definitions that it builds on.
+    """
+    paths = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
     bodies, uses, pending = {}, {}, [name]
     while pending:
         current = pending.pop()
         if current not in bodies:
-            bodies[current] = texts[current].read_text(encoding="utf-8")
+            bodies[current] = replacements.get(current) or paths[current].read_text(encoding="utf-8")
             uses[current] = [used for line in _USES.findall(bodies[current]) for used in line.split(", ")]
             pending += uses[current]
     order = TopologicalSorter(uses).static_order()

@@ -14,9 +14,9 @@ from callweave.loaders.masters import (
     store_companies,
 )
 from callweave.loaders.run import Run
+from callweave.operators.stacking import stack
 from callweave.plans.calls import CALL_COLUMNS, call_candidates, listings_from, skipped_candidates
 from callweave.plans.companies import DEFAULT_SINCE
-from callweave.plans.graph import stack
 
 # The companystatustypeid of a company that is still in business.
 OPERATING = 1

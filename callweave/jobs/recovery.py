@@ -12,13 +12,8 @@ from callweave.loaders.transcripts import fetch_transcripts, load_transcripts
 from callweave.operators.joins import salted_join
 from callweave.operators.ranking import keep_first
 from callweave.operators.sequence import number_rows
-from callweave.plans.graph import (
-    MASTER_KINDS,
-    TRANSCRIPT_KINDS,
-    as_participant_nodes,
-    row_counts,
-    transcript_nodes,
-)
+from callweave.operators.stacking import row_counts
+from callweave.plans.graph import MASTER_KINDS, TRANSCRIPT_KINDS, as_participant_nodes, transcript_nodes
 from callweave.plans.statements import PERSON, company_status
 from callweave.session import together
 from callweave.sources.failure_lists import listed_failures, logged_failures

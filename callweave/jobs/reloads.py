@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from callweave.archive import DerivedArchive
 from callweave.loaders.masters import highest_id, insert_new, store_calls, store_companies
 from callweave.loaders.run import Run
+from callweave.operators.stacking import stack
 from callweave.plans.companies import build_companies
-from callweave.plans.graph import KINDS, NODES, Graph, key_of, stack
+from callweave.plans.graph import KINDS, NODES, Graph, key_of
 from callweave.session import for_each, together
 from callweave.sources.schemas import MASTER_SOURCES, UPSTREAM_SOURCES
 from callweave.sources.tables import Sources

@@ -16,6 +16,7 @@ from callweave.plans.statements import (
     COMPONENT,
     STATEMENT_ORDER,
     build_transcripts,
+    narrowed_to,
     newest_passages,
     participants_of,
     participations_of,
@@ -80,7 +81,7 @@ def export_one_company(
     """
     run = Run.open(spark, source_dir, warehouse_dir, since)
     listings = listings_from(run.sources, since).where(F.col("companyid") == companyid)
-    transcripts = build_transcripts(run.sources, listings)
+    transcripts = build_transcripts(narrowed_to(run.sources, listings), listings)
     if transcripts.passages.isEmpty():
         log.warning("no data for company %d", companyid)
 

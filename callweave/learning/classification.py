@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from callweave.learning.text_classifier import TextClassifier, accuracy_report, labels_in
 from callweave.operators.joins import salted_join
 from callweave.plans.calls import listings_from
-from callweave.plans.companies import main_industries
+from callweave.plans.companies import industry_tags, main_industry
 from callweave.plans.speakers import SPEAKER_SOURCES, version_companies
 from callweave.session import together
 from callweave.sources.schemas import ANALYSTS, EXECUTIVES, OPERATOR
@@ -82,11 +82,11 @@ def predict_company_sector(
     sources.check("transcript_detail", "transcript_component", "company_industry", "industry_sic")
     warehouse, texts = Warehouse(spark, warehouse_dir), _texts(sources)
     listed = version_companies(sources)
+    sector = main_industry()["siccode"].substr(1, 1).alias("label")
     companies = (
         listed.groupBy("companyid")
         .agg(F.least(F.lit(1.0), _FULL_WEIGHT_VERSIONS / F.count("*")).alias("weight"))
-        .join(main_industries(sources), "companyid", "left")
-        .select("companyid", "weight", F.substring("siccode", 1, 1).alias("label"))
+        .join(industry_tags(sources).groupBy("companyid").agg(sector), "companyid", "left")
     )
     versions = materialize(salted_join(listed, companies, ["companyid"], spread_by=["transcriptid"]))
     unknown = (F.col("companyid") % held_out_one_in == 0) | F.col("label").isNull()

@@ -7,7 +7,7 @@ from callweave.operators.joins import salted_join
 from callweave.operators.ranking import top_k
 from callweave.operators.sequence import number_rows
 from callweave.operators.similarity import nearest_sets
-from callweave.plans.graph import stack
+from callweave.operators.stacking import stack
 from callweave.plans.speakers import build_coverage
 from callweave.session import together
 from callweave.sources.tables import Sources

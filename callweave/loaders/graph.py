@@ -11,6 +11,7 @@ from callweave.errors import ConstraintError
 from callweave.loaders.masters import call_master, company_master
 from callweave.loaders.run import Run
 from callweave.operators.keys import repeated_keys, require_unique
+from callweave.operators.stacking import row_counts
 from callweave.plans.graph import (
     EDGES,
     NODES,
@@ -21,7 +22,6 @@ from callweave.plans.graph import (
     master_edges,
     master_nodes,
     node_keys,
-    row_counts,
 )
 from callweave.session import for_each
 from callweave.storage.warehouse import Warehouse
@@ -75,12 +75,12 @@ def ensure_call_nodes(run: Run) -> None:
 
 def graph_violations(graph: Graph) -> DataFrame:
     """Count, per ``rule``, the repeated node keys and the edge ends that have no node."""
-    offenders = {f"unique {label}": repeated_keys(graph[label], key_of(label)) for label in NODES}
+    offenders = {f"{label} is unique": repeated_keys(graph[label], key_of(label)) for label in NODES}
     for kind in EDGES:
         for side, label in ends_of(kind).items():
             ends = graph[kind].select(side).distinct()
             missing = ends.join(node_keys(graph[label], side), side, "left_anti")
-            offenders[f"{kind} {side} is a {label}"] = missing
+            offenders[f"{kind} {side} has a node"] = missing
     return row_counts(offenders, "violations", name="rule")
 
 

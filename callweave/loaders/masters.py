@@ -6,13 +6,7 @@ from pyspark.sql import functions as F
 from callweave.loaders.run import Run
 from callweave.operators.joins import salted_join
 from callweave.operators.keys import assign_ids, require_none
-from callweave.plans.calls import (
-    DEFECTS,
-    call_candidates,
-    listings_from,
-    owned_calls,
-    skipped_candidates,
-)
+from callweave.plans.calls import DEFECTS, call_candidates, listings_from, owned_calls, skipped_candidates
 from callweave.plans.companies import build_companies
 from callweave.session import together
 from callweave.storage.scratch import materialize

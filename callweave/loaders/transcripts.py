@@ -56,13 +56,13 @@ def store_staged(warehouse: Warehouse, transcripts: Transcripts) -> None:
 
 
 def read_staged(warehouse: Warehouse) -> Transcripts:
-    """Read the three staged datasets, parsing the large one only once."""
-    statements = materialize(warehouse.staged("statements").read())
+    """Read the three staged datasets. The much-used narrow columns are parsed only once."""
+    statements = warehouse.staged("statements").read()
     return Transcripts(
-        passages=statements.drop("componenttext"),
+        passages=materialize(statements.drop("componenttext", "c_transcriptid", "rn")),
         participations=warehouse.staged("participations").read(),
         participants=warehouse.staged("participants").read(),
-        texts=statements.select(COMPONENT, "componenttext").dropDuplicates([COMPONENT]),
+        texts=statements.select("companyid", COMPONENT, "componenttext"),
     )
 
 

@@ -14,7 +14,7 @@ from callweave.operators.connectivity import bipartite_core, both_directions
 from callweave.operators.joins import salted_join, tiled_join
 from callweave.operators.propagation import Network, propagate_labels
 from callweave.operators.similarity import identical_sets, nearest_sets, similar_pairs
-from callweave.plans.graph import stack
+from callweave.operators.stacking import stack
 from callweave.plans.speakers import analysts_by_company
 from callweave.sources.tables import Sources
 from callweave.storage.scratch import materialize

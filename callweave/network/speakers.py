@@ -60,10 +60,11 @@ def participant_identity_groups(spark: SparkSession, source_dir: str) -> DataFra
     """
     sources = Sources.at(spark, source_dir).check(*SPEAKER_SOURCES)
     person, name = F.col("transcriptpersonid"), F.col("transcriptpersonname")
+    names = sources["component_person"].select("transcriptcomponentid", name)
     cleaned = (
         sources["transcript_component"]
         .where(person.isNotNull())
-        .join(sources["component_person"].where(name.isNotNull()), "transcriptcomponentid")
+        .join(names.dropna().distinct(), "transcriptcomponentid")
         .select("transcriptid", person, name)
         .distinct()
         .join(version_companies(sources), "transcriptid")

@@ -7,7 +7,8 @@ from callweave.archive import open_archive
 from callweave.operators.connectivity import hop_distances
 from callweave.operators.joins import salted_join
 from callweave.operators.propagation import Network, pagerank
-from callweave.plans.graph import EDGES, Graph, ends_of, node_keys, stack
+from callweave.operators.stacking import stack
+from callweave.plans.graph import EDGES, Graph, ends_of, node_keys
 from callweave.sources.schemas import OPERATOR
 
 

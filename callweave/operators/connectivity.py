@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callweave.operators.joins import salted_join
-from callweave.storage.scratch import Iterate, materialize
+from callweave.storage.scratch import Measured, materialize
 
 # A breadth-first search merges its finished levels this often, to keep their union small.
 _LEVELS_PER_UNION = 64
@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph can be expected to shrink by a constant factor each time, whatever its shape: the number
     of steps grows with the logarithm of a chain's length.
     """
-    state = Iterate(_simple(edges))
+    state = Measured(_simple(edges))
     merges = []
     while state.count:
         leaders = materialize(_choose_leaders(state.rows, seed=len(merges)))
@@ -82,13 +82,13 @@ def hop_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
     with two levels and not with everything seen.
     """
     arcs = materialize(both_directions(edges))
-    level = Iterate(starts.toDF("node").distinct())
+    level = Measured(starts.toDF("node").distinct())
     recent, hops = level.rows, 0
     reached = [level.rows.withColumn("hops", F.lit(hops))]
     while level.count:
         leaving = arcs.join(level.rows.toDF("src"), "src", "left_semi")
         neighbours = leaving.select(F.col("dst").alias("node")).distinct()
-        following = Iterate(neighbours.join(recent, "node", "left_anti"))
+        following = Measured(neighbours.join(recent, "node", "left_anti"))
         recent, level, hops = level.rows.union(following.rows), following, hops + 1
         reached.append(level.rows.withColumn("hops", F.lit(hops)))
         if len(reached) == _LEVELS_PER_UNION:
@@ -102,7 +102,7 @@ def bipartite_core(links: DataFrame, min_degrees: dict[str, int]) -> DataFrame:
     ``links`` has two columns and no repeated rows, and ``min_degrees`` an entry for each column.
     Removing one node can push others below their minimum, so removal repeats until none is.
     """
-    state = Iterate(links)
+    state = Measured(links)
     while True:
         kept = state.rows
         for side, other in zip(links.columns, reversed(links.columns)):

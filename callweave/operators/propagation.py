@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from callweave.operators.connectivity import both_directions
 from callweave.operators.joins import bucket, every_bucket
 from callweave.operators.keys import assign_ids
-from callweave.storage.scratch import Iterate, materialize
+from callweave.storage.scratch import Measured, materialize
 
 ARCS_PER_SLICE = 10_000
 _STEPS_PER_CHECKPOINT = 5
@@ -26,7 +26,7 @@ class Network:
         """Take ``src``, ``dst`` and any further columns, with each edge in both directions."""
         self._arcs_per_slice = arcs_per_slice
         degrees = arcs.groupBy(F.col("src").alias("key")).agg(F.count("*").alias("degree"))
-        numbered = Iterate(assign_ids(degrees, ["key"]).withColumnRenamed("id", "node"))
+        numbered = Measured(assign_ids(degrees, ["key"]).withColumnRenamed("id", "node"))
         self.nodes = numbered.rows
         self.node_count = numbered.count
         further = [name for name in arcs.columns if name not in ("src", "dst")]
@@ -66,7 +66,7 @@ def repeat(step: Callable[[DataFrame], DataFrame], state: DataFrame, times: int)
     saved = None
     for done in range(times):
         if done and done % _STEPS_PER_CHECKPOINT == 0:
-            saved = saved.advance(state) if saved else Iterate(state)
+            saved = saved.advance(state) if saved else Measured(state)
             state = saved.rows
         state = step(state)
     return state

@@ -2,11 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callweave.functions.conditions import first_that_applies
 from callweave.operators.keys import add_missing_columns
-from callweave.operators.ranking import keep_first
+from callweave.operators.stacking import stack
 from callweave.sources.schemas import MASTER_SOURCES
 from callweave.sources.tables import Sources
 
@@ -19,27 +20,49 @@ PLACEHOLDERS = {"country": "Unknown country", "industry": "Unknown industry"}
 
 
 def build_companies(sources: Sources, since: date = DEFAULT_SINCE) -> DataFrame:
-    """Return the companies that held a call after ``since`` and about which nothing is missing.
+    """Return the companies that held a call after ``since`` and about which nothing is missing."""
+    return company_facts(sources, since).where(F.col("reason").isNull()).select(COMPANY_COLUMNS)
 
-    City and status are not kept, but a company without them counts as incomplete. Every input is
-    cut to one row per company before it is joined, so a dominant company multiplies nothing.
-    """
-    sources.check(*MASTER_SOURCES)
-    return (
-        latest_names(sources, since)
-        .join(shortest_symbols(sources), "companyid")
-        .join(located_profiles(sources), "companyid")
-        .join(main_industries(sources), "companyid")
-        .dropna()
-        .select(COMPANY_COLUMNS)
-    )
 
+def company_facts(sources: Sources, since: date) -> DataFrame:
+    """Return what is known about each company, and the ``reason`` if that is not enough.
 
-def latest_names(sources: Sources, since: date) -> DataFrame:
-    """Return each company's name on its newest listing dated strictly after ``since``."""
+    The name is the one on the newest listing dated strictly after ``since``. City and status are
+    not kept, but a company without them counts as incomplete. The sources are stacked and reduced
+    by one aggregation and not joined, so a company's listings never multiply its symbols.
+    """
+    sources.check(*MASTER_SOURCES)
     recent = sources["transcript_detail"].where(F.col("mostimportantdateutc") > F.lit(since))
-    newest = keep_first(recent, ["companyid"], [F.desc("transcriptid"), "companyname"])
-    return newest.select("companyid", "companyname")
+    facts = {
+        "listing": recent.select("companyid", "transcriptid", "companyname"),
+        "symbol": active_symbols(sources),
+        "profile": located_profiles(sources),
+        "industry": industry_tags(sources),
+    }
+    newest_first = F.struct(F.bitwise_not("transcriptid"), F.isnull("companyname"), "companyname")
+    companies = (
+        stack(facts, "fact")
+        .groupBy("companyid")
+        .agg(
+            F.min(F.when(F.col("fact") == "listing", newest_first)).alias("listing"),
+            shortest_symbol().alias("symbol"),
+            F.bool_or(F.col("fact") == "profile").alias("profiled"),
+            *(F.max(name).alias(name) for name in ("country", "city", "companystatustypeid")),
+            main_industry()["industry"].alias("industry"),
+        )
+        .withColumn("companyname", F.col("listing.companyname"))
+    )
+    reason = first_that_applies(
+        no_recent_call=F.isnull("listing"),
+        no_symbol=F.isnull("symbol"),
+        no_profile=~F.col("profiled"),
+        no_country=F.isnull("country"),
+        no_industry=F.isnull("industry"),
+        null_city=F.isnull("city"),
+        null_status=F.isnull("companystatustypeid"),
+        null_name=F.isnull("companyname"),
+    )
+    return companies.select(*COMPANY_COLUMNS, reason.alias("reason"))
 
 
 def active_symbols(sources: Sources) -> DataFrame:
@@ -48,9 +71,9 @@ def active_symbols(sources: Sources) -> DataFrame:
     return active.select("relatedcompanyid", "symbolvalue").toDF("companyid", "symbol").dropna()
 
 
-def shortest_symbols(sources: Sources) -> DataFrame:
-    """Return each company's shortest active symbol; the long ones are mostly bonds and codes."""
-    return keep_first(active_symbols(sources), ["companyid"], [F.length("symbol"), "symbol"])
+def shortest_symbol() -> Column:
+    """Aggregate ``symbol`` to the shortest, then the first; long ones are mostly bonds and codes."""
+    return F.min(F.when(F.isnotnull("symbol"), F.struct(F.length("symbol"), "symbol")))["symbol"]
 
 
 def located_profiles(sources: Sources) -> DataFrame:
@@ -58,12 +81,15 @@ def located_profiles(sources: Sources) -> DataFrame:
     return sources["company_profile"].join(sources["country_geo"], "countryid", "left")
 
 
-def main_industries(sources: Sources) -> DataFrame:
-    """Return each company's lowest ``siccode`` that has a description, its ``industry``."""
+def industry_tags(sources: Sources) -> DataFrame:
+    """Return each company's tags that have both a ``siccode`` and a description, the ``industry``."""
     described = sources["industry_sic"].dropna().withColumnRenamed("sicdescription", "industry")
-    order = ["siccode", "industry"]
-    tags = sources["company_industry"].join(keep_first(described, ["subtypeid"], order), "subtypeid")
-    return keep_first(tags, ["companyid"], order).select("companyid", *order)
+    return sources["company_industry"].join(described, "subtypeid").drop("subtypeid")
+
+
+def main_industry() -> Column:
+    """Aggregate industry tags to the one with the lowest code: a ``siccode`` and an ``industry``."""
+    return F.min(F.when(F.isnotnull("siccode"), F.struct("siccode", "industry")))
 
 
 def complete_extract(extract: DataFrame) -> DataFrame:

@@ -4,13 +4,13 @@ A node table starts with its key. An edge table is ``(src, dst)`` and holds the
 """
 
 from collections.abc import Mapping
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callweave.operators.ranking import keep_first
+from callweave.operators.stacking import stack
 from callweave.plans.calls import with_owner
 from callweave.plans.statements import COMPONENT, PERSON, POSITION, SPEAKER, Transcripts
 
@@ -144,17 +144,6 @@ def between(edges: DataFrame, src_nodes: DataFrame, dst_nodes: DataFrame) -> Dat
     return started.join(node_keys(dst_nodes, "dst"), "dst", "left_semi").select("src", "dst")
 
 
-def stack(tables: Mapping[str, DataFrame], name: str = "kind") -> DataFrame:
-    """Put tables below each other, telling them apart by a first column called ``name``."""
-    tagged = (rows.select(F.lit(tag).alias(name), "*") for tag, rows in tables.items())
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tagged)
-
-
-def row_counts(tables: Mapping[str, DataFrame], count: str, name: str = "kind") -> DataFrame:
-    """Return one row per table with its number of rows in the column ``count``."""
-    return stack({tag: rows.agg(F.count("*").alias(count)) for tag, rows in tables.items()}, name)
-
-
 def flatten(graph: Graph, key_type: str) -> DataFrame:
     """List nodes and edges together as ``kind``, ``src``, ``dst`` and all their properties.
 

@@ -17,7 +17,7 @@ from callweave.operators.ranking import keep_first
 from callweave.plans.calls import listings_from
 from callweave.sources.schemas import TRANSCRIPT_SOURCES
 from callweave.sources.tables import Sources
-from callweave.storage.scratch import materialize
+from callweave.storage.scratch import Measured
 
 COMPONENT = "c_transcriptcomponentid"
 PERSON = "c_transcriptpersonid"
@@ -27,6 +27,8 @@ SPEAKER = ["transcriptpersonname", "speakertypename"]
 # The order of a company's statements. It decides which row of a speaker counts as the first.
 STATEMENT_ORDER = ["transcriptid", COMPONENT]
 
+MAX_BROADCAST_IDS = 250_000
+
 
 @dataclass(frozen=True)
 class Transcripts:
@@ -39,11 +41,11 @@ class Transcripts:
     participants: DataFrame
     """One row per company and person."""
     texts: DataFrame
-    """``componenttext`` by component id, for at least the components in ``passages``."""
+    """``componenttext`` for at least the ``passages``; its other columns are a unique key."""
 
     def with_text(self, rows: DataFrame) -> DataFrame:
-        """Add ``componenttext`` to rows that hold a component id."""
-        return rows.join(self.texts, COMPONENT)
+        """Add ``componenttext`` to rows that hold a company and a component id."""
+        return rows.join(self.texts, self.texts.drop("componenttext").columns)
 
     def statements(self, passages: DataFrame | None = None) -> DataFrame:
         """Return all passages, or the given ones, with every column of a staged statement."""
@@ -90,22 +92,18 @@ def newest_passages(sources: Sources, listings: DataFrame) -> DataFrame:
     stays with the lowest call; ``copies`` tells under how many calls the passage had won.
     """
     sources.check(*TRANSCRIPT_SOURCES)
+    # Choosing leaves the speakers sorted by passage, so a merge join costs them nothing more.
+    speakers = keep_first(sources["component_person"], ["transcriptcomponentid"], SPEAKER).hint("merge")
     spoken = (
         sources["transcript_component"]
         .drop("componenttext")
         .join(published_versions(sources, listings), "transcriptid")
-        .join(sources["component_person"], "transcriptcomponentid")
+        .join(speakers, "transcriptcomponentid")
         .withColumnsRenamed(
-            {
-                "transcriptcomponentid": COMPONENT,
-                "transcriptpersonid": PERSON,
-                "componentorder": POSITION,
-            }
+            {"transcriptcomponentid": COMPONENT, "transcriptpersonid": PERSON, "componentorder": POSITION}
         )
     )
-    newest = keep_first(
-        spoken, ["companyid", "keydevid", POSITION], [F.desc("transcriptid"), COMPONENT, *SPEAKER]
-    )
+    newest = keep_first(spoken, ["keydevid", "companyid", POSITION], [F.desc("transcriptid"), COMPONENT])
     # The grouping columns after the first two follow from the component.
     return newest.groupBy("companyid", COMPONENT, "transcriptid", POSITION, PERSON, *SPEAKER).agg(
         F.min("keydevid").alias("keydevid"), F.count("*").alias("copies")
@@ -114,16 +112,34 @@ def newest_passages(sources: Sources, listings: DataFrame) -> DataFrame:
 
 def build_transcripts(sources: Sources, listings: DataFrame) -> Transcripts:
     """Derive the statements and speakers of the listed calls, for all companies at once."""
-    passages = materialize(newest_passages(sources, listings))
-    texts = sources["transcript_component"].select("transcriptcomponentid", "componenttext")
+    chosen = Measured(newest_passages(sources, listings), first=F.min(COMPONENT), last=F.max(COMPONENT))
+    components = sources["transcript_component"].withColumnRenamed("transcriptcomponentid", COMPONENT)
+    # Ids tend to grow with time, so this lets the scan skip the files of calls that are not wanted.
+    in_range = F.col(COMPONENT).between(F.lit(chosen.measures["first"]), F.lit(chosen.measures["last"]))
     return Transcripts(
-        passages=passages,
-        participations=participations_of(passages),
-        participants=participants_of(passages),
-        texts=texts.toDF(COMPONENT, "componenttext"),
+        passages=chosen.rows,
+        participations=participations_of(chosen.rows),
+        participants=participants_of(chosen.rows),
+        texts=components.where(in_range).select(COMPONENT, "componenttext"),
     )
 
 
+def narrowed_to(sources: Sources, listings: DataFrame) -> Sources:
+    """Leave out the speaker rows that a few listings cannot need, before anything is shuffled.
+
+    If their passages turn out too many to broadcast, the sources stay as they are.
+    """
+    sources.check(*TRANSCRIPT_SOURCES)
+    versions = listings.select("transcriptid").distinct()
+    passage = "transcriptcomponentid"
+    listed = salted_join(sources["transcript_component"], versions, ["transcriptid"], spread_by=[passage])
+    wanted = Measured(listed.select(passage))
+    if wanted.count > MAX_BROADCAST_IDS:
+        return sources
+    speakers = sources["component_person"].join(F.broadcast(wanted.rows), passage, "left_semi")
+    return sources.replacing(component_person=speakers)
+
+
 def participations_of(passages: DataFrame) -> DataFrame:
     """Return who spoke in which call, with the name and type on their first statement there."""
     return _first_appearances(passages, ["companyid", PERSON, "keydevid"])

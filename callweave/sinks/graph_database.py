@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from callweave.operators.joins import bucket
-from callweave.plans.graph import EDGES, KINDS, NODES, Graph, ends_of, key_of, row_counts, stack
+from callweave.operators.stacking import row_counts, stack
+from callweave.plans.graph import EDGES, KINDS, NODES, Graph, ends_of, key_of
 
 Send = Callable[[str, list[dict]], None]
 """Runs one Cypher statement in one transaction, with the given list as ``$batch``."""

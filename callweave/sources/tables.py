@@ -45,10 +45,12 @@ class Sources:
         for_each(self.spark, self.__getitem__, [t for t in tables if t not in self._opened])
         return self
 
+    def replacing(self, **tables: DataFrame) -> "Sources":
+        """Return the same sources with some tables exchanged."""
+        return Sources(self.spark, lambda table: tables[table] if table in tables else self[table])
+
     def published_before(self, instant: datetime) -> "Sources":
         """Return the sources as they stood at ``instant``: later versions are not listed yet."""
         published = self["transcript"].where(F.col("created_utc") < F.lit(instant))
         listings = self["transcript_detail"].join(published, "transcriptid", "left_semi")
-        return Sources(
-            self.spark, lambda table: listings if table == "transcript_detail" else self[table]
-        )
+        return self.replacing(transcript_detail=listings)

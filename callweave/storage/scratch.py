@@ -8,7 +8,7 @@ process works in a folder of its own, which is removed when the process ends.
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from callweave.session import is_local
@@ -42,20 +42,21 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return _write_and_read(spark, rows, scratch_path(spark))
 
 
-class Iterate:
-    """The materialized state of one step of a loop, with its number of rows."""
+class Measured:
+    """Materialized ``rows``, with their ``count`` and other ``measures`` taken while writing them."""
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, **measures: Column):
         self._spark = rows.sparkSession
         self._path = scratch_path(self._spark)
         written = Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        self.rows = _write_and_read(self._spark, counted, self._path)
-        self.count: int = written.get["rows"]
-
-    def advance(self, rows: DataFrame) -> "Iterate":
-        """Materialize the next state, then free the space of this one."""
-        following = Iterate(rows)
+        named = (measure.alias(name) for name, measure in {"count": F.count("*"), **measures}.items())
+        self.rows = _write_and_read(self._spark, rows.observe(written, *named), self._path)
+        self.measures = written.get
+        self.count: int = self.measures["count"]
+
+    def advance(self, rows: DataFrame) -> "Measured":
+        """Materialize the next state of a loop, then free the space of this one."""
+        following = Measured(rows)
         file_system, located = files.locate(self._spark, self._path)
         file_system.delete(located, True)
         return following

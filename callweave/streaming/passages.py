@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from callweave.loaders.run import Run
 from callweave.operators.ranking import keep_first
+from callweave.operators.stacking import stack
 from callweave.plans.calls import listings_from
 from callweave.plans.companies import DEFAULT_SINCE
-from callweave.plans.graph import stack
 from callweave.plans.speakers import version_calls
 from callweave.session import together
 from callweave.storage.warehouse import Warehouse
@@ -45,7 +45,7 @@ def stream_latest_passages(
         eligible = (
             passages.drop("componenttext")
             .join(version_calls(published), "transcriptid")
-            .join(sources["component_person"].select(_PASSAGE), _PASSAGE)
+            .join(sources["component_person"].select(_PASSAGE).distinct(), _PASSAGE, "left_semi")
         )
         texts = passages.select(_PASSAGE, "componenttext")
         winners = keep_first(eligible, latest.key, newest_first).join(texts, _PASSAGE)
@@ -100,16 +100,15 @@ def stream_passage_speakers(
 
     def apply(arrivals: DataFrame) -> None:
         new_passages = arrivals.where(F.col("side") == "passage").select(passages.schema.names)
-        new_speakers = arrivals.where(F.col("side") == "speaker").select(speakers.schema.names)
-        earlier_speakers = speakers.read()
+        new_speakers = arrivals.where(F.col("side") == "speaker").select(speakers.schema.names).distinct()
+        found = new_speakers.join(passages.read().union(new_passages), _PASSAGE)
+        completed = speakers.read().join(new_passages, _PASSAGE)
         together(
             spark,
+            lambda: matches.insert_absent(found.union(completed).distinct()),
             lambda: passages.insert_absent(new_passages),
-            lambda: speakers.insert_absent(new_speakers.distinct()),
+            lambda: speakers.insert_absent(new_speakers),
         )
-        found = new_speakers.join(passages.read(), _PASSAGE)
-        completed = earlier_speakers.join(new_passages, _PASSAGE)
-        matches.insert_absent(found.union(completed).distinct())
 
     sides = {
         "passage": read_stream(spark, source_dir, "transcript_component").select(passages.schema.names),

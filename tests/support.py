@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from callweave.definitions import definition
 from callweave.sources.schemas import SCHEMAS
@@ -23,10 +23,14 @@ _ARROW_TYPES = {
 }
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """Return a DataFrame of the given rows, whose schema is written like ``a int, b string``."""
+    return spark.createDataFrame(_table(dict(column.split() for column in schema.split(",")), rows))
+
+
 def as_arrow(table: str, rows: Iterable[tuple]) -> pa.Table:
     """Return rows in the declared schema of a source table."""
-    schema = pa.schema([(name, _ARROW_TYPES[declared]) for name, declared in SCHEMAS[table].items()])
-    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+    return _table(SCHEMAS[table], rows)
 
 
 def write_sources(folder: Path, tables: Mapping[str, Iterable[tuple]]) -> str:
@@ -73,6 +77,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
         assert got == wanted or all(map(_close, got, wanted)), f"{got} should be {wanted}"
 
 
+def _table(columns: Mapping[str, str], rows: Iterable[tuple]) -> pa.Table:
+    schema = pa.schema([(name, _ARROW_TYPES[declared]) for name, declared in columns.items()])
+    return pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in rows], schema)
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)
