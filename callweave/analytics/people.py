@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callweave.archive import open_archive
-from callweave.operators.joins import salted_join
+from callweave.operators.joins import FEW_SALTS, salted_join
 from callweave.operators.ranking import top_k
 from callweave.operators.sequence import with_previous
 from callweave.plans.calls import CALL_ORDER
@@ -68,7 +68,7 @@ def executive_moves(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     executives = version_speakers(sources, EXECUTIVES)
     roles = (
-        salted_join(executives, versions, ["transcriptid"], spread_by=["person_id"], salts=2)
+        salted_join(executives, versions, ["transcriptid"], spread_by=["person_id"], salts=FEW_SALTS)
         .groupBy("person_id", "companyid")
         .agg(F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"))
     )

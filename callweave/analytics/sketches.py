@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callweave.functions.text import terms
-from callweave.operators.joins import salted_join
+from callweave.operators.joins import FEW_SALTS, salted_join
 from callweave.plans.companies import located_profiles
 from callweave.plans.speakers import passages_of_type, version_dates
 from callweave.sources.schemas import ANALYSTS
@@ -84,16 +84,15 @@ def approx_frequent_question_phrases(
     up less than half of that. No table of all phrases is ever built or shuffled.
     """
     sources = Sources.at(spark, source_dir)
-    questions = passages_of_type(sources, ANALYSTS)
-    dated = salted_join(
-        questions, version_dates(sources), ["transcriptid"], spread_by=["transcriptcomponentid"], salts=2
-    )
-    years = materialize(dated.select("transcriptcomponentid", F.year("call_date").alias("year")))
+    questions, dates = passages_of_type(sources, ANALYSTS), version_dates(sources)
+    passage = "transcriptcomponentid"
+    dated = salted_join(questions, dates, ["transcriptid"], spread_by=[passage], salts=FEW_SALTS)
+    years = materialize(dated.select(passage, F.year("call_date").alias("year")))
     neighbours = F.arrays_zip("terms", F.slice("terms", 2, F.size("terms")))
     phrases = (
         sources["transcript_component"]
         .where(F.col("componenttext").isNotNull())
-        .join(years, "transcriptcomponentid")
+        .join(years, passage)
         .select("year", terms(F.col("componenttext")).alias("terms"))
         .select("year", F.inline(neighbours).alias("first", "second"))
         .where(F.col("second").isNotNull())

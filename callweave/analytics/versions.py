@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from callweave.archive import DerivedArchive
 from callweave.functions.text import digest
-from callweave.operators.joins import salted_join
+from callweave.operators.joins import FEW_SALTS, salted_join
 from callweave.operators.ranking import keep_first
 from callweave.operators.sequence import with_previous
 from callweave.plans.speakers import version_calls
@@ -67,7 +67,7 @@ def call_versions_as_known(spark: SparkSession, source_dir: str, *, hours: int =
     created, held = F.col("created_utc"), F.col("datetime_utc")
     in_time = F.unix_micros(created) - F.unix_micros(held) <= hours * 3_600_000_000
     known = (
-        salted_join(versions, calls, ["keydevid"], spread_by=["transcriptid"], salts=2)
+        salted_join(versions, calls, ["keydevid"], spread_by=["transcriptid"], salts=FEW_SALTS)
         .groupBy("keydevid")
         .agg(
             F.max(F.when(in_time, F.col("transcriptid"))).alias("known_transcriptid"),
@@ -78,6 +78,6 @@ def call_versions_as_known(spark: SparkSession, source_dir: str, *, hours: int =
     lengths = sources["transcript_component"].groupBy(F.col("transcriptid").alias("known_transcriptid"))
     every_call = calls.join(known, "keydevid", "left")
     measured = salted_join(
-        every_call, lengths.count(), ["known_transcriptid"], "left", spread_by=["keydevid"], salts=2
+        every_call, lengths.count(), ["known_transcriptid"], "left", spread_by=["keydevid"], salts=FEW_SALTS
     )
     return measured.select(*known.columns, F.zeroifnull("count").alias("known_passages"))

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callweave.functions.conditions import first_that_applies
-from callweave.loaders.feeds import admit_calls, receive_statements
+from callweave.loaders.feeds import admit_calls, admit_statements
 from callweave.loaders.graph import merge_edges, merge_nodes
 from callweave.loaders.masters import call_master, company_master, highest_id, insert_new
 from callweave.loaders.run import Run
 from callweave.loaders.transcripts import load_transcripts, prepare_load
 from callweave.operators.keys import require_none
 from callweave.operators.ranking import keep_first
-from callweave.plans.feeds import type_calls
+from callweave.plans.feeds import parse_statements, screen_calls, type_calls
 from callweave.plans.graph import NODES, TRANSCRIPT_KINDS, as_statement_nodes
 from callweave.plans.statements import COMPONENT
 from callweave.session import together
@@ -39,10 +39,9 @@ def append_call_feed(spark: SparkSession, source_dir: str, warehouse_dir: str |
     """
     run = Run.open(spark, source_dir, warehouse_dir)
     companies, master = company_master(run), run.warehouse.ecc
+    screened = screen_calls(run.sources["call_feed"], companies)
     admitted, _ = together(
-        spark,
-        lambda: admit_calls(run.warehouse, run.sources["call_feed"], companies),
-        lambda: call_master(run),
+        spark, lambda: admit_calls(run.warehouse, materialize(screened)), lambda: call_master(run)
     )
     offered = keep_first(admitted, ["keydevid"], ["row_no"])
     last_id = highest_id(master)
@@ -59,7 +58,9 @@ def read_statement_feed(spark: SparkSession, source_dir: str, warehouse_dir: str
     marked as not ``valid`` and quarantined with their text.
     """
     run = Run.open(spark, source_dir, warehouse_dir)
-    return receive_statements(run.warehouse, run.sources["statement_feed"])
+    parsed = materialize(parse_statements(run.sources["statement_feed"]))
+    admit_statements(run.warehouse, parsed)
+    return parsed.drop("rejected_line")
 
 
 def upload_statement_feed(
@@ -74,15 +75,12 @@ def upload_statement_feed(
     run = Run.open(spark, source_dir, warehouse_dir)
     warehouse = run.warehouse
 
-    def ensure_transcript_graph() -> None:
+    def ensure_graph() -> None:
         if not warehouse.has_graph(TRANSCRIPT_KINDS):
             load_transcripts(warehouse, prepare_load(run, company_master(run)))
 
-    lines, _ = together(
-        spark,
-        lambda: receive_statements(warehouse, run.sources["statement_feed"]).where("valid"),
-        ensure_transcript_graph,
-    )
+    parsed = parse_statements(run.sources["statement_feed"])
+    lines, _ = together(spark, lambda: admit_statements(warehouse, materialize(parsed)), ensure_graph)
     nodes = warehouse.graph_table("Statement")
     delivered = as_statement_nodes(keep_first(lines, [COMPONENT], [F.desc("line_no")]))
     judged = materialize(_with_outcome(delivered, nodes.lookup(lines)))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callweave.archive import DerivedArchive
-from callweave.loaders.masters import highest_id, insert_new, store_calls, store_companies
+from callweave.loaders.masters import highest_id, insert_companies, store_calls, store_companies
 from callweave.loaders.run import Run
 from callweave.operators.stacking import stack
 from callweave.plans.companies import build_companies
@@ -40,7 +40,7 @@ def restage_companies(
         lambda: store_companies(run.as_of(as_of)),
     )
     run_no = _run_number(highest_id(master))
-    insert_new(master, current)
+    insert_companies(run.warehouse, current)
     outdated = _differs(master.read(), current, "companyid", ["companyname"], "name_outdated")
     return outdated.select(*master.schema.names, run_no, "name_outdated")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callweave.learning.text_classifier import TextClassifier, accuracy_report, labels_in
-from callweave.operators.joins import salted_join
+from callweave.operators.joins import FEW_SALTS, salted_join
 from callweave.plans.calls import listings_from
 from callweave.plans.companies import industry_tags, main_industry
 from callweave.plans.speakers import SPEAKER_SOURCES, version_companies
@@ -42,7 +42,7 @@ def predict_speaker_type(
     recent = listings_from(sources, held_out_from).select("transcriptid", F.lit(True).alias("held_out"))
     typed = sources["transcript_component"].join(types, passage, "left")
     labels = materialize(
-        salted_join(typed, recent.distinct(), ["transcriptid"], "left", spread_by=[passage], salts=2)
+        salted_join(typed, recent.distinct(), ["transcriptid"], "left", spread_by=[passage], salts=FEW_SALTS)
         .select(passage, "held_out", "label")
         .fillna({"held_out": False})
     )

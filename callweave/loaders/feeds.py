@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callweave.plans.feeds import parse_statements, screen_calls
-from callweave.storage.scratch import materialize
 from callweave.storage.table import Table
 from callweave.storage.warehouse import Warehouse
 
@@ -23,17 +21,15 @@ def rejected_lines(warehouse: Warehouse) -> Table:
     return warehouse.table("quarantine/statement_feed", "line_no bigint, line string")
 
 
-def admit_calls(warehouse: Warehouse, feed: DataFrame, companies: DataFrame) -> DataFrame:
-    """Return the typed rows of a call extract that can be stored, and quarantine the rest."""
-    screened = materialize(screen_calls(feed, companies))
+def admit_calls(warehouse: Warehouse, screened: DataFrame) -> DataFrame:
+    """Return the rows of ``screen_calls`` that can be stored, and quarantine the rest."""
     rejected = screened.where(F.col("reason").isNotNull())
     rejected_calls(warehouse).insert_absent(rejected.select("row_no", "delivered.*", "reason"))
     return screened.where(F.col("reason").isNull()).drop("delivered", "reason")
 
 
-def receive_statements(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
-    """Return every delivered line as a typed row, and quarantine those that are not ``valid``."""
-    parsed = materialize(parse_statements(feed))
+def admit_statements(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
+    """Return the rows of ``parse_statements`` that are valid, and quarantine the rest."""
     rejected = parsed.where(~F.col("valid")).select("line_no", F.col("rejected_line").alias("line"))
     rejected_lines(warehouse).insert_absent(rejected)
-    return parsed.drop("rejected_line")
+    return parsed.where("valid")

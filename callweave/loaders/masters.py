@@ -7,7 +7,7 @@ from callweave.loaders.run import Run
 from callweave.operators.joins import salted_join
 from callweave.operators.keys import assign_ids, require_none
 from callweave.plans.calls import DEFECTS, call_candidates, listings_from, owned_calls, skipped_candidates
-from callweave.plans.companies import build_companies
+from callweave.plans.companies import build_companies, complete_extract
 from callweave.session import together
 from callweave.storage.scratch import materialize
 from callweave.storage.table import Table
@@ -28,9 +28,14 @@ def insert_new(master: Table, rows: DataFrame) -> None:
     master.append(assign_ids(master.absent(rows), master.key, after=highest_id(master)))
 
 
+def insert_companies(warehouse: Warehouse, extract: DataFrame) -> None:
+    """Add the new ones among companies given once each; country and industry are optional columns."""
+    insert_new(warehouse.company, complete_extract(extract))
+
+
 def store_companies(run: Run) -> None:
     """Add the companies that qualify now and are not stored yet."""
-    insert_new(run.warehouse.company, build_companies(run.sources, run.since))
+    insert_companies(run.warehouse, build_companies(run.sources, run.since))
 
 
 def store_calls(

@@ -10,10 +10,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callweave.operators.connectivity import bipartite_core, both_directions
-from callweave.operators.joins import salted_join, tiled_join
-from callweave.operators.propagation import Network, propagate_labels
-from callweave.operators.similarity import identical_sets, nearest_sets, similar_pairs
+from callweave.operators.connectivity import bipartite_core
+from callweave.operators.joins import FEW_SALTS, salted_join
+from callweave.operators.propagation import propagate_labels
+from callweave.operators.similarity import nearest_sets, similar_groups, similar_pairs
 from callweave.operators.stacking import stack
 from callweave.plans.speakers import analysts_by_company
 from callweave.sources.tables import Sources
@@ -34,17 +34,9 @@ def approx_similar_coverage(
     Missing a few pairs would be acceptable, but a high threshold leaves so few candidates that all
     of them are checked, and none is missed.
     """
-    twins, similar = _similar_coverage(Sources.at(spark, source_dir), threshold)
-    with_twins = twins.where(F.col("owner") != F.col("representative")).select("representative")
-    identical = with_twins.distinct().select("representative", "representative", F.lit(1.0))
-    pairs = materialize(similar.union(identical))
-    half = materialize(tiled_join(pairs, twins.toDF("one", "a"), "a", "b", "one"))
-    full = tiled_join(half, twins.toDF("other", "b"), "b", "one", "other")
-    return full.where((F.col("a") != F.col("b")) | (F.col("one") < F.col("other"))).select(
-        F.least("one", "other").alias("company_a"),
-        F.greatest("one", "other").alias("company_b"),
-        "similarity",
-    )
+    pairs = similar_pairs(analysts_by_company(Sources.at(spark, source_dir)), threshold)
+    ordered = pairs.select(F.least("a", "b"), F.greatest("a", "b"), "similarity")
+    return ordered.toDF("company_a", "company_b", "similarity")
 
 
 def coverage_communities(
@@ -55,21 +47,11 @@ def coverage_communities(
     Each company starts as a community of its own, and then repeatedly joins the one that is most
     common among itself and its neighbours, the lowest on a tie.
     """
-    if iterations < 1:
-        raise ValueError("iterations must be at least 1")
-    twins, similar = _similar_coverage(Sources.at(spark, source_dir), threshold)
-    # Companies with identical analysts always choose alike, so one votes for all of them.
-    voters = twins.groupBy(F.col("representative").alias("src")).agg(F.count("*").alias("votes"))
-    neighbours = both_directions(similar.select("a", "b").toDF("src", "dst"))
-    weighted = salted_join(neighbours, voters, ["src"], spread_by=["dst"], salts=2)
-    arcs = materialize(weighted.unionByName(voters.withColumn("dst", F.col("src"))))
-    # At first all labels differ, so the first vote is a tie everywhere and the lowest id wins.
-    first = arcs.groupBy(F.col("dst").alias("key")).agg(F.min("src").alias("label"))
-    labels = propagate_labels(Network(arcs), first, iterations - 1)
-    companies = twins.join(materialize(labels.toDF("representative", "community")), "representative")
+    neighbourhoods = similar_groups(analysts_by_company(Sources.at(spark, source_dir)), threshold)
+    companies = materialize(propagate_labels(neighbourhoods, iterations).toDF("companyid", "community"))
     sizes = companies.groupBy("community").agg(F.count("*").alias("community_size"))
-    sized = salted_join(companies, sizes, ["community"], spread_by=["owner"], salts=2)
-    return sized.select(F.col("owner").alias("companyid"), "community", "community_size")
+    sized = salted_join(companies, sizes, ["community"], spread_by=["companyid"], salts=FEW_SALTS)
+    return sized.select("companyid", "community", "community_size")
 
 
 def analyst_coverage_core(
@@ -87,12 +69,3 @@ def analyst_coverage_core(
         for member_type, column in (("analyst", "analyst_id"), ("company", "companyid"))
     }
     return stack(members, "member_type")
-
-
-def _similar_coverage(sources: Sources, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
-    """Return each company's representative among its identical twins, and the similar ones."""
-    coverage = materialize(analysts_by_company(sources))
-    twins = materialize(identical_sets(coverage))
-    copies = twins.where(F.col("owner") != F.col("representative")).select("owner").toDF("companyid")
-    distinct = salted_join(coverage, copies, ["companyid"], "left_anti", spread_by=["analyst_id"])
-    return twins, similar_pairs(distinct, threshold)

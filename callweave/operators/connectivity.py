@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callweave.operators.joins import salted_join
+from callweave.operators.joins import FEW_SALTS, salted_join
 from callweave.storage.scratch import Measured, materialize
 
 # A breadth-first search merges its finished levels this often, to keep their union small.
@@ -58,12 +58,12 @@ def group_by_shared_tags(nodes: DataFrame, tagged: DataFrame) -> DataFrame:
     tag = tagged.columns[1:]
     tagged = tagged.toDF("node", *tag)
     hubs = tagged.groupBy(*tag).agg(F.min("node").alias("hub"), F.count("*").alias("nodes"))
-    links = salted_join(tagged, hubs.where(F.col("nodes") > 1), tag, spread_by=["node"], salts=2)
+    links = salted_join(tagged, hubs.where(F.col("nodes") > 1), tag, spread_by=["node"], salts=FEW_SALTS)
     linked = materialize(connected_components(links.select("node", "hub")))
     groups = linked.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
-    members = salted_join(linked, groups, ["component"], spread_by=["node"], salts=2)
+    members = salted_join(linked, groups, ["component"], spread_by=["node"], salts=FEW_SALTS)
     return (
         nodes.toDF("node")
         .join(members, "node", "left")
@@ -130,6 +130,6 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
     favourites = both_directions(edges).groupBy("src").agg(F.min_by("dst", rank("dst")))
     first, second = favourites.toDF("node", "first"), favourites.toDF("first", "second")
-    chained = salted_join(first, second, ["first"], spread_by=["node"], salts=2)
+    chained = salted_join(first, second, ["first"], spread_by=["node"], salts=FEW_SALTS)
     leader = F.when(rank("first") < rank("second"), F.col("first")).otherwise(F.col("second"))
     return chained.select("node", leader.alias("leader"))

@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callweave.storage.scratch import materialize
+from callweave.storage.scratch import Measured
 
 DEFAULT_SALTS = 8
+# For a lookup that is too large to copy often; the splitting is then left to adaptive execution.
+FEW_SALTS = 2
 TILE_SIDE = 1_000
 
 
@@ -63,12 +65,14 @@ def tiled_join(
         F.ceil(F.count_if(F.col("_left")) / side).alias("_height"),
         F.ceil(F.count_if(~F.col("_left")) / side).alias("_width"),
     )
-    large = materialize(grids.where(F.col("_height") * F.col("_width") > 1))
+    large = Measured(grids.where(F.col("_height") * F.col("_width") > 1))
+    if not large.count:
+        return left.join(right, key)
     height, width = (F.coalesce(extent, F.lit(1)) for extent in ("_height", "_width"))
-    left_tiles = salted_join(left, large, [key], "left", spread_by=[left_id]).select(
+    left_tiles = salted_join(left, large.rows, [key], "left", spread_by=[left_id]).select(
         *left.columns, bucket([left_id], height).alias("_y"), every_bucket(width).alias("_x")
     )
-    right_tiles = salted_join(right, large, [key], "left", spread_by=[right_id]).select(
+    right_tiles = salted_join(right, large.rows, [key], "left", spread_by=[right_id]).select(
         *right.columns, every_bucket(height).alias("_y"), bucket([right_id], width).alias("_x")
     )
     return left_tiles.join(right_tiles, [key, "_y", "_x"]).drop("_y", "_x")

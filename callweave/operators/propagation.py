@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callweave.operators.connectivity import both_directions
-from callweave.operators.joins import bucket, every_bucket
+from callweave.operators.joins import FEW_SALTS, bucket, every_bucket, salted_join
 from callweave.operators.keys import assign_ids
+from callweave.operators.similarity import Neighbourhoods
 from callweave.storage.scratch import Measured, materialize
 
 ARCS_PER_SLICE = 10_000
@@ -85,17 +86,39 @@ def pagerank(network: Network, iterations: int, damping: float) -> DataFrame:
     return network.with_keys(repeat(step, start, iterations))
 
 
-def propagate_labels(network: Network, labels: DataFrame, iterations: int) -> DataFrame:
-    """Let all nodes at once adopt the label with most votes, the lowest on a tie, several times.
+def propagate_labels(neighbourhoods: Neighbourhoods, iterations: int) -> DataFrame:
+    """Return each ``owner`` with the ``label`` it holds after that many votes.
 
-    ``labels`` gives each ``key`` its first ``label``. Each arc carries its sender's ``votes``; a
-    node votes for its own label only if it has an arc to itself.
+    An owner starts with its own id. In each vote, all owners at once take the most frequent label
+    in their neighbourhood, the lowest on a tie. Labels are tallied per group and the tallies passed
+    on, so the pairs of neighbours are never listed.
     """
-
-    def step(state: DataFrame) -> DataFrame:
-        tallies = network.send(state).groupBy("node", "degree", "label")
-        ballots = tallies.agg(F.struct(-F.sum("votes"), "label").alias("ballot"))
-        return ballots.groupBy("node", "degree").agg(F.min("ballot")["label"].alias("label"))
-
-    start = network.nodes.join(labels, "key").drop("key")
-    return network.with_keys(repeat(step, start, iterations))
+    if iterations < 1:
+        raise ValueError("iterations must be at least 1")
+    memberships, links = neighbourhoods
+    linked = links.select("src").toDF("group").distinct()
+    voters = salted_join(memberships, linked, ["group"], "left_semi", spread_by=["owner"], salts=FEW_SALTS)
+    audiences = links.toDF("group", "dst").join(memberships.toDF("owner", "dst"), "dst")
+
+    def key(kind: str) -> Column:
+        """Owners and groups are nodes of one network; a key fills only the field of its kind."""
+        fields = (F.when(F.lit(name == kind), F.col(name)).alias(name) for name in ("owner", "group"))
+        return F.struct(*fields)
+
+    arcs = voters.select(key("owner"), key("group")).union(audiences.select(key("group"), key("owner")))
+    network = Network(materialize(arcs.toDF("src", "dst")))
+
+    def lowest(state: DataFrame) -> DataFrame:
+        return network.send(state).groupBy("node", "degree").agg(F.min("label").alias("label"))
+
+    def tally(state: DataFrame) -> DataFrame:
+        return network.send(state).groupBy("node", "degree", "label").agg(F.sum("votes").alias("votes"))
+
+    def vote(state: DataFrame) -> DataFrame:
+        ballots = tally(tally(state.withColumn("votes", F.lit(1)))).groupBy("node", "degree")
+        return ballots.agg(F.min(F.struct(-F.col("votes"), "label"))["label"].alias("label"))
+
+    start = network.nodes.select("node", "degree", F.col("key.owner").alias("label")).dropna()
+    # At first all labels differ, so the first vote is a tie everywhere and needs no tally.
+    labels = repeat(vote, lowest(lowest(start)), iterations - 1)
+    return network.with_keys(labels).select("key.owner", "label")

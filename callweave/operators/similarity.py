@@ -1,66 +1,77 @@
 """Exact joins between sets, without comparing all sets that share a member.
 
 Sets are given as distinct ``(owner, member)`` rows and are never gathered into arrays, so one of
-them may be of any size. All three joins order each set from its rarest member to its most common
+them may be of any size. All the joins order each set from its rarest member to its most common
 one and match only on a leading part of it (the prefix filter of Chaudhuri et al., 2006, and Xiao
 et al., 2008). The common members at the end, which would pair everyone with everyone, are looked
 up afterwards for the pairs already found.
 """
 
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callweave.operators.joins import salted_join, tiled_join
+from callweave.operators.joins import FEW_SALTS, salted_join, tiled_join
 from callweave.operators.ranking import top_k
-from callweave.operators.sequence import Running, accumulate, running_sum, running_xor
+from callweave.operators.sequence import Running, accumulate, number_rows, running_sum, running_xor
 from callweave.storage.scratch import materialize
 
 # Two independent 64-bit hashes, combined by exclusive or, identify a set of members.
 _FINGERPRINT = ("fingerprint_1", "fingerprint_2")
+_PAIR = ["a", "b", "size_a", "size_b"]
 
 
-def identical_sets(sets: DataFrame) -> DataFrame:
-    """Return each ``owner`` with its ``representative``: the lowest owner of the very same set."""
-    fingerprints = (
-        sets.toDF("owner", "member")
-        .groupBy("owner")
-        .agg(*(F.bit_xor(_member_hash(name)).alias(name) for name in _FINGERPRINT))
-    )
-    groups = fingerprints.groupBy(*_FINGERPRINT).agg(
-        F.min("owner").alias("lowest"), F.count("*").alias("owners")
-    )
-    repeated = groups.where(F.col("owners") > 1)
-    grouped = salted_join(fingerprints, repeated, _FINGERPRINT, "left", spread_by=["owner"])
-    return grouped.select("owner", F.coalesce("lowest", "owner").alias("representative"))
+class Neighbourhoods(NamedTuple):
+    """Who is similar to whom, said of whole groups so that the pairs need not be listed."""
+
+    memberships: DataFrame
+    """``owner`` and ``group``. An owner is in several groups."""
+    links: DataFrame
+    """Groups ``src`` and ``dst``, in both directions: each owner in one is similar to each in the other."""
 
 
 def similar_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Return the owners ``a`` and ``b``, once per pair, whose Jaccard ``similarity`` is enough.
+    """Return the owners ``a`` and ``b``, once per pair, whose Jaccard ``similarity`` is enough."""
+    members = materialize(_scan_from_the_end(sets, later=running_sum(F.lit(1))))
+    candidates = _candidates(_prefixes(members, threshold), threshold).where(F.col("a") != F.col("b"))
+    counted = _also_held(candidates, members, members).groupBy(*_PAIR).count()
+    shared = F.col("count")
+    similarity = (shared / _either(shared)).alias("similarity")
+    return counted.where(_suffices(shared, threshold)).select("a", "b", similarity)
 
-    Two sets can share no more than what follows their rarest common member in either, which rules
-    out most pairs at that member. Many copies of one set are best reduced by ``identical_sets``.
-    """
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must be above 0 and at most 1")
 
-    def reaches(shared: Column, either: Column) -> Column:
-        return shared * threshold.denominator >= either * threshold.numerator
+def similar_groups(sets: DataFrame, threshold: Fraction) -> Neighbourhoods:
+    """Describe the same pairs as ``similar_pairs``, plus each set with itself, by linked groups.
 
-    members = materialize(_scan_from_the_end(sets, later=running_sum(F.lit(1))))
-    prefixes = members.where(reaches(F.col("later") + 1, F.col("size")))
-    most_shared = F.least("later_a", "later_b") + 1
-    candidates = (
-        _match(prefixes, prefixes, "size", "later")
-        .where(_a_precedes_b("size") & reaches(most_shared, _either(most_shared)))
-        .select("a", "b", "size_a", "size_b")
-        .distinct()
+    Count the common members of two similar sets from the end: at exactly one of them the count
+    becomes enough. That depends only on the sets' sizes and on what follows the member in each. So
+    the sets that agree in these form a group, and one link covers each pair once. A million small
+    sets that are all similar through one common member are a handful of groups and links.
+    """
+    members = materialize(_scan_from_the_end(sets, later=running_sum(F.lit(1)), **_tail_fingerprint()))
+    prefixes, alike = _prefixes(members, threshold), ["member", "size", "later", *_FINGERPRINT]
+    heads = materialize(prefixes.groupBy(*alike).agg(F.min("owner").alias("owner")))
+
+    common = _also_held(_candidates(heads, threshold), members, members, "later")
+    shared = F.col("shared")
+    decisive = number_rows(common, ["a", "b"], ["later"], "shared").where(
+        _suffices(shared, threshold) & ~_suffices(shared - 1, threshold)
     )
-    counted = _also_held(candidates, members, members).groupBy(*candidates.columns).count()
-    shared = F.col("count")
-    return counted.where(reaches(shared, _either(shared))).select(
-        "a", "b", (shared / _either(shared)).alias("similarity")
+    for side in ("a", "b"):
+        is_head = heads.select("member", F.col("owner").alias(side))
+        decisive = decisive.join(is_head, ["member", side], "left_semi")
+
+    def group(head: str) -> Column:
+        return F.struct("member", F.col(head).alias("head"))
+
+    directions = (F.struct(group(src).alias("src"), group(dst).alias("dst")) for src, dst in ("ab", "ba"))
+    headed = heads.withColumnRenamed("owner", "head")
+    grouped = salted_join(prefixes, headed, alike, spread_by=["owner"], salts=FEW_SALTS)
+    return Neighbourhoods(
+        memberships=materialize(grouped.select("owner", group("head").alias("group"))),
+        links=materialize(decisive.select(F.inline(F.array_distinct(F.array(*directions))))),
     )
 
 
@@ -74,16 +85,14 @@ def nearest_sets(sets: DataFrame, k: int) -> DataFrame:
     first meets them at that member, the smallest of them are the most similar. So only ``k + 1``
     of them need to be offered there, and a member held by everybody yields ``k + 1`` matches each.
     """
-    tails = {name: running_xor(_member_hash(name)) for name in _FINGERPRINT}
-    members = materialize(_scan_from_the_end(sets, **tails))
+    members = materialize(_scan_from_the_end(sets, **_tail_fingerprint()))
     smallest = top_k(members, ["member", *_FINGERPRINT], ["size", "owner"], k + 1, "place")
     offered = materialize(smallest.select("member", "owner", "size"))
     withheld = members.join(offered, ["owner", "member"], "left_anti")
-    pair = ["a", "b", "size_a", "size_b"]
     matches = _match(offered, members, "size").where(F.col("a") != F.col("b"))
-    found = materialize(matches.groupBy(*pair).count())
-    looked_up = _also_held(found.select(pair), withheld, members).select(*pair, F.lit(1))
-    counted = found.union(looked_up).groupBy(*pair).agg(F.sum("count").alias("shared"))
+    found = materialize(matches.groupBy(*_PAIR).count())
+    looked_up = _also_held(found.select(_PAIR), withheld, members).select(*_PAIR, F.lit(1))
+    counted = found.union(looked_up).groupBy(*_PAIR).agg(F.sum("count").alias("shared"))
     scored = counted.select(
         F.col("b").alias("owner"),
         F.col("a").alias("peer"),
@@ -103,7 +112,7 @@ def repeated_overlaps(sets: DataFrame) -> DataFrame:
     """
     counted = _with_frequency(sets)
     ends = counted.groupBy("owner").agg(F.max(F.struct("frequency", "member")).alias("end"))
-    members = materialize(salted_join(counted, ends, ["owner"], spread_by=["member"], salts=2))
+    members = materialize(salted_join(counted, ends, ["owner"], spread_by=["member"], salts=FEW_SALTS))
     is_end = F.col("member") == F.col("end.member")
     prefixes = members.where(~is_end)
     # With a ending first, the only shared member that matching can miss is the end of a.
@@ -118,17 +127,38 @@ def repeated_overlaps(sets: DataFrame) -> DataFrame:
 def _with_frequency(sets: DataFrame) -> DataFrame:
     members = materialize(sets.toDF("owner", "member"))
     frequencies = members.groupBy("member").agg(F.count("*").alias("frequency"))
-    return salted_join(members, frequencies, ["member"], spread_by=["owner"], salts=2)
+    return salted_join(members, frequencies, ["member"], spread_by=["owner"], salts=FEW_SALTS)
 
 
 def _scan_from_the_end(sets: DataFrame, **totals: Running) -> DataFrame:
     """Add the set's ``size``, and ``totals`` over the members more common than the row's."""
     members = _with_frequency(sets)
     sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
-    sized = salted_join(members, sizes, ["owner"], spread_by=["member"], salts=2)
+    sized = salted_join(members, sizes, ["owner"], spread_by=["member"], salts=FEW_SALTS)
     return accumulate(sized, ["owner"], [F.desc("frequency"), F.desc("member")], **totals)
 
 
+def _tail_fingerprint() -> dict[str, Running]:
+    return {name: running_xor(F.xxhash64(F.lit(name), "member")) for name in _FINGERPRINT}
+
+
+def _prefixes(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Keep the members from which on a set still has enough left to share."""
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
+    return members.where((F.col("later") + 1) * threshold.denominator >= F.col("size") * threshold.numerator)
+
+
+def _candidates(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
+    """Return the pairs, ``a`` being no larger than ``b``, that may be similar enough.
+
+    Two sets share no more than their rarest common member and what follows it in either.
+    """
+    in_order = _a_precedes_b("size") | (F.col("a") == F.col("b"))
+    possible = _suffices(F.least("later_a", "later_b") + 1, threshold)
+    return _match(prefixes, prefixes, "size", "later").where(in_order & possible).select(_PAIR).distinct()
+
+
 def _match(left: DataFrame, right: DataFrame, *columns: str) -> DataFrame:
     """Pair owners ``a`` and ``b`` on a member, with ``columns`` of both suffixed accordingly."""
 
@@ -139,15 +169,15 @@ def _match(left: DataFrame, right: DataFrame, *columns: str) -> DataFrame:
     return tiled_join(side(left, "a"), side(right, "b"), "member", "a", "b")
 
 
-def _also_held(pairs: DataFrame, members_of_a: DataFrame, members: DataFrame) -> DataFrame:
+def _also_held(pairs: DataFrame, members_of_a: DataFrame, members: DataFrame, *keep: str) -> DataFrame:
     """Return a row per pair and ``member`` among ``members_of_a`` that ``b`` holds as well."""
-    offered = pairs.join(members_of_a.select("owner", "member").toDF("a", "member"), "a")
-    held = members.select("owner", "member").toDF("b", "member")
+    offered = pairs.join(members_of_a.select(F.col("owner").alias("a"), "member", *keep), "a")
+    held = members.select(F.col("owner").alias("b"), "member")
     return offered.join(held, ["b", "member"], "left_semi")
 
 
-def _member_hash(seed: str) -> Column:
-    return F.xxhash64(F.lit(seed), "member")
+def _suffices(shared: Column, threshold: Fraction) -> Column:
+    return shared * threshold.denominator >= _either(shared) * threshold.numerator
 
 
 def _either(shared: Column) -> Column:

@@ -14,7 +14,7 @@ _LOG = "failed_company_log"
 def logged_failures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Return ``line_no``, ``attempt`` and ``companyid`` of each log line that holds an id.
 
-    A source without a log has had no failures.
+    A source folder without a log has had no failures, and a database keeps no such log.
     """
     if source_dir.startswith("jdbc:") or not files.exists(spark, table_path(source_dir, _LOG)):
         return _with_ids(_no_lines(spark))

@@ -2,5 +2,6 @@
 
 Corrections come years late, so no job has a watermark and none drops a late row. What has to be
 remembered for good is kept in stored tables and not in executor state. The final result does not
-depend on the order in which files arrive or on how they fall into batches.
+depend on the order in which files arrive or on how they fall into batches. Tables that a job
+does not follow are read as they stand when it starts.
 """

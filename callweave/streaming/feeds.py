@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callweave.loaders.feeds import admit_calls, receive_statements
+from callweave.loaders.feeds import admit_calls, admit_statements
 from callweave.loaders.masters import company_master
 from callweave.loaders.run import Run
+from callweave.operators.ranking import keep_first
+from callweave.plans.feeds import parse_statements, screen_calls
 from callweave.plans.graph import as_statement_nodes
 from callweave.plans.statements import COMPONENT
 from callweave.storage.warehouse import CALL_SCHEMA, Warehouse
@@ -23,10 +25,12 @@ def stream_call_feed(
     warehouse, companies = run.warehouse, company_master(run)
     calls = warehouse.table("streams/calls", f"{CALL_SCHEMA}, row_no bigint", ["keydevid"])
 
-    def apply(rows: DataFrame) -> None:
-        keep_best(calls, admit_calls(warehouse, rows, companies), ["row_no"], "row_no")
+    def apply(screened: DataFrame) -> None:
+        first_rows = keep_first(admit_calls(warehouse, screened), calls.key, ["row_no"])
+        keep_best(calls, first_rows, ["row_no"], identity="row_no")
 
-    follow(read_stream(spark, source_dir, "call_feed"), warehouse, "calls", apply, every)
+    stream = screen_calls(read_stream(spark, source_dir, "call_feed"), companies)
+    follow(stream, warehouse, "calls", apply, every)
     return calls.read()
 
 
@@ -41,9 +45,10 @@ def stream_statement_feed(
     schema = f"{COMPONENT} bigint, text string, name string, statement_order int, line_no bigint"
     nodes = warehouse.table("streams/statements", schema, [COMPONENT])
 
-    def apply(lines: DataFrame) -> None:
-        valid = receive_statements(warehouse, lines).where("valid")
-        keep_best(nodes, as_statement_nodes(valid, "line_no"), [F.desc("line_no")], "line_no")
+    def apply(parsed: DataFrame) -> None:
+        last_lines = keep_first(admit_statements(warehouse, parsed), nodes.key, [F.desc("line_no")])
+        keep_best(nodes, as_statement_nodes(last_lines, "line_no"), [F.desc("line_no")], identity="line_no")
 
-    follow(read_stream(spark, source_dir, "statement_feed"), warehouse, "statements", apply, every)
+    stream = parse_statements(read_stream(spark, source_dir, "statement_feed"))
+    follow(stream, warehouse, "statements", apply, every)
     return nodes.read()

@@ -49,7 +49,7 @@ def stream_latest_passages(
         )
         texts = passages.select(_PASSAGE, "componenttext")
         winners = keep_first(eligible, latest.key, newest_first).join(texts, _PASSAGE)
-        keep_best(latest, winners, newest_first, _PASSAGE)
+        keep_best(latest, winners, newest_first, identity=_PASSAGE)
 
     stream = read_stream(spark, source_dir, "transcript_component")
     follow(stream, run.warehouse, "latest_passages", apply, every)

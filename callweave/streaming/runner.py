@@ -2,22 +2,29 @@
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from callweave.operators.joins import other_rows
 from callweave.operators.ranking import Order, keep_first
 from callweave.sources.schemas import SCHEMAS
-from callweave.sources.tables import table_path
+from callweave.sources.tables import Sources, table_path
 from callweave.storage.scratch import materialize
 from callweave.storage.table import Table
 from callweave.storage.warehouse import Warehouse
 
 # A backlog is worked off in batches of about this size. No file is too old to be picked up.
 _SOURCE_OPTIONS = {"maxBytesPerTrigger": 256 * 2**30, "maxFileAge": "36500d"}
+_NOTHING_DELIVERED_YET = "UNABLE_TO_INFER_SCHEMA"
 
 
 def read_stream(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """Follow a source table, be it one Parquet file or a folder that files are added to."""
+    try:
+        Sources.at(spark, source_dir).check(table)
+    except AnalysisException as problem:
+        if problem.getCondition() != _NOTHING_DELIVERED_YET:
+            raise
     schema = ", ".join(f"{name} {data_type}" for name, data_type in SCHEMAS[table].items())
     # A stream insists on a folder unless it is given a pattern, which may match either.
     pattern = table_path(source_dir, f"{{{table}}}")
@@ -57,16 +64,15 @@ def follow(
 
 
 def keep_best(table: Table, arrivals: DataFrame, order: Order, identity: str) -> None:
-    """Upsert those arrivals that come first in ``order`` among all rows ever seen for their key.
+    """Upsert those arrivals, given once per key, that come before the stored row in ``order``.
 
     The column ``identity`` tells a key's rows apart. As the winner is chosen by value and not by
     time of arrival, late rows and repeated batches do no harm.
     """
-    arrivals = arrivals.select(table.schema.names)
-    if not table.exists():
-        table.upsert(keep_first(arrivals, table.key, order))
-        return
-    arrivals = materialize(arrivals)
-    stored = materialize(table.lookup(arrivals))
-    winners = keep_first(arrivals.union(stored), table.key, order)
-    table.upsert(other_rows(winners, stored, [*table.key, identity]))
+    winners = arrivals.select(table.schema.names)
+    if table.exists():
+        arrivals = materialize(winners)
+        stored = materialize(table.lookup(arrivals))
+        best = keep_first(arrivals.union(stored), table.key, order)
+        winners = other_rows(best, stored, [*table.key, identity])
+    table.upsert(winners)

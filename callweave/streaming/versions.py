@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from callweave.functions.times import utc_date
 from callweave.loaders.run import Run
-from callweave.operators.joins import salted_join
+from callweave.operators.joins import FEW_SALTS, salted_join
 from callweave.plans.speakers import version_calls, version_dates
 from callweave.storage.scratch import materialize
 from callweave.streaming.runner import follow, read_stream
@@ -71,7 +71,7 @@ def stream_revision_sessions(
         history.insert_absent(arrivals)
         touched = arrivals.select("keydevid").distinct()
         affected = salted_join(
-            history.read(), touched, ["keydevid"], "left_semi", spread_by=["transcriptid"], salts=2
+            history.read(), touched, ["keydevid"], "left_semi", spread_by=["transcriptid"], salts=FEW_SALTS
         )
         sessions.upsert(revision_sessions(affected, gap_hours))
 

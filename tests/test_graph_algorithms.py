@@ -1,19 +1,13 @@
 """The graph algorithms against plain Python versions, on shapes that are hard for them."""
 
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 from itertools import combinations, pairwise
 
 import pytest
-from pyspark.sql import functions as F
-
-from callweave.operators.connectivity import (
-    bipartite_core,
-    both_directions,
-    group_by_shared_tags,
-    hop_distances,
-)
-from callweave.operators.propagation import Network, pagerank, propagate_labels
+
+from callweave.operators.connectivity import bipartite_core, group_by_shared_tags, hop_distances
+from callweave.operators.propagation import Network, pagerank
 from callweave.operators.triangles import count_triangles
 from tests.support import frame, rows_of
 
@@ -100,17 +94,3 @@ def test_pagerank_with_a_sliced_hub(spark, edges):
         }
     network = Network.of_edges(frame(spark, SCHEMA, edges), arcs_per_slice=4)
     assert dict(rows_of(pagerank(network, 11, 0.8))) == pytest.approx(scores, rel=1e-12)
-
-
-def test_label_propagation_with_weighted_votes(spark, edges):
-    neighbours = neighbours_in(edges)
-    labels = {node: node for node in neighbours}
-    for _ in range(3):
-        ballots = {
-            node: Counter(labels[other] for other in others for _ in range(1 + other % 3))
-            for node, others in neighbours.items()
-        }
-        labels = {node: max(sorted(votes), key=votes.get) for node, votes in ballots.items()}
-    arcs = both_directions(frame(spark, SCHEMA, edges)).withColumn("votes", 1 + F.pmod("src", F.lit(3)))
-    start = frame(spark, "key bigint, label bigint", [(node, node) for node in neighbours])
-    assert dict(rows_of(propagate_labels(Network(arcs, arcs_per_slice=4), start, 3))) == labels

@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from callweave.errors import SchemaError
 from callweave.loaders.feeds import rejected_lines
 from callweave.sources.schemas import SCHEMAS
 from callweave.streaming.feeds import stream_call_feed, stream_statement_feed
@@ -84,3 +85,11 @@ def test_a_late_version_joins_two_sessions(spark, tmp_path, warehouse):
     on_time = [(1, start), (3, start + 2 * gap), (4, start + 3 * gap + timedelta(microseconds=1))]
     assert sessions_after(0, on_time) == [(1, 1), (3, 1), (4, 1)]
     assert sessions_after(1, [(2, start + gap)]) == [(3, 3), (4, 1)]
+
+
+def test_a_stream_waits_for_its_first_file_and_refuses_a_wrong_one(spark, tmp_path, warehouse):
+    (tmp_path / "statement_feed.parquet").mkdir()
+    assert stream_statement_feed(spark, str(tmp_path), warehouse.root).isEmpty()
+    add_file(tmp_path, "statement_feed", 0, as_arrow("statement_feed", [(1, "{}")]).drop_columns(["line"]))
+    with pytest.raises(SchemaError, match="column line is missing"):
+        stream_statement_feed(spark, str(tmp_path), warehouse.root)
