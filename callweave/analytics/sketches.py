@@ -37,14 +37,10 @@ def approx_distinct_speakers(
     listings = sources["transcript_detail"].withColumn("year", F.year("mostimportantdateutc"))
     located = salted_join(listings, countries, ["companyid"], spread_by=["transcriptid"])
     versions = located.select("transcriptid", "country", "year").dropna().distinct()
-    yearly = Warehouse(spark, warehouse_dir).publish(
-        "research/speaker_sketches",
-        sources["transcript_component"]
-        .where(F.col("transcriptpersonid").isNotNull())
-        .join(versions, "transcriptid")
-        .groupBy("country", "year")
-        .agg(F.hll_sketch_agg("transcriptpersonid", _HLL_PRECISION).alias("sketch")),
-    )
+    speakers = sources["transcript_component"].select("transcriptid", "transcriptpersonid").dropna()
+    sketch = F.hll_sketch_agg("transcriptpersonid", _HLL_PRECISION).alias("sketch")
+    sketches = speakers.distinct().join(versions, "transcriptid").groupBy("country", "year").agg(sketch)
+    yearly = Warehouse(spark, warehouse_dir).publish("research/speaker_sketches", sketches)
     periods = F.explode(F.array(F.col("year").cast("string"), F.lit("all")))
     return (
         yearly.withColumn("period", periods)

@@ -10,7 +10,6 @@ from callweave.operators.joins import FEW_SALTS, salted_join
 from callweave.plans.calls import listings_from
 from callweave.plans.companies import industry_tags, main_industry
 from callweave.plans.speakers import SPEAKER_SOURCES, version_companies
-from callweave.session import together
 from callweave.sources.schemas import ANALYSTS, EXECUTIVES, OPERATOR
 from callweave.sources.tables import Sources
 from callweave.storage.scratch import materialize
@@ -21,6 +20,7 @@ SPEAKER_ROLES = (ANALYSTS, EXECUTIVES, OPERATOR)
 # A company with more versions than this weighs as if it had this many, so that one talkative
 # company does not define its whole sector.
 _FULL_WEIGHT_VERSIONS = 20
+_PASSAGE = "transcriptcomponentid"
 
 
 def predict_speaker_type(
@@ -36,30 +36,15 @@ def predict_speaker_type(
     and its accuracy per type are stored. Returns the held-out and the unlabelled passages.
     """
     sources = Sources.at(spark, source_dir).check(*SPEAKER_SOURCES)
-    warehouse, passage = Warehouse(spark, warehouse_dir), "transcriptcomponentid"
-    lowest, highest = F.min("speakertypename"), F.max("speakertypename")
-    types = sources["component_person"].groupBy(passage).agg(F.when(lowest == highest, lowest).alias("label"))
-    recent = listings_from(sources, held_out_from).select("transcriptid", F.lit(True).alias("held_out"))
-    typed = sources["transcript_component"].join(types, passage, "left")
-    labels = materialize(
-        salted_join(typed, recent.distinct(), ["transcriptid"], "left", spread_by=[passage], salts=FEW_SALTS)
-        .select(passage, "held_out", "label")
-        .fillna({"held_out": False})
-    )
-    texts, has_role = _texts(sources).drop("transcriptid"), F.col("label").isin(*SPEAKER_ROLES)
-    examples = texts.join(labels.where(~F.col("held_out") & has_role), passage)
-    wanted = texts.join(labels.where(F.col("held_out") | F.col("label").isNull()), passage)
-
-    steps = []
-    if classes := labels_in(examples):
-        model = TextClassifier.fit(examples.withColumn("weight", F.lit(1.0)), classes)
-        steps.append(lambda: model.save(warehouse.new_model_path("speaker_type")))
-        predicted = model.with_evidence(wanted).withColumn("guess", model.best_class(F.col("evidence")))
-    else:
-        predicted = wanted.withColumn("guess", F.lit(EXECUTIVES))
-    rows = predicted.select(passage, "held_out", "label", "guess")
-    rows = rows.toDF(passage, "held_out", "actual_type", "predicted_type")
-    predictions, *_ = together(spark, lambda: warehouse.publish("research/speaker_types", rows), *steps)
+    warehouse = Warehouse(spark, warehouse_dir)
+    passages = _with_texts(sources, _passage_types(sources, held_out_from), _PASSAGE)
+    held_out, label = F.col("held_out"), F.col("label")
+    examples = passages.where(~held_out & label.isin(*SPEAKER_ROLES)).withColumn("weight", F.lit(1.0))
+    wanted, guess = passages.where(held_out | label.isNull()), F.lit(EXECUTIVES)
+    if model := _train(examples, warehouse.new_model_path("speaker_type")):
+        wanted, guess = model.with_evidence(wanted), model.best_class(F.col("evidence"))
+    rows = wanted.select(_PASSAGE, held_out, label.alias("actual_type"), guess.alias("predicted_type"))
+    predictions = warehouse.publish("research/speaker_types", rows)
 
     checked = predictions.where(F.col("held_out") & F.col("actual_type").isin(*SPEAKER_ROLES))
     warehouse.report("speaker_type_accuracy", accuracy_report(checked, "actual_type", "predicted_type"))
@@ -80,35 +65,64 @@ def predict_company_sector(
     """
     sources = Sources.at(spark, source_dir)
     sources.check("transcript_detail", "transcript_component", "company_industry", "industry_sic")
-    warehouse, texts = Warehouse(spark, warehouse_dir), _texts(sources)
+    warehouse = Warehouse(spark, warehouse_dir)
+    versions = materialize(_version_sectors(sources))
+    taught = F.when(F.col("companyid") % held_out_one_in != 0, F.col("actual_sector"))
+    # A version's text is needed once per sector that it teaches, and once more if it is to be judged.
+    uses = versions.groupBy("transcriptid", taught.alias("label")).agg(F.sum("weight").alias("weight"))
+    passages = _with_texts(sources, uses, "transcriptid")
+    examples, unlabelled = passages.where(F.isnotnull("label")), passages.where(F.isnull("label"))
+
+    judged, guess = unlabelled.select("transcriptid").distinct(), F.lit(None).cast("string")
+    if model := _train(examples, warehouse.new_model_path("company_sector")):
+        evidence = F.array(*(F.sum(F.col("evidence")[index]) for index in range(len(model.classes))))
+        judged = model.with_evidence(unlabelled).groupBy("transcriptid").agg(evidence.alias("evidence"))
+        guess = model.best_class(evidence)
+    unknown = versions.where(taught.isNull())
+    wanted = salted_join(unknown, judged, ["transcriptid"], spread_by=["companyid"], salts=FEW_SALTS)
+    companies = wanted.groupBy("companyid", "actual_sector")
+    predictions = warehouse.publish("research/sectors", companies.agg(guess.alias("predicted_sector")))
+
+    checked = predictions.where(F.col("actual_sector").isNotNull())
+    warehouse.report("company_sector_accuracy", accuracy_report(checked, "actual_sector", "predicted_sector"))
+    return predictions
+
+
+def _passage_types(sources: Sources, held_out_from: date) -> DataFrame:
+    """Return each passage, whether it is ``held_out``, and as ``label`` its undisputed type."""
+    recent = listings_from(sources, held_out_from).select("transcriptid").distinct()
+    flags = recent.withColumn("held_out", F.lit(True))
+    passages = sources["transcript_component"]
+    flagged = salted_join(passages, flags, ["transcriptid"], "left", spread_by=[_PASSAGE], salts=FEW_SALTS)
+    lowest, highest = F.min("speakertypename"), F.max("speakertypename")
+    label = F.when(lowest == highest, lowest).alias("label")
+    typed = flagged.join(sources["component_person"].groupBy(_PASSAGE).agg(label), _PASSAGE, "left")
+    return typed.select(_PASSAGE, "held_out", "label").fillna({"held_out": False})
+
+
+def _version_sectors(sources: Sources) -> DataFrame:
+    """Return each version and company, with the company's ``actual_sector`` and its ``weight``."""
     listed = version_companies(sources)
-    sector = main_industry()["siccode"].substr(1, 1).alias("label")
+    sector = main_industry()["siccode"].substr(1, 1).alias("actual_sector")
     companies = (
         listed.groupBy("companyid")
         .agg(F.least(F.lit(1.0), _FULL_WEIGHT_VERSIONS / F.count("*")).alias("weight"))
         .join(industry_tags(sources).groupBy("companyid").agg(sector), "companyid", "left")
     )
-    versions = materialize(salted_join(listed, companies, ["companyid"], spread_by=["transcriptid"]))
-    unknown = (F.col("companyid") % held_out_one_in == 0) | F.col("label").isNull()
-    examples = texts.join(versions.where(~unknown), "transcriptid")
-    wanted = texts.join(versions.where(unknown), "transcriptid")
-
-    steps = []
-    if classes := labels_in(examples):
-        model = TextClassifier.fit(examples, classes)
-        steps.append(lambda: model.save(warehouse.new_model_path("company_sector")))
-        evidence = F.array(*(F.sum(F.col("evidence")[index]) for index in range(len(classes))))
-        predicted = model.with_evidence(wanted).groupBy("companyid", "label").agg(model.best_class(evidence))
-    else:
-        predicted = wanted.select("companyid", "label", F.lit(None).cast("string")).distinct()
-    rows = predicted.toDF("companyid", "actual_sector", "predicted_sector")
-    predictions, *_ = together(spark, lambda: warehouse.publish("research/company_sectors", rows), *steps)
+    return salted_join(listed, companies, ["companyid"], spread_by=["transcriptid"])
 
-    checked = predictions.where(F.col("actual_sector").isNotNull())
-    warehouse.report("company_sector_accuracy", accuracy_report(checked, "actual_sector", "predicted_sector"))
-    return predictions
+
+def _with_texts(sources: Sources, labels: DataFrame, key: str) -> DataFrame:
+    """Join the text once, for training and prediction alike; the shuffle also spreads it evenly."""
+    texts = sources["transcript_component"].select(key, F.col("componenttext").alias("text"))
+    return materialize(texts.where(F.col("text").isNotNull()).hint("merge").join(labels, key))
 
 
-def _texts(sources: Sources) -> DataFrame:
-    passages = sources["transcript_component"].where(F.col("componenttext").isNotNull())
-    return passages.select("transcriptcomponentid", "transcriptid", F.col("componenttext").alias("text"))
+def _train(examples: DataFrame, model_path: str) -> TextClassifier | None:
+    """Fit and store a model, unless there is nothing to learn from."""
+    classes = labels_in(examples)
+    if not classes:
+        return None
+    model = TextClassifier.fit(examples, classes)
+    model.save(model_path)
+    return model

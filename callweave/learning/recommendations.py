@@ -77,8 +77,11 @@ def _most_followed(known: DataFrame, analysts: DataFrame, suggestions: int) -> D
     """Offer each analyst just enough of the top companies to have ``suggestions`` new ones."""
     followers = known.groupBy("companyid").count()
     chart = number_rows(followers, [], [F.desc("count"), "companyid"], "popularity").drop("count")
-    places = F.explode(F.sequence(F.lit(1), F.col("companies") + suggestions)).alias("popularity")
-    return salted_join(analysts.select("analyst_id", places), chart, ["popularity"], spread_by=["analyst_id"])
+    first_places = analysts.select("analyst_id", F.explode(F.sequence(F.lit(1), F.lit(suggestions))))
+    # Each company that an analyst follows already may take up one place, so it adds one.
+    spares = number_rows(known, ["analyst_id"], ["companyid"], "popularity", start=suggestions + 1)
+    places = spares.select("analyst_id", "popularity").union(first_places)
+    return salted_join(places, chart, ["popularity"], spread_by=["analyst_id"])
 
 
 def _hit_rate(analysts: DataFrame, suggested: DataFrame) -> DataFrame:

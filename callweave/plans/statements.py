@@ -15,6 +15,7 @@ from callweave.functions.conditions import first_that_applies
 from callweave.operators.joins import salted_join
 from callweave.operators.ranking import keep_first
 from callweave.plans.calls import listings_from
+from callweave.session import together
 from callweave.sources.schemas import TRANSCRIPT_SOURCES
 from callweave.sources.tables import Sources
 from callweave.storage.scratch import Measured
@@ -28,6 +29,7 @@ SPEAKER = ["transcriptpersonname", "speakertypename"]
 STATEMENT_ORDER = ["transcriptid", COMPONENT]
 
 MAX_BROADCAST_IDS = 250_000
+MAX_ORDINARY_LISTINGS = 16
 
 
 @dataclass(frozen=True)
@@ -84,6 +86,26 @@ def published_versions(sources: Sources, listings: DataFrame) -> DataFrame:
     )
 
 
+def has_crowded_version(sources: Sources) -> bool:
+    """Tell whether any version is listed very often, as a placeholder id would be."""
+    listings = sources["transcript_detail"].groupBy("transcriptid").count()
+    return (listings.agg(F.max("count")).first()[0] or 0) > MAX_ORDINARY_LISTINGS
+
+
+def contenders(passages: DataFrame, speakers: DataFrame, versions: DataFrame, crowded: bool) -> DataFrame:
+    """Attach to passages, without their text, their one speaker row and each listing of their version.
+
+    Listings multiply passages. If a version is ``crowded``, it is worth a shuffle to first cut each
+    version down to one passage per position, as no other can win.
+    """
+    passages = passages.drop("componenttext")
+    if not crowded:
+        return passages.join(versions, "transcriptid").join(speakers, "transcriptcomponentid")
+    spoken = passages.join(speakers, "transcriptcomponentid")
+    first = keep_first(spoken, ["transcriptid", "componentorder"], ["transcriptcomponentid"])
+    return first.join(versions, "transcriptid")
+
+
 def newest_passages(sources: Sources, listings: DataFrame) -> DataFrame:
     """Choose the statements of the listed calls: one row per company and component, no text.
 
@@ -91,17 +113,14 @@ def newest_passages(sources: Sources, listings: DataFrame) -> DataFrame:
     versions offer nothing at its position. A version listed under several calls of one company
     stays with the lowest call; ``copies`` tells under how many calls the passage had won.
     """
-    sources.check(*TRANSCRIPT_SOURCES)
+    _, crowded = together(
+        sources.spark, lambda: sources.check(*TRANSCRIPT_SOURCES), lambda: has_crowded_version(sources)
+    )
     # Choosing leaves the speakers sorted by passage, so a merge join costs them nothing more.
     speakers = keep_first(sources["component_person"], ["transcriptcomponentid"], SPEAKER).hint("merge")
-    spoken = (
-        sources["transcript_component"]
-        .drop("componenttext")
-        .join(published_versions(sources, listings), "transcriptid")
-        .join(speakers, "transcriptcomponentid")
-        .withColumnsRenamed(
-            {"transcriptcomponentid": COMPONENT, "transcriptpersonid": PERSON, "componentorder": POSITION}
-        )
+    versions = published_versions(sources, listings)
+    spoken = contenders(sources["transcript_component"], speakers, versions, crowded).withColumnsRenamed(
+        {"transcriptcomponentid": COMPONENT, "transcriptpersonid": PERSON, "componentorder": POSITION}
     )
     newest = keep_first(spoken, ["keydevid", "companyid", POSITION], [F.desc("transcriptid"), COMPONENT])
     # The grouping columns after the first two follow from the component.

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 
 from pyspark import inheritable_thread_target
@@ -50,7 +51,7 @@ def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     have ended by the time the first error is raised.
     """
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in pending]
 
 

@@ -23,6 +23,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(located)]
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """Return the total size of the files under a folder."""
+    file_system, located = locate(spark, folder)
+    return file_system.getContentSummary(located).getLength()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, and fail if it exists already."""
     file_system, located = locate(spark, path)

@@ -7,6 +7,9 @@ process works in a folder of its own, which is removed when the process ends.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +18,7 @@ from callweave.session import is_local
 from callweave.storage import files
 
 _PROCESS_FOLDER = f"callweave-{uuid.uuid4().hex}"
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,12 +32,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """Return an unused path that lasts as long as this process."""
-    folder = f"{shared_folder(spark)}/{_PROCESS_FOLDER}"
-    file_system, located = files.locate(spark, folder)
-    file_system.mkdirs(located)
-    file_system.deleteOnExit(located)
-    return f"{folder}/{uuid.uuid4().hex}"
+    """Return an unused path that lasts as long as this process, or as ``temporary_scratch``."""
+    return f"{_temporary_folder.get() or _process_folder(spark)}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free all scratch space that the block takes as soon as it ends, as a long-lived job must."""
+    folder = scratch_path(spark)
+    outer = _temporary_folder.set(folder)
+    try:
+        yield
+    finally:
+        _temporary_folder.reset(outer)
+        _free(spark, folder)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -57,11 +69,23 @@ class Measured:
     def advance(self, rows: DataFrame) -> "Measured":
         """Materialize the next state of a loop, then free the space of this one."""
         following = Measured(rows)
-        file_system, located = files.locate(self._spark, self._path)
-        file_system.delete(located, True)
+        _free(self._spark, self._path)
         return following
 
 
+def _process_folder(spark: SparkSession) -> str:
+    folder = f"{shared_folder(spark)}/{_PROCESS_FOLDER}"
+    file_system, located = files.locate(spark, folder)
+    file_system.mkdirs(located)
+    file_system.deleteOnExit(located)
+    return folder
+
+
+def _free(spark: SparkSession, own_scratch_path: str) -> None:
+    file_system, located = files.locate(spark, own_scratch_path)
+    file_system.delete(located, True)
+
+
 def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

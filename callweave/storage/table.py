@@ -19,8 +19,10 @@ from callweave.storage import files
 from callweave.storage.formats import PARQUET, FileFormat
 from callweave.storage.scratch import materialize
 
-# An upsert stores only its own rows. After this many the table is rewritten in one piece.
-MAX_PENDING_UPSERTS = 32
+# An append or upsert stores only its own rows. The table is rewritten in one piece when it has
+# this many parts, or when upserts have made it this many times the size of its largest part.
+MAX_PARTS = 64
+MAX_GROWTH = 3
 
 _WRITE = "write"
 _FOLDER = re.compile(rf"{_WRITE}=(\d+)")
@@ -74,12 +76,12 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` without looking at the stored ones."""
         self._write(rows, "append")
+        self._compact_if_due()
 
     def upsert(self, rows: DataFrame) -> None:
         """Let ``rows`` take the place of all stored rows with their keys; nulls overwrite too."""
         self._write(rows, "upsert")
-        if sum(write.mode == "upsert" for write in self._current_writes()) >= MAX_PENDING_UPSERTS:
-            self.compact()
+        self._compact_if_due()
 
     def insert_absent(self, rows: DataFrame) -> None:
         """Add those of ``rows`` whose key is not stored yet, so that the first write wins."""
@@ -119,6 +121,15 @@ class Table:
         writer.partitionBy(self._partition_by).save(self._folder(number))
         files.create_marker(self.spark, f"{self.path}/_{number}.{mode}")
 
+    def _compact_if_due(self) -> None:
+        writes = self._current_writes()
+        if len(writes) >= MAX_PARTS:
+            self.compact()
+        elif len(writes) > MAX_GROWTH and writes[-1].mode == "upsert":
+            sizes = [files.size_in_bytes(self.spark, folder) for folder in self.folders()]
+            if sum(sizes) > MAX_GROWTH * max(sizes):
+                self.compact()
+
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
         reader = self.spark.read.format(self._format.name).options(**self._format.read_options)
         numbered = StructType([*self.schema, StructField(_WRITE, LongType())])

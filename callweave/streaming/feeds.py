@@ -27,7 +27,7 @@ def stream_call_feed(
 
     def apply(screened: DataFrame) -> None:
         first_rows = keep_first(admit_calls(warehouse, screened), calls.key, ["row_no"])
-        keep_best(calls, first_rows, ["row_no"], identity="row_no")
+        keep_best(calls, first_rows, ["row_no"], ranked_by=["row_no"])
 
     stream = screen_calls(read_stream(spark, source_dir, "call_feed"), companies)
     follow(stream, warehouse, "calls", apply, every)
@@ -44,10 +44,11 @@ def stream_statement_feed(
     warehouse = Warehouse(spark, warehouse_dir)
     schema = f"{COMPONENT} bigint, text string, name string, statement_order int, line_no bigint"
     nodes = warehouse.table("streams/statements", schema, [COMPONENT])
+    last_first = [F.desc("line_no")]
 
     def apply(parsed: DataFrame) -> None:
-        last_lines = keep_first(admit_statements(warehouse, parsed), nodes.key, [F.desc("line_no")])
-        keep_best(nodes, as_statement_nodes(last_lines, "line_no"), [F.desc("line_no")], identity="line_no")
+        last_lines = keep_first(admit_statements(warehouse, parsed), nodes.key, last_first)
+        keep_best(nodes, as_statement_nodes(last_lines, "line_no"), last_first, ranked_by=["line_no"])
 
     stream = parse_statements(read_stream(spark, source_dir, "statement_feed"))
     follow(stream, warehouse, "statements", apply, every)

@@ -11,6 +11,7 @@ from callweave.operators.stacking import stack
 from callweave.plans.calls import listings_from
 from callweave.plans.companies import DEFAULT_SINCE
 from callweave.plans.speakers import version_calls
+from callweave.plans.statements import contenders, has_crowded_version
 from callweave.session import together
 from callweave.storage.warehouse import Warehouse
 from callweave.streaming.runner import follow, keep_best, read_stream
@@ -40,16 +41,14 @@ def stream_latest_passages(
     """
     latest = run.warehouse.table("streams/latest_passages", schema, ["keydevid", "componentorder"])
     newest_first = [F.desc("transcriptid"), _PASSAGE]
+    with_speaker = sources["component_person"].select(_PASSAGE).distinct()
+    crowded = has_crowded_version(sources)
 
     def apply(passages: DataFrame) -> None:
-        eligible = (
-            passages.drop("componenttext")
-            .join(version_calls(published), "transcriptid")
-            .join(sources["component_person"].select(_PASSAGE).distinct(), _PASSAGE, "left_semi")
-        )
+        eligible = contenders(passages, with_speaker, version_calls(published), crowded)
         texts = passages.select(_PASSAGE, "componenttext")
         winners = keep_first(eligible, latest.key, newest_first).join(texts, _PASSAGE)
-        keep_best(latest, winners, newest_first, identity=_PASSAGE)
+        keep_best(latest, winners, newest_first, ranked_by=["transcriptid", _PASSAGE])
 
     stream = read_stream(spark, source_dir, "transcript_component")
     follow(stream, run.warehouse, "latest_passages", apply, every)

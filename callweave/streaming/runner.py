@@ -1,15 +1,15 @@
 """Reading source tables as streams, and applying their batches to a warehouse."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from callweave.operators.joins import other_rows
+from callweave.operators.joins import matching_rows
 from callweave.operators.ranking import Order, keep_first
 from callweave.sources.schemas import SCHEMAS
 from callweave.sources.tables import Sources, table_path
-from callweave.storage.scratch import materialize
+from callweave.storage.scratch import materialize, temporary_scratch
 from callweave.storage.table import Table
 from callweave.storage.warehouse import Warehouse
 
@@ -46,8 +46,9 @@ def follow(
     """
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        # Read back by the batch session, the rows have a known size and get adaptive execution.
-        apply(materialize(batch, warehouse.spark))
+        with temporary_scratch(warehouse.spark):
+            # Read back by the batch session, the rows have a known size and get adaptive execution.
+            apply(materialize(batch, warehouse.spark))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
@@ -63,16 +64,14 @@ def follow(
         query.stop()
 
 
-def keep_best(table: Table, arrivals: DataFrame, order: Order, identity: str) -> None:
-    """Upsert those arrivals, given once per key, that come before the stored row in ``order``.
+def keep_best(table: Table, arrivals: DataFrame, order: Order, ranked_by: Sequence[str]) -> None:
+    """Upsert those arrivals, given once per key, that no stored row comes before in ``order``.
 
-    The column ``identity`` tells a key's rows apart. As the winner is chosen by value and not by
-    time of arrival, late rows and repeated batches do no harm.
+    Of the stored rows only the key and the columns ``ranked_by`` are read. As the winner is chosen
+    by value and not by time of arrival, late rows and repeated batches do no harm.
     """
-    winners = arrivals.select(table.schema.names)
     if table.exists():
-        arrivals = materialize(winners)
-        stored = materialize(table.lookup(arrivals))
-        best = keep_first(arrivals.union(stored), table.key, order)
-        winners = other_rows(best, stored, [*table.key, identity])
-    table.upsert(winners)
+        arrivals, compared = materialize(arrivals.select(table.schema.names)), [*table.key, *ranked_by]
+        rivals = arrivals.union(table.lookup(arrivals)).select(compared)
+        arrivals = matching_rows(arrivals, keep_first(rivals, table.key, order), compared)
+    table.upsert(arrivals)

@@ -5,16 +5,16 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from callweave.jobs.staging import export_one_company, statement_upload_batches
+from callweave.jobs.staging import export_one_company, stage_statements, statement_upload_batches
 from callweave.loaders.masters import company_master
 from callweave.loaders.run import Run
 from callweave.loaders.transcripts import fetch_transcripts, store_statements
 from callweave.plans.calls import listings_from
 from callweave.plans.companies import DEFAULT_SINCE
-from callweave.plans.statements import COMPONENT, PERSON, newest_passages
+from callweave.plans.statements import COMPONENT, PERSON, has_crowded_version, newest_passages
 from callweave.sources.tables import Sources
 from tests.small_world import ALDER, BIRCH, ELM, FIR, KIM, SAM
-from tests.support import defined, in_order, rows_of
+from tests.support import assert_same_rows, defined, in_order, rows_of
 
 
 def test_dropped_duplicate_components_are_counted(spark, world_dir):
@@ -33,6 +33,12 @@ def test_all_companies_at_once_equal_each_on_its_own(spark, world_dir):
     assert passages_of(ALDER, BIRCH, FIR) == in_order(one_by_one)
 
 
+def test_the_plan_for_crowded_versions_gives_the_same_statements(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("callweave.plans.statements.MAX_ORDINARY_LISTINGS", 1)
+    assert has_crowded_version(Sources.at(spark, sample_dir))
+    assert_same_rows(stage_statements(spark, sample_dir), defined(sample_dir, "statements"))
+
+
 def test_an_export_is_in_line_order_across_its_files(spark, tiny_dir, warehouse, as_if_large, monkeypatch):
     monkeypatch.setattr("callweave.plans.statements.MAX_BROADCAST_IDS", 1)
     export_one_company(spark, tiny_dir, warehouse.root)

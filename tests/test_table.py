@@ -8,8 +8,9 @@ from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from callweave.session import together
 from callweave.storage.formats import CSV, JSON_LINES
-from callweave.storage.scratch import Measured, scratch_path, shared_folder
+from callweave.storage.scratch import Measured, materialize, scratch_path, shared_folder, temporary_scratch
 from callweave.storage.table import Table
 from tests.support import frame, rows_of
 
@@ -43,7 +44,7 @@ def test_upsert_keeps_the_last_write_even_if_it_is_null(spark, table):
 
 
 def test_many_upserts_are_folded_into_one_folder(spark, table, monkeypatch):
-    monkeypatch.setattr("callweave.storage.table.MAX_PENDING_UPSERTS", 3)
+    monkeypatch.setattr("callweave.storage.table.MAX_PARTS", 3)
     for value in "abc":
         table.upsert(frame(spark, SCHEMA, [(1, value), (ord(value), value)]))
     (folder,) = table.folders()
@@ -51,6 +52,12 @@ def test_many_upserts_are_folded_into_one_folder(spark, table, monkeypatch):
     assert len(table.unused_folders()) == 3
 
 
+def test_repeated_full_upserts_do_not_pile_up(spark, table):
+    for _ in range(4):
+        table.upsert(frame(spark, SCHEMA, [(1, "a"), (2, "b")]))
+    assert len(table.folders()) == 1
+
+
 def test_a_table_can_be_replaced_by_a_function_of_itself(spark, table):
     table.replace(frame(spark, SCHEMA, [(1, "a"), (2, "b")]))
     before = table.read()
@@ -92,3 +99,14 @@ def test_a_loop_frees_the_state_it_has_left_behind(spark):
     second = first.advance(first.rows.where("id > 2"))
     assert not folder.exists()
     assert rows_of(second.rows) == [(3,), (4,)]
+
+
+def test_temporary_scratch_is_freed_also_where_other_threads_took_it(spark):
+    def is_stored(rows):
+        return Path(rows.inputFiles()[0].removeprefix("file://")).exists()
+
+    lasting = materialize(spark.range(5))
+    with temporary_scratch(spark):
+        (passing,) = together(spark, lambda: materialize(lasting))
+        assert is_stored(passing)
+    assert is_stored(lasting) and not is_stored(passing)
