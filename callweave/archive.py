@@ -6,10 +6,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callweave.errors import NotLoadedError
 from callweave.loaders.transcripts import read_staged
 from callweave.plans.calls import call_candidates, listings_from, owned_calls, with_owner
 from callweave.plans.companies import DEFAULT_SINCE, build_companies
 from callweave.plans.graph import (
+    MASTER_KINDS,
     Graph,
     master_edges,
     master_nodes,
@@ -28,7 +30,8 @@ from callweave.plans.statements import (
 from callweave.session import together
 from callweave.sources.tables import Sources
 from callweave.storage.scratch import materialize
-from callweave.storage.warehouse import Warehouse
+from callweave.storage.table import Table
+from callweave.storage.warehouse import STAGED_SCHEMAS, Warehouse
 
 # The names under which analyses see the columns of a staged statement.
 _RESEARCH_NAMES = {
@@ -141,12 +144,20 @@ class StoredArchive(Archive):
 
     @cached_property
     def calls(self) -> DataFrame:
+        _require_loaded(self._warehouse.ecc)
         return self._warehouse.ecc.read().drop("id")
 
     @cached_property
     def transcripts(self) -> Transcripts:
+        _require_loaded(*map(self._warehouse.staged, STAGED_SCHEMAS))
         return read_staged(self._warehouse)
 
     @cached_property
     def graph(self) -> Graph:
+        _require_loaded(*map(self._warehouse.graph_table, MASTER_KINDS))
         return self._warehouse.graph()
+
+
+def _require_loaded(*tables: Table) -> None:
+    if missing := [table.path for table in tables if not table.exists()]:
+        raise NotLoadedError(f"not written yet: {', '.join(missing)}")

@@ -11,3 +11,7 @@ class InvalidRowsError(ValueError):
 
 class ConstraintError(ValueError):
     """A key is repeated, or an edge points at a node that does not exist."""
+
+
+class NotLoadedError(LookupError):
+    """An analysis was pointed at a warehouse that lacks a table it needs."""

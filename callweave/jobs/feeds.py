@@ -83,15 +83,15 @@ def upload_statement_feed(
     lines, _ = together(spark, lambda: admit_statements(warehouse, materialize(parsed)), ensure_graph)
     nodes = warehouse.graph_table("Statement")
     delivered = as_statement_nodes(keep_first(lines, [COMPONENT], [F.desc("line_no")]))
-    judged = materialize(_with_outcome(delivered, nodes.lookup(lines)))
-    merge_nodes(warehouse, {"Statement": judged.where(F.col("outcome") != "unchanged")})
+    compared = materialize(_with_outcome(delivered, nodes.lookup(lines)))
+    merge_nodes(warehouse, {"Statement": compared.where(F.col("outcome") != "unchanged")})
     merge_edges(warehouse, {"WAS_GIVEN_AT": lines.select(COMPONENT, "keydevid").toDF("src", "dst")})
 
     edges = warehouse.graph_table("WAS_GIVEN_AT").read()
     calls = edges.groupBy(F.col("src").alias(COMPONENT)).agg(F.count("*").alias("calls"))
     return (
         nodes.read()
-        .join(judged.select(COMPONENT, "outcome"), COMPONENT, "left")
+        .join(compared.select(COMPONENT, "outcome"), COMPONENT, "left")
         .join(calls, COMPONENT, "left")
         .fillna({"outcome": "untouched", "calls": 0})
     )

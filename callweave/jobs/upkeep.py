@@ -1,16 +1,42 @@
-"""Jobs that keep a long-lived graph sound."""
+"""Jobs that keep a long-lived graph current and sound."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callweave.archive import open_archive
-from callweave.loaders.graph import graph_violations
+from callweave.loaders.graph import graph_violations, store_master_graph
+from callweave.loaders.increments import load_increment
+from callweave.loaders.masters import store_calls, store_companies
 from callweave.loaders.run import Run
 from callweave.loaders.transcripts import master_listings
+from callweave.operators.stacking import row_counts
+from callweave.plans.companies import DEFAULT_SINCE
+from callweave.plans.graph import TRANSCRIPT_KINDS
 from callweave.plans.statements import COMPONENT, POSITION, newest_passages
+from callweave.sources.schemas import UPSTREAM_SOURCES
 from callweave.storage.scratch import materialize
 
 
+def load_new_versions(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, since: date = DEFAULT_SINCE
+) -> DataFrame:
+    """Bring the masters and the graph up to date, redoing only the calls that have a new version.
+
+    This is the job to run every day; its first run loads everything. It gives the statements and
+    edges of repeated full loads, but does not renew the staged files. Returns the number of rows
+    now stored per transcript node label and edge type.
+    """
+    run = Run.open(spark, source_dir, warehouse_dir, since)
+    run.sources.check(*UPSTREAM_SOURCES)
+    store_companies(run)
+    store_calls(run)
+    store_master_graph(run)
+    load_increment(run)
+    return row_counts(run.warehouse.graph(TRANSCRIPT_KINDS), "row_count")
+
+
 def graph_integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the ``violations`` of each rule that a graph database would enforce.
 

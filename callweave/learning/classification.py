@@ -60,7 +60,7 @@ def predict_company_sector(
     ``held_out_one_in`` are kept from the model and measure it. The model and its accuracy are
     stored. Returns the held-out companies and those without a sector.
 
-    The model judges single passages and a company's evidence is their sum, so no company's text
+    The model scores single passages and a company's evidence is their sum, so no company's text
     is ever gathered in one place.
     """
     sources = Sources.at(spark, source_dir)
@@ -68,18 +68,18 @@ def predict_company_sector(
     warehouse = Warehouse(spark, warehouse_dir)
     versions = materialize(_version_sectors(sources))
     taught = F.when(F.col("companyid") % held_out_one_in != 0, F.col("actual_sector"))
-    # A version's text is needed once per sector that it teaches, and once more if it is to be judged.
+    # A version's text is needed once per sector that it teaches, and once more if it is to be scored.
     uses = versions.groupBy("transcriptid", taught.alias("label")).agg(F.sum("weight").alias("weight"))
     passages = _with_texts(sources, uses, "transcriptid")
     examples, unlabelled = passages.where(F.isnotnull("label")), passages.where(F.isnull("label"))
 
-    judged, guess = unlabelled.select("transcriptid").distinct(), F.lit(None).cast("string")
+    scored, guess = unlabelled.select("transcriptid").distinct(), F.lit(None).cast("string")
     if model := _train(examples, warehouse.new_model_path("company_sector")):
         evidence = F.array(*(F.sum(F.col("evidence")[index]) for index in range(len(model.classes))))
-        judged = model.with_evidence(unlabelled).groupBy("transcriptid").agg(evidence.alias("evidence"))
+        scored = model.with_evidence(unlabelled).groupBy("transcriptid").agg(evidence.alias("evidence"))
         guess = model.best_class(evidence)
     unknown = versions.where(taught.isNull())
-    wanted = salted_join(unknown, judged, ["transcriptid"], spread_by=["companyid"], salts=FEW_SALTS)
+    wanted = salted_join(unknown, scored, ["transcriptid"], spread_by=["companyid"], salts=FEW_SALTS)
     companies = wanted.groupBy("companyid", "actual_sector")
     predictions = warehouse.publish("research/sectors", companies.agg(guess.alias("predicted_sector")))
 

@@ -34,12 +34,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while state.count:
         leaders = materialize(_choose_leaders(state.rows, seed=len(merges)))
         merges.append(leaders)
-        contracted = (
+        merged = (
             state.rows.join(leaders.toDF("src", "src_leader"), "src")
             .join(leaders.toDF("dst", "dst_leader"), "dst")
             .select("src_leader", "dst_leader")
         )
-        state = state.advance(_simple(contracted))
+        state = state.advance(_simple(merged))
 
     def follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
         joined = earlier.join(later.toDF("leader", "final"), "leader", "left")

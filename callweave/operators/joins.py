@@ -47,7 +47,9 @@ def salted_join(
     which adaptive execution splits further whatever is still too large.
     """
     salted = rows.withColumn("_salt", bucket(spread_by, F.lit(salts)))
-    copies = lookup.withColumn("_salt", every_bucket(F.lit(salts)))
+    # Unlike explode, unpivot tells the optimizer how much larger the copies are than the lookup.
+    numbered = lookup.selectExpr("*", *(f"{salt} AS _copy_{salt}" for salt in range(salts)))
+    copies = numbered.unpivot(lookup.columns, None, "_copy", "_salt").drop("_copy")
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")
 
 
@@ -56,7 +58,7 @@ def tiled_join(
 ) -> DataFrame:
     """Join two sides that may both hold many rows of one key.
 
-    Adaptive execution judges skew by input size and misses a join that is heavy in its output.
+    Adaptive execution detects skew by input size and misses a join that is heavy in its output.
     Here each key's matches are cut into tiles of about ``side`` by ``side`` rows, which spread
     over the cluster. Both inputs are read twice, so they should be cheap to compute.
     """

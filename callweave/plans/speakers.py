@@ -1,4 +1,4 @@
-"""Who spoke for or about which company, judged from every version of every transcript."""
+"""Who spoke for or about which company, taken from every version of every transcript."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -28,7 +28,9 @@ SPEAKER = ["transcriptpersonname", "speakertypename"]
 # The order of a company's statements. It decides which row of a speaker counts as the first.
 STATEMENT_ORDER = ["transcriptid", COMPONENT]
 
+# This many ids make a broadcast of a few megabytes.
 MAX_BROADCAST_IDS = 250_000
+# Joint calls and repeated rows give a version a few listings, but not more than this.
 MAX_ORDINARY_LISTINGS = 16
 
 
@@ -81,9 +83,7 @@ def company_listings(sources: Sources, companies: DataFrame, since: date) -> Dat
 def published_versions(sources: Sources, listings: DataFrame) -> DataFrame:
     """Return each company, call and published version once, with its number of ``listings``."""
     published = listings.join(sources["transcript"], "transcriptid", "left_semi")
-    return published.groupBy("companyid", "keydevid", "transcriptid").agg(
-        F.count("*").alias("listings")
-    )
+    return published.groupBy("companyid", "keydevid", "transcriptid").agg(F.count("*").alias("listings"))
 
 
 def has_crowded_version(sources: Sources) -> bool:
@@ -131,7 +131,12 @@ def newest_passages(sources: Sources, listings: DataFrame) -> DataFrame:
 
 def build_transcripts(sources: Sources, listings: DataFrame) -> Transcripts:
     """Derive the statements and speakers of the listed calls, for all companies at once."""
-    chosen = Measured(newest_passages(sources, listings), first=F.min(COMPONENT), last=F.max(COMPONENT))
+    return transcripts_of(sources, newest_passages(sources, listings))
+
+
+def transcripts_of(sources: Sources, passages: DataFrame) -> Transcripts:
+    """Compute some rows of ``newest_passages`` once, and derive the rest from them."""
+    chosen = Measured(passages, first=F.min(COMPONENT), last=F.max(COMPONENT))
     components = sources["transcript_component"].withColumnRenamed("transcriptcomponentid", COMPONENT)
     # Ids tend to grow with time, so this lets the scan skip the files of calls that are not wanted.
     in_range = F.col(COMPONENT).between(F.lit(chosen.measures["first"]), F.lit(chosen.measures["last"]))

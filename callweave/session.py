@@ -27,18 +27,6 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("callweave").config(map=merged).getOrCreate()
 
 
-def local_session(cores: int, memory: str = "8g") -> SparkSession:
-    """Return a session on this machine, sized so that small inputs still use every core."""
-    return build_session(
-        {
-            "spark.master": f"local[{cores}]",
-            "spark.driver.memory": memory,
-            "spark.sql.shuffle.partitions": str(cores),
-            "spark.sql.files.openCostInBytes": "256k",
-        }
-    )
-
-
 def is_local(spark: SparkSession) -> bool:
     """Tell whether all tasks run inside the process that holds the session."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

@@ -91,6 +91,11 @@ class Warehouse:
         """The highest company id up to which all transcripts are loaded."""
         return self.table("control/checkpoint", "companyid bigint")
 
+    @property
+    def loaded_versions(self) -> Table:
+        """The versions that incremental loads have brought into the graph."""
+        return self.table("control/loaded_versions", "companyid bigint, keydevid bigint, transcriptid bigint")
+
     def staged(self, name: str) -> Table:
         """Return one of the three JSON Lines datasets that wait for the graph load."""
         return self.table(f"staged/{name}", STAGED_SCHEMAS[name], file_format=JSON_LINES)

@@ -10,8 +10,9 @@ from callweave.operators.ranking import keep_first
 from callweave.plans.feeds import parse_statements, screen_calls
 from callweave.plans.graph import as_statement_nodes
 from callweave.plans.statements import COMPONENT
+from callweave.sources.streams import read_stream
 from callweave.storage.warehouse import CALL_SCHEMA, Warehouse
-from callweave.streaming.runner import follow, keep_best, read_stream
+from callweave.streaming.runner import follow, keep_best
 
 
 def stream_call_feed(

@@ -13,8 +13,9 @@ from callweave.plans.companies import DEFAULT_SINCE
 from callweave.plans.speakers import version_calls
 from callweave.plans.statements import contenders, has_crowded_version
 from callweave.session import together
+from callweave.sources.streams import read_stream
 from callweave.storage.warehouse import Warehouse
-from callweave.streaming.runner import follow, keep_best, read_stream
+from callweave.streaming.runner import follow, keep_best
 
 _PASSAGE = "transcriptcomponentid"
 

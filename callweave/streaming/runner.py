@@ -1,35 +1,15 @@
-"""Reading source tables as streams, and applying their batches to a warehouse."""
+"""Applying the batches of a stream to a warehouse."""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from callweave.operators.joins import matching_rows
 from callweave.operators.ranking import Order, keep_first
-from callweave.sources.schemas import SCHEMAS
-from callweave.sources.tables import Sources, table_path
 from callweave.storage.scratch import materialize, temporary_scratch
 from callweave.storage.table import Table
 from callweave.storage.warehouse import Warehouse
 
-# A backlog is worked off in batches of about this size. No file is too old to be picked up.
-_SOURCE_OPTIONS = {"maxBytesPerTrigger": 256 * 2**30, "maxFileAge": "36500d"}
-_NOTHING_DELIVERED_YET = "UNABLE_TO_INFER_SCHEMA"
-
-
-def read_stream(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """Follow a source table, be it one Parquet file or a folder that files are added to."""
-    try:
-        Sources.at(spark, source_dir).check(table)
-    except AnalysisException as problem:
-        if problem.getCondition() != _NOTHING_DELIVERED_YET:
-            raise
-    schema = ", ".join(f"{name} {data_type}" for name, data_type in SCHEMAS[table].items())
-    # A stream insists on a folder unless it is given a pattern, which may match either.
-    pattern = table_path(source_dir, f"{{{table}}}")
-    return spark.readStream.schema(schema).options(**_SOURCE_OPTIONS).parquet(pattern)
-
 
 def follow(
     stream: DataFrame,

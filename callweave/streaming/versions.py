@@ -7,8 +7,9 @@ from callweave.functions.times import utc_date
 from callweave.loaders.run import Run
 from callweave.operators.joins import FEW_SALTS, salted_join
 from callweave.plans.speakers import version_calls, version_dates
+from callweave.sources.streams import read_stream
 from callweave.storage.scratch import materialize
-from callweave.streaming.runner import follow, read_stream
+from callweave.streaming.runner import follow
 
 
 def stream_daily_versions(

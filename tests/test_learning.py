@@ -1,4 +1,4 @@
-"""The models, judged on data they have not seen. All words spoken here are made up."""
+"""The models, measured on data they have not seen. All words spoken here are made up."""
 
 import random
 from collections import Counter, defaultdict
@@ -42,8 +42,8 @@ def test_speaker_types_of_held_out_passages(spark, sample_dir, warehouse):
     assert dict(rows_of(report, "actual_type", "accuracy")) == pytest.approx(accuracy)
 
     model = TextClassifier.load(warehouse.path("models/speaker_type/1"))
-    judged = model.with_evidence(frame(spark, "text string", [("Please press star to join the queue.",)]))
-    assert rows_of(judged.select(model.best_class(F.col("evidence")))) == [(OPERATOR,)]
+    scored = model.with_evidence(frame(spark, "text string", [("Please press star to join the queue.",)]))
+    assert rows_of(scored.select(model.best_class(F.col("evidence")))) == [(OPERATOR,)]
 
 
 def test_held_out_labels_do_not_reach_the_speaker_model(spark, tmp_path):

@@ -3,9 +3,10 @@
 import pyarrow.parquet as pq
 import pytest
 
+from callweave.analytics.calendar import company_call_gaps
 from callweave.audits.load_losses import company_drop_reasons
-from callweave.errors import InvalidRowsError, SchemaError
-from callweave.jobs.masters import backfill_call_year, cascade_delete_companies, stage_calls
+from callweave.errors import InvalidRowsError, NotLoadedError, SchemaError
+from callweave.jobs.masters import backfill_call_year, cascade_delete_companies, stage_calls, stage_companies
 from callweave.plans.companies import complete_extract
 from callweave.sources.schemas import conform
 from tests.small_world import ALDER, BIRCH, CEDAR, DOGWOOD, ELM, FIR, TABLES
@@ -62,3 +63,9 @@ def test_placeholders_fill_absent_columns_and_not_nulls(spark):
     completed = complete_extract(frame(spark, "companyid int, industry string", [(1, None), (2, "Mining")]))
     assert rows_of(completed) == [(1, None, "Unknown country"), (2, "Mining", "Unknown country")]
     assert rows_of(complete_extract(completed)) == rows_of(completed)
+
+
+def test_an_analysis_refuses_a_warehouse_that_lacks_its_input(spark, world_dir, warehouse):
+    stage_companies(spark, world_dir, warehouse.root)
+    with pytest.raises(NotLoadedError, match="staged/ecc"):
+        company_call_gaps(spark, warehouse.root)

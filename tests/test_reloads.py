@@ -1,6 +1,7 @@
 """Repeated loads, compared with the SQL definitions evaluated on the earlier and the present sources."""
 
 from collections import Counter
+from datetime import date
 
 import pytest
 
@@ -13,13 +14,16 @@ from callweave.jobs.reloads import (
     restage_calls,
     restage_companies,
 )
-from callweave.jobs.upkeep import prune_superseded_statements
+from callweave.jobs.upkeep import load_new_versions, prune_superseded_statements
+from callweave.loaders.graph import ensure_call_nodes
+from callweave.loaders.increments import load_increment
 from callweave.loaders.masters import company_master
 from callweave.loaders.run import Run
 from callweave.loaders.transcripts import load_transcripts, prepare_load
-from callweave.plans.graph import EDGES, KINDS
-from tests.small_world import ALDER, BIRCH, ELM, FIR
-from tests.support import defined, rows_of, run_sql
+from callweave.plans.graph import EDGES, KINDS, TRANSCRIPT_KINDS, flatten
+from callweave.plans.statements import COMPONENT
+from tests.small_world import ALDER, BIRCH, ELM, FIR, KIM, TABLES
+from tests.support import defined, rows_of, run_sql, write_sources
 
 
 def earlier(name):
@@ -95,6 +99,36 @@ def test_change_report(spark, source_dir):
     assert rows_of(graph_change_report(spark, source_dir)) == sorted(expected)
 
 
+def test_increments_add_up_to_what_full_loads_give(spark, sample_dir, warehouse):
+    run = Run.open(spark, sample_dir, warehouse.root)
+    ensure_call_nodes(run)
+    first, second, third = (load_increment(each).passages for each in (run.as_of(DEFAULT_AS_OF), run, run))
+    stored = set(rows_of(flatten(warehouse.graph(TRANSCRIPT_KINDS), "bigint"), "kind", "src", "dst"))
+    current = set(rows_of(defined(sample_dir, "transcript_graph"), "kind", "src", "dst"))
+    assert current <= stored
+    outdated = {(src, dst) for kind, src, dst in stored - current if kind == "WAS_GIVEN_AT"}
+    assert outdated <= set(rows_of(first, COMPONENT, "keydevid"))
+
+    assert second.count() < defined(sample_dir, "statements").num_rows * 0.7
+    assert set(rows_of(third, "companyid")) == set(rows_of(warehouse.failure_ledger.read(), "companyid"))
+
+
+def test_an_increment_moves_a_relisted_passage_to_the_call_where_it_still_wins(spark, tmp_path, warehouse):
+    load_new_versions(spark, write_sources(tmp_path / "before", TABLES), warehouse.root)
+    additions = {
+        "transcript_detail": [(21, 200, BIRCH, "Birch", "New Year call", date(2014, 1, 1), "09:00:00")],
+        "transcript": [(21, None)],
+        "transcript_component": [(211, 21, 1, KIM, "corrected")],
+        "component_person": [(211, "Kim K", "Executives")],
+    }
+    after = {table: [*rows, *additions.get(table, ())] for table, rows in TABLES.items()}
+    edges = warehouse.graph_table("WAS_GIVEN_AT")
+    before = set(rows_of(edges.read()))
+    load_new_versions(spark, write_sources(tmp_path / "after", after), warehouse.root)
+    assert set(rows_of(edges.read())) - before == {(211, 200), (201, 250)}
+    assert (KIM, "Kim", "Executives") in rows_of(warehouse.graph_table("Participant").read())
+
+
 def test_pruning_waits_for_the_successor_and_spares_delivered_statements(spark, world_dir, warehouse):
     run = Run.open(spark, world_dir, warehouse.root)
     load_transcripts(warehouse, prepare_load(run.as_of(DEFAULT_AS_OF), company_master(run)))
