@@ -113,3 +113,15 @@ class Warehouse:
     def graph(self, kinds: Iterable[str] = KINDS) -> Graph:
         """Return the stored graph, or some of its tables, as they are at this moment."""
         return {kind: self.graph_table(kind).read() for kind in kinds}
+
+    def create_views(self) -> None:
+        """Make the tables, as they are at this moment, available to ``spark.sql``.
+
+        The staged tables keep their names; the graph's are ``node_<label>`` and ``edge_<type>``.
+        """
+        tables = {"company": self.company, "ecc": self.ecc}
+        tables.update({name: self.staged(name) for name in STAGED_SCHEMAS})
+        for kind in KINDS:
+            tables[f"node_{kind}" if kind in NODES else f"edge_{kind}"] = self.graph_table(kind)
+        for name, table in tables.items():
+            table.read().createOrReplaceTempView(name.lower())
