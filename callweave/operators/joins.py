@@ -19,7 +19,7 @@ def matching_rows(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> Dat
 
 
 def other_rows(
-    rows: DataFrame, others: DataFrame, key: Sequence[str], higher: str | None = None
+    rows: DataFrame, others: DataFrame, key: Sequence[str], *, higher: str | None = None
 ) -> DataFrame:
     """Return the rows whose key does not occur in ``others``; null matches null.
 
@@ -31,6 +31,16 @@ def other_rows(
     return rows.join(_prefixed(others, [*key, higher]), [*_same_key(key), exceeded], "left_anti")
 
 
+def within_range_of(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """Leave out the rows that cannot match ``others`` because their id lies outside its range.
+
+    Unlike a join, this filter reaches the scan. Ids tend to grow with time, so a recent increment
+    makes Spark skip most files of a large table.
+    """
+    lowest, highest = others.agg(F.min(column), F.max(column)).first()
+    return rows.where(F.col(column).between(F.lit(lowest), F.lit(highest)) | F.isnull(column))
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -60,7 +70,8 @@ def tiled_join(
 
     Adaptive execution detects skew by input size and misses a join that is heavy in its output.
     Here each key's matches are cut into tiles of about ``side`` by ``side`` rows, which spread
-    over the cluster. Both inputs are read twice, so they should be cheap to compute.
+    over the cluster. Both inputs are read twice, so they should be cheap to compute. The key should
+    be an id or text: Spark shuffles floating-point keys anew and may then merge small tiles.
     """
     sides = left.select(key, F.lit(True).alias("_left")).union(right.select(key, F.lit(False)))
     grids = sides.groupBy(key).agg(
@@ -77,7 +88,10 @@ def tiled_join(
     right_tiles = salted_join(right, large.rows, [key], "left", spread_by=[right_id]).select(
         *right.columns, every_bucket(height).alias("_y"), bucket([right_id], width).alias("_x")
     )
-    return left_tiles.join(right_tiles, [key, "_y", "_x"]).drop("_y", "_x")
+    # A broadcast, or merging partitions that look small, would bring the tiles together again.
+    tile, tasks = [key, "_y", "_x"], int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = left_tiles.repartition(tasks, *tile).hint("merge")
+    return spread.join(right_tiles.repartition(tasks, *tile), tile).drop("_y", "_x")
 
 
 def bucket(columns: Sequence[str], buckets: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from callweave.operators.joins import matching_rows, other_rows
+from callweave.operators.joins import matching_rows, other_rows, within_range_of
 from callweave.storage import files
 from callweave.storage.formats import PARQUET, FileFormat
 from callweave.storage.scratch import materialize
@@ -94,12 +94,12 @@ class Table:
         rows = materialize(rows)
         return other_rows(rows, self.lookup(rows), self.key)
 
-    def lookup(self, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+    def lookup(self, rows: DataFrame) -> DataFrame:
         """Return the stored rows that share a key with ``rows``.
 
         When ``rows`` is a small increment, Spark broadcasts it and the table is not shuffled.
         """
-        return matching_rows(self.read(), rows, key or self.key)
+        return matching_rows(within_range_of(self.read(), rows, self.key[0]), rows, self.key)
 
     def compact(self) -> None:
         """Rewrite the table into a single folder, which other tools can read directly."""

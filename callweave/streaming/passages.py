@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callweave.loaders.run import Run
+from callweave.operators.joins import within_range_of
 from callweave.operators.ranking import keep_first
 from callweave.operators.stacking import stack
 from callweave.plans.calls import listings_from
@@ -42,11 +43,12 @@ def stream_latest_passages(
     """
     latest = run.warehouse.table("streams/latest_passages", schema, ["keydevid", "componentorder"])
     newest_first = [F.desc("transcriptid"), _PASSAGE]
-    with_speaker = sources["component_person"].select(_PASSAGE).distinct()
     crowded = has_crowded_version(sources)
 
     def apply(passages: DataFrame) -> None:
-        eligible = contenders(passages, with_speaker, version_calls(published), crowded)
+        speakers = within_range_of(sources["component_person"], passages, _PASSAGE)
+        calls = version_calls(within_range_of(published, passages, "transcriptid"))
+        eligible = contenders(passages, speakers.select(_PASSAGE).distinct(), calls, crowded)
         texts = passages.select(_PASSAGE, "componenttext")
         winners = keep_first(eligible, latest.key, newest_first).join(texts, _PASSAGE)
         keep_best(latest, winners, newest_first, ranked_by=["transcriptid", _PASSAGE])
@@ -69,10 +71,11 @@ def stream_participation_edges(
     Returns the stored edges.
     """
     run = Run.open(spark, source_dir, warehouse_dir)
-    calls = version_calls(listings_from(run.sources, since))
+    listings = listings_from(run.sources, since)
     edges = run.warehouse.table("streams/participation_edges", "src bigint, dst bigint")
 
     def apply(speakers: DataFrame) -> None:
+        calls = version_calls(within_range_of(listings, speakers, "transcriptid"))
         links = speakers.distinct().join(calls, "transcriptid").drop("transcriptid")
         edges.insert_absent(links.toDF("src", "dst").distinct())
 
@@ -101,8 +104,9 @@ def stream_passage_speakers(
     def apply(arrivals: DataFrame) -> None:
         new_passages = arrivals.where(F.col("side") == "passage").select(passages.schema.names)
         new_speakers = arrivals.where(F.col("side") == "speaker").select(speakers.schema.names).distinct()
-        found = new_speakers.join(passages.read().union(new_passages), _PASSAGE)
-        completed = speakers.read().join(new_passages, _PASSAGE)
+        seen_passages = within_range_of(passages.read(), arrivals, _PASSAGE)
+        found = new_speakers.join(seen_passages.union(new_passages), _PASSAGE)
+        completed = within_range_of(speakers.read(), new_passages, _PASSAGE).join(new_passages, _PASSAGE)
         together(
             spark,
             lambda: matches.insert_absent(found.union(completed).distinct()),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from callweave.functions.times import utc_date
 from callweave.loaders.run import Run
-from callweave.operators.joins import FEW_SALTS, salted_join
+from callweave.operators.joins import FEW_SALTS, salted_join, within_range_of
 from callweave.plans.speakers import version_calls, version_dates
 from callweave.sources.streams import read_stream
 from callweave.storage.scratch import materialize
@@ -57,7 +57,7 @@ def stream_revision_sessions(
     touches, and of no others. Returns the stored sessions, open ones included.
     """
     run = Run.open(spark, source_dir, warehouse_dir)
-    calls = version_calls(run.sources["transcript_detail"])
+    listings = run.sources["transcript_detail"]
     history = run.warehouse.table(
         "streams/call_versions", "keydevid bigint, transcriptid bigint, created_utc timestamp"
     )
@@ -68,6 +68,7 @@ def stream_revision_sessions(
     sessions = run.warehouse.table("streams/revision_sessions", schema, ["keydevid"])
 
     def apply(versions: DataFrame) -> None:
+        calls = version_calls(within_range_of(listings, versions, "transcriptid"))
         arrivals = materialize(versions.join(calls, "transcriptid"))
         history.insert_absent(arrivals)
         touched = arrivals.select("keydevid").distinct()

@@ -77,6 +77,15 @@ def test_tiled_join_equals_the_plain_join(spark, skewed):
     assert rows_of(tiled_join(*sides, "key", "one", "other", side=8)) == in_order(expected)
 
 
+def test_the_tiles_of_one_small_key_reach_all_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "true"})
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    rows = spark.range(0, 200, 1, 1).selectExpr("id DIV 200 AS key", "id")
+    joined = tiled_join(rows.toDF("key", "one"), rows.toDF("key", "other"), "key", "one", "other", side=20)
+    loads = Counter(rows_of(joined.select(F.spark_partition_id())))
+    assert loads.total() == 200**2 and max(loads.values()) < 200**2 / 2
+
+
 def test_ids_are_unique_above_the_last_and_repeatable(spark):
     keys = spark.range(20_000).toDF("key")
     ids = dict(rows_of(assign_ids(keys, ["key"], after=50)))

@@ -2,6 +2,8 @@
 
 import random
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
@@ -93,3 +95,26 @@ def test_a_stream_waits_for_its_first_file_and_refuses_a_wrong_one(spark, tmp_pa
     add_file(tmp_path, "statement_feed", 0, as_arrow("statement_feed", [(1, "{}")]).drop_columns(["line"]))
     with pytest.raises(SchemaError, match="column line is missing"):
         stream_statement_feed(spark, str(tmp_path), warehouse.root)
+
+
+def test_a_stream_with_an_interval_keeps_running(spark, tmp_path, warehouse):
+    def deliver(number):
+        line = f'{{"c_transcriptcomponentid": 1, "componenttext": "wording {number}"}}'
+        # Spark ignores files whose name starts with a dot, so it never sees a half-written one.
+        add_file(tmp_path, "statement_feed", ".partial", as_arrow("statement_feed", [(number, line)]))
+        folder = tmp_path / "statement_feed.parquet"
+        (folder / ".partial.parquet").rename(folder / f"{number}.parquet")
+
+    deliver(1)
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_statement_feed, spark, str(tmp_path), warehouse.root, every="1 second")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                deliver(2)
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert rows_of(running.result(), "text") == [("wording 2",)]
