@@ -1,5 +1,7 @@
 """Folder operations through Hadoop, so that they work on every file system Spark can read."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -29,7 +31,20 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(located).getLength()
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, and fail if it exists already."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """Return a path with its scheme and authority, so that it means the same on every machine."""
+    file_system, located = locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
+def create_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, located = locate(spark, folder)
+    file_system.mkdirs(located)
+
+
+def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Create a small file, and fail if it exists already."""
     file_system, located = locate(spark, path)
-    file_system.create(located, False).close()
+    with closing(file_system.create(located, False)) as file:
+        file.write(content)

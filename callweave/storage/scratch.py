@@ -31,9 +31,18 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
+def process_folder(spark: SparkSession) -> str:
+    """Return this process's own folder within the shared one."""
+    folder = f"{shared_folder(spark)}/{_PROCESS_FOLDER}"
+    file_system, located = files.locate(spark, folder)
+    file_system.mkdirs(located)
+    file_system.deleteOnExit(located)
+    return folder
+
+
 def scratch_path(spark: SparkSession) -> str:
     """Return an unused path that lasts as long as this process, or as ``temporary_scratch``."""
-    return f"{_temporary_folder.get() or _process_folder(spark)}/{uuid.uuid4().hex}"
+    return f"{_temporary_folder.get() or process_folder(spark)}/{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -73,14 +82,6 @@ class Measured:
         return following
 
 
-def _process_folder(spark: SparkSession) -> str:
-    folder = f"{shared_folder(spark)}/{_PROCESS_FOLDER}"
-    file_system, located = files.locate(spark, folder)
-    file_system.mkdirs(located)
-    file_system.deleteOnExit(located)
-    return folder
-
-
 def _free(spark: SparkSession, own_scratch_path: str) -> None:
     file_system, located = files.locate(spark, own_scratch_path)
     file_system.delete(located, True)

@@ -119,7 +119,7 @@ class Table:
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         writer = typed.write.format(self._format.name).options(**self._format.write_options)
         writer.partitionBy(self._partition_by).save(self._folder(number))
-        files.create_marker(self.spark, f"{self.path}/_{number}.{mode}")
+        files.create_file(self.spark, f"{self.path}/_{number}.{mode}")
 
     def _compact_if_due(self) -> None:
         writes = self._current_writes()

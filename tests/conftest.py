@@ -1,14 +1,11 @@
 """The Spark session and the source folders that the tests share."""
 
-import os
-from pathlib import Path
-
 import pytest
 
 from callweave.session import build_session
 from callweave.storage.warehouse import Warehouse
 from tests import small_world
-from tests.support import write_sources
+from tests.support import folder_named_by, write_sources
 
 
 @pytest.fixture(scope="session")
@@ -53,13 +50,13 @@ def as_if_large(configure):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Generated tables with about a hundred companies."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(folder_named_by("TEST_DATA_DIR") / "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_dir():
     """Generated tables with about ten companies."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return str(folder_named_by("TEST_DATA_DIR") / "sf0.001")
 
 
 @pytest.fixture(scope="session")

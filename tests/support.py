@@ -1,6 +1,7 @@
 """Helpers for building source folders and comparing results."""
 
 import math
+import os
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
 from pathlib import Path
@@ -8,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from callweave.definitions import definition
@@ -23,6 +25,13 @@ _ARROW_TYPES = {
 }
 
 
+def folder_named_by(variable: str) -> Path:
+    """Return the folder that an environment variable names; without it the test is skipped."""
+    if variable not in os.environ:
+        pytest.skip(f"{variable} is not set")
+    return Path(os.environ[variable])
+
+
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """Return a DataFrame of the given rows, whose schema is written like ``a int, b string``."""
     return spark.createDataFrame(_table(dict(column.split() for column in schema.split(",")), rows))
@@ -42,12 +51,11 @@ def write_sources(folder: Path, tables: Mapping[str, Iterable[tuple]]) -> str:
 
 
 def run_sql(source_dir: str, sql: str) -> pa.Table:
-    """Run SQL in DuckDB, with the source tables as views."""
+    """Run SQL in DuckDB, with the folder's tables as views."""
     with duckdb.connect() as database:
-        for table in SCHEMAS:
-            path = Path(source_dir) / f"{table}.parquet"
+        for path in Path(source_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return pa.table(database.sql(sql))
 
 
