@@ -29,6 +29,9 @@ MIN_MARGIN = 0.02
 
 # Long texts are compressed block by block, lest their own history outweigh the dictionary.
 _BLOCK_BYTES = 1 << 13
+# Zstandard looks for no match at the very ends of its input, and stores a block as it is unless it
+# shrinks by several bytes. With this padding even a single word is really compressed.
+_BLOCK_START, _BLOCK_END, _DICTIONARY_END = b"\0" * 8 + b" ", b"\0" * 64, b"\1" * 8
 _LONGEST_WORD_BYTES = 256
 # Sizes are whole bytes, so a lead of one may be rounding.
 _MIN_LEAD_BYTES = 2
@@ -78,9 +81,9 @@ class _Judge:
     @cached_property
     def _compressors(self) -> list[zstandard.ZstdCompressor]:
         settings = zstandard.ZstdCompressionParameters(
-            strategy=zstandard.STRATEGY_DFAST, min_match=4, window_log=20, hash_log=16, chain_log=16
+            strategy=zstandard.STRATEGY_LAZY, min_match=4, search_log=3, window_log=20, hash_log=16, chain_log=17
         )
-        contents = self._dictionaries.values()
+        contents = (content + _DICTIONARY_END for content in self._dictionaries.values())
         raw = (zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT) for content in contents)
         return [zstandard.ZstdCompressor(dict_data=content, compression_params=settings) for content in raw]
 
@@ -88,7 +91,8 @@ class _Judge:
         names = np.array([*self._dictionaries, UNDETERMINED], object)
         sizes = np.zeros((len(texts), max(len(self._dictionaries), 1)))
         for row, letters in _letters(texts):
-            blocks = [letters[start : start + _BLOCK_BYTES] for start in range(0, len(letters), _BLOCK_BYTES)]
+            starts = range(0, len(letters), _BLOCK_BYTES)
+            blocks = [_BLOCK_START + letters[start : start + _BLOCK_BYTES] + _BLOCK_END for start in starts]
             for column, compressor in enumerate(self._compressors):
                 sizes[row, column] += sum(len(compressor.compress(block)) for block in blocks)
         smallest, judged = sizes.min(axis=1), sizes.any(axis=1)
