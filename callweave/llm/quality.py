@@ -64,7 +64,7 @@ def train_quality(
     described = append_columns(pages, ["text", "tags"], _packed_views, schema, consume=True)
     described = materialize(described.where("has_words").drop("has_words"))
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int").alias("label"))
-    sample = _one_row_per_id(labelled_sample(described, known, sample_per_class))
+    sample = _collect(labelled_sample(described, known, sample_per_class), "doc_id")
     class_sizes = dict(zip(sample["label"].to_pylist(), sample["class_size"].to_pylist()))
     if len(class_sizes) < 2:
         return None
@@ -160,10 +160,10 @@ def _pseudo_labels(
     """Judge all unused documents, and draw the ones that each ``teacher`` hands over, with a ``label``."""
 
     def judge(content: pa.Array, metadata: pa.Array, ids: pa.Array) -> list[np.ndarray]:
-        chances = [sigmoid(models[view](_unpack(packed))) for view, packed in zip(VIEWS, (content, metadata))]
-        votes = np.array([(chance >= confidence).astype(int) - (chance <= 1 - confidence) for chance in chances])
-        # A view is not taught against its own firm opinion, since one of the two is then wrong.
-        votes *= (votes[0] != -votes[1]) & ~np.isin(ids.to_numpy(zero_copy_only=False), used)
+        margins = np.array([models[view](_unpack(packed)) for view, packed in zip(VIEWS, (content, metadata))])
+        # Where the views disagree, only the surer one may teach.
+        teaches = (sigmoid(abs(margins)) >= confidence) & (margins * margins.sum(axis=0) > 0)
+        votes = np.sign(margins).astype(int) * teaches * ~np.isin(ids.to_numpy(zero_copy_only=False), used)
         return [ids, *votes]
 
     schema = f"doc_id {described.dtypes[0][1]}, " + ", ".join(f"{view} long" for view in VIEWS)
@@ -173,12 +173,13 @@ def _pseudo_labels(
     lot = Window.partitionBy("teacher", "vote").orderBy(F.xxhash64("teacher", "doc_id"))
     drawn = confident.withColumn("draw", F.row_number().over(lot)).where(F.col("draw") <= per_class)
     chosen = drawn.select("doc_id", "teacher", (F.col("vote") > 0).cast("int").alias("label"))
-    return _one_row_per_id(described.join(F.broadcast(chosen), "doc_id"))
+    return _collect(described.join(F.broadcast(chosen), "doc_id"), "doc_id", "teacher")
 
 
-def _one_row_per_id(drawn: DataFrame) -> pa.Table:
-    """Collect the drawn documents in a fixed order; rows that repeat an id cannot enlarge the result."""
-    return drawn.groupBy("doc_id").agg(F.max(F.struct("*")).alias("row")).select("row.*").toArrow().sort_by("doc_id")
+def _collect(drawn: DataFrame, *key: str) -> pa.Table:
+    """Collect one row per key, in a fixed order; rows that repeat an id cannot enlarge the result."""
+    once = drawn.groupBy(*key).agg(F.max(F.struct("*")).alias("row")).select("row.*")
+    return once.toArrow().sort_by([(name, "ascending") for name in key])
 
 
 def _tag_columns(docs: DataFrame) -> list[str]:
