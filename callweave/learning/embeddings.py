@@ -44,7 +44,7 @@ def embed_nodes(nodes: DataFrame, edges: DataFrame, dimensions: int, iterations:
     def normalized(rows: DataFrame) -> DataFrame:
         length = f"greatest(sqrt({' + '.join(f'{x} * {x}' for x in axes)}), 1e-12)"
         measured = rows.withColumn("length", F.expr(length))
-        return measured.selectExpr("node", "degree", *(f"{x} / length AS {x}" for x in axes))
+        return measured.selectExpr(*rows.drop(*axes).columns, *(f"{x} / length AS {x}" for x in axes))
 
     def step(state: DataFrame) -> DataFrame:
         # Unrelated neighbours then weigh as much together as the node itself; agreeing ones more.
@@ -55,9 +55,9 @@ def embed_nodes(nodes: DataFrame, edges: DataFrame, dimensions: int, iterations:
     start = network.nodes.selectExpr(
         "node", "degree", *(f"sign(xxhash64(key, '{x}')) / sqrt({dimensions}) AS {x}" for x in axes)
     )
-    smoothed = materialize(repeat(step, start, iterations))
+    smoothed = network.finish(repeat(step, start, iterations))
     # Hubs pull all nodes one way; removing the mean leaves what tells them apart.
     mean = smoothed.selectExpr(*(f"coalesce(sum({x}), 0) / (count(*) + 1) AS {x}" for x in axes)).first()
     centred = smoothed.withColumns({x: F.col(x) - mean[x] for x in axes})
     embedding = F.array(*axes).cast("array<float>").alias("embedding")
-    return network.with_keys(normalized(centred)).select("key", embedding)
+    return normalized(centred).select("key", embedding)

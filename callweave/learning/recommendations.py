@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callweave.operators.joins import salted_join
+from callweave.operators.joins import look_up, salted_join
 from callweave.operators.ranking import top_k
 from callweave.operators.sequence import number_rows
 from callweave.operators.similarity import nearest_sets
@@ -69,7 +69,7 @@ def recommend_analyst_coverage(
 
 def _peer_votes(known: DataFrame, neighbours: int) -> DataFrame:
     peers = materialize(nearest_sets(known.select("companyid", "analyst_id"), neighbours))
-    votes = known.withColumnRenamed("companyid", "owner").join(peers, "owner")
+    votes = look_up(known, "companyid", peers, spread_by="analyst_id")
     return votes.select("analyst_id", F.col("peer").alias("companyid"), "similarity")
 
 

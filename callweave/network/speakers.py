@@ -7,6 +7,7 @@ from callweave.archive import open_archive
 from callweave.functions.text import clean_name
 from callweave.network.structure import attendance
 from callweave.operators.connectivity import group_by_shared_tags
+from callweave.operators.joins import salted_join
 from callweave.operators.similarity import repeated_overlaps
 from callweave.operators.triangles import count_triangles
 from callweave.plans.speakers import SPEAKER_SOURCES, version_companies, version_speakers
@@ -22,7 +23,7 @@ def co_participation_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     graph = open_archive(spark, source_dir).graph
     owners = graph["ARRANGED"].toDF("companyid", "member")
-    meetings = repeated_overlaps(attendance(graph)).join(owners, "member")
+    meetings = salted_join(repeated_overlaps(attendance(graph)), owners, ["member"], spread_by=["a", "b"])
     pairs = meetings.groupBy(F.col("a").alias("person_a"), F.col("b").alias("person_b")).agg(
         F.count("*").alias("shared_calls"), F.count_distinct("companyid").alias("shared_companies")
     )

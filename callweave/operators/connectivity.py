@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callweave.operators.joins import FEW_SALTS, salted_join
+from callweave.operators.joins import FEW_SALTS, look_up, salted_join
 from callweave.storage.scratch import Measured, materialize
 
 # A breadth-first search merges its finished levels this often, to keep their union small.
@@ -34,15 +34,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while state.count:
         leaders = materialize(_choose_leaders(state.rows, seed=len(merges)))
         merges.append(leaders)
-        merged = (
-            state.rows.join(leaders.toDF("src", "src_leader"), "src")
-            .join(leaders.toDF("dst", "dst_leader"), "dst")
-            .select("src_leader", "dst_leader")
-        )
-        state = state.advance(_simple(merged))
+        halfway = look_up(state.rows, "src", leaders.toDF("node", "src_leader"), spread_by="dst")
+        merged = look_up(halfway, "dst", leaders.toDF("node", "dst_leader"), spread_by="src")
+        state = state.advance(_simple(merged.select("src_leader", "dst_leader")))
 
     def follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        joined = earlier.join(later.toDF("leader", "final"), "leader", "left")
+        joined = look_up(earlier, "leader", later.toDF("leader", "final"), "left", spread_by="node")
         return joined.select("node", F.coalesce("final", "leader").alias("leader"))
 
     return reduce(follow, reversed(merges or [state.rows])).toDF("node", "component")
@@ -63,7 +60,7 @@ def group_by_shared_tags(nodes: DataFrame, tagged: DataFrame) -> DataFrame:
     groups = linked.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
-    members = salted_join(linked, groups, ["component"], spread_by=["node"], salts=FEW_SALTS)
+    members = look_up(linked, "component", groups, spread_by="node")
     return (
         nodes.toDF("node")
         .join(members, "node", "left")
@@ -86,7 +83,7 @@ def hop_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
     recent, hops = level.rows, 0
     reached = [level.rows.withColumn("hops", F.lit(hops))]
     while level.count:
-        leaving = arcs.join(level.rows.toDF("src"), "src", "left_semi")
+        leaving = look_up(arcs, "src", level.rows, "left_semi", spread_by="dst")
         neighbours = leaving.select(F.col("dst").alias("node")).distinct()
         following = Measured(neighbours.join(recent, "node", "left_anti"))
         recent, level, hops = level.rows.union(following.rows), following, hops + 1
@@ -130,6 +127,6 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
     favourites = both_directions(edges).groupBy("src").agg(F.min_by("dst", rank("dst")))
     first, second = favourites.toDF("node", "first"), favourites.toDF("first", "second")
-    chained = salted_join(first, second, ["first"], spread_by=["node"], salts=FEW_SALTS)
+    chained = look_up(first, "first", second, spread_by="node")
     leader = F.when(rank("first") < rank("second"), F.col("first")).otherwise(F.col("second"))
     return chained.select("node", leader.alias("leader"))

@@ -1,4 +1,4 @@
-"""Joins for nullable and for hot keys. None forces a broadcast; Spark decides that by size."""
+"""Joins for nullable and for hot keys. Only counted ids are broadcast by force; Spark decides the rest."""
 
 from collections.abc import Sequence
 
@@ -11,6 +11,10 @@ DEFAULT_SALTS = 8
 # For a lookup that is too large to copy often; the splitting is then left to adaptive execution.
 FEW_SALTS = 2
 TILE_SIDE = 1_000
+# This many ids make a broadcast of a few megabytes.
+MAX_BROADCAST_IDS = 250_000
+
+_BITS_PER_COARSENING = 4
 
 
 def matching_rows(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -41,6 +45,23 @@ def within_range_of(rows: DataFrame, others: DataFrame, column: str) -> DataFram
     return rows.where(F.col(column).between(F.lit(lowest), F.lit(highest)) | F.isnull(column))
 
 
+def near_ids(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """Keep the rows whose integer id occurs in ``others``, and perhaps close ones, without shuffling them.
+
+    Ids that are too many to broadcast are rounded to ever larger blocks until they are few enough.
+    Related rows have neighbouring ids, so the filter loosens gradually as the selection grows. The
+    range of the ids reaches the scan as well.
+    """
+    ids = others.select(F.col(column).alias("_block")).dropna().distinct()
+    blocks, bits = Measured(ids, lowest=F.min("_block"), highest=F.max("_block")), 0
+    in_range = F.col(column).between(F.lit(blocks.measures["lowest"]), F.lit(blocks.measures["highest"]))
+    while blocks.count > max(MAX_BROADCAST_IDS, 2**_BITS_PER_COARSENING):
+        coarser = blocks.rows.select(F.shiftright("_block", _BITS_PER_COARSENING).alias("_block"))
+        blocks, bits = blocks.advance(coarser.distinct()), bits + _BITS_PER_COARSENING
+    in_block = F.shiftright(column, bits) == F.col("_block")
+    return rows.where(in_range).join(F.broadcast(blocks.rows), in_block, "left_semi")
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -63,6 +84,12 @@ def salted_join(
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")
 
 
+def look_up(rows: DataFrame, column: str, lookup: DataFrame, how: str = "inner", *, spread_by: str) -> DataFrame:
+    """Add the other columns of a large ``lookup``, whose first column is matched with a hot ``column``."""
+    keyed = lookup.withColumnRenamed(lookup.columns[0], column)
+    return salted_join(rows, keyed, [column], how, spread_by=[spread_by], salts=FEW_SALTS)
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str, side: int = TILE_SIDE
 ) -> DataFrame:
@@ -89,11 +116,16 @@ def tiled_join(
         *right.columns, every_bucket(height).alias("_y"), bucket([right_id], width).alias("_x")
     )
     # A broadcast, or merging partitions that look small, would bring the tiles together again.
-    tile, tasks = [key, "_y", "_x"], int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tile, tasks = [key, "_y", "_x"], shuffle_tasks(left)
     spread = left_tiles.repartition(tasks, *tile).hint("merge")
     return spread.join(right_tiles.repartition(tasks, *tile), tile).drop("_y", "_x")
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """Return into how many partitions the session of ``rows`` shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def bucket(columns: Sequence[str], buckets: Column) -> Column:
     """Assign a row to a bucket by its values, so that a repeated task assigns it alike."""
     return F.pmod(F.xxhash64(*columns), buckets).cast("int")

@@ -5,14 +5,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callweave.functions.conditions import total
 from callweave.operators.connectivity import both_directions
-from callweave.operators.joins import FEW_SALTS, bucket, every_bucket, salted_join
+from callweave.operators.joins import bucket, every_bucket, look_up, shuffle_tasks
 from callweave.operators.keys import assign_ids
 from callweave.operators.similarity import Neighbourhoods
 from callweave.storage.scratch import Measured, materialize
 
 ARCS_PER_SLICE = 10_000
 _STEPS_PER_CHECKPOINT = 5
+_MIN_ARCS_PER_TASK = 100_000
+_ROUTE = ["sender", "slice"]
 
 
 class Network:
@@ -27,16 +30,21 @@ class Network:
         """Take ``src``, ``dst`` and any further columns, with each edge in both directions."""
         self._arcs_per_slice = arcs_per_slice
         degrees = arcs.groupBy(F.col("src").alias("key")).agg(F.count("*").alias("degree"))
-        numbered = Measured(assign_ids(degrees, ["key"]).withColumnRenamed("id", "node"))
+        numbered = Measured(assign_ids(degrees, ["key"]).withColumnRenamed("id", "node"), arcs=total("degree"))
         self.nodes = numbered.rows
         self.node_count = numbered.count
         further = [name for name in arcs.columns if name not in ("src", "dst")]
-        self._arcs = materialize(
-            arcs.join(self.nodes.toDF("src", "degree", "sender"), "src")
-            .join(self.nodes.toDF("dst", "receiver_degree", "receiver"), "dst")
+        leaving = look_up(arcs, "src", self.nodes.toDF("src", "degree", "sender"), spread_by="dst")
+        stored = materialize(
+            look_up(leaving, "dst", self.nodes.toDF("dst", "receiver_degree", "receiver"), spread_by="sender")
             .withColumn("slice", bucket(["receiver"], self._slices()))
             .select("sender", "slice", "receiver", "receiver_degree", *further)
         )
+        tasks = min(shuffle_tasks(arcs), numbered.measures["arcs"] // _MIN_ARCS_PER_TASK + 2)
+        # Cached in this layout, the arcs are never shuffled or sorted again. A lost part is redone from storage.
+        self._arcs = stored.repartition(tasks, *_ROUTE).sortWithinPartitions(*_ROUTE).persist()
+        # Spark knows the layout only once the cache is filled.
+        self._arcs.count()
 
     @classmethod
     def of_edges(cls, edges: DataFrame, arcs_per_slice: int = ARCS_PER_SLICE) -> "Network":
@@ -51,12 +59,15 @@ class Network:
         """
         copies = state.withColumn("slice", every_bucket(self._slices()))
         senders = copies.withColumnRenamed("node", "sender").drop("degree")
-        delivered = self._arcs.join(senders, ["sender", "slice"]).drop("sender", "slice")
+        delivered = self._arcs.join(senders, _ROUTE).drop(*_ROUTE)
         return delivered.withColumnsRenamed({"receiver": "node", "receiver_degree": "degree"})
 
-    def with_keys(self, state: DataFrame) -> DataFrame:
-        """Put each node's ``key`` back in place of its number and degree."""
-        return self.nodes.select("node", "key").join(state, "node").drop("node", "degree")
+    def finish(self, state: DataFrame) -> DataFrame:
+        """Store the last state, with each node's ``key`` for its number and degree, and release the arcs."""
+        try:
+            return materialize(self.nodes.select("node", "key").join(state, "node").drop("node", "degree"))
+        finally:
+            self._arcs.unpersist()
 
     def _slices(self) -> Column:
         return F.ceil(F.col("degree") / self._arcs_per_slice)
@@ -83,7 +94,7 @@ def pagerank(network: Network, iterations: int, damping: float) -> DataFrame:
         return network.send(shares).groupBy("node", "degree").agg(score.alias("score"))
 
     start = network.nodes.select("node", "degree", F.lit(even_share).alias("score"))
-    return network.with_keys(repeat(step, start, iterations))
+    return network.finish(repeat(step, start, iterations))
 
 
 def propagate_labels(neighbourhoods: Neighbourhoods, iterations: int) -> DataFrame:
@@ -97,8 +108,9 @@ def propagate_labels(neighbourhoods: Neighbourhoods, iterations: int) -> DataFra
         raise ValueError("iterations must be at least 1")
     memberships, links = neighbourhoods
     linked = links.select("src").toDF("group").distinct()
-    voters = salted_join(memberships, linked, ["group"], "left_semi", spread_by=["owner"], salts=FEW_SALTS)
-    audiences = links.toDF("group", "dst").join(memberships.toDF("owner", "dst"), "dst")
+    voters = look_up(memberships, "group", linked, "left_semi", spread_by="owner")
+    heard = links.select("dst", F.col("src").alias("group"))
+    audiences = look_up(memberships.toDF("owner", "dst"), "dst", heard, spread_by="owner")
 
     def key(kind: str) -> Column:
         """Owners and groups are nodes of one network; a key fills only the field of its kind."""
@@ -121,4 +133,4 @@ def propagate_labels(neighbourhoods: Neighbourhoods, iterations: int) -> DataFra
     start = network.nodes.select("node", "degree", F.col("key.owner").alias("label")).dropna()
     # At first all labels differ, so the first vote is a tie everywhere and needs no tally.
     labels = repeat(vote, lowest(lowest(start)), iterations - 1)
-    return network.with_keys(labels).select("key.owner", "label")
+    return network.finish(labels).select("key.owner", "label")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callweave.operators.joins import look_up
 from callweave.storage.scratch import materialize
 
 
@@ -17,17 +18,13 @@ def count_triangles(edges: DataFrame) -> DataFrame:
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"))
     degrees = materialize(ends.groupBy("node").agg(F.count("*").alias("degree")))
     ranks = degrees.select("node", F.struct("degree", "node"))
-    pointed = (
-        edges.join(ranks.toDF("a", "rank_a"), "a")
-        .join(ranks.toDF("b", "rank_b"), "b")
-        .select(F.least("rank_a", "rank_b")["node"], F.greatest("rank_a", "rank_b")["node"])
-        .toDF("low", "high")
-    )
-    targets = materialize(pointed.groupBy("low").agg(F.collect_list("high").alias("of_low")))
-    closed = (
-        targets.withColumn("high", F.explode("of_low"))
-        .join(targets.toDF("high", "of_high"), "high")
-        .select("low", "high", F.explode(F.array_intersect("of_low", "of_high")).alias("third"))
+    ranked = look_up(edges, "a", ranks.toDF("a", "rank_a"), spread_by="b")
+    ranked = look_up(ranked, "b", ranks.toDF("b", "rank_b"), spread_by="a")
+    low, high = (end("rank_a", "rank_b")["node"] for end in (F.least, F.greatest))
+    targets = materialize(ranked.groupBy(low.alias("low")).agg(F.collect_list(high).alias("of_low")))
+    pointed = targets.withColumn("high", F.explode("of_low"))
+    closed = look_up(pointed, "high", targets.toDF("high", "of_high"), spread_by="low").select(
+        "low", "high", F.explode(F.array_intersect("of_low", "of_high")).alias("third")
     )
     corners = closed.select(F.explode(F.array("low", "high", "third")).alias("node"))
     triangles = corners.groupBy("node").agg(F.count("*").alias("triangles"))
