@@ -2,15 +2,16 @@
 
 Spark cannot overwrite a folder it is reading, and a half-finished overwrite loses the old data.
 So every write goes to a new sub-folder, ``write=<n>``, and counts only once the empty marker
-``_<n>.<mode>`` lies beside it. Nothing is ever renamed or deleted, and a DataFrame keeps showing
-the table as it was when ``read`` was called. A table expects one writer at a time.
+``_<n>.<mode>`` lies beside it; ``_<n>.<mode>.<m>`` says that it also stands for the writes from
+``m`` on. Nothing is ever renamed or deleted, and a DataFrame keeps showing the table as it was when
+``read`` was called. A table expects one writer at a time.
 """
 
 import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -19,14 +20,14 @@ from callweave.storage import files
 from callweave.storage.formats import PARQUET, FileFormat
 from callweave.storage.scratch import materialize
 
-# An append or upsert stores only its own rows. The table is rewritten in one piece when it has
-# this many parts, or when upserts have made it this many times the size of its largest part.
+# An append or upsert stores only its own rows. At this many parts the small, recent ones are merged.
+# All is rewritten only once upserts have made the table this many times the size of its largest part.
 MAX_PARTS = 64
 MAX_GROWTH = 3
 
 _WRITE = "write"
 _FOLDER = re.compile(rf"{_WRITE}=(\d+)")
-_MARKER = re.compile(r"_(\d+)\.(replace|append|upsert)")
+_MARKER = re.compile(r"_(\d+)\.(replace|append|upsert)(?:\.(\d+))?")
 
 
 class _Write(NamedTuple):
@@ -114,21 +115,34 @@ class Table:
         current = set(self.folders())
         return [path for path in map(self._folder, self._numbers()) if path not in current]
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        number = max(self._numbers(), default=0) + 1
+    def _write(self, rows: DataFrame, mode: str, merged_from: int | None = None) -> None:
+        number, written = max(self._numbers(), default=0) + 1, Observation()
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        writer = typed.write.format(self._format.name).options(**self._format.write_options)
-        writer.partitionBy(self._partition_by).save(self._folder(number))
-        files.create_file(self.spark, f"{self.path}/_{number}.{mode}")
+        writer = typed.observe(written, F.count("*").alias("rows")).write.format(self._format.name)
+        writer.options(**self._format.write_options).partitionBy(self._partition_by).save(self._folder(number))
+        # An addition without rows does not become a part.
+        if mode == "replace" or merged_from or not self.exists() or written.get["rows"]:
+            files.create_file(self.spark, f"{self.path}/_{number}.{mode}" + f".{merged_from}" * bool(merged_from))
 
     def _compact_if_due(self) -> None:
         writes = self._current_writes()
-        if len(writes) >= MAX_PARTS:
+        may_have_grown = len(writes) > MAX_GROWTH and writes[-1].mode == "upsert"
+        if not may_have_grown and len(writes) < MAX_PARTS:
+            return
+        sizes = [files.size_in_bytes(self.spark, self._folder(write.number)) for write in writes]
+        if may_have_grown and sum(sizes) > MAX_GROWTH * max(sizes):
             self.compact()
-        elif len(writes) > MAX_GROWTH and writes[-1].mode == "upsert":
-            sizes = [files.size_in_bytes(self.spark, folder) for folder in self.folders()]
-            if sum(sizes) > MAX_GROWTH * max(sizes):
-                self.compact()
+        elif len(writes) >= MAX_PARTS:
+            # A part is rewritten only along with as many newer bytes, and so only a few times in all.
+            outgrown = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+            self._merge(writes[next(outgrown, len(writes) - 2) :])
+
+    def _merge(self, latest: Sequence[_Write]) -> None:
+        rows = self._scan(latest)
+        if any(write.mode == "upsert" for write in latest):
+            self._write(self.lookup(rows), "upsert", merged_from=latest[0].number)
+        else:
+            self._write(rows, "append", merged_from=latest[0].number)
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
         reader = self.spark.read.format(self._format.name).options(**self._format.read_options)
@@ -138,9 +152,12 @@ class Table:
 
     def _current_writes(self) -> list[_Write]:
         markers = map(_MARKER.fullmatch, files.list_names(self.spark, self.path))
-        writes = sorted(_Write(int(marker[1]), marker[2]) for marker in markers if marker)
-        start = max((write.number for write in writes if write.mode == "replace"), default=0)
-        return [write for write in writes if write.number >= start]
+        writes = []
+        for marker in sorted(filter(None, markers), key=lambda marker: int(marker[1])):
+            number, mode = int(marker[1]), marker[2]
+            superseded_from = 0 if mode == "replace" else int(marker[3] or number)
+            writes = [*(write for write in writes if write.number < superseded_from), _Write(number, mode)]
+        return writes
 
     def _numbers(self) -> list[int]:
         folders = map(_FOLDER.fullmatch, files.list_names(self.spark, self.path))

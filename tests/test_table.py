@@ -52,6 +52,26 @@ def test_many_upserts_are_folded_into_one_folder(spark, table, monkeypatch):
     assert len(table.unused_folders()) == 3
 
 
+def test_small_and_empty_writes_never_rewrite_a_large_part(spark, table, monkeypatch):
+    monkeypatch.setattr("callweave.storage.table.MAX_PARTS", 8)
+    table.append(spark.range(-20_000, 0).selectExpr("id AS key", "sha2(string(id), 256) AS value"))
+    (large,) = table.folders()
+    for key in range(100):
+        table.append(frame(spark, SCHEMA, [(key, "small")] * (key % 4 == 0)))
+    assert table.folders()[0] == large and len(table.folders()) < 8
+    assert table.read().count() == 20_025
+
+
+def test_merged_parts_keep_the_meaning_of_appends_and_upserts(spark, table, monkeypatch):
+    monkeypatch.setattr("callweave.storage.table.MAX_PARTS", 4)
+    table.append(spark.range(-2_000, 3).selectExpr("id AS key", "if(id < 0, sha2(string(id), 256), 'old') AS value"))
+    table.append(frame(spark, SCHEMA, [(0, "beside"), (1, "overwritten")]).coalesce(1))
+    table.upsert(frame(spark, SCHEMA, [(1, "new")]))
+    table.append(frame(spark, SCHEMA, [(1, "later")]))
+    assert len(table.folders()) == 2
+    assert rows_of(table.read().where("key >= 0")) == [(0, "beside"), (0, "old"), (1, "later"), (1, "new"), (2, "old")]
+
+
 def test_repeated_full_upserts_do_not_pile_up(spark, table):
     for _ in range(4):
         table.upsert(frame(spark, SCHEMA, [(1, "a"), (2, "b")]))
