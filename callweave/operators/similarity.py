@@ -13,10 +13,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callweave.operators.joins import FEW_SALTS, salted_join, tiled_join
+from callweave.operators.joins import FEW_SALTS, look_up, salted_join, tiled_join
 from callweave.operators.ranking import top_k
 from callweave.operators.sequence import Running, accumulate, number_rows, running_sum, running_xor
-from callweave.storage.scratch import materialize
+from callweave.storage.scratch import Measured, materialize
+
+MAX_RARE_HOLDERS = 32
 
 # Two independent 64-bit hashes, combined by exclusive or, identify a set of members.
 _FINGERPRINT = ("fingerprint_1", "fingerprint_2")
@@ -81,26 +83,16 @@ def nearest_sets(sets: DataFrame, k: int) -> DataFrame:
     Columns are ``owner``, ``peer``, ``rank``, ``shared`` and ``similarity``; ties go to the lower
     peer, and sets that share nothing are no peers.
 
-    Take the sets that hold some member and agree on everything that follows it. For anyone who
-    first meets them at that member, the smallest of them are the most similar. So only ``k + 1``
-    of them need to be offered there, and a member held by everybody yields ``k + 1`` matches each.
+    Members with few holders are matched in full, which is linear in the input. That gives each owner
+    a similarity to beat, and a *hub*, a member with many holders, is then matched only where the
+    sizes of the sets and what follows the hub in them leave that possible.
     """
-    members = materialize(_scan_from_the_end(sets, **_tail_fingerprint()))
-    smallest = top_k(members, ["member", *_FINGERPRINT], ["size", "owner"], k + 1, "place")
-    offered = materialize(smallest.select("member", "owner", "size"))
-    withheld = members.join(offered, ["owner", "member"], "left_anti")
-    matches = _match(offered, members, "size").where(F.col("a") != F.col("b"))
-    found = materialize(matches.groupBy(*_PAIR).count())
-    looked_up = _also_held(found.select(_PAIR), withheld, members).select(*_PAIR, F.lit(1))
-    counted = found.union(looked_up).groupBy(*_PAIR).agg(F.sum("count").alias("shared"))
-    scored = counted.select(
-        F.col("b").alias("owner"),
-        F.col("a").alias("peer"),
-        "shared",
-        (F.col("shared") / _either(F.col("shared"))).alias("similarity"),
-    )
-    ranked = top_k(scored, ["owner"], [F.desc("similarity"), "peer"], k, "rank")
-    return ranked.select("owner", "peer", "rank", "shared", "similarity")
+    members = Measured(_with_size(_with_frequency(sets)), hubs=F.count_if(F.col("frequency") > MAX_RARE_HOLDERS))
+    rare = members.rows.where(F.col("frequency").between(2, MAX_RARE_HOLDERS))
+    counted = _match(rare, rare, "size").where(_a_precedes_b("size")).groupBy(*_PAIR).count()
+    if members.measures["hubs"]:
+        counted = _add_hubs(counted, members.rows.where(F.col("frequency") > MAX_RARE_HOLDERS), k)
+    return _best_peers(counted, k)
 
 
 def repeated_overlaps(sets: DataFrame) -> DataFrame:
@@ -130,12 +122,72 @@ def _with_frequency(sets: DataFrame) -> DataFrame:
     return salted_join(members, frequencies, ["member"], spread_by=["owner"], salts=FEW_SALTS)
 
 
+def _with_size(members: DataFrame) -> DataFrame:
+    sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
+    return look_up(members, "owner", sizes, spread_by="member")
+
+
 def _scan_from_the_end(sets: DataFrame, **totals: Running) -> DataFrame:
     """Add the set's ``size``, and ``totals`` over the members more common than the row's."""
-    members = _with_frequency(sets)
-    sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
-    sized = salted_join(members, sizes, ["owner"], spread_by=["member"], salts=FEW_SALTS)
-    return accumulate(sized, ["owner"], [F.desc("frequency"), F.desc("member")], **totals)
+    return accumulate(_with_size(_with_frequency(sets)), ["owner"], _commonest_first(), **totals)
+
+
+def _commonest_first() -> list[Column]:
+    return [F.desc("frequency"), F.desc("member")]
+
+
+def _best_peers(counted: DataFrame, k: int) -> DataFrame:
+    directions = (F.struct(F.col(owner).alias("owner"), F.col(peer).alias("peer")) for owner, peer in ("ab", "ba"))
+    shared = F.col("count")
+    scored = counted.select(
+        F.inline(F.array(*directions)), shared.alias("shared"), (shared / _either(shared)).alias("similarity")
+    )
+    ranked = top_k(scored, ["owner"], [F.desc("similarity"), "peer"], k, "rank")
+    return ranked.select("owner", "peer", "rank", "shared", "similarity")
+
+
+def _add_hubs(rare_overlaps: DataFrame, hubs: DataFrame, k: int) -> DataFrame:
+    """Complete the overlaps with the shared hubs, and add the pairs that share only hubs and may matter.
+
+    Take the sets that hold some hub and agree on everything that follows it. For anyone who first
+    meets them there, the smallest are the most similar, so only ``k + 1`` of them are offered. They
+    are also good first guesses for each other.
+    """
+    totals = {"later": running_sum(F.lit(1)), **_tail_fingerprint()}
+    hubs, tail = materialize(accumulate(hubs, ["owner"], _commonest_first(), **totals)), ["member", *_FINGERPRINT]
+    magnitudes = (F.floor(2 * F.log2(count)) for count in (F.col("size"), F.col("later") + 1))
+    smallest = top_k(hubs, tail, ["size", "owner"], k + 1, "place")
+    offered = materialize(smallest.withColumn("shelf", F.xxhash64("member", *magnitudes)))
+    guesses = salted_join(_side(hubs, "b", tail), _side(offered, "a", tail), tail, spread_by=["b"], salts=FEW_SALTS)
+    first = materialize(_with_shared_hubs(rare_overlaps.union(_unscored_pairs(guesses)), hubs))
+
+    overlap = F.least("later_a", "later_b") + 1
+    may_matter = F.col("bar").isNull() | (overlap / _either(F.least(overlap, "size_a")) >= F.col("bar"))
+    bars = _best_peers(first, k).where(F.col("rank") == k).select("owner", F.col("similarity").alias("bar"))
+    asking = look_up(_side(hubs, "b", ["member"]), "b", bars, "left", spread_by="member")
+    # A shelf holds a hub's offers of about one shape, so most of them are ruled out together.
+    shelves = offered.groupBy("member", "shelf").agg(F.min("size").alias("size_a"), F.max("later").alias("later_a"))
+    probes = look_up(asking, "member", shelves, spread_by="b").where(may_matter).drop("size_a", "later_a")
+    matches = tiled_join(_side(offered, "a", ["shelf"]), materialize(probes), "shelf", "a", "b").where(may_matter)
+    return first.union(_with_shared_hubs(_unscored_pairs(matches).join(first, ["a", "b"], "left_anti"), hubs))
+
+
+def _side(rows: DataFrame, name: str, key: list[str]) -> DataFrame:
+    return rows.select(*key, "owner", "size", "later").toDF(*key, name, f"size_{name}", f"later_{name}")
+
+
+def _unscored_pairs(matches: DataFrame) -> DataFrame:
+    """Return the matches of two different sets with the smaller as ``a``, and a ``count`` of zero."""
+    ends = [F.struct(F.col(f"size_{side}").alias("size"), F.col(side).alias("owner")) for side in "ab"]
+    a, b = F.least(*ends), F.greatest(*ends)
+    different = matches.where(F.col("a") != F.col("b"))
+    return different.select(a["owner"], b["owner"], a["size"], b["size"], F.lit(0)).toDF(*_PAIR, "count")
+
+
+def _with_shared_hubs(pairs: DataFrame, hubs: DataFrame) -> DataFrame:
+    pairs = materialize(pairs.groupBy(*_PAIR).agg(F.sum("count").alias("count")))
+    shared = _also_held(pairs.select(_PAIR), hubs, hubs).select(*_PAIR, F.lit(1))
+    return pairs.union(shared).groupBy(*_PAIR).agg(F.sum("count").alias("count"))
 
 
 def _tail_fingerprint() -> dict[str, Running]:
@@ -170,10 +222,13 @@ def _match(left: DataFrame, right: DataFrame, *columns: str) -> DataFrame:
 
 
 def _also_held(pairs: DataFrame, members_of_a: DataFrame, members: DataFrame, *keep: str) -> DataFrame:
-    """Return a row per pair and ``member`` among ``members_of_a`` that ``b`` holds as well."""
-    offered = pairs.join(members_of_a.select(F.col("owner").alias("a"), "member", *keep), "a")
+    """Return a row per pair and ``member`` among ``members_of_a`` that ``b`` holds as well.
+
+    Callers pass the side with fewer members as ``a``, so a huge set is looked into but never listed.
+    """
+    offered = look_up(pairs, "a", members_of_a.select("owner", "member", *keep), spread_by="b")
     held = members.select(F.col("owner").alias("b"), "member")
-    return offered.join(held, ["b", "member"], "left_semi")
+    return salted_join(offered, held, ["b", "member"], "left_semi", spread_by=["a"], salts=FEW_SALTS)
 
 
 def _suffices(shared: Column, threshold: Fraction) -> Column:
