@@ -17,9 +17,6 @@ from callweave.storage.warehouse import Warehouse
 
 SPEAKER_ROLES = (ANALYSTS, EXECUTIVES, OPERATOR)
 
-# A company with more versions than this weighs as if it had this many, so that one talkative
-# company does not define its whole sector.
-_FULL_WEIGHT_VERSIONS = 20
 _PASSAGE = "transcriptcomponentid"
 
 
@@ -101,12 +98,16 @@ def _passage_types(sources: Sources, held_out_from: date) -> DataFrame:
 
 
 def _version_sectors(sources: Sources) -> DataFrame:
-    """Return each version and company, with the company's ``actual_sector`` and its ``weight``."""
+    """Return each version and company, with the company's ``actual_sector`` and its ``weight``.
+
+    Every company weighs the square root of its number of versions, so that a talkative one counts
+    for more but does not define its whole sector.
+    """
     listed = version_companies(sources)
     sector = main_industry()["siccode"].substr(1, 1).alias("actual_sector")
     companies = (
         listed.groupBy("companyid")
-        .agg(F.least(F.lit(1.0), _FULL_WEIGHT_VERSIONS / F.count("*")).alias("weight"))
+        .agg((1 / F.sqrt(F.count("*"))).alias("weight"))
         .join(industry_tags(sources).groupBy("companyid").agg(sector), "companyid", "left")
     )
     return salted_join(listed, companies, ["companyid"], spread_by=["transcriptid"])

@@ -10,12 +10,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from callweave.definitions import definition
-from callweave.learning.classification import SPEAKER_ROLES, predict_company_sector, predict_speaker_type
+from callweave.learning.classification import (
+    SPEAKER_ROLES,
+    _version_sectors,
+    predict_company_sector,
+    predict_speaker_type,
+)
 from callweave.learning.embeddings import embed_nodes, graph_node_embeddings
 from callweave.learning.recommendations import recommend_analyst_coverage
 from callweave.learning.text_classifier import TextClassifier
 from callweave.learning.topics import call_topics
 from callweave.sources.schemas import ANALYSTS, EXECUTIVES, OPERATOR
+from callweave.sources.tables import Sources
 from tests.small_world import ALDER, TABLES
 from tests.support import defined, frame, rows_of, run_sql, write_sources
 
@@ -116,10 +122,7 @@ def test_fewer_suggestions_where_fewer_companies_exist(spark, tmp_path):
     assert rows_of(suggestions) == [(7, 1, 2, 2), (7, 2, 4, 2)]
 
 
-def test_topics_recover_planted_themes(spark, tmp_path):
-    chance = random.Random(5)
-    texts = {call: " ".join(["the", *chance.choices(THEMES[call % 3], k=30)]) for call in range(60)}
-    texts |= {60: None, 61: "the"}
+def topic_mixes(spark, folder, texts, topics):
     tables = {
         **TABLES,
         "transcript_detail": [(call, call, ALDER, "Alder", "Call", date(2020, 1, 1), None) for call in texts],
@@ -128,15 +131,33 @@ def test_topics_recover_planted_themes(spark, tmp_path):
         "component_person": [(call, None, None) for call in texts],
     }
     mixes = defaultdict(list)
-    for call, _, weight, words in rows_of(call_topics(spark, write_sources(tmp_path, tables), topics=6)):
+    for call, _, weight, words in rows_of(call_topics(spark, write_sources(folder, tables), topics=topics)):
         mixes[call].append((weight, words))
-    for call in texts:
-        weight, words = max(mixes[call])
-        assert sum(share for share, _ in mixes[call]) == pytest.approx(1)
-        if call < 60:
-            assert set(words.split()[:4]) == set(THEMES[call % 3])
-        else:
-            assert weight == pytest.approx(1 / 6)
+    return mixes
+
+
+def test_topics_recover_planted_themes(spark, tmp_path):
+    chance = random.Random(5)
+    texts = {call: " ".join(["the", *chance.choices(THEMES[call % 3], k=30)]) for call in range(60)}
+    mixes = topic_mixes(spark, tmp_path, texts | {60: None, 61: "the"}, topics=6)
+    assert [sum(share for share, _ in mixes[call]) for call in range(62)] == pytest.approx([1] * 62)
+    assert all(set(max(mixes[call])[1].split()[:4]) == set(THEMES[call % 3]) for call in texts)
+    assert max(mixes[60])[0] == pytest.approx(1 / 6)
+
+
+def test_a_theme_of_the_rarest_terms_is_found_in_a_large_vocabulary(spark, tmp_path):
+    fillers = [" ".join(f"filler{number}" for number in range(part, 21_000, 2)) for part in range(2)]
+    texts = {call: fillers[call % 2] for call in range(8)} | dict.fromkeys((8, 9), " ".join(THEMES[0] * 500))
+    weight, words = max(topic_mixes(spark, tmp_path, texts, topics=5)[8])
+    assert weight > 0.5 and set(words.split()[:4]) == set(THEMES[0])
+
+
+def test_all_companies_are_weighed_by_one_rule(spark, tmp_path):
+    versions = {1: 1, 2: 9, 3: 100, 4: 400}
+    listings = [(n, n, company, None, None, None, None) for company, count in versions.items() for n in range(count)]
+    sources = Sources.at(spark, write_sources(tmp_path, {"transcript_detail": listings}))
+    weights = dict(rows_of(_version_sectors(sources).groupBy("companyid").sum("weight")))
+    assert weights == pytest.approx({1: 1, 2: 3, 3: 10, 4: 20})
 
 
 def test_embeddings_predict_hidden_links(spark, sample_dir):
