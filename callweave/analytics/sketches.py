@@ -80,7 +80,7 @@ def approx_frequent_question_phrases(
     up less than half of that. No table of all phrases is ever built or shuffled.
     """
     sources = Sources.at(spark, source_dir)
-    questions, dates = passages_of_type(sources, ANALYSTS), version_dates(sources)
+    questions, dates = passages_of_type(sources, ANALYSTS), version_dates(sources["transcript_detail"])
     passage = "transcriptcomponentid"
     dated = salted_join(questions, dates, ["transcriptid"], spread_by=[passage], salts=FEW_SALTS)
     years = materialize(dated.select(passage, F.year("call_date").alias("year")))

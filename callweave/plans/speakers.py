@@ -35,9 +35,9 @@ def version_calls(listings: DataFrame) -> DataFrame:
     return listings.where(F.col("keydevid").isNotNull()).select("transcriptid", "keydevid").distinct()
 
 
-def version_dates(sources: Sources) -> DataFrame:
+def version_dates(listings: DataFrame) -> DataFrame:
     """Return the ``call_date`` of each dated version: the earliest date it is listed with."""
-    dated = sources["transcript_detail"].where(F.col("mostimportantdateutc").isNotNull())
+    dated = listings.where(F.col("mostimportantdateutc").isNotNull())
     return dated.groupBy("transcriptid").agg(F.min("mostimportantdateutc").alias("call_date"))
 
 

@@ -17,7 +17,6 @@ def follow(
     name: str,
     apply: Callable[[DataFrame], None],
     every: str | None = None,
-    output_mode: str = "append",
 ) -> None:
     """Hand each new batch of ``stream`` to ``apply``, continuing where the last run stopped.
 
@@ -33,7 +32,6 @@ def follow(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(apply_batch)
-        .outputMode(output_mode)
         .option("checkpointLocation", warehouse.path(f"streams/progress/{name}"))
         .trigger(**trigger)
         .start()

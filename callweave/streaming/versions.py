@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from callweave.functions.times import utc_date
 from callweave.loaders.run import Run
-from callweave.operators.joins import FEW_SALTS, salted_join, within_range_of
+from callweave.operators.joins import look_up, near_ids, within_range_of
 from callweave.plans.speakers import version_calls, version_dates
 from callweave.sources.streams import read_stream
 from callweave.storage.scratch import materialize
@@ -23,23 +23,34 @@ def stream_daily_versions(
     """Monitor the source: count the versions published on each UTC day.
 
     ``late_versions`` came more than ``late_after_days`` after their call, and ``undated_versions``
-    have no call date. The stream's state is one row per calendar day. Returns the stored counts.
+    have no call date. A batch looks up only the listings of its own versions. Returns the stored counts.
     """
     run = Run.open(spark, source_dir, warehouse_dir)
-    late = F.datediff("created_day", "call_date") > late_after_days
-    counts = (
-        _published_versions(spark, source_dir)
-        .withColumn("created_day", utc_date(F.col("created_utc")))
-        .join(version_dates(run.sources), "transcriptid", "left")
-        .groupBy("created_day")
-        .agg(
-            F.count("*").alias("versions"),
-            F.count_if(late).alias("late_versions"),
-            F.count_if(F.col("call_date").isNull()).alias("undated_versions"),
-        )
+    measures = {
+        "versions": F.count("*"),
+        "late_versions": F.count_if(F.datediff("created_day", "call_date") > late_after_days),
+        "undated_versions": F.count_if(F.col("call_date").isNull()),
+    }
+    schema = ", ".join(["created_day date", *(f"{name} bigint" for name in measures)])
+    days = run.warehouse.table("streams/daily_versions", schema, ["created_day"])
+    # What a batch adds to a day is stored under its first version, so a repeated batch adds nothing.
+    additions = run.warehouse.table(
+        "streams/daily_version_additions", f"{schema}, first_version bigint", ["created_day", "first_version"]
     )
-    days = run.warehouse.table("streams/daily_versions", counts.schema, ["created_day"])
-    follow(counts, run.warehouse, "daily_versions", days.upsert, every, output_mode="update")
+
+    def apply(versions: DataFrame) -> None:
+        listings = near_ids(run.sources["transcript_detail"], versions, "transcriptid")
+        added = materialize(
+            versions.withColumn("created_day", utc_date(F.col("created_utc")))
+            .join(version_dates(listings), "transcriptid", "left")
+            .groupBy("created_day")
+            .agg(F.min("transcriptid").alias("first_version"), *(measures[name].alias(name) for name in measures))
+        )
+        additions.insert_absent(added)
+        touched = within_range_of(additions.read(), added, "created_day").join(added, "created_day", "left_semi")
+        days.upsert(touched.groupBy("created_day").agg(*(F.sum(name).alias(name) for name in measures)))
+
+    follow(_published_versions(spark, source_dir), run.warehouse, "daily_version_additions", apply, every)
     return days.read()
 
 
@@ -68,13 +79,11 @@ def stream_revision_sessions(
     sessions = run.warehouse.table("streams/revision_sessions", schema, ["keydevid"])
 
     def apply(versions: DataFrame) -> None:
-        calls = version_calls(within_range_of(listings, versions, "transcriptid"))
+        calls = version_calls(near_ids(listings, versions, "transcriptid"))
         arrivals = materialize(versions.join(calls, "transcriptid"))
         history.insert_absent(arrivals)
-        touched = arrivals.select("keydevid").distinct()
-        affected = salted_join(
-            history.read(), touched, ["keydevid"], "left_semi", spread_by=["transcriptid"], salts=FEW_SALTS
-        )
+        touched, nearby = arrivals.select("keydevid").distinct(), near_ids(history.read(), arrivals, "keydevid")
+        affected = look_up(nearby, "keydevid", touched, "left_semi", spread_by="transcriptid")
         sessions.upsert(revision_sessions(affected, gap_hours))
 
     follow(_published_versions(spark, source_dir), run.warehouse, "revision_sessions", apply, every)

@@ -13,6 +13,7 @@ import pytest
 from callweave.errors import SchemaError
 from callweave.loaders.feeds import rejected_lines
 from callweave.sources.schemas import SCHEMAS
+from callweave.streaming import versions
 from callweave.streaming.feeds import stream_call_feed, stream_statement_feed
 from callweave.streaming.passages import (
     stream_latest_passages,
@@ -79,8 +80,8 @@ def test_a_late_version_joins_two_sessions(spark, tmp_path, warehouse):
     listings = [(version, 100, 1, "Alder", "Call", date(2020, 1, 1), None) for version in (1, 2, 3, 4, 4)]
     add_file(tmp_path, "transcript_detail", 0, as_arrow("transcript_detail", listings))
 
-    def sessions_after(number, versions):
-        add_file(tmp_path, "transcript", number, as_arrow("transcript", versions))
+    def sessions_after(number, delivery):
+        add_file(tmp_path, "transcript", number, as_arrow("transcript", delivery))
         sessions = stream_revision_sessions(spark, str(tmp_path), warehouse.root)
         return rows_of(sessions, "newest_transcriptid", "versions")
 
@@ -89,6 +90,26 @@ def test_a_late_version_joins_two_sessions(spark, tmp_path, warehouse):
     assert sessions_after(1, [(2, start + gap)]) == [(3, 3), (4, 1)]
 
 
+@pytest.mark.parametrize(
+    ("job", "step"), [(stream_daily_versions, "version_dates"), (stream_revision_sessions, "look_up")]
+)
+def test_a_batch_shuffles_only_rows_of_its_own_versions(spark, tmp_path, warehouse, monkeypatch, job, step):
+    listings = [(version, 100 * version, 1, "Alder", "Call", date(2020, 1, 1), None) for version in range(1, 6)]
+    add_file(tmp_path, "transcript_detail", 0, as_arrow("transcript_detail", listings))
+    original, seen = getattr(versions, step), []
+
+    def recorded(rows, *arguments, **options):
+        seen.append(rows_of(rows, "transcriptid"))
+        return original(rows, *arguments, **options)
+
+    monkeypatch.setattr(versions, step, recorded)
+    for number, delivery in enumerate([(2, 3, 4), (1, 5)]):
+        published = [(version, datetime(2020, 1, 2, tzinfo=UTC)) for version in delivery]
+        add_file(tmp_path, "transcript", number, as_arrow("transcript", published))
+        job(spark, str(tmp_path), warehouse.root)
+    assert seen == [[(2,), (3,), (4,)], [(1,), (5,)]]
+
+
 def test_a_stream_waits_for_its_first_file_and_refuses_a_wrong_one(spark, tmp_path, warehouse):
     (tmp_path / "statement_feed.parquet").mkdir()
     assert stream_statement_feed(spark, str(tmp_path), warehouse.root).isEmpty()
