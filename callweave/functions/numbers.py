@@ -8,6 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _BIGINT_LIMIT = float(2**63)
+_EXACT_DOUBLE_LIMIT = float(2**53)
+_TOO_MANY_DIGITS = 20
+_SCIENTIFIC = r"\A(-?)([0-9]+)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?\z"
 
 
 def id_from_line(line: Column) -> Column:
@@ -29,3 +32,26 @@ def id_from_double(value: Column) -> Column:
 def integer_from_json(token: Column, data_type: str) -> Column:
     """Read a plain decimal from JSON text, quoted or not, cutting its fraction toward zero."""
     return F.regexp_extract(token, r'\A"?(-?[0-9]+)(?:\.[0-9]+)?"?\z', 1).try_cast(data_type)
+
+
+def truncated(number: Column, data_type: str) -> Column:
+    """Cut the text of a number toward zero, whatever its exponent and however many digits it has."""
+
+    def cut(text: Column) -> Column:
+        sign, whole, fraction, exponent = (F.regexp_extract(text, _SCIENTIFIC, part) for part in range(1, 5))
+        digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+        places = F.length(digits) - F.length(fraction) + F.zeroifnull(exponent.try_cast("double"))
+        leading = F.when(places < _TOO_MANY_DIGITS, F.concat(sign, F.rpad(digits, places.cast("int"), "0")))
+        return F.when(whole == "", None).when((places <= 0) | (digits == ""), "0").otherwise(leading)
+
+    # As a lambda's variable, the text is computed once however often it is used.
+    return F.transform(F.array(number), cut)[0].try_cast(data_type)
+
+
+def exact_id(value: Column, data_type: str) -> Column:
+    """Read an id that arrives as text, a decimal or a double; null unless it is whole and surely exact."""
+    if data_type == "string":
+        return id_from_text(value)
+    if data_type == "double":
+        return F.when(F.abs(value) < _EXACT_DOUBLE_LIMIT, id_from_double(value))
+    return F.when(value == F.floor(value), value.try_cast("bigint"))

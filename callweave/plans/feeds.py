@@ -3,11 +3,13 @@
 The conversions look at one row at a time, so batch loads and streams share them.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callweave.functions.conditions import first_that_applies
-from callweave.functions.numbers import id_from_double, id_from_text, integer_from_json
+from callweave.functions.numbers import id_from_double, id_from_text, integer_from_json, truncated
 from callweave.functions.times import calendar_period, parse_instant
 from callweave.plans.calls import flag_known
 from callweave.plans.statements import COMPONENT, PERSON, POSITION, SPEAKER
@@ -23,6 +25,10 @@ _INTEGER_FIELDS = {
 }
 _TEXT_FIELDS = [*SPEAKER, "componenttext"]
 
+# A field name that no delivered line can know.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+# Everything up to the next number that is not inside a string, and that number.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -66,12 +72,9 @@ def parse_statements(feed: DataFrame) -> DataFrame:
     any other line are null, and its text is kept in ``rejected_line``.
     """
     records = conform(feed, "statement_feed").withColumn("envelope", _envelope(F.col("line")))
-    whole = (
-        F.col("envelope.malformed").isNull()
-        & F.col("envelope.read_to_end")
-        & (F.size("envelope.records") == 1)
-    )
-    records = records.withColumn("record", F.when(whole, F.get("envelope.records", 0)))
+    values = F.col("envelope")[_SEAL]
+    whole = F.col("envelope.malformed").isNull() & (F.size(values) == 2) & F.get(values, 1)[_SEAL]
+    records = records.withColumn("record", F.when(whole, F.get(values, 0)))
     typed = records.select(
         "line_no",
         "line",
@@ -88,19 +91,20 @@ def parse_statements(feed: DataFrame) -> DataFrame:
 
 
 def _envelope(line: Column) -> Column:
-    # from_json stops after the first value and ignores what follows. Inside an envelope, anything
-    # after the record keeps the parser from reaching the last field. Integer fields are read as
-    # variants, which remember whether a value was quoted and keep plain decimals exact.
+    # from_json stops after the first value and ignores what follows. So the line is put into a list
+    # before a sealed value, which comes second only if the line is exactly one value. Integer fields
+    # are read as variants, which remember whether a value was quoted and keep plain decimals exact.
     fields = [f"{name}: variant" for name in _INTEGER_FIELDS]
     fields += [f"{name}: string" for name in _TEXT_FIELDS]
-    schema = f"records array<struct<{', '.join(fields)}>>, read_to_end boolean, malformed string"
-    wrapped = F.concat(F.lit('{"records":['), line, F.lit('],"read_to_end":true}'))
+    schema = f"{_SEAL} array<struct<{', '.join(fields)}, {_SEAL}: boolean>>, malformed string"
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), line, F.lit(f',{{"{_SEAL}":true}}]}}'))
     return F.from_json(wrapped, schema, _STRICT_JSON)
 
 
 def _integer(name: str, data_type: str) -> Column:
-    token = F.to_json(F.col("record")[name])
-    # A variant holds a number with an exponent as a double. These rare ones are read again.
-    exact = F.from_json("line", f"{name} decimal(38, 19)")[name].try_cast(data_type)
-    has_exponent = token.rlike(r"\A-?[0-9.]+E")
-    return F.coalesce(integer_from_json(token, data_type), F.when(has_exponent, exact))
+    value = F.col("record")[name]
+    # A variant rounds a number with an exponent or very many digits to a double. These rare ones are
+    # read again, as text.
+    as_written = F.from_json(F.regexp_replace("line", _NEXT_NUMBER, '$1"$2"'), f"{name} string")[name]
+    exact = F.when(F.schema_of_variant(value) == "DOUBLE", truncated(as_written, data_type))
+    return exact.otherwise(integer_from_json(F.to_json(value), data_type))
