@@ -62,7 +62,7 @@ def call_versions_as_known(spark: SparkSession, source_dir: str, *, hours: int =
     """
     sources = Sources.at(spark, source_dir).check(*MASTER_SOURCES, "transcript", "transcript_component")
     calls = DerivedArchive(sources).calls.select("keydevid", "datetime_utc").dropna()
-    published = sources["transcript"].dropna()
+    published = sources.publications().dropna()
     versions = version_calls(sources["transcript_detail"]).join(published, "transcriptid")
     created, held = F.col("created_utc"), F.col("datetime_utc")
     in_time = F.unix_micros(created) - F.unix_micros(held) <= hours * 3_600_000_000

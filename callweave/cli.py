@@ -2,9 +2,10 @@
 
 import argparse
 import inspect
+import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from importlib import import_module
 from typing import get_args, get_origin
@@ -16,10 +17,10 @@ from callweave.session import build_session
 _JOB_PACKAGES = ("jobs", "audits", "analytics", "network", "streaming", "learning")
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Return all jobs by name."""
+def find_jobs(packages: Sequence[str] = _JOB_PACKAGES) -> dict[str, Callable[..., DataFrame]]:
+    """Return the jobs of some sub-packages by name."""
     jobs = {}
-    for package in map(import_module, (f"callweave.{name}" for name in _JOB_PACKAGES)):
+    for package in map(import_module, (f"callweave.{name}" for name in packages)):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
                 leading = list(inspect.signature(function).parameters)[:2]
@@ -28,11 +29,11 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     return {name: job for name, job in jobs.items() if not name.startswith("_")}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(packages: Sequence[str] = _JOB_PACKAGES) -> argparse.ArgumentParser:
     """Return a parser with one sub-command per job and one option per parameter of that job."""
     parser = argparse.ArgumentParser(prog="callweave", description=import_module("callweave").__doc__)
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(packages).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -43,9 +44,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, packages: Sequence[str] = _JOB_PACKAGES) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(packages).parse_args(arguments))
     job, save_to = options.pop("job"), options.pop("save_to")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("callweave").setLevel(logging.INFO)
@@ -61,6 +62,8 @@ def _option(parameter: inspect.Parameter) -> dict:
     if annotation is bool:
         return {"action": "store_true"}
     value_type = next(iter(get_args(annotation)), annotation)
+    if get_origin(value_type) is Mapping:
+        return {"type": json.loads, "metavar": "JSON", "help": 'an object such as {"name": "other"}'}
     required = parameter.default is parameter.empty
     return {
         "type": {date: date.fromisoformat, datetime: _instant}.get(value_type, value_type),

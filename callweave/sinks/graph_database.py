@@ -24,6 +24,8 @@ Connect = Callable[[], AbstractContextManager[Send]]
 """Opens a connection. It is called on the executors, so it must be picklable."""
 
 _BATCHES_PER_LANE = 8
+# Properties whose name in the database would be awkward as a column, being a keyword.
+_PROPERTY_NAMES = {"statement_order": "`order`"}
 
 
 def constraint_statement(label: str) -> str:
@@ -42,7 +44,7 @@ def merge_statement(kind: str) -> str:
         clauses.append(f"MERGE (node:{kind} {{{key}: item.{key}}})")
         for name, data_type in properties.items():
             value = f"datetime(item.{name})" if data_type == "timestamp" else f"item.{name}"
-            clauses.append(f"SET node.{name} = {value}")
+            clauses.append(f"SET node.{_PROPERTY_NAMES.get(name, name)} = {value}")
     else:
         for side, label in ends_of(kind).items():
             clauses.append(f"MATCH ({side}:{label} {{{NODES[label].key}: item.{side}}})")

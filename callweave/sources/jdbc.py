@@ -1,5 +1,7 @@
 """Parallel reads from a relational database."""
 
+from numbers import Number
+
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONNECTIONS = 8
@@ -16,7 +18,12 @@ def column_range(spark: SparkSession, url: str, table: str, column: str) -> tupl
 def read_table(
     spark: SparkSession, url: str, table: str, split_by: str, connections: int = DEFAULT_CONNECTIONS
 ) -> DataFrame:
-    """Read a table over several connections, each taking a range of the integer ``split_by``."""
-    lowest, highest = column_range(spark, url, table, split_by)
+    """Read a table over several connections, each taking a range of the numeric column ``split_by``.
+
+    Ids that are stored as text cannot be cut into ranges, so their table is read over one connection.
+    """
+    bounds = column_range(spark, url, table, split_by)
     reader = spark.read.option("fetchsize", _FETCH_SIZE)
-    return reader.jdbc(url, table, split_by, lowest, highest, connections)
+    if not all(isinstance(bound, Number) and abs(bound) < 2**63 for bound in bounds):
+        return reader.jdbc(url, table)
+    return reader.jdbc(url, table, split_by, *map(int, bounds), connections)

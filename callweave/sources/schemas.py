@@ -1,8 +1,10 @@
 """Declared schemas of the inputs, and the check of an input against them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from callweave.errors import SchemaError
+from callweave.functions.numbers import exact_id
 
 SCHEMAS = {
     "transcript_detail": {
@@ -48,6 +50,9 @@ SCHEMAS = {
     "statement_feed": {"line_no": "bigint", "line": "string"},
 }
 
+# Only the jobs that look at publication times need these.
+OPTIONAL_COLUMNS = ("created_utc",)
+
 MASTER_SOURCES = (
     "transcript_detail",
     "company_symbol",
@@ -72,16 +77,34 @@ _NARROWER = {
 }
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
-    """Return the declared columns of ``table``; raise, naming each, if any is absent or mistyped."""
-    found = {name.lower(): data_type for name, data_type in rows.dtypes}
-    problems = []
+def conform(rows: DataFrame, table: str, *, complete: bool = False) -> DataFrame:
+    """Return the declared columns of ``table``; raise, naming each, if any is absent or mistyped.
+
+    Optional columns may be absent unless ``complete``. Ids may come as decimals or doubles; the job
+    then fails at one that is not exactly a whole number.
+    """
+    found = column_types(rows)
+    columns, problems = [], []
     for name, declared in SCHEMAS[table].items():
         if name not in found:
-            problems.append(f"column {name} is missing")
-        elif found[name] not in (declared, *_NARROWER.get(declared, ())):
+            problems += [f"column {name} is missing"] * (complete or name not in OPTIONAL_COLUMNS)
+        elif found[name] in (declared, *_NARROWER.get(declared, ())):
+            columns.append(F.expr(f"CAST({name} AS {declared}) AS {name}"))
+        elif declared == "bigint" and is_loose_number(found[name]):
+            refusal = F.when(F.isnotnull(name), F.raise_error(f"{table}: {name} holds a value that is no id"))
+            columns.append(F.coalesce(exact_id(F.col(name), found[name]), refusal).alias(name))
+        else:
             problems.append(f"column {name} is {found[name]}, not {declared}")
     if problems:
         raise SchemaError(f"{table}: {'; '.join(problems)}")
-    columns = SCHEMAS[table].items()
-    return rows.selectExpr(*(f"CAST({name} AS {declared}) AS {name}" for name, declared in columns))
+    return rows.select(columns)
+
+
+def column_types(rows: DataFrame) -> dict[str, str]:
+    """Return each column's type under its lower-cased name."""
+    return {name.lower(): data_type for name, data_type in rows.dtypes}
+
+
+def is_loose_number(data_type: str) -> bool:
+    """Tell whether a type can hold ids, but fractions as well."""
+    return data_type == "double" or data_type.startswith("decimal")

@@ -3,8 +3,8 @@
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from callweave.sources.schemas import SCHEMAS
-from callweave.sources.tables import Sources, table_path
+from callweave.sources.schemas import SCHEMAS, column_types, conform, is_loose_number
+from callweave.sources.tables import read_raw, table_path
 
 # A backlog is worked off in batches of about this size. No file is too old to be picked up.
 _SOURCE_OPTIONS = {"maxBytesPerTrigger": 256 * 2**30, "maxFileAge": "36500d"}
@@ -14,11 +14,14 @@ _NOTHING_DELIVERED_YET = "UNABLE_TO_INFER_SCHEMA"
 def read_stream(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """Follow a source table, be it one Parquet file or a folder that files are added to."""
     try:
-        Sources.at(spark, source_dir).check(table)
+        rows = read_raw(spark, source_dir, table)
+        conform(rows, table, complete=True)
+        loose = {name: found for name, found in column_types(rows).items() if is_loose_number(found)}
     except AnalysisException as problem:
         if problem.getCondition() != _NOTHING_DELIVERED_YET:
             raise
-    schema = ", ".join(f"{name} {data_type}" for name, data_type in SCHEMAS[table].items())
+        loose = {}
+    schema = ", ".join(f"{name} {loose.get(name, declared)}" for name, declared in SCHEMAS[table].items())
     # A stream insists on a folder unless it is given a pattern, which may match either.
     pattern = table_path(source_dir, f"{{{table}}}")
-    return spark.readStream.schema(schema).options(**_SOURCE_OPTIONS).parquet(pattern)
+    return conform(spark.readStream.schema(schema).options(**_SOURCE_OPTIONS).parquet(pattern), table)

@@ -1,7 +1,8 @@
 """Access to the input tables by name."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,25 @@ def table_path(location: str, table: str) -> str:
     return f"{location.rstrip('/')}/{table}.parquet"
 
 
+def read_raw(
+    spark: SparkSession,
+    location: str,
+    table: str,
+    *,
+    table_names: Mapping[str, str] | None = None,
+    connections: int = jdbc.DEFAULT_CONNECTIONS,
+) -> DataFrame:
+    """Open a table as it is, in a folder of ``<name>.parquet`` datasets or at a ``jdbc:`` address.
+
+    ``table_names`` gives the names, with their schema if any, of tables that are called otherwise
+    there. A database is read over at most ``connections`` connections per table.
+    """
+    name = (table_names or {}).get(table, table)
+    if location.startswith("jdbc:"):
+        return jdbc.read_table(spark, location, name, next(iter(SCHEMAS[table])), connections)
+    return spark.read.parquet(table_path(location, name))
+
+
 class Sources:
     """The input tables. Each is opened on first use and checked against its declared schema."""
 
@@ -25,15 +45,9 @@ class Sources:
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
-    def at(cls, spark: SparkSession, location: str) -> "Sources":
-        """Read from a folder of ``<table>.parquet`` datasets, or from a ``jdbc:`` address."""
-
-        def open_table(table: str) -> DataFrame:
-            if location.startswith("jdbc:"):
-                return jdbc.read_table(spark, location, table, split_by=next(iter(SCHEMAS[table])))
-            return spark.read.parquet(table_path(location, table))
-
-        return cls(spark, open_table)
+    def at(cls, spark: SparkSession, location: str, **options) -> "Sources":
+        """Read from a folder or a ``jdbc:`` address; the ``options`` are those of ``read_raw``."""
+        return cls(spark, partial(read_raw, spark, location, **options))
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
@@ -49,8 +63,12 @@ class Sources:
         """Return the same sources with some tables exchanged."""
         return Sources(self.spark, lambda table: tables[table] if table in tables else self[table])
 
+    def publications(self) -> DataFrame:
+        """Return the versions with their time of publication, which not every source has."""
+        return conform(self["transcript"], "transcript", complete=True)
+
     def published_before(self, instant: datetime) -> "Sources":
         """Return the sources as they stood at ``instant``: later versions are not listed yet."""
-        published = self["transcript"].where(F.col("created_utc") < F.lit(instant))
+        published = self.publications().where(F.col("created_utc") < F.lit(instant))
         listings = self["transcript_detail"].join(published, "transcriptid", "left_semi")
         return self.replacing(transcript_detail=listings)

@@ -55,6 +55,20 @@ def test_sources_can_be_read_from_a_database(spark, url):
     assert rows_of(countries) == [(None, "Nowhere"), (1, "Sweden"), (900, None)]
 
 
+def test_database_tables_may_have_other_names_schemas_and_decimal_ids(spark, url):
+    with connect(spark, url) as connection:
+        statement = connection.createStatement()
+        statement.execute("CREATE TABLE vendor.versions (transcriptid DECIMAL(25, 2))")
+        statement.execute("INSERT INTO vendor.versions VALUES (1), (500), (9007199254740993)")
+    versions = Sources.at(spark, url, table_names={"transcript": "vendor.versions"}, connections=3)["transcript"]
+    assert versions.rdd.getNumPartitions() == 3
+    assert rows_of(versions) == [(1,), (500,), (9007199254740993,)]
+
+
+def test_the_database_knows_a_statements_position_as_order():
+    assert "SET node.`order` = item.statement_order" in merge_statement("Statement")
+
+
 def test_csv_export_keeps_awkward_text(spark, world_dir):
     assert_same_rows(export_graph_csv(spark, world_dir), defined(world_dir, "graph_text_volume"))
 
