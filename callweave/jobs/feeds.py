@@ -8,11 +8,11 @@ from callweave.loaders.feeds import admit_calls, admit_statements
 from callweave.loaders.graph import merge_edges, merge_nodes
 from callweave.loaders.masters import call_master, company_master, highest_id, insert_new
 from callweave.loaders.run import Run
-from callweave.loaders.transcripts import load_transcripts, prepare_load
+from callweave.loaders.transcripts import ensure_transcript_graph
 from callweave.operators.keys import require_none
 from callweave.operators.ranking import keep_first
 from callweave.plans.feeds import parse_statements, screen_calls, type_calls
-from callweave.plans.graph import NODES, TRANSCRIPT_KINDS, as_statement_nodes
+from callweave.plans.graph import NODES, as_statement_nodes
 from callweave.plans.statements import COMPONENT
 from callweave.session import together
 from callweave.sources.tables import Sources
@@ -74,13 +74,10 @@ def upload_statement_feed(
     """
     run = Run.open(spark, source_dir, warehouse_dir)
     warehouse = run.warehouse
-
-    def ensure_graph() -> None:
-        if not warehouse.has_graph(TRANSCRIPT_KINDS):
-            load_transcripts(warehouse, prepare_load(run, company_master(run)))
-
     parsed = parse_statements(run.sources["statement_feed"])
-    lines, _ = together(spark, lambda: admit_statements(warehouse, materialize(parsed)), ensure_graph)
+    lines, _ = together(
+        spark, lambda: admit_statements(warehouse, materialize(parsed)), lambda: ensure_transcript_graph(run)
+    )
     nodes = warehouse.graph_table("Statement")
     delivered = as_statement_nodes(keep_first(lines, [COMPONENT], [F.desc("line_no")]))
     compared = materialize(_with_outcome(delivered, nodes.lookup(lines)))

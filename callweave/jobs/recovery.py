@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callweave.functions.conditions import first_that_applies
-from callweave.loaders.graph import merge_nodes, store_master_graph
-from callweave.loaders.legs import begin_leg
+from callweave.loaders.graph import ensure_master_graph, merge_nodes
+from callweave.loaders.legs import begin_leg, is_pending
 from callweave.loaders.masters import company_master
 from callweave.loaders.run import Run
 from callweave.loaders.transcripts import fetch_transcripts, load_transcripts
@@ -13,36 +13,35 @@ from callweave.operators.joins import salted_join
 from callweave.operators.ranking import keep_first
 from callweave.operators.sequence import number_rows
 from callweave.operators.stacking import row_counts
-from callweave.plans.graph import MASTER_KINDS, TRANSCRIPT_KINDS, as_participant_nodes, transcript_nodes
+from callweave.plans.graph import TRANSCRIPT_KINDS, as_participant_nodes, transcript_nodes
 from callweave.plans.statements import PERSON, company_status
 from callweave.session import together
 from callweave.sources.failure_lists import listed_failures, logged_failures
 from callweave.storage.scratch import materialize
 from callweave.storage.warehouse import Warehouse
 
-# The company after which work resumes, unless the caller names another.
-DEFAULT_CHECKPOINT = 1452296
-
 
 def retry_and_resume(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
     *,
-    checkpoint: int = DEFAULT_CHECKPOINT,
+    checkpoint: int | None = None,
     attempt: int = 2,
     failure_list: str | None = None,
+    retry_ledger: bool = False,
 ) -> DataFrame:
     """Load the companies that failed in the attempt before, and all those after the checkpoint.
 
-    Failures come from the warehouse's ledger and from the source's failure log, or from the text
-    file ``failure_list`` in place of the log. Returns each selected company with the ``reason``
-    for it (``retry``, ``resume`` or ``both``), its status and what was loaded for it.
+    Failures come from the source's failure log, or from the text file ``failure_list`` in its place;
+    a missing list names none. ``retry_ledger`` adds those in the warehouse's own ledger. The
+    checkpoint defaults to the stored one. Returns each selected company with the ``reason`` for it
+    (``retry``, ``resume`` or ``both``), its status and what was loaded for it.
     """
     run = Run.open(spark, source_dir, warehouse_dir)
     warehouse = run.warehouse
-    retries = _failures_of(attempt - 1, warehouse, source_dir, failure_list)
-    listed, pending = F.col("listed").isNotNull(), F.col("companyid") > checkpoint
+    retries = _failures_of(attempt - 1, warehouse, source_dir, failure_list, retry_ledger)
+    listed, pending = F.col("listed").isNotNull(), is_pending(warehouse, checkpoint)
     reason = first_that_applies(both=listed & pending, retry=listed, resume=pending)
     selected = materialize(
         company_master(run)
@@ -50,12 +49,9 @@ def retry_and_resume(
         .select("companyid", reason.alias("reason"))
         .dropna()
     )
-
-    def ensure_master_graph() -> None:
-        if not warehouse.has_graph(MASTER_KINDS):
-            store_master_graph(run)
-
-    transcripts, _ = together(spark, lambda: fetch_transcripts(run, selected), ensure_master_graph)
+    transcripts, _ = together(
+        spark, lambda: fetch_transcripts(run, selected, selective=True), lambda: ensure_master_graph(run)
+    )
     load_transcripts(warehouse, transcripts, attempt)
 
     report = company_status(selected, transcripts.passages)
@@ -119,7 +115,7 @@ def restart_interrupted_load(
     source_dir: str,
     warehouse_dir: str | None = None,
     *,
-    checkpoint: int = DEFAULT_CHECKPOINT,
+    checkpoint: int,
 ) -> DataFrame:
     """Rehearse the worst moment for an outage: after a leg's nodes and before its edges.
 
@@ -144,12 +140,12 @@ def company_work_queue(
     source_dir: str,
     warehouse_dir: str | None = None,
     *,
-    checkpoint: int = DEFAULT_CHECKPOINT,
+    checkpoint: int | None = None,
 ) -> DataFrame:
-    """List the companies that come after a checkpoint, numbered in the order they are due."""
-    companies = company_master(Run.open(spark, source_dir, warehouse_dir))
+    """List the companies after a checkpoint, by default the stored one, in the order they are due."""
+    run = Run.open(spark, source_dir, warehouse_dir)
     columns = ["companyid", "companyname", "country", "industry"]
-    pending = companies.where(F.col("companyid") > checkpoint).select(columns)
+    pending = company_master(run).where(is_pending(run.warehouse, checkpoint)).select(columns)
     return number_rows(pending, [], ["companyid"], "queue_position").select("queue_position", *columns)
 
 
@@ -174,11 +170,14 @@ def failure_ledger_summary(
     )
 
 
-def _failures_of(attempt: int, warehouse: Warehouse, source_dir: str, failure_list: str | None) -> DataFrame:
+def _failures_of(
+    attempt: int, warehouse: Warehouse, source_dir: str, failure_list: str | None, retry_ledger: bool
+) -> DataFrame:
     of_attempt = F.col("attempt") == attempt
     if failure_list is None:
-        outside = logged_failures(warehouse.spark, source_dir).where(of_attempt)
+        failures = logged_failures(warehouse.spark, source_dir).where(of_attempt).select("companyid")
     else:
-        outside = listed_failures(warehouse.spark, failure_list)
-    own = warehouse.failure_ledger.read().where(of_attempt)
-    return outside.select("companyid").union(own.select("companyid")).distinct()
+        failures = listed_failures(warehouse.spark, failure_list)
+    if retry_ledger:
+        failures = failures.union(warehouse.failure_ledger.read().where(of_attempt).select("companyid"))
+    return failures.distinct()

@@ -33,7 +33,7 @@ def stage_statements(
 ) -> DataFrame:
     """Stage the newest wording of every passage of every company, with its speaker, as JSON Lines.
 
-    Returns the rows as read back from the files.
+    The number of dropped duplicates is stored as a report. Returns the rows as read back from the files.
     """
     run = Run.open(spark, source_dir, warehouse_dir, since)
     store_statements(run.warehouse, fetch_transcripts(run, company_master(run)))
@@ -71,7 +71,7 @@ def export_one_company(
     source_dir: str,
     warehouse_dir: str | None = None,
     *,
-    companyid: int = 12345,
+    companyid: int,
     since: date = DEFAULT_SINCE,
 ) -> DataFrame:
     """Export one company's statements and speakers on demand, whether it is in the master or not.

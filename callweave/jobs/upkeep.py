@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callweave.archive import open_archive
+from callweave.archive import StoredArchive
 from callweave.loaders.graph import graph_violations, store_master_graph
 from callweave.loaders.increments import load_increment
 from callweave.loaders.masters import store_calls, store_companies
@@ -13,20 +13,21 @@ from callweave.loaders.run import Run
 from callweave.loaders.transcripts import master_listings
 from callweave.operators.stacking import row_counts
 from callweave.plans.companies import DEFAULT_SINCE
-from callweave.plans.graph import TRANSCRIPT_KINDS
+from callweave.plans.graph import TRANSCRIPT_KINDS, ends_of, node_keys
 from callweave.plans.statements import COMPONENT, POSITION, newest_passages
 from callweave.sources.schemas import UPSTREAM_SOURCES
-from callweave.storage.scratch import materialize
+from callweave.storage.scratch import Measured, materialize
+from callweave.storage.warehouse import Warehouse
 
 
 def load_new_versions(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, since: date = DEFAULT_SINCE
 ) -> DataFrame:
-    """Bring the masters and the graph up to date, redoing only the calls that have a new version.
+    """Bring the masters and the graph up to date, redoing only the calls whose versions changed.
 
-    This is the job to run every day; its first run loads everything. It gives the statements and
-    edges of repeated full loads, but does not renew the staged files. Returns the number of rows
-    now stored per transcript node label and edge type.
+    This is the job to run every day; its first run loads everything. It gives the nodes and edges of
+    repeated full loads, also when passages or speaker rows arrive late, but does not renew the staged
+    files. Returns the number of rows now stored per transcript node label and edge type.
     """
     run = Run.open(spark, source_dir, warehouse_dir, since)
     run.sources.check(*UPSTREAM_SOURCES)
@@ -38,42 +39,54 @@ def load_new_versions(
 
 
 def graph_integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count the ``violations`` of each rule that a graph database would enforce.
+    """Count, in the warehouse ``source_dir``, the ``violations`` of each rule that a graph database has.
 
-    Files enforce nothing, so this is the check that node keys are unique and that both ends of
-    every edge exist. Point it at a warehouse after feeds or manual repairs have touched it.
+    Files enforce nothing, so this is the check that node keys are unique and that both ends of every
+    stored edge exist, speaker and next-statement links included. It counts repeated keys, and edges.
     """
-    return graph_violations(open_archive(spark, source_dir).graph)
+    warehouse = Warehouse(spark, source_dir)
+    return graph_violations({**StoredArchive(warehouse).graph, **warehouse.links()})
 
 
 def prune_superseded_statements(spark: SparkSession, source_dir: str, warehouse_dir: str) -> DataFrame:
-    """Remove the statements whose place a newer transcript version has taken, with their edges.
+    """Detach from each call the statements whose place there a newer transcript version has taken.
 
-    Loads only ever add, so a revised call ends up in the graph in several wordings. A statement
-    goes only once its successor is stored, and those that came from a feed alone always stay.
-    Returns the stored log of removals: each ``statement_id``, its call, and ``replaced_by``.
+    Loads only ever add, so a revised call ends up in the graph in several wordings. A statement leaves
+    a call only once its successor is stored for that call, and those that came from a feed alone always
+    stay. Its node goes, with its speaker and next-statement links, when it has no call left. Returns
+    the stored log of removed edges: each ``statement_id``, its call, and ``replaced_by``.
     """
     run = Run.open(spark, source_dir, warehouse_dir)
-    nodes, edges = (run.warehouse.graph_table(kind) for kind in ("Statement", "WAS_GIVEN_AT"))
+    warehouse, edge = run.warehouse, [COMPONENT, "keydevid"]
+    nodes, edges = (warehouse.graph_table(kind) for kind in ("Statement", "WAS_GIVEN_AT"))
     schema = "statement_id bigint, keydevid bigint, replaced_by bigint"
-    removals = run.warehouse.table("control/superseded_statements", schema)
+    removals = warehouse.table("control/superseded_statements", schema)
 
     current = materialize(newest_passages(run.sources, master_listings(run)))
-    stored = edges.read().toDF(COMPONENT, "keydevid").distinct()
+    stored = edges.read().toDF(*edge).distinct()
     positions = run.sources["transcript_component"].select("transcriptcomponentid", "componentorder")
-    placed = stored.join(positions.toDF(COMPONENT, POSITION), COMPONENT)
-    outdated = placed.join(current, COMPONENT, "left_anti")
-    successors = current.join(stored, [COMPONENT, "keydevid"], "left_semi")
+    outdated = stored.join(current, edge, "left_anti").join(positions.toDF(COMPONENT, POSITION), COMPONENT)
+    successors = current.join(stored, edge, "left_semi")
     # Inside a struct, a null position matches a null position.
     place = ["keydevid", F.struct(POSITION).alias("position")]
-    removals.insert_absent(
+    superseded = Measured(
         outdated.select(F.col(COMPONENT).alias("statement_id"), *place).join(
             successors.groupBy(*place).agg(F.max(COMPONENT).alias("replaced_by")), ["keydevid", "position"]
         )
     )
 
     # The log is written first and the edges go before the nodes, so a stopped run can be repeated.
-    gone = removals.read().select("statement_id").toDF(COMPONENT).join(current, COMPONENT, "left_anti")
-    edges.replace(edges.read().join(gone.toDF("src"), "src", "left_anti"))
-    nodes.replace(nodes.read().join(gone, COMPONENT, "left_anti"))
+    removals.insert_absent(superseded.rows)
+    if superseded.count:
+        cut = superseded.rows.select("statement_id", "keydevid").toDF("src", "dst")
+        edges.replace(edges.read().join(cut, ["src", "dst"], "left_anti"))
+    still_needed = edges.read().select("src").union(current.select(COMPONENT)).toDF(COMPONENT)
+    detached = removals.read().select("statement_id").toDF(COMPONENT).join(still_needed, COMPONENT, "left_anti")
+    gone = Measured(node_keys(nodes.read(), COMPONENT).join(detached, COMPONENT, "left_semi"))
+    if gone.count:
+        for kind, links in warehouse.links().items():
+            for side in (side for side, label in ends_of(kind).items() if label == "Statement"):
+                links = links.join(gone.rows.toDF(side), side, "left_anti")
+            warehouse.graph_table(kind).replace(links)
+        nodes.replace(nodes.read().join(gone.rows, COMPONENT, "left_anti"))
     return removals.read()

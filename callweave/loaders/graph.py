@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callweave.errors import ConstraintError
+from callweave.functions.conditions import total
 from callweave.loaders.masters import call_master, company_master
 from callweave.loaders.run import Run
+from callweave.operators.joins import other_rows
 from callweave.operators.keys import repeated_keys, require_unique
-from callweave.operators.stacking import row_counts
+from callweave.operators.stacking import stack
 from callweave.plans.graph import (
-    EDGES,
+    MASTER_KINDS,
     NODES,
     Graph,
     between,
@@ -32,6 +34,16 @@ def merge_nodes(warehouse: Warehouse, nodes: Graph) -> None:
     for_each(warehouse.spark, lambda label: warehouse.graph_table(label).upsert(nodes[label]), nodes)
 
 
+def refresh_nodes(warehouse: Warehouse, nodes: Graph) -> None:
+    """Merge only the nodes that are new or differ; for narrow nodes, comparing is cheaper than writing."""
+
+    def changed(label: str) -> DataFrame:
+        table = warehouse.graph_table(label)
+        return other_rows(nodes[label], table.read(), table.schema.names) if table.exists() else nodes[label]
+
+    merge_nodes(warehouse, {label: changed(label) for label in nodes})
+
+
 def merge_edges(warehouse: Warehouse, edges: Graph) -> None:
     """Add the edges that are new and run between stored nodes."""
 
@@ -62,10 +74,16 @@ def create_edges(warehouse: Warehouse, edges: Graph) -> None:
 def store_master_graph(run: Run) -> None:
     """Merge the stored masters into the graph, nodes before edges."""
     companies, calls = company_master(run), call_master(run)
-    merge_nodes(run.warehouse, master_nodes(companies, calls))
+    refresh_nodes(run.warehouse, master_nodes(companies, calls))
     merge_edges(run.warehouse, master_edges(companies, calls))
 
 
+def ensure_master_graph(run: Run) -> None:
+    """Load the masters into the graph, unless it has all their tables."""
+    if not run.warehouse.has_graph(MASTER_KINDS):
+        store_master_graph(run)
+
+
 def ensure_call_nodes(run: Run) -> None:
     """Store the call nodes, to which transcripts attach, unless the graph has them."""
     if not run.warehouse.has_graph(["ECC"]):
@@ -74,14 +92,16 @@ def ensure_call_nodes(run: Run) -> None:
 
 
 def graph_violations(graph: Graph) -> DataFrame:
-    """Count, per ``rule``, the repeated node keys and the edge ends that have no node."""
-    offenders = {f"{label} is unique": repeated_keys(graph[label], key_of(label)) for label in NODES}
-    for kind in EDGES:
+    """Count, per ``rule``, the repeated node keys and the edges that lack a node at one end."""
+    offenders = {}
+    for kind, rows in graph.items():
+        if kind in NODES:
+            offenders[f"{kind} is unique"] = repeated_keys(rows, key_of(kind)).withColumn("count", F.lit(1))
+            continue
         for side, label in ends_of(kind).items():
-            ends = graph[kind].select(side).distinct()
-            missing = ends.join(node_keys(graph[label], side), side, "left_anti")
-            offenders[f"{kind} {side} has a node"] = missing
-    return row_counts(offenders, "violations", name="rule")
+            ends = rows.groupBy(side).count()
+            offenders[f"{kind} {side} has a node"] = ends.join(node_keys(graph[label], side), side, "left_anti")
+    return stack({rule: rows.agg(total("count").alias("violations")) for rule, rows in offenders.items()}, "rule")
 
 
 def verify_graph(graph: Graph) -> None:
@@ -92,4 +112,4 @@ def verify_graph(graph: Graph) -> None:
 
 
 def _between_stored_nodes(warehouse: Warehouse, kind: str, edges: DataFrame) -> DataFrame:
-    return between(edges, *(warehouse.graph_table(label).read() for label in EDGES[kind]))
+    return between(edges, *(warehouse.graph_table(label).read() for label in ends_of(kind).values()))

@@ -1,19 +1,24 @@
-"""Loading only what new transcript versions have changed.
+"""Loading only the calls whose transcript versions have changed.
 
-The warehouse remembers which versions it has loaded under which company and call. That is safer
-than a time of last load, because versions are published late, out of order and without a time.
+The warehouse remembers a digest of every version that it has loaded, per company and call. That is
+safer than a time of last load: versions are published late, out of order and without a time, and
+their passages and speaker rows may arrive after them.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from callweave.loaders.graph import merge_edges, merge_nodes, refresh_nodes
 from callweave.loaders.run import Run
-from callweave.loaders.transcripts import load_transcripts, master_listings
-from callweave.operators.joins import matching_rows, other_rows, salted_join
+from callweave.loaders.transcripts import master_listings, withhold_failures
+from callweave.operators.joins import look_up, matching_rows, other_rows, salted_join
+from callweave.operators.ranking import keep_first
+from callweave.plans.graph import as_participant_nodes, statement_nodes, transcript_edges
 from callweave.plans.statements import (
     PERSON,
+    STATEMENT_ORDER,
     Transcripts,
+    first_appearances,
     narrowed_to,
     newest_passages,
     published_versions,
@@ -24,35 +29,73 @@ from callweave.storage.scratch import materialize
 
 _CALL = ["companyid", "keydevid"]
 _VERSION = ["companyid", "transcriptid"]
+_BLOCK_BITS = 6
 
 
 def load_increment(run: Run, attempt: int = 1) -> Transcripts:
-    """Redo the calls that have a version not loaded yet, and return the transcripts that this took.
+    """Redo the calls with a new, changed or withdrawn version, and return the transcripts that this took.
 
-    Speakers who have a node keep it as it is. The versions of a company that fails stay due.
+    The versions of a company that fails stay due.
     """
     warehouse = run.warehouse
-    loaded = warehouse.loaded_versions
-    versions = materialize(published_versions(run.sources, master_listings(run)).select(loaded.key))
-    due = materialize(other_rows(versions, loaded.read(), loaded.key))
-    transcripts = _affected_by(due, versions, run.sources)
-
-    stored = warehouse.graph_table("Participant").read()
-    newcomers = transcripts.participants.join(stored, PERSON, "left_anti")
-    load_transcripts(warehouse, replace(transcripts, participants=newcomers), attempt)
-    failed = transcripts.failed_companies()
-    loaded.append(salted_join(due, failed, ["companyid"], "left_anti", spread_by=["transcriptid"]))
+    loaded, appearances = warehouse.loaded_versions, warehouse.first_appearances
+    versions, before = materialize(_digested_versions(run)), loaded.read().where(F.isnotnull("digest"))
+    withdrawn = other_rows(before, versions, loaded.key).withColumn("digest", F.lit(None))
+    due = materialize(other_rows(versions, before, versions.columns).unionByName(withdrawn))
+    affected = materialize(
+        matching_rows(versions.unionByName(due), due.select(_CALL).distinct(), _CALL).select(_VERSION).distinct()
+    )
+    transcripts = _statements_of(affected, versions, run.sources)
+    accepted, failed = withhold_failures(warehouse, transcripts, attempt), transcripts.failed_companies()
+
+    def of_loaded_companies(rows: DataFrame) -> DataFrame:
+        return salted_join(rows, failed, ["companyid"], "left_anti", spread_by=["transcriptid"])
+
+    # A version in which nobody speaks any more gets a row of nulls, which displaces its earlier rows.
+    speakers = affected.join(first_appearances(transcripts.passages, "transcriptid"), _VERSION, "left")
+    appearances.upsert(of_loaded_companies(speakers))
+    known = of_loaded_companies(appearances.read().where(F.isnotnull(PERSON)))
+    decisive = keep_first(known, [PERSON], [F.desc("companyid"), *STATEMENT_ORDER])
+    refresh_nodes(warehouse, {"Participant": as_participant_nodes(decisive)})
+    merge_nodes(warehouse, {"Statement": statement_nodes(accepted, accepted.passages)})
+    merge_edges(warehouse, transcript_edges(accepted))
+    loaded.upsert(of_loaded_companies(due))
     return transcripts
 
 
-def _affected_by(due: DataFrame, versions: DataFrame, sources: Sources) -> Transcripts:
-    """Derive the statements of all versions of the calls in ``due``.
+def _digested_versions(run: Run) -> DataFrame:
+    """Return each company, call and version with a ``digest`` of all that its loading depends on.
+
+    The large tables are scanned but not joined row by row. Speaker rows are summed up per block of
+    neighbouring passage ids, and a version's digest covers the blocks that it touches. A late row may
+    thus also renew a neighbouring version, which does no harm.
+    """
+    passages, speakers = run.sources["transcript_component"], run.sources["component_person"]
+    block, row_hash = F.shiftright("transcriptcomponentid", _BLOCK_BITS).alias("block"), F.xxhash64("*")
+    # Speaker rows may repeat, and equal hashes would cancel out in an exclusive or.
+    spoken = speakers.select(block, row_hash.cast("decimal(20)").alias("speakers")).groupBy("block")
+    parts = passages.select("transcriptid", block, row_hash.alias("passages")).groupBy("transcriptid", "block")
+    contents = look_up(
+        parts.agg(F.bit_xor("passages").alias("passages")),
+        "block",
+        spoken.agg(F.sum("speakers").alias("speakers")),
+        spread_by="transcriptid",
+    ).groupBy("transcriptid")
+    versions = published_versions(run.sources, master_listings(run)).join(
+        contents.agg(F.bit_xor(F.xxhash64("passages", "speakers")).alias("content")), "transcriptid", "left"
+    )
+    calls = run.warehouse.graph_table("ECC").read().select("keydevid", F.lit(True).alias("has_node"))
+    linked = look_up(versions, "keydevid", calls, "left", spread_by="transcriptid")
+    return linked.select(*_CALL, "transcriptid", F.xxhash64("content", "has_node").alias("digest"))
+
+
+def _statements_of(affected: DataFrame, versions: DataFrame, sources: Sources) -> Transcripts:
+    """Derive the statements that lie in the ``affected`` versions.
 
     Such a version may be listed under further calls, and those decide where its passages stay. So
     they take part in the choice, although their own versions are not loaded again.
     """
-    affected = materialize(matching_rows(versions, due.select(_CALL).distinct(), _CALL))
-    rivals = matching_rows(versions, affected.select(_VERSION).distinct(), _VERSION)
+    rivals = matching_rows(versions, affected, _VERSION)
     listings = materialize(matching_rows(versions, rivals.select(_CALL).distinct(), _CALL))
     passages = newest_passages(narrowed_to(sources, listings), listings)
     return transcripts_of(sources, passages.join(affected, _VERSION, "left_semi"))

@@ -6,7 +6,7 @@ done again in full, which is harmless because nodes and edges are merged.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callweave.loaders.graph import merge_edges, merge_nodes
@@ -40,14 +40,19 @@ def stored_checkpoint(warehouse: Warehouse) -> int | None:
     return warehouse.checkpoint.read().agg(F.max("companyid")).first()[0]
 
 
+def is_pending(warehouse: Warehouse, checkpoint: int | None = None) -> Column:
+    """Tell whether a company comes after ``checkpoint``, or else after the stored one. Without any, all do."""
+    last_done = stored_checkpoint(warehouse) if checkpoint is None else checkpoint
+    return F.lit(True) if last_done is None else F.col("companyid") > last_done
+
+
 def begin_leg(run: Run, through: int | None = None) -> Leg:
     """Store the nodes of the companies after the checkpoint, up to and including ``through``."""
-    companies = company_master(run)
     checkpoint = stored_checkpoint(run.warehouse)
-    if checkpoint is not None:
-        companies = companies.where(F.col("companyid") > checkpoint)
+    companies = company_master(run).where(is_pending(run.warehouse, checkpoint))
     if through is not None:
         companies = companies.where(F.col("companyid") <= through)
-    transcripts = withhold_failures(run.warehouse, prepare_load(run, companies))
+    selective = checkpoint is not None or through is not None
+    transcripts = withhold_failures(run.warehouse, prepare_load(run, companies, selective=selective))
     merge_nodes(run.warehouse, transcript_nodes(transcripts))
     return Leg(run.warehouse, companies, transcripts)

@@ -1,7 +1,5 @@
 """Staging transcripts as JSON Lines and loading them into the graph."""
 
-import logging
-
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -9,40 +7,41 @@ from callweave.functions.conditions import total
 from callweave.loaders.graph import ensure_call_nodes, merge_edges, merge_nodes
 from callweave.loaders.masters import company_master
 from callweave.loaders.run import Run
-from callweave.plans.graph import transcript_edges, transcript_nodes
-from callweave.plans.statements import COMPONENT, Transcripts, build_transcripts, company_listings
+from callweave.plans.graph import TRANSCRIPT_KINDS, transcript_edges, transcript_nodes
+from callweave.plans.statements import COMPONENT, Transcripts, build_transcripts, company_listings, narrowed_to
 from callweave.session import together
 from callweave.storage.scratch import materialize
 from callweave.storage.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def master_listings(run: Run) -> DataFrame:
     """Return the listings whose transcripts belong in the graph."""
     return company_listings(run.sources, company_master(run), run.since)
 
 
-def fetch_transcripts(run: Run, companies: DataFrame) -> Transcripts:
-    """Derive the statements and speakers of ``companies`` from the sources."""
-    return build_transcripts(run.sources, company_listings(run.sources, companies, run.since))
+def fetch_transcripts(run: Run, companies: DataFrame, *, selective: bool = False) -> Transcripts:
+    """Derive the statements and speakers of ``companies`` from the sources.
 
+    A ``selective`` fetch, meant for a part of all companies, shuffles only their part of the sources.
+    """
+    sources, listings = run.sources, company_listings(run.sources, companies, run.since)
+    return build_transcripts(narrowed_to(sources, listings) if selective else sources, listings)
 
-def prepare_load(run: Run, companies: DataFrame) -> Transcripts:
+
+def prepare_load(run: Run, companies: DataFrame, *, selective: bool = False) -> Transcripts:
     """Fetch the transcripts of ``companies`` while making sure that the calls have nodes."""
     transcripts, _ = together(
-        run.spark, lambda: fetch_transcripts(run, companies), lambda: ensure_call_nodes(run)
+        run.spark, lambda: fetch_transcripts(run, companies, selective=selective), lambda: ensure_call_nodes(run)
     )
     return transcripts
 
 
-def store_statements(warehouse: Warehouse, transcripts: Transcripts) -> int:
-    """Replace the staged statements; log and return how many duplicate components were dropped."""
+def store_statements(warehouse: Warehouse, transcripts: Transcripts) -> None:
+    """Replace the staged statements, and report how many duplicate components were dropped."""
     dropped = Observation()
     duplicates = total(F.col("copies") - 1).alias("duplicates")
     warehouse.staged("statements").replace(transcripts.statements().observe(dropped, duplicates))
-    log.info("staged the statements without %d duplicate components", dropped.get["duplicates"])
-    return dropped.get["duplicates"]
+    warehouse.report("duplicate_components", warehouse.spark.sql("SELECT bigint(:duplicates) AS duplicates", dropped.get))
 
 
 def store_staged(warehouse: Warehouse, transcripts: Transcripts) -> None:
@@ -55,11 +54,19 @@ def store_staged(warehouse: Warehouse, transcripts: Transcripts) -> None:
     )
 
 
+def parse_staged(warehouse: Warehouse) -> Transcripts:
+    """Read the staged datasets for a load, and keep the statements as Parquet for all later readers."""
+    if not warehouse.parsed_statements.exists():
+        warehouse.parsed_statements.replace(warehouse.staged("statements").read())
+    return read_staged(warehouse)
+
+
 def read_staged(warehouse: Warehouse) -> Transcripts:
-    """Read the three staged datasets. The much-used narrow columns are parsed only once."""
-    statements = warehouse.staged("statements").read()
+    """Read the three staged datasets without changing the warehouse; statements are parsed once at most."""
+    parsed = warehouse.parsed_statements
+    statements = parsed.read() if parsed.exists() else materialize(warehouse.staged("statements").read())
     return Transcripts(
-        passages=materialize(statements.drop("componenttext", "c_transcriptid", "rn")),
+        passages=statements.drop("c_transcriptid", "rn"),
         participations=warehouse.staged("participations").read(),
         participants=warehouse.staged("participants").read(),
         texts=statements.select("companyid", COMPONENT, "componenttext"),
@@ -78,3 +85,9 @@ def load_transcripts(warehouse: Warehouse, transcripts: Transcripts, attempt: in
     accepted = withhold_failures(warehouse, transcripts, attempt)
     merge_nodes(warehouse, transcript_nodes(accepted))
     merge_edges(warehouse, transcript_edges(accepted))
+
+
+def ensure_transcript_graph(run: Run) -> None:
+    """Load the transcripts of all companies, unless the graph has their tables."""
+    if not run.warehouse.has_graph(TRANSCRIPT_KINDS):
+        load_transcripts(run.warehouse, prepare_load(run, company_master(run)))

@@ -53,6 +53,8 @@ EDGES = {
     "PARTICIPATED_IN": EdgeKind("Participant", "ECC"),
     "WAS_GIVEN_AT": EdgeKind("Statement", "ECC"),
 }
+# Edge types that no load writes; they are added to a graph on request.
+LINKS = {"SPOKEN_BY": EdgeKind("Statement", "Participant"), "FOLLOWED_BY": EdgeKind("Statement", "Statement")}
 KINDS = (*NODES, *EDGES)
 TRANSCRIPT_KINDS = ("Participant", "Statement", "PARTICIPATED_IN", "WAS_GIVEN_AT")
 MASTER_KINDS = tuple(kind for kind in KINDS if kind not in TRANSCRIPT_KINDS)
@@ -73,7 +75,7 @@ def columns_of(kind: str) -> dict[str, str]:
 
 def ends_of(kind: str) -> dict[str, str]:
     """Return the node label at the ``src`` and at the ``dst`` of an edge type."""
-    return EDGES[kind]._asdict()
+    return (EDGES | LINKS)[kind]._asdict()
 
 
 def master_nodes(companies: DataFrame, calls: DataFrame) -> Graph:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callweave.functions.conditions import first_that_applies
-from callweave.operators.joins import salted_join
+from callweave.operators.joins import near_ids, salted_join
 from callweave.operators.ranking import keep_first
 from callweave.plans.calls import listings_from
 from callweave.session import together
@@ -28,18 +28,18 @@ SPEAKER = ["transcriptpersonname", "speakertypename"]
 # The order of a company's statements. It decides which row of a speaker counts as the first.
 STATEMENT_ORDER = ["transcriptid", COMPONENT]
 
-# This many ids make a broadcast of a few megabytes.
-MAX_BROADCAST_IDS = 250_000
 # Joint calls and repeated rows give a version a few listings, but not more than this.
 MAX_ORDINARY_LISTINGS = 16
 
+_APPEARANCE = ["companyid", PERSON, "keydevid", *SPEAKER]
+
 
 @dataclass(frozen=True)
 class Transcripts:
     """The statements and speakers of some companies. A joint call appears under each company."""
 
     passages: DataFrame
-    """One row per company and statement, without the text."""
+    """One row per company and statement; it has the text only if both are stored together."""
     participations: DataFrame
     """One row per company, person and call."""
     participants: DataFrame
@@ -48,7 +48,9 @@ class Transcripts:
     """``componenttext`` for at least the ``passages``; its other columns are a unique key."""
 
     def with_text(self, rows: DataFrame) -> DataFrame:
-        """Add ``componenttext`` to rows that hold a company and a component id."""
+        """Add ``componenttext`` to rows that hold a company and a component id, unless they have it."""
+        if "componenttext" in rows.columns:
+            return rows
         return rows.join(self.texts, self.texts.drop("componenttext").columns)
 
     def statements(self, passages: DataFrame | None = None) -> DataFrame:
@@ -149,29 +151,26 @@ def transcripts_of(sources: Sources, passages: DataFrame) -> Transcripts:
 
 
 def narrowed_to(sources: Sources, listings: DataFrame) -> Sources:
-    """Leave out the speaker rows that a few listings cannot need, before anything is shuffled.
-
-    If their passages turn out too many to broadcast, the sources stay as they are.
-    """
+    """Cut the passages and speaker rows down to about those of some listings, before any is shuffled."""
     sources.check(*TRANSCRIPT_SOURCES)
-    versions = listings.select("transcriptid").distinct()
-    passage = "transcriptcomponentid"
-    listed = salted_join(sources["transcript_component"], versions, ["transcriptid"], spread_by=[passage])
-    wanted = Measured(listed.select(passage))
-    if wanted.count > MAX_BROADCAST_IDS:
-        return sources
-    speakers = sources["component_person"].join(F.broadcast(wanted.rows), passage, "left_semi")
-    return sources.replacing(component_person=speakers)
+    passages = near_ids(sources["transcript_component"], listings, "transcriptid")
+    speakers = near_ids(sources["component_person"], passages, "transcriptcomponentid")
+    return sources.replacing(transcript_component=passages, component_person=speakers)
+
+
+def first_appearances(passages: DataFrame, *within: str) -> DataFrame:
+    """Return each identified speaker's first statement per company, and per value of ``within``."""
+    return keep_first(passages.where(_identified()), ["companyid", PERSON, *within], STATEMENT_ORDER)
 
 
 def participations_of(passages: DataFrame) -> DataFrame:
     """Return who spoke in which call, with the name and type on their first statement there."""
-    return _first_appearances(passages, ["companyid", PERSON, "keydevid"])
+    return first_appearances(passages, "keydevid").select(_APPEARANCE)
 
 
 def participants_of(passages: DataFrame) -> DataFrame:
     """Return each company's speakers, with the name, type and call of their first statement."""
-    return _first_appearances(passages, ["companyid", PERSON])
+    return first_appearances(passages).select(_APPEARANCE)
 
 
 def company_status(companies: DataFrame, passages: DataFrame) -> DataFrame:
@@ -203,8 +202,3 @@ def company_status(companies: DataFrame, passages: DataFrame) -> DataFrame:
 def _identified() -> Column:
     name, speaker_type = map(F.col, SPEAKER)
     return F.col(PERSON).isNotNull() & name.isNotNull() & speaker_type.isNotNull()
-
-
-def _first_appearances(passages: DataFrame, group: list[str]) -> DataFrame:
-    first = keep_first(passages.where(_identified()), group, STATEMENT_ORDER)
-    return first.select("companyid", PERSON, "keydevid", *SPEAKER)

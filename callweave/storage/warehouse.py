@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from callweave.plans.graph import KINDS, NODES, Graph, columns_of, key_of
+from callweave.plans.graph import KINDS, LINKS, NODES, Graph, columns_of, key_of
 from callweave.storage import files
 from callweave.storage.formats import JSON_LINES
 from callweave.storage.scratch import scratch_path
@@ -93,13 +93,29 @@ class Warehouse:
 
     @property
     def loaded_versions(self) -> Table:
-        """The versions that incremental loads have brought into the graph."""
-        return self.table("control/loaded_versions", "companyid bigint, keydevid bigint, transcriptid bigint")
+        """The versions that incremental loads have brought into the graph, with a digest of each."""
+        schema = "companyid bigint, keydevid bigint, transcriptid bigint, digest bigint"
+        return self.table("control/loaded_versions", schema, ["transcriptid", "companyid", "keydevid"])
+
+    @property
+    def first_appearances(self) -> Table:
+        """Each speaker's first current statement in each version that was loaded incrementally."""
+        schema = """
+            transcriptid bigint, companyid bigint, c_transcriptcomponentid bigint,
+            c_transcriptpersonid bigint, transcriptpersonname string, speakertypename string
+        """
+        return self.table("control/first_appearances", schema, ["transcriptid", "companyid"])
 
     def staged(self, name: str) -> Table:
         """Return one of the three JSON Lines datasets that wait for the graph load."""
         return self.table(f"staged/{name}", STAGED_SCHEMAS[name], file_format=JSON_LINES)
 
+    @property
+    def parsed_statements(self) -> Table:
+        """A Parquet copy of the staged statements. It lies in their folder and so cannot outlive them."""
+        staged = self.staged("statements")
+        return Table(self.spark, f"{[staged.path, *staged.folders()][-1]}/_parquet", staged.schema)
+
     def graph_table(self, kind: str) -> Table:
         """Return the table of a node label or an edge type."""
         schema = ", ".join(f"{name} {data_type}" for name, data_type in columns_of(kind).items())
@@ -114,6 +130,10 @@ class Warehouse:
         """Return the stored graph, or some of its tables, as they are at this moment."""
         return {kind: self.graph_table(kind).read() for kind in kinds}
 
+    def links(self) -> Graph:
+        """Return those of the optional edge tables that have been written."""
+        return self.graph(kind for kind in LINKS if self.has_graph([kind]))
+
     def create_views(self) -> None:
         """Make the tables, as they are at this moment, available to ``spark.sql``.
 

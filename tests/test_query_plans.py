@@ -7,12 +7,18 @@ from pyspark.sql import functions as F
 
 from callweave.analytics.transcripts import statement_context
 from callweave.archive import DerivedArchive
+from callweave.jobs.recovery import resume_transcript_load, retry_and_resume
+from callweave.jobs.staging import export_one_company
+from callweave.loaders.transcripts import parse_staged, read_staged, store_staged
 from callweave.operators.joins import salted_join
+from callweave.operators.propagation import Network
+from callweave.operators.ranking import keep_first
 from callweave.plans.calls import listings_from
 from callweave.plans.companies import DEFAULT_SINCE
-from callweave.plans.graph import flatten
-from callweave.plans.statements import build_transcripts, newest_passages
+from callweave.plans.graph import flatten, transcript_nodes
+from callweave.plans.statements import build_transcripts, narrowed_to, newest_passages
 from callweave.sources.tables import Sources
+from tests.support import rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -45,6 +51,53 @@ def test_text_is_shuffled_once(sources, plan_of):
     assert len(re.findall(r"\) Exchange\nInput .*componenttext", plan)) == 1
 
 
+@pytest.mark.parametrize("broadcast_ids", [250_000, 200])
+def test_a_selection_narrows_both_large_tables_without_a_shuffle(spark, sample_dir, plan_of, monkeypatch, broadcast_ids):
+    monkeypatch.setattr("callweave.operators.joins.MAX_BROADCAST_IDS", broadcast_ids)
+    everything = Sources.at(spark, sample_dir)
+    listings = everything["transcript_detail"].where("companyid % 40 = 1")
+    narrowed = narrowed_to(everything, listings)
+    for table in ("transcript_component", "component_person"):
+        assert ") Exchange" not in plan_of(narrowed[table])
+        assert 0 < narrowed[table].count() < everything[table].count() / 8
+    assert rows_of(newest_passages(narrowed, listings)) == rows_of(newest_passages(everything, listings))
+
+
+@pytest.mark.parametrize(
+    ("job", "options"),
+    [(retry_and_resume, {"checkpoint": 5}), (resume_transcript_load, {"through": 1}), (export_one_company, {"companyid": 1})],
+)
+def test_selective_jobs_rank_only_the_speaker_rows_they_need(spark, world_dir, monkeypatch, job, options):
+    ranked = []
+
+    def recorded(rows, group, order):
+        if group == ["transcriptcomponentid"]:
+            ranked.extend(component for (component,) in rows_of(rows, *group))
+        return keep_first(rows, group, order)
+
+    monkeypatch.setattr("callweave.plans.statements.keep_first", recorded)
+    job(spark, world_dir, **options)
+    assert 111 in ranked and not {201, 601, 701} & set(ranked)
+
+
+def test_statement_nodes_come_from_staged_files_in_one_scan_and_one_exchange(sources, warehouse, plan_of):
+    store_staged(warehouse, build_transcripts(sources, sources["transcript_detail"]))
+    plan = plan_of(transcript_nodes(parse_staged(warehouse))["Statement"])
+    assert re.findall(r"\) (Scan \w+|Exchange|\w*Join)", plan) == ["Scan parquet", "Exchange"]
+    assert all("/_parquet/" in path for path in read_staged(warehouse).statements().inputFiles())
+
+    warehouse.staged("statements").replace(warehouse.staged("statements").read().limit(1))
+    assert read_staged(warehouse).passages.count() == 1
+
+
+def test_arcs_are_not_shuffled_or_sorted_again_when_values_are_sent(spark):
+    network = Network.of_edges(spark.range(50).selectExpr("0L AS src", "id + 1 AS dst"), arcs_per_slice=10)
+    sent = network.send(network.nodes.select("node", "degree"))
+    above_arcs = sent._jdf.queryExecution().executedPlan().toString().partition("InMemoryTableScan")[0]
+    assert "Join" in above_arcs and not re.search(r"Exchange|Sort \[", above_arcs)
+    assert network.finish(sent).count() == 100
+
+
 def test_the_graph_needs_no_python_no_cross_join_and_no_unreduced_window(sources, plan_of):
     plan = plan_of(flatten(DerivedArchive(sources).graph, "string"))
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition|Broadcast", plan)

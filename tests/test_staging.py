@@ -6,9 +6,6 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from callweave.jobs.staging import export_one_company, stage_statements, statement_upload_batches
-from callweave.loaders.masters import company_master
-from callweave.loaders.run import Run
-from callweave.loaders.transcripts import fetch_transcripts, store_statements
 from callweave.plans.calls import listings_from
 from callweave.plans.companies import DEFAULT_SINCE
 from callweave.plans.statements import COMPONENT, PERSON, has_crowded_version, newest_passages
@@ -17,9 +14,9 @@ from tests.small_world import ALDER, BIRCH, ELM, FIR, KIM, SAM
 from tests.support import assert_same_rows, defined, in_order, rows_of
 
 
-def test_dropped_duplicate_components_are_counted(spark, world_dir):
-    run = Run.open(spark, world_dir)
-    assert store_statements(run.warehouse, fetch_transcripts(run, company_master(run))) == 1
+def test_dropped_duplicate_components_are_counted_in_a_stored_report(spark, world_dir, warehouse):
+    stage_statements(spark, world_dir, warehouse.root)
+    assert rows_of(spark.read.parquet(warehouse.path("reports/duplicate_components")), "duplicates") == [(1,)]
 
 
 def test_all_companies_at_once_equal_each_on_its_own(spark, world_dir):
@@ -40,8 +37,8 @@ def test_the_plan_for_crowded_versions_gives_the_same_statements(spark, sample_d
 
 
 def test_an_export_is_in_line_order_across_its_files(spark, tiny_dir, warehouse, as_if_large, monkeypatch):
-    monkeypatch.setattr("callweave.plans.statements.MAX_BROADCAST_IDS", 1)
-    export_one_company(spark, tiny_dir, warehouse.root)
+    monkeypatch.setattr("callweave.operators.joins.MAX_BROADCAST_IDS", 1)
+    export_one_company(spark, tiny_dir, warehouse.root, companyid=12345)
     paths = sorted(Path(warehouse.path("exports/company_12345/statements")).rglob("*.json"))
     lines = [json.loads(line) for path in paths for line in path.read_bytes().splitlines()]
     assert len(paths) > 1
