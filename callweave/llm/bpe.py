@@ -31,8 +31,8 @@ _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 _SPLIT_LOOKAHEAD = 2
 _COLLAPSE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 # Normalization never joins such a character to the one before it.
-_STARTER = regex.compile(r"[^\p{M}ᅠ-ᇿ]|\Z")
-_BEYOND_LATIN = regex.compile(r"[^\x00-͏]")
+_STARTER = regex.compile(r"[^\p{M}\u1160-\u11ff]|\Z")
+_BEYOND_LATIN = regex.compile(r"[^\x00-\u034f]")
 _MEMO_WORDS = 1 << 19
 _MEMO_WORD_CHARS = 32
 _IDS_PER_STEP = 1 << 14

@@ -1,6 +1,7 @@
 """Running Python over Arrow batches inside Spark's tasks."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from importlib import resources
@@ -75,8 +76,7 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for name, module in _modules(resources.files("callweave"), "callweave"):
             archive.writestr(name, module.read_bytes())
-    folder = process_folder(spark)
-    path = f"{folder}/{folder.rpartition('/')[2]}.zip"
+    path = f"{process_folder(spark)}/callweave-{uuid.uuid4().hex}.zip"
     files.create_file(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(files.qualified(spark, path))
     _contexts_with_library.add(spark.sparkContext)

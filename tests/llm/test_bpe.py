@@ -20,7 +20,7 @@ from tests.support import folder_named_by, in_order, rows_of
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
 AWKWARD = [
     *"'rels!  \n\t\x1c\x85\xa0aZ7½ΣİẞÅ😀中",
-    *["́", "̣", "ᄀ", "ᅡ", "ᆨ", "Ᲊ", "᷶", "'re", "'ll", "ing"],
+    *["\u0301", "\u0323", "\u1100", "\u1161", "\u11a8", "\u1c89", "\u1df6", "'re", "'ll", "ing"],
     *["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "internationalization", "!!!!!!!!!!!!", " " * 12],
 ]
 
