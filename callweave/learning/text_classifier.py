@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _FEATURES = 2**16
-_SMOOTHING = 0.1
+# In units of an example's weight, which may be well below one.
+_SMOOTHING = 0.01
 
 
 @dataclass(frozen=True)
