@@ -20,7 +20,7 @@ from callweave.llm.arrays import runs
 from callweave.llm.gray_index import GrayIndex
 from callweave.llm.tasks import Batches, append_columns, map_batches
 from callweave.operators.connectivity import connected_components
-from callweave.operators.joins import FEW_SALTS, bucket, every_bucket, salted_join
+from callweave.operators.joins import bucket, every_bucket, look_up, salted_join, shuffle_tasks
 from callweave.storage.scratch import Measured, materialize
 
 SHINGLE_WORDS = 4
@@ -74,17 +74,16 @@ def group_fingerprints(
     """
     distinct = materialize(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("lowest")))
     cells = _cells(distinct.select("fingerprint"), max_distance, slice_size)
-    in_order = cells.repartition("cell").sortWithinPartitions("cell")
-    links = map_batches(in_order, partial(_spanning_links, max_distance=max_distance), "src long, dst long")
+    search = partial(_spanning_links, max_distance=max_distance)
+    links = map_batches(cells.sortWithinPartitions("cell"), search, "src long, dst long")
     linked = connected_components(links).toDF("fingerprint", "component")
     linked = materialize(linked.join(distinct, "fingerprint"))
     names = linked.groupBy("component").agg(F.min("lowest").alias("component_id"))
-    named = salted_join(linked, names, ["component"], spread_by=["fingerprint"], salts=FEW_SALTS)
+    named = look_up(linked, "component", names, spread_by="fingerprint")
     components = distinct.join(named.select("fingerprint", "component_id"), "fingerprint", "left").select(
         "fingerprint", F.coalesce("component_id", "lowest").alias("component_id")
     )
-    documents = hashed.select("doc_id", "fingerprint")
-    grouped = salted_join(documents, components, ["fingerprint"], spread_by=["doc_id"], salts=FEW_SALTS)
+    grouped = look_up(hashed.select("doc_id", "fingerprint"), "fingerprint", components, spread_by="doc_id")
     return grouped.select("doc_id", "fingerprint", "component_id")
 
 
@@ -143,7 +142,7 @@ def _key_masks(max_distance: int) -> list[int]:
 
 
 def _cells(distinct: DataFrame, max_distance: int, slice_size: int) -> DataFrame:
-    """Deal each ``fingerprint`` into a ``cell`` per key. Cells whose hashes collide merely merge.
+    """Deal each ``fingerprint`` into a ``cell`` per key, partitioned by cell. Colliding cells merely merge.
 
     A crowded key is cut into slices, and each pair of slices becomes a cell of its own.
     """
@@ -153,7 +152,7 @@ def _cells(distinct: DataFrame, max_distance: int, slice_size: int) -> DataFrame
     sizes = keyed.groupBy("cell").agg(F.ceil(F.count("*") / slice_size).alias("slices"))
     crowded = Measured(sizes.where(F.col("slices") > 2))
     if not crowded.count:
-        return keyed
+        return keyed.repartition("cell")
     slices = F.coalesce("slices", F.lit(1))
     paired = salted_join(keyed, crowded.rows, ["cell"], "left", spread_by=["fingerprint"]).select(
         "*", bucket(["fingerprint"], slices).alias("own"), every_bucket(slices).alias("other")
@@ -161,7 +160,8 @@ def _cells(distinct: DataFrame, max_distance: int, slice_size: int) -> DataFrame
     # A slice meets itself in each of its pairs, so it needs no cell alone.
     needed = paired.where(F.col("slices").isNull() | (F.col("own") != F.col("other")))
     cell = F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other"))
-    return needed.select(cell.alias("cell"), "fingerprint")
+    # Such cells are heavy in work and not in bytes, so adaptive execution must not merge them.
+    return needed.select(cell.alias("cell"), "fingerprint").repartition(shuffle_tasks(keyed), "cell")
 
 
 def _spanning_links(batches: Batches, max_distance: int) -> Iterator[list[np.ndarray]]:
