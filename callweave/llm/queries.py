@@ -14,22 +14,36 @@ from callweave.llm.toxicity import score_toxicity, train_toxicity
 from callweave.llm.training import held_out
 from callweave.llm.warc import read_archives, write_archives
 from callweave.sources.tables import table_path
+from callweave.storage import files
 from callweave.storage.scratch import scratch_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 VECTOR_SCALE = 1024
 QUERY_EVERY = 100
 
+_SMALL_FILE_BYTES = 1 << 30
+
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Open one table of a corpus folder."""
     return spark.read.parquet(table_path(folder, table))
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Open the documents. A single small file is dealt out, since one task would work through it alone."""
+    docs = read_table(spark, folder, "documents")
+    file_system, located = files.locate(spark, table_path(folder, "documents"))
+    status = file_system.getFileStatus(located)
+    if status.isFile() and status.getLen() < _SMALL_FILE_BYTES:
+        return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    return docs
+
+
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tell for every document whether it holds items of the benchmark, and which."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
     items = split_items(read_table(spark, source_dir, "benchmark"))
-    return find_leaks(_texts(spark, source_dir), items).select("doc_id", "contaminated", "leaks")
+    return find_leaks(docs, items).select("doc_id", "contaminated", "leaks")
 
 
 def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -85,7 +99,7 @@ def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every document's quality, having learned from the labels that are not held out."""
-    docs = read_table(spark, source_dir, "documents").select("doc_id", "text", "source", "lang")
+    docs = read_documents(spark, source_dir).select("doc_id", "text", "source", "lang")
     model = train_quality(docs, read_table(spark, source_dir, "labels").where(~held_out()))
     return score_quality(docs, model).select(
         "doc_id", "keep", "score", "content_score", "metadata_score", held_out().alias("held_out")
@@ -100,7 +114,7 @@ def simhash_components(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predict every document's language from those that are not held out, and mark narrow decisions."""
-    dictionaries = train_dictionaries(read_table(spark, source_dir, "documents").where(~held_out()))
+    dictionaries = train_dictionaries(read_documents(spark, source_dir).where(~held_out()))
     return identify_languages(_texts(spark, source_dir), dictionaries).select(
         "doc_id",
         held_out().alias("held_out"),
@@ -112,4 +126,4 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "documents").select("doc_id", "text")
+    return read_documents(spark, folder).select("doc_id", "text")
