@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from callweave.llm.decontamination import decontaminate, split_items
 from callweave.llm.line_dedup import drop_repeated_lines
 from callweave.llm.quality import drop_low_quality, train_quality
-from callweave.llm.queries import read_table, with_tokens
+from callweave.llm.queries import read_documents, read_table, with_tokens
 from callweave.llm.simhash import drop_near_duplicates
 from callweave.storage.scratch import materialize
 
@@ -62,7 +62,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet and read back for the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
