@@ -73,14 +73,14 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     }
     columns = {name.lower(): F.col(f"doc.`{name.replace('`', '``')}`") for name in docs.columns}
     columns |= {name: column.alias(name) for name, column in replaced.items()}
-    return docs.alias("doc").join(changes.alias("change"), same_text, "left").select(*columns.values())
+    # Bitmaps grow with the corpus but are tiny beside its texts, so a hash join spares sorting those.
+    joined = docs.alias("doc").join(changes.hint("shuffle_hash").alias("change"), same_text, "left")
+    return joined.select(*columns.values())
 
 
 def drop_repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, *, keep_first=False) -> DataFrame:
     """Compute ``keep_bitmaps`` and apply them; see there and at ``apply_bitmaps``."""
-    bitmaps = keep_bitmaps(docs, min_documents, keep_first=keep_first)
-    # Once written, their size is known, so the texts are not shuffled when few of them change.
-    return apply_bitmaps(docs, materialize(bitmaps.where(F.col("n_dropped") > 0)))
+    return apply_bitmaps(docs, keep_bitmaps(docs, min_documents, keep_first=keep_first))
 
 
 def _lines(text: Column) -> Column:
