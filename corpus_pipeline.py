@@ -29,7 +29,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Every row stays, even if its text becomes empty. A null text stays null and keeps its ``n_chars``.
     """
-    cleaned = drop_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    others = F.struct("*").withField("text", F.lit(""))
+    cleaned = drop_repeated_lines(docs.select("doc_id", "text", others.alias("row")))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.coalesce(F.length("text"), "row.n_chars"))
