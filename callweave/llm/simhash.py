@@ -12,7 +12,7 @@ from itertools import combinations, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -95,17 +95,14 @@ def drop_near_duplicates(
     It is the row with the smallest ``doc_id``, nulls last. Rows that share an id are told apart by a
     hash of their text, and of repeated rows one stays. Null, empty and blank texts form one group.
     """
-    identified = docs.select(_identity(F.col("doc_id"), F.col("text")).alias("doc_id"), "text")
-    groups = near_duplicate_groups(identified, shingle_words, max_distance)
-    winners = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("identity"))
-    rows = docs.select(_identity(F.col("doc_id"), F.col("text")).alias("identity"), F.struct("*").alias("row"))
-    # One shuffle of the texts serves both the join and the removal of repeated rows.
-    kept = rows.repartition("identity").join(materialize(winners), "identity", "left_semi")
-    return kept.dropDuplicates(["identity"]).select("row.*")
-
-
-def _identity(doc_id: Column, text: Column) -> Column:
-    return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), F.xxhash64(text).alias("text_hash"))
+    identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    groups = near_duplicate_groups(docs.select(identity.alias("doc_id"), "text"), shingle_words, max_distance)
+    winning = groups.where(F.col("doc_id") == F.col("component_id"))
+    winners = Measured(winning.groupBy(F.col("doc_id").alias("identity")).count(), copies=F.max("count"))
+    rows = docs.select(identity.alias("identity"), F.struct("*").alias("row"))
+    # The texts are shuffled once, and sorted only if some winner's row is repeated.
+    kept = rows.join(winners.rows.hint("shuffle_hash"), "identity")
+    return (kept if winners.measures["copies"] == 1 else kept.dropDuplicates(["identity"])).select("row.*")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:

@@ -1,5 +1,7 @@
 """The corpus pipeline on a small made-up corpus with one planted case per stage."""
 
+import re
+
 import pytest
 
 import corpus_pipeline
@@ -61,3 +63,12 @@ def test_later_stages_accept_rows_of_nulls(spark, corpus_dir):
     for _, stage in corpus_pipeline.STAGES[1:-1]:
         assert rows_of(stage(spark, nulls, corpus_dir)) == [(None,) * 5]
     assert rows_of(corpus_pipeline.tokenize(spark, nulls, corpus_dir), "n_tokens") == [(0,)]
+
+
+def test_no_stage_shuffles_the_texts_twice_or_sorts_them(spark, corpus_dir, capsys):
+    docs = spark.read.parquet(f"{corpus_dir}/documents.parquet").where("doc_id != 21")
+    moves = []
+    for _, stage in corpus_pipeline.STAGES:
+        stage(spark, docs, corpus_dir).explain("formatted")
+        moves.append(re.findall(r"\) (Exchange|Sort)\nInput .*\b(?:text|row)#", capsys.readouterr().out))
+    assert moves == [[], ["Exchange"], ["Exchange"], [], []]
