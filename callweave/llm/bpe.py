@@ -20,7 +20,7 @@ import tokenizers
 from pyspark.sql import DataFrame
 
 from callweave.llm.arrays import offsets
-from callweave.llm.bpe_transducer import BYTE_LETTERS, MergeList, StreamDecoder, Transducer
+from callweave.llm.bpe_transducer import BYTE_LETTERS, MergeList, StreamDecoder, Transducer, spelling_table
 from callweave.llm.tasks import append_columns
 
 PIECE_CHARS = 1 << 16
@@ -74,8 +74,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str, *, readable=False)
 
     def decode(rows: pa.Array) -> list:
         decoder, texts = shared.value.decoder(readable=readable), []
-        for value in rows.to_pylist():
-            ids = np.frombuffer(value, "<u4").astype(np.uint32).data if isinstance(value, bytes) else value or []
+        for ids in map(_unpack, rows):
             steps = (ids[start : start + _IDS_PER_STEP] for start in range(0, len(ids), _IDS_PER_STEP))
             texts.append("".join([*map(decoder.feed, steps), decoder.finish()]))
         return [texts]
@@ -124,7 +123,7 @@ class Tokenizer:
         """Return a new decoder; see ``decode_documents``."""
         if readable or self._decodes_bytes:
             return StreamDecoder(self._token_bytes)
-        return StreamDecoder(self._spellings, b" ")
+        return StreamDecoder(self._token_names, b" ")
 
     def _encode_span(self, text: str, start: int, stop: int, piece_chars: int) -> Iterator[bytes]:
         open_word, carried = Transducer(self.merges), ""
@@ -151,7 +150,7 @@ class Tokenizer:
         if self._lowers:
             # The library lowers each character alone, so it never writes a final sigma.
             raw = raw.replace("Σ", "σ").lower()
-        return carried + raw, self._pattern.findall(carried + raw)
+        return carried + raw, self._pattern.findall(carried + raw, concurrent=False)
 
     @cached_property
     def _memo(self) -> "_Memo":
@@ -163,18 +162,21 @@ class Tokenizer:
         return loaded.normalizer, loaded.pre_tokenizer
 
     @cached_property
-    def _spellings(self) -> dict[int, bytes]:
-        ids = json.loads(self._definition)["model"]["vocab"] | self._special_ids
-        return {token_id: token.encode() for token, token_id in ids.items()}
+    def _token_names(self) -> pa.BinaryArray:
+        return spelling_table(self._spellings(), b" ")
 
     @cached_property
-    def _token_bytes(self) -> dict[int, bytes]:
-        byte_of, spelled = {letter: byte for byte, letter in enumerate(BYTE_LETTERS)}, dict(self._spellings)
+    def _token_bytes(self) -> pa.BinaryArray:
+        byte_of, spelled = {letter: byte for byte, letter in enumerate(BYTE_LETTERS)}, self._spellings()
         for token_id in spelled.keys() - self._special_ids.values():
             token = spelled[token_id].decode()
             letters = token.removesuffix(self._word_end)
             spelled[token_id] = bytes(map(byte_of.get, letters)) + b" " * (letters != token)
-        return spelled
+        return spelling_table(spelled)
+
+    def _spellings(self) -> dict[int, bytes]:
+        ids = json.loads(self._definition)["model"]["vocab"] | self._special_ids
+        return {token_id: token.encode() for token, token_id in ids.items()}
 
 
 class _Memo(dict):
@@ -197,6 +199,12 @@ def _pack(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def _unpack(row: pa.Scalar) -> np.ndarray:
+    if row.is_valid and pa.types.is_list(row.type):
+        return row.values.drop_null().to_numpy()
+    return np.frombuffer(row.as_py() or b"", "<u4")
+
+
 def _take_unfinished(text: str, words: list[str]) -> str:
     """Remove the last words while further text could change them, and return the text from there on."""
     kept = len(text)

@@ -7,9 +7,12 @@ sufficient lookahead: a token that ends at least that far before the end of the
 """
 
 import codecs
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import pairwise, repeat
 
+import numpy as np
+import pyarrow as pa
+
 # Byte-level vocabularies spell these bytes as themselves, and the others as U+0100 and on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _UNPRINTABLE = sorted(set(range(256)).difference(_PRINTABLE))
@@ -92,23 +95,33 @@ class Transducer:
         return self._merges.apply(rest, ends_word=True)
 
 
+def spelling_table(spellings: Mapping[int, bytes], separator: bytes = b"") -> pa.BinaryArray:
+    """Return what each id adds to a text. The table ends in an empty entry, for ids beyond it."""
+    ids = range(max(spellings) + 2)
+    return pa.array([separator + spellings[token] if token in spellings else b"" for token in ids])
+
+
 class StreamDecoder:
     """Turns ids into text as they come. Its state is the bytes of at most one unfinished character.
 
-    Bytes that are not UTF-8 become U+FFFD, and ids without a spelling are skipped.
+    ``spellings`` is a ``spelling_table`` made with the same ``separator``. Bytes that are not UTF-8
+    become U+FFFD, and ids without a spelling are skipped.
     """
 
-    def __init__(self, spellings: Mapping[int, bytes], separator: bytes = b""):
+    def __init__(self, spellings: pa.BinaryArray, separator: bytes = b""):
         self._spellings, self._separator = spellings, separator
         self._started = False
         self.pending = b""
 
-    def feed(self, ids: Iterable[int]) -> str:
+    def feed(self, ids: Sequence[int] | np.ndarray) -> str:
         """Read more ids, and return the characters that they complete."""
-        spelled = list(filter(None, map(self._spellings.get, ids)))
-        data = self._separator.join([self.pending, *spelled] if self._started else spelled)
+        spelled = self._spellings.take(np.minimum(np.asarray(ids).astype(np.uint32), len(self._spellings) - 1))
+        data = spelled.buffers()[-1][: spelled.total_values_length].to_pybytes()
+        if data and not self._started:
+            self._started, data = True, data.removeprefix(self._separator)
+        data = self.pending + data
         text, used = codecs.utf_8_decode(data, "replace", False)
-        self._started, self.pending = self._started or bool(spelled), data[used:]
+        self.pending = data[used:]
         return text
 
     def finish(self) -> str:
