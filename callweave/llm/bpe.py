@@ -9,8 +9,8 @@ import json
 import os
 import struct
 import unicodedata
-from collections.abc import Iterator
-from functools import cache, cached_property
+from collections.abc import Callable, Iterator
+from functools import cache, cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -50,17 +50,8 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, *, packed=False) -> D
     A null or empty text has no tokens. Rows are encoded one by one, so repeated rows stay; input
     columns with the two names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_path))
-
-    def encode(texts: pa.Array) -> list:
-        encoded = [b"".join(shared.value.encode(text)) for text in texts.fill_null("").to_pylist()]
-        counts = [len(ids) // 4 for ids in encoded]
-        if packed:
-            return [counts, encoded]
-        return [counts, pa.ListArray.from_arrays(offsets(counts), np.frombuffer(b"".join(encoded), "<i4"))]
-
     schema = f"n_tokens long, token_ids {'binary' if packed else 'array<int>'}"
-    return append_columns(docs, ["text"], encode, schema, consume=True)
+    return _tokenize(docs, tokenizer_path, "text", partial(_encode, packed=packed), schema)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str, *, readable=False) -> DataFrame:
@@ -70,16 +61,17 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str, *, readable=False)
     by spaces. With ``readable`` the tokens' bytes are decoded in any case, and word ends become spaces.
     Null gives an empty text, and null or unknown ids are skipped.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_path))
+    return _tokenize(encoded, tokenizer_path, "token_ids", partial(_decode, readable=readable), "decoded string")
+
 
-    def decode(rows: pa.Array) -> list:
-        decoder, texts = shared.value.decoder(readable=readable), []
-        for ids in map(_unpack, rows):
-            steps = (ids[start : start + _IDS_PER_STEP] for start in range(0, len(ids), _IDS_PER_STEP))
-            texts.append("".join([*map(decoder.feed, steps), decoder.finish()]))
-        return [texts]
+def round_trip_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Do ``encode_documents``, packed, and ``decode_documents`` with one Python worker per task, not two."""
 
-    return append_columns(encoded, ["token_ids"], decode, "decoded string")
+    def both(tokenizer: Tokenizer, texts: pa.Array) -> list:
+        counts, ids = _encode(tokenizer, texts, packed=True)
+        return [counts, ids, *_decode(tokenizer, ids, readable=False)]
+
+    return _tokenize(docs, tokenizer_path, "text", both, "n_tokens long, token_ids binary, decoded string")
 
 
 class Tokenizer:
@@ -195,6 +187,28 @@ class _Memo(dict):
         return ids
 
 
+def _tokenize(rows: DataFrame, tokenizer_path: str, column: str, step: Callable, schema: str) -> DataFrame:
+    shared = rows.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_path))
+    consume = column == "text"
+    return append_columns(rows, [column], lambda values: step(shared.value, values), schema, consume=consume)
+
+
+def _encode(tokenizer: Tokenizer, texts: pa.Array, *, packed: bool) -> list:
+    encoded = [b"".join(tokenizer.encode(text)) for text in texts.fill_null("").to_pylist()]
+    counts = [len(ids) // 4 for ids in encoded]
+    if packed:
+        return [counts, pa.array(encoded, pa.binary())]
+    return [counts, pa.ListArray.from_arrays(offsets(counts), np.frombuffer(b"".join(encoded), "<i4"))]
+
+
+def _decode(tokenizer: Tokenizer, rows: pa.Array, *, readable: bool) -> list:
+    decoder, texts = tokenizer.decoder(readable=readable), []
+    for ids in map(_unpack, rows):
+        steps = (ids[start : start + _IDS_PER_STEP] for start in range(0, len(ids), _IDS_PER_STEP))
+        texts.append("".join([*map(decoder.feed, steps), decoder.finish()]))
+    return [texts]
+
+
 def _pack(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 

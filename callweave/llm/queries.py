@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callweave.llm.bpe import decode_documents, encode_documents, tokenizer_file
+from callweave.llm.bpe import round_trip_documents, tokenizer_file
 from callweave.llm.decontamination import find_leaks, split_items
 from callweave.llm.inner_product import quantize, top_inner_products
 from callweave.llm.language import identify_languages, train_dictionaries
@@ -63,8 +63,7 @@ def token_digests(spark: SparkSession, source_dir: str, tokenizer_path: str | No
 def with_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Return the columns of ``token_digests`` for ``docs``, followed by the packed ``token_ids``."""
     path = tokenizer_path or tokenizer_file(WORD_TOKENIZER)
-    decoded = decode_documents(encode_documents(docs.select("doc_id", "text"), path, packed=True), path)
-    return decoded.select(
+    return round_trip_documents(docs.select("doc_id", "text"), path).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
