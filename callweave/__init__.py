@@ -1,3 +1,3 @@
 """Turn tables about earnings conference calls into master tables and a property graph."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
