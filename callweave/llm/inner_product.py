@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from callweave.llm.arrays import places_in_runs
 from callweave.llm.tasks import Batches, map_batches
-from callweave.operators.joins import bucket, every_bucket
+from callweave.operators.joins import bucket, every_bucket, look_up, shuffle_tasks
 from callweave.storage.scratch import Measured, materialize
 
 BAND_ROWS = 16_384
@@ -34,6 +34,7 @@ _STEP_ROWS = 256
 # Bounds are widened by this share of the product of lengths, far more than rounding can take away.
 _SLACK = 1e-9
 _LONG = np.iinfo(np.int64)
+_NO_BAR = {"bar_score": _LONG.min, "bar_id": _LONG.max}
 _HITS = "query_id long, vec_id long, score long"
 
 
@@ -61,42 +62,47 @@ def top_inner_products(
     repeated candidate can be found repeatedly, while of queries that share an id the greatest
     vector counts. Scores beyond 64 bits saturate. The block sizes do not change the result.
     """
-    spark = candidates.sparkSession
     stored = Measured(_with_length(_usable(candidates)), width=F.max(F.size("vector")))
     asked = Measured(_with_length(_usable(queries).groupBy("vec_id").agg(F.max("vector").alias("vector"))))
     if not stored.count or not asked.count:
-        return _ranked(spark.createDataFrame([], _HITS), k)
+        return _ranked(queries.sparkSession.createDataFrame([], _HITS), k)
     search = _Search(k, exclude_self, *_singular_directions(stored.rows, max(stored.measures["width"], 1)))
     by_length = stored.rows.repartitionByRange(-(-stored.count // band_rows), F.desc("length"), "vec_id")
     banded = Measured(by_length.withColumn("band", F.spark_partition_id()), last=F.max("band"))
-    blocks = -(-asked.count // query_block_rows)
-    blocked = asked.rows.withColumn("block", bucket(["vec_id"], F.lit(blocks)))
+    blocks, last_band = -(-asked.count // query_block_rows), banded.measures["last"]
 
     def meet(routed: DataFrame, bands: DataFrame, band_count: int) -> DataFrame:
         # A cell is heavy in work and not in bytes, so adaptive execution must not merge them.
-        tasks = min(band_count * blocks, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        sides = routed, bands.withColumn("block", every_bucket(F.lit(blocks)))
+        tasks = min(band_count * blocks, shuffle_tasks(bands))
+        sides = (
+            routed.withColumn("block", bucket(["vec_id"], F.lit(blocks))),
+            bands.withColumn("block", every_bucket(F.lit(blocks))),
+        )
         left, right = (side.repartition(tasks, "band", "block").groupBy("band", "block") for side in sides)
         return left.cogroup(right).applyInArrow(lambda some, band: search.scan(some, band), _HITS)
 
-    unbeaten = {"bar_score": _LONG.min, "bar_id": _LONG.max}
-    opening = blocked.withColumns({name: F.lit(value) for name, value in {**unbeaten, "band": 0}.items()})
+    opening = asked.rows.withColumns({name: F.lit(value) for name, value in {**_NO_BAR, "band": 0}.items()})
     leading = _ranked(meet(opening, banded.rows.where(F.col("band") == 0), 1), k)
-    if not (last_band := banded.measures["last"]):
+    if not last_band:
         return leading
-    leading, others = materialize(leading), banded.rows.where(F.col("band") > 0)
-    bars = leading.where(F.col("rank") == k).select("query_id", "score", "vec_id").toDF("vec_id", *unbeaten)
-    barred = blocked.join(bars, "vec_id", "left").withColumns(
-        {name: F.coalesce(name, F.lit(value)) for name, value in unbeaten.items()}
-    )
-    routed = (
-        barred.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(last_band))))
-        .join(materialize(others.groupBy("band").agg(F.max("length").alias("longest"))), "band")
-        .where(F.col("length") * F.col("longest") * (1 + _SLACK) >= F.col("bar_score"))
-    )
+    leading = materialize(leading)
+    barred = Measured(_with_bars(asked.rows, leading, k), shortest=F.min("shortest"))
+    others = banded.rows.where((F.col("band") > 0) & (F.col("length") >= barred.measures["shortest"]))
+    extents = materialize(others.groupBy("band").agg(F.max("length").alias("longest")))
+    everywhere = barred.rows.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(last_band))))
+    routed = look_up(everywhere, "band", extents, spread_by="vec_id").where("longest >= shortest")
     return _ranked(meet(routed, others, last_band).unionByName(leading.drop("rank")), k)
 
 
+def _with_bars(queries: DataFrame, leading: DataFrame, k: int) -> DataFrame:
+    """Add the k-th best hit so far, and the ``shortest`` length at which a candidate could still equal it."""
+    bars = leading.where(F.col("rank") == k).select("query_id", "score", "vec_id").toDF("vec_id", *_NO_BAR)
+    barred = queries.join(bars, "vec_id", "left")
+    shortest = F.zeroifnull(F.try_divide("bar_score", F.col("length") * (1 + _SLACK)))
+    filled = {name: F.coalesce(name, F.lit(value)) for name, value in _NO_BAR.items()}
+    return barred.withColumns({**filled, "shortest": shortest})
+
+
 @dataclass(frozen=True)
 class _Vectors:
     """One side of a cell, with the leading rotated coordinates and the length of the others."""
