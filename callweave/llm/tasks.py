@@ -6,7 +6,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from importlib import resources
 from importlib.resources.abc import Traversable
-from itertools import islice, pairwise
+from itertools import pairwise
 from weakref import WeakSet
 
 import numpy as np
@@ -37,9 +37,15 @@ def map_rows(rows: DataFrame, convert: Callable[[Iterator[tuple]], Iterable[tupl
     """Convert each partition as one stream of tuples, for work that is sequential by nature."""
 
     def convert_batches(batches: Batches) -> Iterator[Sequence]:
-        results = iter(convert(_tuples(batches)))
-        while some := list(islice(results, _ROWS_PER_BATCH)):
-            yield list(zip(*some))
+        held, size = [], 0
+        for row in convert(_tuples(batches)):
+            held.append(row)
+            size += sum(len(value) for value in row if isinstance(value, str | bytes))
+            if size >= SLICE_BYTES or len(held) == _ROWS_PER_BATCH:
+                yield list(zip(*held))
+                held, size = [], 0
+        if held:
+            yield list(zip(*held))
 
     return map_batches(rows, convert_batches, schema)
 
