@@ -161,8 +161,9 @@ def _add_hubs(rare_overlaps: DataFrame, hubs: DataFrame, k: int) -> DataFrame:
     guesses = salted_join(_side(hubs, "b", tail), _side(offered, "a", tail), tail, spread_by=["b"], salts=FEW_SALTS)
     first = materialize(_with_shared_hubs(rare_overlaps.union(_unscored_pairs(guesses)), hubs))
 
-    overlap = F.least("later_a", "later_b") + 1
-    may_matter = F.col("bar").isNull() | (overlap / _either(F.least(overlap, "size_a")) >= F.col("bar"))
+    # Equal tails are done with, so two of the same length differ in at least one member.
+    overlap = F.least("later_a", "later_b") + (F.col("later_a") != F.col("later_b")).cast("int")
+    may_matter = (overlap > 0) & (overlap / _either(F.least(overlap, "size_a")) >= F.zeroifnull("bar"))
     bars = _best_peers(first, k).where(F.col("rank") == k).select("owner", F.col("similarity").alias("bar"))
     asking = look_up(_side(hubs, "b", ["member"]), "b", bars, "left", spread_by="member")
     # A shelf holds a hub's offers of about one shape, so most of them are ruled out together.
