@@ -61,7 +61,9 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str, *, readable=False)
     by spaces. With ``readable`` the tokens' bytes are decoded in any case, and word ends become spaces.
     Null gives an empty text, and null or unknown ids are skipped.
     """
-    return _tokenize(encoded, tokenizer_path, "token_ids", partial(_decode, readable=readable), "decoded string")
+    return _tokenize(
+        encoded, tokenizer_path, "token_ids", partial(_decode, readable=readable), "decoded string"
+    )
 
 
 def round_trip_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -252,12 +254,12 @@ def _split_pattern(steps: list[dict]) -> regex.Pattern:
 
 
 def _require_supported(parts: dict, normalizers: list[dict], *, keeps_space: bool) -> None:
-    model, flags = parts["model"], ("single_word", "lstrip", "rstrip", *["normalized"] * bool(normalizers))
+    model, options = parts["model"], ("dropout", "continuing_subword_prefix", "ignore_merges")
+    flags = ["single_word", "lstrip", "rstrip", *(["normalized"] if normalizers else [])]
     # Collapsing white space changes nothing where the split drops all of it.
     kinds = [step["type"] for step in normalizers if keeps_space or step != _COLLAPSE_SPACE]
     supported = {
-        "model": model["type"] == "BPE"
-        and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges")),
+        "model": model["type"] == "BPE" and not any(map(model.get, options)),
         "normalizer": kinds == [kind for kind in ("NFC", "Lowercase") if kind in kinds],
         "added token": not any(token[flag] for token in parts["added_tokens"] for flag in flags),
         "decoder": parts["decoder"] is None or parts["decoder"]["type"] == "ByteLevel",

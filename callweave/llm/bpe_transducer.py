@@ -115,7 +115,8 @@ class StreamDecoder:
 
     def feed(self, ids: Sequence[int] | np.ndarray) -> str:
         """Read more ids, and return the characters that they complete."""
-        spelled = self._spellings.take(np.minimum(np.asarray(ids).astype(np.uint32), len(self._spellings) - 1))
+        entries = np.minimum(np.asarray(ids).astype(np.uint32), len(self._spellings) - 1)
+        spelled = self._spellings.take(entries)
         data = spelled.buffers()[-1][: spelled.total_values_length].to_pybytes()
         if data and not self._started:
             self._started, data = True, data.removeprefix(self._separator)

@@ -30,7 +30,7 @@ K1, B = 1.2, 0.75
 
 _PIECE_OVERLAP_CHARS = 1 << 12
 _ROUNDING = 1e-9
-_LEAKS = "array<struct<item_id: {}, kind: string, bm25: double, question_overlap: double, answer_overlap: double>>"
+_LEAKS = "array<struct<item_id {}, kind string, bm25 double, question_overlap double, answer_overlap double>>"
 
 
 @dataclass(frozen=True)
@@ -103,7 +103,7 @@ def find_leaks(
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
-    """Return the rows of ``docs`` in which ``find_leaks`` finds nothing, with all their columns as they were."""
+    """Return the rows of ``docs`` in which ``find_leaks`` finds nothing, with their columns unchanged."""
     marked = find_leaks(docs.select("text", F.struct("*").alias("row")), items, criteria)
     return marked.where(~F.col("contaminated")).select("row.*")
 
@@ -123,7 +123,10 @@ def _tokenized(items: DataFrame, criteria: Criteria) -> DataFrame:
         sides = word_hashes(questions.to_pylist()), word_hashes(answers.to_pylist())
         words = [np.concatenate(pair) for pair in zip(*sides)]
         terms = [ngrams(of_item, 2) for of_item in words]
-        return [list(map(len, sides[0])), *([item.view(np.int64) for item in kind] for kind in (words, terms))]
+        return [
+            list(map(len, sides[0])),
+            *([item.view(np.int64) for item in kind] for kind in (words, terms)),
+        ]
 
     distinct = items.select("item_id", "question", "answer").distinct()
     keyed = distinct.withColumn("item", F.xxhash64(F.to_json(F.struct("*"))))
@@ -146,7 +149,10 @@ def _weighted(tokenized: Measured, criteria: Criteria) -> DataFrame:
     weight = rarity * repeats * (K1 + 1) / (repeats + K1 * (1 - B + B * F.col("length") / average_length))
     # A term scores once, so each of its occurrences is credited with an equal share.
     occurrences = salted_join(postings, holders, ["term"], spread_by=["item"]).select(
-        "item", F.explode("positions").alias("position"), weight.alias("weight"), (weight / repeats).alias("share")
+        "item",
+        F.explode("positions").alias("position"),
+        weight.alias("weight"),
+        (weight / repeats).alias("share"),
     )
     stretch = Window.partitionBy("item").orderBy("position").rowsBetween(2 - criteria.side_words, 0)
     full_stretch = F.when(F.col("position") >= criteria.side_words - 2, F.sum("share").over(stretch))
@@ -166,7 +172,8 @@ class _Shard:
         words, terms, weights = (items[name].combine_chunks() for name in ("words", "terms", "weights"))
         self._criteria, self._ids = criteria, items["item_id"].to_pylist()
         self._words, self._word_offsets = words.flatten().to_numpy().view(np.uint64), words.offsets.to_numpy()
-        self._question_words, self._thresholds = items["question_words"].to_numpy(), items["threshold"].to_numpy()
+        self._question_words = items["question_words"].to_numpy()
+        self._thresholds = items["threshold"].to_numpy()
         owners, hashes = terms.value_parent_indices().to_numpy(), terms.flatten().to_numpy()
         first = np.unique(np.stack([hashes, owners]), axis=1, return_index=True)[1]
         # With weights in units of their item's threshold, one threshold serves all items.
@@ -211,7 +218,10 @@ class _Shard:
         words = self._words[self._word_offsets[item] : self._word_offsets[item + 1]]
         sides = dict(zip(("question", "answer"), np.split(words, [self._question_words[item]])))
         sides = {name: side for name, side in sides.items() if len(side)}
-        covered = {name: _covered(side, min(len(side), criteria.gram_words), passages) for name, side in sides.items()}
+        covered = {
+            name: _covered(side, min(len(side), criteria.gram_words), passages)
+            for name, side in sides.items()
+        }
         leaked = [name for name, side in sides.items() if covered[name] >= criteria.min_overlap * len(side)]
         if len(leaked) == 2:
             kind = "both"

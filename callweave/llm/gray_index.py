@@ -57,8 +57,8 @@ class GrayIndex:
         while pending:
             level, searchers, nodes, differences = pending.pop()
             self.nodes_visited += len(nodes)
-            differing = (self.fingerprints[searchers] ^ self._patterns[level][nodes]) & self._masks[level][nodes]
-            differences = differences + np.bitwise_count(differing)
+            differing = self.fingerprints[searchers] ^ self._patterns[level][nodes]
+            differences = differences + np.bitwise_count(differing & self._masks[level][nodes])
             own = leaders[searchers]
             foreign = (lowest[level][nodes] != own) | (highest[level][nodes] != own)
             alive = (differences <= max_distance) & foreign

@@ -157,14 +157,17 @@ class _Search:
         return _Vectors(ids, values, lengths, heads, np.linalg.norm(tails, axis=1))
 
 
-def _exact_scores(queries: _Vectors, rows: np.ndarray, candidates: _Vectors, columns: np.ndarray) -> np.ndarray:
+def _exact_scores(
+    queries: _Vectors, rows: np.ndarray, candidates: _Vectors, columns: np.ndarray
+) -> np.ndarray:
     scores = np.empty(len(rows), np.int64)
     pairs_at_once = max((1 << 20) // queries.values.shape[1], 1)
     for start in range(0, len(rows), pairs_at_once):
         part = slice(start, start + pairs_at_once)
         scores[part] = np.einsum("ij,ij->i", queries.values[rows[part]], candidates.values[columns[part]])
     for pair in np.flatnonzero(queries.lengths[rows] * candidates.lengths[columns] > 2.0**62):
-        unbounded = queries.values[rows[pair]].astype(object) @ candidates.values[columns[pair]].astype(object)
+        query, candidate = queries.values[rows[pair]], candidates.values[columns[pair]]
+        unbounded = query.astype(object) @ candidate.astype(object)
         scores[pair] = min(max(unbounded, _LONG.min), _LONG.max)
     return scores
 

@@ -81,7 +81,12 @@ class _Judge:
     @cached_property
     def _compressors(self) -> list[zstandard.ZstdCompressor]:
         settings = zstandard.ZstdCompressionParameters(
-            strategy=zstandard.STRATEGY_LAZY, min_match=4, search_log=3, window_log=20, hash_log=16, chain_log=17
+            strategy=zstandard.STRATEGY_LAZY,
+            min_match=4,
+            search_log=3,
+            window_log=20,
+            hash_log=16,
+            chain_log=17,
         )
         contents = (content + _DICTIONARY_END for content in self._dictionaries.values())
         raw = (zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT) for content in contents)

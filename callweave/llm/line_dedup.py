@@ -78,7 +78,9 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     return joined.select(*columns.values())
 
 
-def drop_repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, *, keep_first=False) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, min_documents: int = MIN_DOCUMENTS, *, keep_first=False
+) -> DataFrame:
     """Compute ``keep_bitmaps`` and apply them; see there and at ``apply_bitmaps``."""
     return apply_bitmaps(docs, keep_bitmaps(docs, min_documents, keep_first=keep_first))
 
@@ -91,7 +93,10 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
     """One row per line that is not blank, and one for each document's first line in any case."""
     split = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _lines(F.col("text")).alias("lines"))
     lines = split.select(
-        "doc_id", "text_hash", F.size("lines").alias("n_lines"), F.posexplode("lines").alias("position", "line")
+        "doc_id",
+        "text_hash",
+        F.size("lines").alias("n_lines"),
+        F.posexplode("lines").alias("position", "line"),
     ).withColumn("line", F.btrim("line", F.lit(_WHITE_SPACE)))
     # lower is much faster than translate, but would also change letters outside A-Z.
     key = F.when(F.octet_length("line") == F.length("line"), F.lower("line")).otherwise(

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callweave.llm.tasks import append_columns
-from callweave.llm.training import Linear, fit_logistic, labelled_sample, sigmoid
+from callweave.llm.training import Linear, binary_labels, fit_logistic, labelled_sample, sigmoid
 from callweave.llm.words import Chunk, chunks
 from callweave.storage.scratch import materialize
 
@@ -30,6 +30,10 @@ VIEWS = ("content", "metadata")
 
 _TAGS = ("source", "lang")
 _CHARACTER_BUCKETS, _WORD_BUCKETS, _TAG_BUCKETS = 160, 64, 64
+_USUAL_CHARS, _USUAL_FIELDS_PER_LINE, _USUAL_CHARS_PER_FIELD = 1_000, 40, 6
+_FRAME_BYTES = 10
+# Features that vary widely among good pages are scaled down, so that the penalty restrains them more.
+_WEAK_SCALE = 0.25
 _PENALTIES = {"content": 0.01, "metadata": 0.1}
 _CALIBRATION_FOLDS = 3
 
@@ -63,8 +67,8 @@ def train_quality(
     pages = docs.select("doc_id", "text", _tags(docs).alias("tags"))
     described = append_columns(pages, ["text", "tags"], _packed_views, schema, consume=True)
     described = materialize(described.where("has_words").drop("has_words"))
-    known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int").alias("label"))
-    sample = _collect(labelled_sample(described, known, sample_per_class), "doc_id")
+    drawn = labelled_sample(described, binary_labels(labels, "quality"), sample_per_class)
+    sample = _collect(drawn, "doc_id")
     class_sizes = dict(zip(sample["label"].to_pylist(), sample["class_size"].to_pylist()))
     if len(class_sizes) < 2:
         return None
@@ -111,8 +115,8 @@ def score_quality(docs: DataFrame, model: QualityModel | None, threshold: float
 
 def drop_low_quality(docs: DataFrame, model: QualityModel | None, threshold: float = 0.5) -> DataFrame:
     """Return the rows of ``docs`` that ``score_quality`` keeps, with all their columns as they were."""
-    scored = score_quality(docs.select("text", *_tag_columns(docs), F.struct("*").alias("row")), model, threshold)
-    return scored.where("keep").select("row.*")
+    wrapped = docs.select("text", *_tag_columns(docs), F.struct("*").alias("row"))
+    return score_quality(wrapped, model, threshold).where("keep").select("row.*")
 
 
 class _Learner:
@@ -141,7 +145,8 @@ class _Learner:
     def calibrated(self) -> tuple[Linear, np.ndarray]:
         """The Platt-scaled classifier, and its out-of-fold log-odds for the truly labelled rows."""
         folds, margins = np.full(len(self._labels), -1), np.zeros((self._true, 1))
-        folds[np.argsort(self._labels[: self._true], kind="stable")] = np.arange(self._true) % _CALIBRATION_FOLDS
+        by_class = np.argsort(self._labels[: self._true], kind="stable")
+        folds[by_class] = np.arange(self._true) % _CALIBRATION_FOLDS
         for fold in range(_CALIBRATION_FOLDS):
             margins[folds[: self._true] == fold, 0] = self.fit(folds != fold)(self._features[folds == fold])
         truth, weights = self.truth()
@@ -160,7 +165,9 @@ def _pseudo_labels(
     """Judge all unused documents, and draw the ones that each ``teacher`` hands over, with a ``label``."""
 
     def judge(content: pa.Array, metadata: pa.Array, ids: pa.Array) -> list[np.ndarray]:
-        margins = np.array([models[view](_unpack(packed)) for view, packed in zip(VIEWS, (content, metadata))])
+        margins = np.array(
+            [models[view](_unpack(packed)) for view, packed in zip(VIEWS, (content, metadata))]
+        )
         # Where the views disagree, only the surer one may teach.
         teaches = (sigmoid(abs(margins)) >= confidence) & (margins * margins.sum(axis=0) > 0)
         votes = np.sign(margins).astype(int) * teaches * ~np.isin(ids.to_numpy(zero_copy_only=False), used)
@@ -187,7 +194,8 @@ def _tag_columns(docs: DataFrame) -> list[str]:
 
 
 def _tags(docs: DataFrame) -> Column:
-    return F.array(*(F.concat_ws("=", F.lit(name), name) for name in _tag_columns(docs))).cast("array<string>")
+    tags = (F.concat_ws("=", F.lit(name), name) for name in _tag_columns(docs))
+    return F.array(*tags).cast("array<string>")
 
 
 def _packed_views(texts: pa.Array, tags: pa.Array) -> list:
@@ -205,22 +213,36 @@ def _views(texts: pa.Array, tags: pa.Array) -> tuple[np.ndarray, np.ndarray, np.
     for chunk in chunks(texts.to_pylist()):
         np.add.at(counts, chunk.rows, _count(chunk))
     characters, words, echoes = np.hsplit(counts, [_CHARACTER_BUCKETS, _CHARACTER_BUCKETS + _WORD_BUCKETS])
-    n_characters, n_words = characters.sum(axis=1), words.sum(axis=1)
-    per_word = 1 / np.maximum(n_words, 1)[:, None]
-    content = np.sqrt(np.hstack([characters / n_characters[:, None], words * per_word / 4, echoes * per_word]))
+    content = _content_features(characters, words, echoes)
+    metadata = np.hstack([_layout_features(texts, characters, words.sum(axis=1)), _tag_features(tags)])
+    return words.any(axis=1), content.astype(np.float16), metadata.astype(np.float16)
 
-    compressor, encoded = zstandard.ZstdCompressor(level=1), texts.cast(pa.binary()).fill_null(b"").to_pylist()
-    lines = characters[:, ord("\n")]
+
+def _content_features(characters: np.ndarray, words: np.ndarray, echoes: np.ndarray) -> np.ndarray:
+    """Square roots of relative frequencies, under which a rare symbol can matter as much as a letter."""
+    n_characters, n_words = (np.maximum(of.sum(axis=1, keepdims=True), 1) for of in (characters, words))
+    return np.sqrt(np.hstack([characters / n_characters, _WEAK_SCALE * words / n_words, echoes / n_words]))
+
+
+def _layout_features(texts: pa.Array, characters: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """Logarithms of a page's size and proportions, taken relative to usual values, and their products."""
+    compressor = zstandard.ZstdCompressor(level=1)
+    encoded = texts.cast(pa.binary()).fill_null(b"").to_pylist()
+    compression = [len(compressor.compress(text)) / (len(text) + _FRAME_BYTES) for text in encoded]
+    size, lines = characters.sum(axis=1), characters[:, ord("\n")]
     fields = lines + characters[:, ord(" ")]
-    compression = [len(compressor.compress(text)) / (len(text) + 10) for text in encoded]
-    ratios = np.log([n_characters / fields / 6, (n_words + 1) / (fields + 1), compression])
-    facts = np.column_stack([np.log(n_characters / 1000) / 4, np.log(fields / lines / 40) / 4, *ratios])
+    extents = _WEAK_SCALE * np.log([size / _USUAL_CHARS, fields / lines / _USUAL_FIELDS_PER_LINE])
+    proportions = np.log([size / fields / _USUAL_CHARS_PER_FIELD, (n_words + 1) / (fields + 1), compression])
+    facts = np.column_stack([*extents, *proportions])
     first, second = np.triu_indices(facts.shape[1])
-    tagged = np.zeros((len(texts), _TAG_BUCKETS))
+    return np.hstack([facts, facts[:, first] * facts[:, second]])
+
+
+def _tag_features(tags: pa.Array) -> np.ndarray:
+    features = np.zeros((len(tags), _TAG_BUCKETS))
     for row, of_page in enumerate(tags.to_pylist()):
-        tagged[row, [zlib.crc32(tag.encode()) % _TAG_BUCKETS for tag in of_page]] = 0.25
-    metadata = np.hstack([facts, facts[:, first] * facts[:, second], tagged])
-    return n_words > 0, content.astype(np.float16), metadata.astype(np.float16)
+        features[row, [zlib.crc32(tag.encode()) % _TAG_BUCKETS for tag in of_page]] = _WEAK_SCALE
+    return features
 
 
 def _count(chunk: Chunk) -> np.ndarray:

@@ -124,13 +124,14 @@ class Landmarks:
 
     def features(self, strings: list[str]) -> np.ndarray:
         """Return vectors whose inner products approximate the kernel."""
-        steps = (strings[start:][:_STRINGS_PER_STEP] for start in range(0, max(len(strings), 1), _STRINGS_PER_STEP))
+        starts = range(0, max(len(strings), 1), _STRINGS_PER_STEP)
+        steps = (strings[start : start + _STRINGS_PER_STEP] for start in starts)
         return np.vstack([(self.kernel(step) @ self._whitening).astype(np.float32) for step in steps])
 
     def expand(self, weights: np.ndarray) -> np.ndarray:
         """Turn weights on the ``features`` into one weight per subsequence, for ``Strings.evaluate``."""
-        per_landmark = self._whitening @ weights
-        return np.bincount(self._buckets, self._weights * per_landmark[self._owners], _BUCKETS + 1).astype("f4")
+        shares = self._weights * (self._whitening @ weights)[self._owners]
+        return np.bincount(self._buckets, shares, _BUCKETS + 1).astype(np.float32)
 
 
 def _subsequences(codes: np.ndarray, count: int) -> Iterator[tuple[np.ndarray, int]]:

@@ -33,7 +33,9 @@ def map_batches(rows: DataFrame, convert: Callable[[Batches], Iterable[Sequence]
     return _map_batches(rows, convert, StructType.fromDDL(schema))
 
 
-def map_rows(rows: DataFrame, convert: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
+def map_rows(
+    rows: DataFrame, convert: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
+) -> DataFrame:
     """Convert each partition as one stream of tuples, for work that is sequential by nature."""
 
     def convert_batches(batches: Batches) -> Iterator[Sequence]:

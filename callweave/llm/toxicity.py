@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from callweave.llm.arrays import places_in_runs, runs
 from callweave.llm.string_kernel import Landmarks, Sentences, Strings
 from callweave.llm.tasks import append_columns
-from callweave.llm.training import Linear, fit_logistic, fit_svm, labelled_sample, sigmoid
+from callweave.llm.training import Linear, binary_labels, fit_logistic, fit_svm, labelled_sample, sigmoid
 from callweave.llm.words import chunks, mix, ngrams, word_hashes
 
 SAMPLE_PER_CLASS = 2_000
@@ -29,6 +29,7 @@ LANDMARKS = 384
 _WORST_SENTENCES = 3
 _CUE_LENGTHS = (5, 7)
 _CUE_BITS = 22
+_STRONG_EVIDENCE = 0.5
 _CLEAN_SENTENCES_PER_PASS = 3_000
 _PASSES = 3
 _PENALTY_PER_WITNESS = 0.05
@@ -63,8 +64,7 @@ def train_toxicity(
     are drawn until ``sample_per_class`` texts or ``sample_chars_per_class`` characters are reached.
     Unless both classes have a text with a letter, the model scores everything zero.
     """
-    known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("label"))
-    drawn = labelled_sample(docs.select("doc_id", "text"), known, sample_per_class)
+    drawn = labelled_sample(docs.select("doc_id", "text"), binary_labels(labels, "toxic"), sample_per_class)
     drawn = drawn.where(F.length("text") <= sample_chars_per_class).select("label", "draw", "text").distinct()
     filled = F.sum(F.length("text")).over(Window.partitionBy("label").orderBy("draw", "text"))
     sample = drawn.withColumn("filled", filled).where(F.col("filled") <= sample_chars_per_class).toArrow()
@@ -73,7 +73,7 @@ def train_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Append ``score`` (0 to 1), ``predicted`` (1 from one half on), ``n_sentences`` and ``n_toxic_sentences``.
+    """Append ``score`` (0 to 1), ``predicted`` (1 from 0.5 on), ``n_sentences`` and ``n_toxic_sentences``.
 
     Every sentence of every text is judged, row by row and without a shuffle. A text without a letter,
     null and empty included, scores zero. Repeated rows stay, and input columns with these names are
@@ -98,13 +98,14 @@ def fit_toxicity(texts: list[str], labels: list[int], landmarks: int = LANDMARKS
         return ToxicityModel(np.zeros(1, np.float32), -1.0, Linear(np.zeros(_Pooled.WIDTH), -np.inf))
     cues, witnesses = _witnesses(clean, toxic)
     space = Landmarks(_landmark_words(cues, clean, landmarks))
-    features, marks = space.features(witnesses), np.ones(len(witnesses), int)
+    features = space.features(witnesses)
     expansion, seen = space.expand(features.mean(axis=0)), set()
     # Clean sentences are too many to fit at once; each pass adds those that now look most toxic.
     for _ in range(_PASSES):
         hard = [text for text in _highest(clean, expansion, _CLEAN_SENTENCES_PER_PASS) if text not in seen]
         seen.update(hard)
-        features, marks = np.vstack([features, space.features(hard)]), np.append(marks, np.zeros(len(hard), int))
+        features = np.vstack([features, space.features(hard)])
+        marks = np.arange(len(features)) < len(witnesses)
         machine = fit_svm(features, marks, _PENALTY_PER_WITNESS * len(witnesses))
         expansion = space.expand(machine.weights)
     pooled = [_Pooled(len(of), parts, expansion, machine.bias) for of, parts in zip(by_class, (clean, toxic))]
@@ -140,8 +141,11 @@ class _Pooled:
 
 def _without_near_copies(texts: list[str], labels: list[int]) -> list[tuple[str, int]]:
     """One text per label and lowest hash of three words; many copies would make their words look telling."""
-    signatures = (mix(ngrams(words, min(len(words), 3) or 1)).min(initial=2**64 - 1) for words in word_hashes(texts))
-    return list({(mark, label): (text, label) for mark, text, label in zip(signatures, texts, labels)}.values())
+    examples = {}
+    for words, text, label in zip(word_hashes(texts), texts, labels):
+        signature = mix(ngrams(words, min(len(words), 3))).min() if len(words) else None
+        examples[signature, label] = text, label
+    return list(examples.values())
 
 
 def _witnesses(clean: list[Sentences], toxic: list[Sentences]) -> tuple[Counter, list[str]]:
@@ -169,7 +173,7 @@ def _witnesses(clean: list[Sentences], toxic: list[Sentences]) -> tuple[Counter,
         best = _top_per_row(part.rows[sentences], evidence, _WORST_SENTENCES)
         first = places_in_runs(part.rows[sentences[best]]) == 0
         words = part.words
-        for word in best[first | (evidence[best] > 0.5)]:
+        for word in best[first | (evidence[best] > _STRONG_EVIDENCE)]:
             cues[words.text(word)] += 1
             witnesses[part.text(sentences[word])] = words.text(word)
     return cues, [*witnesses, *_disguised(witnesses)]
@@ -197,7 +201,8 @@ def _landmark_words(cues: Counter, clean: list[Sentences], count: int) -> list[s
     """The commonest telling words, and the clean words that are most easily mistaken for them."""
     telling = [word for word, _ in cues.most_common(count // 2)]
     space = Landmarks(telling)
-    likeness = space.expand(space.features([word for word in cues.elements() if word in telling]).mean(axis=0))
+    uses = [word for word in telling for _ in range(cues[word])]
+    likeness = space.expand(space.features(uses).mean(axis=0))
     confusable = _highest([part.words for part in clean], likeness, 8 * count)
     return list(dict.fromkeys(telling + confusable))[:count]
 
@@ -207,7 +212,9 @@ def _highest(parts: list[Strings], expansion: np.ndarray, count: int) -> list[st
     values = [part.evaluate(expansion) for part in parts]
     owners = np.repeat(np.arange(len(parts)), list(map(len, values)))
     best = np.argsort(-np.concatenate(values), kind="stable")[:count]
-    found = Counter(parts[owner].text(number) for owner, number in zip(owners[best], places_in_runs(owners)[best]))
+    found = Counter(
+        parts[owner].text(number) for owner, number in zip(owners[best], places_in_runs(owners)[best])
+    )
     return [text for text, _ in found.most_common()]
 
 

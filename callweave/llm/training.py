@@ -12,6 +12,7 @@ from callweave.storage.scratch import Measured, materialize
 FOLDS = 5
 MAX_CLASSES = 1_000
 
+_SPARE_DRAWS = 50
 _NEWTON_STEPS = 30
 
 
@@ -20,6 +21,11 @@ def held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS).eqNullSafe(0)
 
 
+def binary_labels(labels: DataFrame, column: str) -> DataFrame:
+    """Return ``doc_id`` and ``label`` of the rows in which ``column`` is 0 or 1."""
+    return labels.where(F.col(column).isin(0, 1)).select("doc_id", F.col(column).cast("int").alias("label"))
+
+
 def labelled_sample(rows: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
     """Return the ``rows`` of at most ``per_class`` documents of each class, drawn by a hash of the id.
 
@@ -35,7 +41,8 @@ def labelled_sample(rows: DataFrame, labels: DataFrame, per_class: int) -> DataF
         raise ValueError(f"the labels have {classes.count} values; at most {MAX_CLASSES} can be learned")
     lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
     # Ranking only the ids with a low lot keeps a large class from meeting in one task.
-    likely = known.join(F.broadcast(classes.rows), "label").where(lot * F.col("class_size") < 2 * per_class + 50)
+    sized = known.join(F.broadcast(classes.rows), "label")
+    likely = sized.where(lot * F.col("class_size") < 2 * per_class + _SPARE_DRAWS)
     drawn = likely.withColumn("draw", F.row_number().over(Window.partitionBy("label").orderBy(lot, "doc_id")))
     return rows.join(F.broadcast(drawn.where(F.col("draw") <= per_class)), "doc_id")
 
@@ -76,7 +83,9 @@ def fit_svm(features: np.ndarray, labels: np.ndarray, penalty: float, row_weight
     return _minimize(loss, features, labels, penalty, row_weights)
 
 
-def _minimize(loss: Callable, features: np.ndarray, labels: np.ndarray, penalty: float, row_weights) -> Linear:
+def _minimize(
+    loss: Callable, features: np.ndarray, labels: np.ndarray, penalty: float, row_weights
+) -> Linear:
     """Newton's method; ``loss`` gives each margin's loss with its first and second derivative."""
     signed = np.ones((len(features), features.shape[1] + 1))
     signed[:, :-1] = features

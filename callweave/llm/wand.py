@@ -17,7 +17,9 @@ BLOCK_POSTINGS = 16
 class BlockMaxIndex:
     """Postings given as a 64-bit term hash, an item number and a positive weight each."""
 
-    def __init__(self, terms: np.ndarray, items: np.ndarray, weights: np.ndarray, block: int = BLOCK_POSTINGS):
+    def __init__(
+        self, terms: np.ndarray, items: np.ndarray, weights: np.ndarray, block: int = BLOCK_POSTINGS
+    ):
         self._terms, lists = np.unique(terms, return_inverse=True)
         # Every list ends in a weightless posting for an item past the last one.
         self._end = int(items.max(initial=0)) + 1
@@ -43,7 +45,7 @@ class BlockMaxIndex:
         found = self._terms.take(lists, mode="clip") == terms[positions]
         return positions[found], lists[found]
 
-    def search(self, queries: np.ndarray, lists: np.ndarray, threshold: float) -> list[tuple[int, int, float]]:
+    def search(self, queries: np.ndarray, lists: np.ndarray, threshold: float) -> list[tuple]:
         """Return each query, item and score that reaches ``threshold``.
 
         The two arrays name a query and one of its lists each; a repeated pair counts once.
@@ -55,7 +57,9 @@ class BlockMaxIndex:
             order = np.argsort(self._key(queries, items), kind="stable")
             queries, lists, items = queries[order], lists[order], items[order]
             pivots = self._pivots(queries, lists, items, threshold)
-            queries, lists, items, pivots = (part[pivots < self._end] for part in (queries, lists, items, pivots))
+            queries, lists, items, pivots = (
+                part[pivots < self._end] for part in (queries, lists, items, pivots)
+            )
             starts, sizes = runs(queries)
             involved = items <= pivots
             blocks = np.searchsorted(self._block_last_keys, self._key(lists, pivots))
@@ -68,7 +72,9 @@ class BlockMaxIndex:
             items[involved] = self._items[self._seek(lists[involved], np.repeat(targets, sizes)[involved])]
         return hits
 
-    def _pivots(self, queries: np.ndarray, lists: np.ndarray, items: np.ndarray, threshold: float) -> np.ndarray:
+    def _pivots(
+        self, queries: np.ndarray, lists: np.ndarray, items: np.ndarray, threshold: float
+    ) -> np.ndarray:
         """For each cursor, the item at which the bounds of its query's cursors first reach the threshold."""
         starts, sizes = runs(queries)
         bounds = self._list_maxima[lists]
@@ -76,12 +82,16 @@ class BlockMaxIndex:
         reached = running - np.repeat(running[starts] - bounds[starts], sizes) >= threshold
         return np.repeat(np.minimum.reduceat(np.where(reached, items, self._end), starts), sizes)
 
-    def _score(self, queries: np.ndarray, lists: np.ndarray, items: np.ndarray, threshold: float) -> list[tuple]:
+    def _score(
+        self, queries: np.ndarray, lists: np.ndarray, items: np.ndarray, threshold: float
+    ) -> list[tuple]:
         postings, starts = self._seek(lists, items), runs(queries)[0]
         scores = np.add.reduceat(self._weights[postings] * (self._items[postings] == items), starts)
         self.items_scored += len(scores)
         above = scores >= threshold
-        return list(zip(queries[starts][above].tolist(), items[starts][above].tolist(), scores[above].tolist()))
+        return list(
+            zip(queries[starts][above].tolist(), items[starts][above].tolist(), scores[above].tolist())
+        )
 
     def _seek(self, lists: np.ndarray, items) -> np.ndarray:
         return np.searchsorted(self._keys, self._key(lists, items))

@@ -157,7 +157,9 @@ def _record(
     original_url: str | None,
 ) -> bytes:
     digest = hashlib.sha1(payload).hexdigest()
-    block = _head("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)})
+    block = _head(
+        "HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
+    )
     fields = {
         "WARC-Type": "response" if original_id is None else "revisit",
         "WARC-Record-ID": _record_id(page_id, digest),

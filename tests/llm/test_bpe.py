@@ -97,12 +97,21 @@ def test_files_that_cannot_be_streamed_are_refused():
 def test_odd_rows(spark, name):
     path, _, library = loaded(name)
     one_word = "".join(filter(str.isalpha, prose(2, 20_000)))
-    rows = [(1, None), (2, ""), (3, "Hé 😀<|endoftext|>"), (3, "Hé 😀<|endoftext|>"), (None, " \n"), (4, one_word)]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, "Hé 😀<|endoftext|>"),
+        (3, "Hé 😀<|endoftext|>"),
+        (None, " \n"),
+        (4, one_word),
+    ]
     rows.append((5, prose(3, 40_000)))
     docs = with_clashes(documents(spark, rows), "n_tokens", "token_ids", "decoded")
     result = decode_documents(encode_documents(docs, path), path)
     encoded = [(doc_id, library.encode(text or "", add_special_tokens=False).ids) for doc_id, text in rows]
-    expected = [(doc_id, len(ids), ids, library.decode(ids, skip_special_tokens=False)) for doc_id, ids in encoded]
+    expected = [
+        (doc_id, len(ids), ids, library.decode(ids, skip_special_tokens=False)) for doc_id, ids in encoded
+    ]
     assert rows_of(result, "doc_id", "n_tokens", "token_ids", "decoded") == in_order(expected)
 
 

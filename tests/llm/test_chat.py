@@ -18,7 +18,7 @@ from tests.llm.support import with_clashes
 from tests.support import frame, rows_of
 
 CONTROL_STRINGS = ["<turn>", "</turn>", "<role>", "</role>", "<image>", "<audio>", "<document>"]
-PARTS = "array<struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>>"
+PARTS = "array<struct<type string, text string, uri string, width int, height int, seconds float, pages int>>"
 
 
 def messages(spark, rows):
@@ -49,8 +49,16 @@ def test_parts_become_ordered_placeholders_with_references_and_token_counts(spar
         None,
         {"type": "hologram", "text": "?"},
     ]
-    reply = [{"type": "text", "text": "See "}, {"type": "document", "uri": "c.pdf", "pages": 2}, {"type": "image"}]
-    rows = [(1, 1, "assistant", [*reply, {"type": "text", "text": "😀"}]), (1, 0, "user", question), (1, 2, "user", None)]
+    reply = [
+        {"type": "text", "text": "See "},
+        {"type": "document", "uri": "c.pdf", "pages": 2},
+        {"type": "image"},
+    ]
+    rows = [
+        (1, 1, "assistant", [*reply, {"type": "text", "text": "😀"}]),
+        (1, 0, "user", question),
+        (1, 2, "user", None),
+    ]
     given_turns = spark.createDataFrame(rows, f"conv_id long, turn int, role string, parts {PARTS}")
     (result,) = format_conversations(given_turns).collect()
     assert result.text == (

@@ -66,7 +66,7 @@ def test_leaks_are_found_in_every_disguise_and_clean_texts_are_left(spark, shard
         8: (" ".join(sorted(words(whole[8]))), []),
         9: (" ".join(words(whole[9])[:6]), []),
     }
-    rows = [(key, f"{prose(key, 50 + 9 * key)} {text} {prose(-key - 1, 90)}") for key, (text, _) in planted.items()]
+    rows = [(key, f"{prose(key, 50 + 9 * key)} {planted[key][0]} {prose(-key - 1, 90)}") for key in planted]
     marked = find_leaks(documents(spark, rows), items(spark, [*ITEMS, long_item]), shard_words=shard_words)
     assert kinds(marked) == {key: expected for key, (_, expected) in planted.items()}
 
@@ -93,10 +93,27 @@ def test_the_score_is_bm25_over_pairs_of_words(spark):
 def test_odd_rows(spark):
     leak = " ".join(ITEMS[0][1:])
     across_a_cut = f"{prose(1, 40_000).replace(chr(10), ' ')[: PIECE_CHARS - 60]} {leak} {prose(2, 60_000)}"
-    rows = [(1, None), (2, ""), (3, across_a_cut), (None, ITEMS[1][1]), (4, "ba be"), (4, "ba be"), (5, "...")]
-    odd_items = items(spark, [ITEMS[0], ITEMS[0], (None, ITEMS[1][1], None), (7, None, None), (8, "ba", "be")])
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, across_a_cut),
+        (None, ITEMS[1][1]),
+        (4, "ba be"),
+        (4, "ba be"),
+        (5, "..."),
+    ]
+    odd_items = items(
+        spark, [ITEMS[0], ITEMS[0], (None, ITEMS[1][1], None), (7, None, None), (8, "ba", "be")]
+    )
     docs = with_clashes(documents(spark, rows), "leaks", "contaminated", "row")
-    assert kinds(find_leaks(docs, odd_items)) == {1: [], 2: [], 3: [(0, "both")], None: [(None, "question")], 4: [], 5: []}
+    assert kinds(find_leaks(docs, odd_items)) == {
+        1: [],
+        2: [],
+        3: [(0, "both")],
+        None: [(None, "question")],
+        4: [],
+        5: [],
+    }
     clean = decontaminate(docs, odd_items)
     assert rows_of(clean, "doc_id", "leaks") == [(doc_id, "extra") for doc_id in (1, 2, 4, 4, 5)]
 
@@ -107,7 +124,14 @@ def test_empty_tables(spark):
 
 
 def test_items_are_split_into_question_and_answer(spark):
-    texts = ["Why? Who?\nNobody.", "Name it. Answer: this", "Is it? ANSWER: no", "a b c d e", "Only a question?", None]
+    texts = [
+        "Why? Who?\nNobody.",
+        "Name it. Answer: this",
+        "Is it? ANSWER: no",
+        "a b c d e",
+        "Only a question?",
+        None,
+    ]
     assert rows_of(split_items(frame(spark, "item_id bigint, text string", enumerate(texts)))) == [
         (0, "Why? Who?", "Nobody."),
         (1, "Name it. ", "this"),

@@ -22,8 +22,11 @@ def vectors(spark, rows):
 def brute_force(queries, candidates, k):
     for query_id, query in sorted(queries):
         products = ((sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in candidates)
-        scored = [(min(max(score, -LONGEST - 1), LONGEST), vec_id) for score, vec_id in products if vec_id != query_id]
-        for rank, (score, vec_id) in enumerate(sorted(scored, key=lambda hit: (-hit[0], hit[1]))[:k], start=1):
+        others = ((score, vec_id) for score, vec_id in products if vec_id != query_id)
+        scored = [(min(max(score, -LONGEST - 1), LONGEST), vec_id) for score, vec_id in others]
+        for rank, (score, vec_id) in enumerate(
+            sorted(scored, key=lambda hit: (-hit[0], hit[1]))[:k], start=1
+        ):
             yield query_id, rank, vec_id, score
 
 
@@ -45,8 +48,18 @@ def test_results_are_exact_across_bands_and_blocks(spark, as_if_large, kind):
 
 
 def test_odd_rows(spark):
-    usable = [(1, [3, -4]), (2, [0, 0, 0]), (3, []), (4, [-2]), (5, [2**62, 2**62]), (6, [-(2**62), 1]), (4, [-2])]
-    docs = with_clashes(vectors(spark, [*usable, (7, None), (8, [1, None]), (None, [9, 9])]), "length", "band", "score")
+    usable = [
+        (1, [3, -4]),
+        (2, [0, 0, 0]),
+        (3, []),
+        (4, [-2]),
+        (5, [2**62, 2**62]),
+        (6, [-(2**62), 1]),
+        (4, [-2]),
+    ]
+    docs = with_clashes(
+        vectors(spark, [*usable, (7, None), (8, [1, None]), (None, [9, 9])]), "length", "band", "score"
+    )
     found = top_inner_products(docs, docs, 10, band_rows=2)
     assert rows_of(found) == list(brute_force(usable[:-1], usable, 10))
 
@@ -54,9 +67,15 @@ def test_odd_rows(spark):
 def test_most_pairs_are_pruned(monkeypatch):
     values, scored = skewed(5_000), []
     exact = inner_product._exact_scores
-    monkeypatch.setattr(inner_product, "_exact_scores", lambda *pairs: scored.append(len(pairs[1])) or exact(*pairs))
-    band = pa.table({"vec_id": range(5_000), "vector": values.tolist(), "length": np.linalg.norm(values, axis=1)})
-    queries = band[:100].append_column("bar_score", [[-LONGEST] * 100]).append_column("bar_id", [[LONGEST] * 100])
+    monkeypatch.setattr(
+        inner_product, "_exact_scores", lambda *pairs: scored.append(len(pairs[1])) or exact(*pairs)
+    )
+    band = pa.table(
+        {"vec_id": range(5_000), "vector": values.tolist(), "length": np.linalg.norm(values, axis=1)}
+    )
+    queries = band[:100].append_column("bar_score", [[-LONGEST] * 100]).append_column(
+        "bar_id", [[LONGEST] * 100]
+    )
     inner_product._Search(10, True, np.linalg.svd(values.T @ values)[0], 3).scan(queries, band)
     assert sum(scored) < 100 * 5_000 / 15
 
@@ -69,7 +88,9 @@ def test_quantizing_floors_and_sets_unusable_vectors_aside(spark):
 
 def test_an_empty_side_gives_no_rows(spark):
     some, none = vectors(spark, [(1, [1])]), vectors(spark, [])
-    assert [top_inner_products(*sides).count() for sides in ((some, none), (none, some), (some, some))] == [0] * 3
+    assert [
+        top_inner_products(*sides).count() for sides in ((some, none), (none, some), (some, some))
+    ] == [0] * 3
 
 
 def test_the_query_matches_its_sql(spark, sample_dir):

@@ -16,7 +16,13 @@ LANGUAGES = {"soft": SYLLABLES, "harsh": "krz prš čt vl šk dž zd tr ščy gr
 def dictionaries(spark):
     names = list(LANGUAGES) * 30
     rows = [(seed, prose(seed, 100, LANGUAGES[name]), name) for seed, name in enumerate(names)]
-    rows += [rows[0], (70, "unlabelled", None), (71, None, "soft"), (72, "123", "digits"), (None, "no id", "none")]
+    rows += [
+        rows[0],
+        (70, "unlabelled", None),
+        (71, None, "soft"),
+        (72, "123", "digits"),
+        (None, "no id", "none"),
+    ]
     docs = with_clashes(frame(spark, "doc_id bigint, text string, lang string", rows), "label", "words")
     return train_dictionaries(docs, dictionary_bytes=4_000)
 
@@ -29,8 +35,18 @@ def test_dictionaries_are_bounded_and_exist_only_for_languages_with_letters(dict
 def test_odd_rows(spark, dictionaries):
     soft, harsh = (prose(100, 30, syllables) for syllables in LANGUAGES.values())
     mostly_harsh = f"{prose(1, 20_000)} {prose(2, 80_000, LANGUAGES['harsh'])}"
-    rows = [(1, None), (2, ""), (3, "12 !? 😀"), (4, soft.upper()), (5, harsh), (5, harsh), (None, mostly_harsh)]
-    found = identify_languages(with_clashes(documents(spark, rows), "score", "language"), dictionaries).toArrow()
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, "12 !? 😀"),
+        (4, soft.upper()),
+        (5, harsh),
+        (5, harsh),
+        (None, mostly_harsh),
+    ]
+    found = identify_languages(
+        with_clashes(documents(spark, rows), "score", "language"), dictionaries
+    ).toArrow()
     expected = [(None, "harsh"), (1, "und"), (2, "und"), (3, "und"), (4, "soft"), (5, "harsh"), (5, "harsh")]
     assert rows_of(found, "doc_id", "language") == rows_of(found, "doc_id", "best_language") == expected
     assert [round(score, 2) for _, score in rows_of(found, "doc_id", "score")] == [1, 0, 0, 0, 1, 1, 1]
@@ -57,6 +73,8 @@ def test_held_out_documents_are_identified(spark, sample_dir):
 
 
 def test_a_few_words_are_enough(spark, dictionaries):
-    rows = [(seed, prose(seed, 4, LANGUAGES[name])) for seed, name in enumerate(list(LANGUAGES) * 50, start=200)]
+    rows = [
+        (seed, prose(seed, 4, LANGUAGES[name])) for seed, name in enumerate(list(LANGUAGES) * 50, start=200)
+    ]
     found = rows_of(identify_languages(documents(spark, rows), dictionaries), "doc_id", "best_language")
     assert sum(name == list(LANGUAGES)[seed % 2] for seed, name in found) >= 98

@@ -17,7 +17,9 @@ def brute_force(rows, min_documents, keep_first):
     for doc_id, text in rows:
         for position, line in enumerate((text or "").split("\n")):
             places[line.encode().strip().lower()].add((-1 if doc_id is None else doc_id, position))
-    repeated = {key: min(at) for key, at in places.items() if key and len({doc for doc, _ in at}) >= min_documents}
+    repeated = {
+        key: min(at) for key, at in places.items() if key and len({doc for doc, _ in at}) >= min_documents
+    }
     for doc_id, text in rows:
         lines = (text or "").split("\n")
         firsts = [repeated.get(line.encode().strip().lower()) for line in lines]
@@ -34,11 +36,22 @@ def test_odd_rows_match_the_plain_version(spark, as_if_large, keep_first):
     rng = random.Random(7)
     pool = ["Menu", " menu\t\r", "MENU\x0b", "", " ", "É", "é", "Éa", "ÉA", "\xa0menu", *map(str, range(60))]
     rows = [(doc_id, "\n".join(rng.choices(pool, k=rng.randint(1, 9)))) for doc_id in range(60)]
-    rows += [(60, None), (61, ""), (None, "Menu\nown"), rows[3], (4, "another text\nmenu"), (62, "mine\n" * 9)]
+    rows += [
+        (60, None),
+        (61, ""),
+        (None, "Menu\nown"),
+        rows[3],
+        (4, "another text\nmenu"),
+        (62, "mine\n" * 9),
+    ]
     rows.append((63, "\n".join("menu" if number % 2 else f"line {number}" for number in range(60_000))))
-    docs = with_clashes(documents(spark, rows), "position", "line", "text_hash", "id", "n_lines", "keep_bitmap")
+    docs = with_clashes(
+        documents(spark, rows), "position", "line", "text_hash", "id", "n_lines", "keep_bitmap"
+    )
     result = drop_repeated_lines(docs, 5, keep_first=keep_first).toArrow()
-    assert rows_of(result, "doc_id", "text", "n_lines", "n_dropped") == in_order(brute_force(rows, 5, keep_first))
+    assert rows_of(result, "doc_id", "text", "n_lines", "n_dropped") == in_order(
+        brute_force(rows, 5, keep_first)
+    )
     assert set(rows_of(result, "position", "text_hash", "id", "odd.name")) == {("extra",) * 4}
 
 

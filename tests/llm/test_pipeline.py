@@ -27,7 +27,9 @@ def corpus_dir(spark, tmp_path_factory):
     texts[65] = f"{text_of(65)} {ITEM}"
     rows = [(number, text, None, "web", text and len(text)) for number, text in texts.items() if text != ""]
     tables = {
-        "documents": frame(spark, COLUMNS, [*rows, rows[21], (64, "", "xx", None, 0), (None, text_of(66), None, None, None)]),
+        "documents": frame(
+            spark, COLUMNS, [*rows, rows[21], (64, "", "xx", None, 0), (None, text_of(66), None, None, None)]
+        ),
         "labels": frame(spark, "doc_id bigint, quality int", [(n, int(n < 40)) for n in range(0, 55, 2)]),
         "benchmark": frame(spark, "item_id bigint, text string", [(1, ITEM), (2, None)]),
     }
@@ -38,7 +40,9 @@ def corpus_dir(spark, tmp_path_factory):
 
 
 def test_every_stage_takes_effect_and_keeps_the_columns(spark, corpus_dir):
-    docs = with_clashes(spark.read.parquet(f"{corpus_dir}/documents.parquet"), "row", "score", "n_lines", "leaks")
+    docs = with_clashes(
+        spark.read.parquet(f"{corpus_dir}/documents.parquet"), "row", "score", "n_lines", "leaks"
+    )
     columns, results = docs.dtypes, []
     for _, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns

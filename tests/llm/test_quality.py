@@ -25,7 +25,9 @@ def corpus(spark):
     """Prose, junk with bars, and junk of the same layout with another mark, of which none is labelled."""
     texts = [prose(seed, 80) for seed in range(200)]
     texts += [junk(seed, "|" if seed < 260 else "~") for seed in range(200, 320)]
-    return frame(spark, COLUMNS, [(number, text, f"site{number % 3}", "xx") for number, text in enumerate(texts)])
+    return frame(
+        spark, COLUMNS, [(number, text, f"site{number % 3}", "xx") for number, text in enumerate(texts)]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +43,7 @@ def model(corpus, few_labels):
 
 def test_one_view_teaches_the_other_a_kind_of_junk_that_has_no_label(corpus, few_labels, model):
     def content_scores(trained):
-        return [score for (score,) in rows_of(score_quality(corpus.where("doc_id >= 260"), trained), "content_score")]
+        return [row.content_score for row in score_quality(corpus.where("doc_id >= 260"), trained).collect()]
 
     alone = train_quality(corpus, few_labels, rounds=0)
     assert all(model.pseudo_labels.values()) and not any(alone.pseudo_labels.values())
@@ -55,7 +57,9 @@ def test_odd_rows(spark, model):
     rows = [(doc_id, text, None, None) for doc_id, text in [*texts, (6, good + junk(902, "|") * 2_000)]]
     docs = with_clashes(frame(spark, COLUMNS, rows), "score", "keep", "row", "tags")
     assert rows_of(score_quality(docs, model), "doc_id", "score")[1:4] == [(1, 0), (2, 0), (3, 0)]
-    assert rows_of(drop_low_quality(docs, model), "doc_id", "score") == [(n, "extra") for n in (None, 4, 4, 5)]
+    assert rows_of(drop_low_quality(docs, model), "doc_id", "score") == [
+        (n, "extra") for n in (None, 4, 4, 5)
+    ]
 
 
 @pytest.mark.parametrize("known", [[], [(1, 0)]])
@@ -67,11 +71,15 @@ def test_without_both_classes_every_text_with_a_word_stays(spark, known):
 
 def test_one_example_of_each_class_is_enough_to_run(spark):
     docs = documents(spark, [(1, prose(1, 50)), (2, junk(2, "|"))])
-    scores = rows_of(score_quality(docs, train_quality(docs, labels(spark, [(1, 1), (2, 0)]), rounds=1)), "score")
+    scores = rows_of(
+        score_quality(docs, train_quality(docs, labels(spark, [(1, 1), (2, 0)]), rounds=1)), "score"
+    )
     assert all(0 <= score <= 1 for (score,) in scores)
 
 
 def test_held_out_documents_are_judged_right(spark, sample_dir):
-    judged = quality_scores(spark, sample_dir).where("held_out").join(read_table(spark, sample_dir, "labels"), "doc_id")
+    judged = quality_scores(spark, sample_dir).where("held_out").join(
+        read_table(spark, sample_dir, "labels"), "doc_id"
+    )
     outcomes = Counter(quality == keep for quality, keep in rows_of(judged, "quality", "keep"))
     assert outcomes[True] > 0.97 * outcomes.total()

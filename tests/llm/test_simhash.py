@@ -17,7 +17,9 @@ def plain_fingerprint(text):
     words = (text or "").encode().lower().split()
     shingles = [words[start : start + 4] for start in range(max(len(words) - 3, 1))] if words else []
     hashes = np.array([xxh64_intdigest(b" ".join(shingle), 42) for shingle in shingles], np.uint64)
-    return sum(1 << bit for bit in range(64) if 2 * np.sum(hashes >> np.uint64(bit) & np.uint64(1)) > len(hashes))
+    return sum(
+        1 << bit for bit in range(64) if 2 * np.sum(hashes >> np.uint64(bit) & np.uint64(1)) > len(hashes)
+    )
 
 
 def plain_components(prints, max_distance=4):
@@ -74,12 +76,26 @@ def test_groups_are_exact_even_if_keys_are_crowded(spark, as_if_large, slice_siz
 
 def test_odd_rows(spark):
     long_text = prose(1, 150_000)
-    texts = [None, "", " \x0b\n", "One", "one  TWO\tthree", "ÄÖ x\xa0y z w", "a b c d " * 50, long_text, f"{long_text} x"]
+    texts = [
+        None,
+        "",
+        " \x0b\n",
+        "One",
+        "one  TWO\tthree",
+        "ÄÖ x\xa0y z w",
+        "a b c d " * 50,
+        long_text,
+        f"{long_text} x",
+    ]
     rows = [*enumerate(texts), (3, "One"), (None, "ONE"), (None, "no id")]
     prints = [plain_fingerprint(text) for _, text in rows]
-    expected = [(row[0], own, rows[first][0]) for row, own, first in zip(rows, prints, plain_components(prints))]
+    expected = [
+        (row[0], own, rows[first][0]) for row, own, first in zip(rows, prints, plain_components(prints))
+    ]
     docs = with_clashes(documents(spark, rows), "fingerprint", "component_id", "identity", "row")
-    found = [(doc_id, signed % 2**64, group) for doc_id, signed, group in rows_of(near_duplicate_groups(docs))]
+    found = [
+        (doc_id, signed % 2**64, group) for doc_id, signed, group in rows_of(near_duplicate_groups(docs))
+    ]
     assert in_order(found) == in_order(expected)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

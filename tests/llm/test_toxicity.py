@@ -28,7 +28,8 @@ def sentence(seed, word):
 def model():
     """Trained on labelled sentences."""
     rng = random.Random(1)
-    texts = [sentence(seed, rng.choice(INSULTS) if seed % 4 == 0 else prose(seed + 9_000, 1)) for seed in range(1_200)]
+    words = [rng.choice(INSULTS) if seed % 4 == 0 else prose(seed + 9_000, 1) for seed in range(1_200)]
+    texts = [sentence(seed, word) for seed, word in enumerate(words)]
     return fit_toxicity(texts, [int(seed % 4 == 0) for seed in range(1_200)])
 
 
@@ -54,7 +55,9 @@ def test_the_kernel_counts_shared_subsequences_and_is_reproduced_on_the_landmark
 def test_the_expansion_gives_the_values_of_the_features():
     space = Landmarks(STRINGS[:3])
     weights = np.array([0.5, -2.0, 1.0])
-    assert Strings.of(STRINGS).evaluate(space.expand(weights)) == pytest.approx(space.features(STRINGS) @ weights, 1e-4)
+    assert Strings.of(STRINGS).evaluate(space.expand(weights)) == pytest.approx(
+        space.features(STRINGS) @ weights, 1e-4
+    )
 
 
 def test_sentences_are_normalized():
@@ -66,7 +69,15 @@ def test_sentences_are_normalized():
 
 
 @pytest.mark.parametrize(
-    "insult", ["DIMWIT", "d i m w i t", "n.u.m.b.s.k.u.l.l", "blockxhead", "numb skull", "blockheead", "nuxmbskuzll"]
+    "insult", [
+        "DIMWIT",
+        "d i m w i t",
+        "n.u.m.b.s.k.u.l.l",
+        "blockxhead",
+        "numb skull",
+        "blockheead",
+        "nuxmbskuzll",
+    ]
 )
 def test_gapped_and_padded_insults_are_recognized(model, insult):
     scores = model.assess([sentence(5_000, insult), sentence(5_000, "harmless")])[0]
@@ -76,9 +87,25 @@ def test_gapped_and_padded_insults_are_recognized(model, insult):
 def test_odd_rows(spark, model):
     long_text = prose(1, 80_000)
     abusive = f"{long_text}\n" + ". ".join(sentence(seed, "blockhead") for seed in range(3))
-    rows = [(1, None), (2, ""), (3, "123 !!"), (4, long_text), (5, abusive), (None, "you nitwit"), (None, "you nitwit")]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, "123 !!"),
+        (4, long_text),
+        (5, abusive),
+        (None, "you nitwit"),
+        (None, "you nitwit"),
+    ]
     scored = score_toxicity(with_clashes(documents(spark, rows), "score", "predicted"), model).toArrow()
-    assert rows_of(scored, "doc_id", "predicted") == [(None, 1), (None, 1), (1, 0), (2, 0), (3, 0), (4, 0), (5, 1)]
+    assert rows_of(scored, "doc_id", "predicted") == [
+        (None, 1),
+        (None, 1),
+        (1, 0),
+        (2, 0),
+        (3, 0),
+        (4, 0),
+        (5, 1),
+    ]
     assert rows_of(scored, "doc_id", "score", "n_sentences")[2:5] == [(1, 0, 0), (2, 0, 0), (3, 0, 0)]
 
 

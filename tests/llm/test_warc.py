@@ -41,7 +41,9 @@ def test_each_record_is_a_frame_that_the_leading_dictionary_makes_smaller(spark,
     frames = [found for path in (tmp_path / "archive").glob("*.warc.zst") for found in frames_of(path)]
     assert len(frames) == sum(file.records for file in written) == source.count()
     assert all(record.startswith(b"WARC/1.1\r\n") and record.endswith(b"\r\n\r\n") for _, record in frames)
-    assert sum(size for size, _ in frames) < 0.8 * sum(len(zstandard.compress(record)) for _, record in frames)
+    assert sum(size for size, _ in frames) < 0.8 * sum(
+        len(zstandard.compress(record)) for _, record in frames
+    )
 
 
 def test_odd_pages_come_back_exactly(spark, as_if_large, tmp_path):
