@@ -26,7 +26,7 @@ def call_tone(
     positive_words: Sequence[str] = POSITIVE_WORDS,
     negative_words: Sequence[str] = NEGATIVE_WORDS,
 ) -> DataFrame:
-    """Score the tone of each call's prepared ``remarks``, analysts' ``questions`` and management's ``answers``.
+    """Score the tone of each call's prepared ``remarks``, its ``questions`` and its ``answers``.
 
     ``tone`` is the balance of the listed words, from -1 to 1, and null without any; case and negation
     are ignored. ``previous_tone`` is that of the company's last earlier call with the same section.
@@ -59,12 +59,17 @@ def _in_sections(turns: DataFrame) -> DataFrame:
     position, analyst = F.col("statement_order"), F.col("speaker_type") == ANALYSTS
     placed = turns.where(position.isNotNull() & F.col("speaker_type").isin(ANALYSTS, EXECUTIVES))
     openings = placed.where(analyst).groupBy("keydevid").agg(F.min(position).alias("first_question"))
-    section = first_that_applies(questions=analyst, answers=position > F.col("first_question"), remarks=F.lit(True))
-    return look_up(placed, "keydevid", openings, "left", spread_by="statement_id").withColumn("section", section)
+    section = first_that_applies(
+        questions=analyst, answers=position > F.col("first_question"), remarks=F.lit(True)
+    )
+    opened = look_up(placed, "keydevid", openings, "left", spread_by="statement_id")
+    return opened.withColumn("section", section)
 
 
 def _lexicon(spark: SparkSession, positive_words: Sequence[str], negative_words: Sequence[str]) -> DataFrame:
     positive, negative = ({word.lower() for word in words} for words in (positive_words, negative_words))
     entries = [(term, term in positive, term in negative) for term in sorted(positive | negative)]
     # Written down, the lists have a size by which Spark can decide to broadcast them.
-    return materialize(spark.createDataFrame(entries, "term string, is_positive boolean, is_negative boolean"))
+    return materialize(
+        spark.createDataFrame(entries, "term string, is_positive boolean, is_negative boolean")
+    )

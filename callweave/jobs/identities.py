@@ -49,15 +49,20 @@ def merge_participant_identities(
     merged = dict(zip(before, for_each(spark, coinciding, before)))
     # A node whose statements have left the sources keeps its stored description.
     stored = before["Participant"].toDF(PERSON, *SPEAKER).withColumn("old_id", F.col(PERSON))
-    descriptions = moved(first_appearances(passages).unionByName(stored, allowMissingColumns=True), PERSON, COMPONENT)
+    descriptions = moved(
+        first_appearances(passages).unionByName(stored, allowMissingColumns=True), PERSON, COMPONENT
+    )
     decisive = keep_first(descriptions, [PERSON], [F.desc("companyid"), *STATEMENT_ORDER, "old_id"])
     survivors = materialize(as_participant_nodes(decisive).join(merged["Participant"], PERSON, "left_semi"))
 
     # The survivors come first and the old nodes go last, so no edge lacks a node even if the job stops.
-    log = warehouse.table("control/participant_merges", "person_id bigint, canonical_id bigint", ["person_id"])
+    log = warehouse.table(
+        "control/participant_merges", "person_id bigint, canonical_id bigint", ["person_id"]
+    )
     log.upsert(moves.join(stored.select(F.col(PERSON).alias("person_id")), "person_id", "left_semi"))
     warehouse.graph_table("Participant").insert_absent(survivors)
-    for_each(spark, lambda kind: warehouse.graph_table(kind).replace(merged[kind]), ["PARTICIPATED_IN", "SPOKEN_BY"])
+    for kind in ("PARTICIPATED_IN", "SPOKEN_BY"):
+        warehouse.graph_table(kind).replace(merged[kind])
     warehouse.graph_table("Participant").replace(survivors)
     after = warehouse.graph(_PERSON_COLUMNS)
     return flatten({kind: after[kind].join(merged[kind], key_of(kind)) for kind in after}, "bigint")

@@ -75,7 +75,9 @@ def _typed(rows: DataFrame, table: str) -> DataFrame:
 
 
 def _reason(rows: DataFrame, table: str) -> Column:
-    lost = {f"bad_{name}": F.isnotnull(name) & exact.isNull() for name, exact in _loose_ids(rows, table).items()}
+    lost = {
+        f"bad_{name}": F.isnotnull(name) & exact.isNull() for name, exact in _loose_ids(rows, table).items()
+    }
     return first_that_applies(**lost) if lost else F.lit(None).cast("string")
 
 

@@ -36,13 +36,17 @@ def extract_study_graph(
     graph = run.warehouse.graph()
 
     def publish(tables: Graph) -> Graph:
-        stored = for_each(spark, lambda kind: run.warehouse.publish(f"studies/{study}/{kind}", tables[kind]), tables)
+        stored = for_each(
+            spark, lambda kind: run.warehouse.publish(f"studies/{study}/{kind}", tables[kind]), tables
+        )
         return dict(zip(tables, stored))
 
     calls = materialize(_calls_of(graph, country, first_year, last_year))
     edges = publish({kind: _ending_in(graph[kind], calls) for kind in EDGES if EDGES[kind].dst == "ECC"})
     companies = edges["ARRANGED"].select("src").distinct()
-    edges |= publish({kind: graph[kind].join(companies, "src", "left_semi") for kind in EDGES if kind not in edges})
+    edges |= publish(
+        {kind: graph[kind].join(companies, "src", "left_semi") for kind in EDGES if kind not in edges}
+    )
     extract = edges | publish({label: _nodes_at(graph, edges, label) for label in NODES})
     rows = flatten({kind: extract[kind] for kind in KINDS}, "string")
     return rows.select(*rows.drop("cut_edges").columns, "cut_edges")
@@ -67,7 +71,9 @@ def _nodes_at(graph: Graph, kept_edges: Graph, label: str) -> DataFrame:
     (key,) = key_of(label)
 
     def degrees(edges: Graph, name: str) -> DataFrame:
-        ends = (edges[kind].select(side) for kind in EDGES for side, end in ends_of(kind).items() if end == label)
+        ends = (
+            edges[kind].select(side) for kind in EDGES for side, end in ends_of(kind).items() if end == label
+        )
         return reduce(DataFrame.union, ends).toDF(key).groupBy(key).agg(F.count("*").alias(name))
 
     both = degrees(kept_edges, "kept").join(degrees(graph, "stored"), key)

@@ -81,7 +81,8 @@ def prune_superseded_statements(spark: SparkSession, source_dir: str, warehouse_
         cut = superseded.rows.select("statement_id", "keydevid").toDF("src", "dst")
         edges.replace(edges.read().join(cut, ["src", "dst"], "left_anti"))
     still_needed = edges.read().select("src").union(current.select(COMPONENT)).toDF(COMPONENT)
-    detached = removals.read().select("statement_id").toDF(COMPONENT).join(still_needed, COMPONENT, "left_anti")
+    logged = removals.read().select(F.col("statement_id").alias(COMPONENT))
+    detached = logged.join(still_needed, COMPONENT, "left_anti")
     gone = Measured(node_keys(nodes.read(), COMPONENT).join(detached, COMPONENT, "left_semi"))
     if gone.count:
         for kind, links in warehouse.links().items():

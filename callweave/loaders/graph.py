@@ -99,9 +99,10 @@ def graph_violations(graph: Graph) -> DataFrame:
             offenders[f"{kind} is unique"] = repeated_keys(rows, key_of(kind)).withColumn("count", F.lit(1))
             continue
         for side, label in ends_of(kind).items():
-            ends = rows.groupBy(side).count()
-            offenders[f"{kind} {side} has a node"] = ends.join(node_keys(graph[label], side), side, "left_anti")
-    return stack({rule: rows.agg(total("count").alias("violations")) for rule, rows in offenders.items()}, "rule")
+            missing = rows.groupBy(side).count().join(node_keys(graph[label], side), side, "left_anti")
+            offenders[f"{kind} {side} has a node"] = missing
+    counts = {rule: rows.agg(total("count").alias("violations")) for rule, rows in offenders.items()}
+    return stack(counts, "rule")
 
 
 def verify_graph(graph: Graph) -> None:

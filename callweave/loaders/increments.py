@@ -42,9 +42,8 @@ def load_increment(run: Run, attempt: int = 1) -> Transcripts:
     versions, before = materialize(_digested_versions(run)), loaded.read().where(F.isnotnull("digest"))
     withdrawn = other_rows(before, versions, loaded.key).withColumn("digest", F.lit(None))
     due = materialize(other_rows(versions, before, versions.columns).unionByName(withdrawn))
-    affected = materialize(
-        matching_rows(versions.unionByName(due), due.select(_CALL).distinct(), _CALL).select(_VERSION).distinct()
-    )
+    of_due_calls = matching_rows(versions.unionByName(due), due.select(_CALL).distinct(), _CALL)
+    affected = materialize(of_due_calls.select(_VERSION).distinct())
     transcripts = _statements_of(affected, versions, run.sources)
     accepted, failed = withhold_failures(warehouse, transcripts, attempt), transcripts.failed_companies()
 
@@ -73,17 +72,14 @@ def _digested_versions(run: Run) -> DataFrame:
     passages, speakers = run.sources["transcript_component"], run.sources["component_person"]
     block, row_hash = F.shiftright("transcriptcomponentid", _BLOCK_BITS).alias("block"), F.xxhash64("*")
     # Speaker rows may repeat, and equal hashes would cancel out in an exclusive or.
-    spoken = speakers.select(block, row_hash.cast("decimal(20)").alias("speakers")).groupBy("block")
-    parts = passages.select("transcriptid", block, row_hash.alias("passages")).groupBy("transcriptid", "block")
-    contents = look_up(
-        parts.agg(F.bit_xor("passages").alias("passages")),
-        "block",
-        spoken.agg(F.sum("speakers").alias("speakers")),
-        spread_by="transcriptid",
-    ).groupBy("transcriptid")
-    versions = published_versions(run.sources, master_listings(run)).join(
-        contents.agg(F.bit_xor(F.xxhash64("passages", "speakers")).alias("content")), "transcriptid", "left"
+    spoken = speakers.groupBy(block).agg(F.sum(row_hash.cast("decimal(20)")).alias("speakers"))
+    parts = passages.groupBy("transcriptid", block).agg(F.bit_xor(row_hash).alias("passages"))
+    contents = (
+        look_up(parts, "block", spoken, spread_by="transcriptid")
+        .groupBy("transcriptid")
+        .agg(F.bit_xor(F.xxhash64("passages", "speakers")).alias("content"))
     )
+    versions = published_versions(run.sources, master_listings(run)).join(contents, "transcriptid", "left")
     calls = run.warehouse.graph_table("ECC").read().select("keydevid", F.lit(True).alias("has_node"))
     linked = look_up(versions, "keydevid", calls, "left", spread_by="transcriptid")
     return linked.select(*_CALL, "transcriptid", F.xxhash64("content", "has_node").alias("digest"))

@@ -41,7 +41,7 @@ def stored_checkpoint(warehouse: Warehouse) -> int | None:
 
 
 def is_pending(warehouse: Warehouse, checkpoint: int | None = None) -> Column:
-    """Tell whether a company comes after ``checkpoint``, or else after the stored one. Without any, all do."""
+    """Tell whether a company comes after ``checkpoint`` or the stored one. Without either, all do."""
     last_done = stored_checkpoint(warehouse) if checkpoint is None else checkpoint
     return F.lit(True) if last_done is None else F.col("companyid") > last_done
 

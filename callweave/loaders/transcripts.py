@@ -8,7 +8,13 @@ from callweave.loaders.graph import ensure_call_nodes, merge_edges, merge_nodes
 from callweave.loaders.masters import company_master
 from callweave.loaders.run import Run
 from callweave.plans.graph import TRANSCRIPT_KINDS, transcript_edges, transcript_nodes
-from callweave.plans.statements import COMPONENT, Transcripts, build_transcripts, company_listings, narrowed_to
+from callweave.plans.statements import (
+    COMPONENT,
+    Transcripts,
+    build_transcripts,
+    company_listings,
+    narrowed_to,
+)
 from callweave.session import together
 from callweave.storage.scratch import materialize
 from callweave.storage.warehouse import Warehouse
@@ -31,7 +37,9 @@ def fetch_transcripts(run: Run, companies: DataFrame, *, selective: bool = False
 def prepare_load(run: Run, companies: DataFrame, *, selective: bool = False) -> Transcripts:
     """Fetch the transcripts of ``companies`` while making sure that the calls have nodes."""
     transcripts, _ = together(
-        run.spark, lambda: fetch_transcripts(run, companies, selective=selective), lambda: ensure_call_nodes(run)
+        run.spark,
+        lambda: fetch_transcripts(run, companies, selective=selective),
+        lambda: ensure_call_nodes(run),
     )
     return transcripts
 
@@ -41,7 +49,8 @@ def store_statements(warehouse: Warehouse, transcripts: Transcripts) -> None:
     dropped = Observation()
     duplicates = total(F.col("copies") - 1).alias("duplicates")
     warehouse.staged("statements").replace(transcripts.statements().observe(dropped, duplicates))
-    warehouse.report("duplicate_components", warehouse.spark.sql("SELECT bigint(:duplicates) AS duplicates", dropped.get))
+    counted = warehouse.spark.sql("SELECT bigint(:duplicates) AS duplicates", dropped.get)
+    warehouse.report("duplicate_components", counted)
 
 
 def store_staged(warehouse: Warehouse, transcripts: Transcripts) -> None:

@@ -84,7 +84,9 @@ def salted_join(
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")
 
 
-def look_up(rows: DataFrame, column: str, lookup: DataFrame, how: str = "inner", *, spread_by: str) -> DataFrame:
+def look_up(
+    rows: DataFrame, column: str, lookup: DataFrame, how: str = "inner", *, spread_by: str
+) -> DataFrame:
     """Add the other columns of a large ``lookup``, whose first column is matched with a hot ``column``."""
     keyed = lookup.withColumnRenamed(lookup.columns[0], column)
     return salted_join(rows, keyed, [column], how, spread_by=[spread_by], salts=FEW_SALTS)

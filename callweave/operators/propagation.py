@@ -30,7 +30,9 @@ class Network:
         """Take ``src``, ``dst`` and any further columns, with each edge in both directions."""
         self._arcs_per_slice = arcs_per_slice
         degrees = arcs.groupBy(F.col("src").alias("key")).agg(F.count("*").alias("degree"))
-        numbered = Measured(assign_ids(degrees, ["key"]).withColumnRenamed("id", "node"), arcs=total("degree"))
+        numbered = Measured(
+            assign_ids(degrees, ["key"]).withColumnRenamed("id", "node"), arcs=total("degree")
+        )
         self.nodes = numbered.rows
         self.node_count = numbered.count
         further = [name for name in arcs.columns if name not in ("src", "dst")]
@@ -41,7 +43,7 @@ class Network:
             .select("sender", "slice", "receiver", "receiver_degree", *further)
         )
         tasks = min(shuffle_tasks(arcs), numbered.measures["arcs"] // _MIN_ARCS_PER_TASK + 2)
-        # Cached in this layout, the arcs are never shuffled or sorted again. A lost part is redone from storage.
+        # Cached in this layout, the arcs are not shuffled or sorted again. Lost parts come back from storage.
         self._arcs = stored.repartition(tasks, *_ROUTE).sortWithinPartitions(*_ROUTE).persist()
         # Spark knows the layout only once the cache is filled.
         self._arcs.count()

@@ -87,7 +87,9 @@ def nearest_sets(sets: DataFrame, k: int) -> DataFrame:
     a similarity to beat, and a *hub*, a member with many holders, is then matched only where the
     sizes of the sets and what follows the hub in them leave that possible.
     """
-    members = Measured(_with_size(_with_frequency(sets)), hubs=F.count_if(F.col("frequency") > MAX_RARE_HOLDERS))
+    members = Measured(
+        _with_size(_with_frequency(sets)), hubs=F.count_if(F.col("frequency") > MAX_RARE_HOLDERS)
+    )
     rare = members.rows.where(F.col("frequency").between(2, MAX_RARE_HOLDERS))
     counted = _match(rare, rare, "size").where(_a_precedes_b("size")).groupBy(*_PAIR).count()
     if members.measures["hubs"]:
@@ -137,7 +139,9 @@ def _commonest_first() -> list[Column]:
 
 
 def _best_peers(counted: DataFrame, k: int) -> DataFrame:
-    directions = (F.struct(F.col(owner).alias("owner"), F.col(peer).alias("peer")) for owner, peer in ("ab", "ba"))
+    directions = (
+        F.struct(F.col(owner).alias("owner"), F.col(peer).alias("peer")) for owner, peer in ("ab", "ba")
+    )
     shared = F.col("count")
     scored = counted.select(
         F.inline(F.array(*directions)), shared.alias("shared"), (shared / _either(shared)).alias("similarity")
@@ -154,11 +158,14 @@ def _add_hubs(rare_overlaps: DataFrame, hubs: DataFrame, k: int) -> DataFrame:
     are also good first guesses for each other.
     """
     totals = {"later": running_sum(F.lit(1)), **_tail_fingerprint()}
-    hubs, tail = materialize(accumulate(hubs, ["owner"], _commonest_first(), **totals)), ["member", *_FINGERPRINT]
+    hubs = materialize(accumulate(hubs, ["owner"], _commonest_first(), **totals))
+    tail = ["member", *_FINGERPRINT]
     magnitudes = (F.floor(2 * F.log2(count)) for count in (F.col("size"), F.col("later") + 1))
     smallest = top_k(hubs, tail, ["size", "owner"], k + 1, "place")
     offered = materialize(smallest.withColumn("shelf", F.xxhash64("member", *magnitudes)))
-    guesses = salted_join(_side(hubs, "b", tail), _side(offered, "a", tail), tail, spread_by=["b"], salts=FEW_SALTS)
+    guesses = salted_join(
+        _side(hubs, "b", tail), _side(offered, "a", tail), tail, spread_by=["b"], salts=FEW_SALTS
+    )
     first = materialize(_with_shared_hubs(rare_overlaps.union(_unscored_pairs(guesses)), hubs))
 
     # Equal tails are done with, so two of the same length differ in at least one member.
@@ -167,10 +174,13 @@ def _add_hubs(rare_overlaps: DataFrame, hubs: DataFrame, k: int) -> DataFrame:
     bars = _best_peers(first, k).where(F.col("rank") == k).select("owner", F.col("similarity").alias("bar"))
     asking = look_up(_side(hubs, "b", ["member"]), "b", bars, "left", spread_by="member")
     # A shelf holds a hub's offers of about one shape, so most of them are ruled out together.
-    shelves = offered.groupBy("member", "shelf").agg(F.min("size").alias("size_a"), F.max("later").alias("later_a"))
+    shelves = offered.groupBy("member", "shelf").agg(
+        F.min("size").alias("size_a"), F.max("later").alias("later_a")
+    )
     probes = look_up(asking, "member", shelves, spread_by="b").where(may_matter).drop("size_a", "later_a")
-    matches = tiled_join(_side(offered, "a", ["shelf"]), materialize(probes), "shelf", "a", "b").where(may_matter)
-    return first.union(_with_shared_hubs(_unscored_pairs(matches).join(first, ["a", "b"], "left_anti"), hubs))
+    matches = tiled_join(_side(offered, "a", ["shelf"]), materialize(probes), "shelf", "a", "b")
+    further = _unscored_pairs(matches.where(may_matter)).join(first, ["a", "b"], "left_anti")
+    return first.union(_with_shared_hubs(further, hubs))
 
 
 def _side(rows: DataFrame, name: str, key: list[str]) -> DataFrame:

@@ -87,7 +87,8 @@ def conform(rows: DataFrame, table: str, *, complete: bool = False) -> DataFrame
     columns, problems = [], []
     for name, declared in SCHEMAS[table].items():
         if name not in found:
-            problems += [f"column {name} is missing"] * (complete or name not in OPTIONAL_COLUMNS)
+            if complete or name not in OPTIONAL_COLUMNS:
+                problems.append(f"column {name} is missing")
         elif found[name] in (declared, *_NARROWER.get(declared, ())):
             columns.append(F.expr(f"CAST({name} AS {declared}) AS {name}"))
         elif declared == "bigint" and is_loose_number(found[name]):

@@ -118,11 +118,13 @@ class Table:
     def _write(self, rows: DataFrame, mode: str, merged_from: int | None = None) -> None:
         number, written = max(self._numbers(), default=0) + 1, Observation()
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        writer = typed.observe(written, F.count("*").alias("rows")).write.format(self._format.name)
-        writer.options(**self._format.write_options).partitionBy(self._partition_by).save(self._folder(number))
+        counted = typed.observe(written, F.count("*").alias("rows"))
+        writer = counted.write.format(self._format.name).options(**self._format.write_options)
+        writer.partitionBy(self._partition_by).save(self._folder(number))
+        marker = f"_{number}.{mode}.{merged_from}" if merged_from else f"_{number}.{mode}"
         # An addition without rows does not become a part.
         if mode == "replace" or merged_from or not self.exists() or written.get["rows"]:
-            files.create_file(self.spark, f"{self.path}/_{number}.{mode}" + f".{merged_from}" * bool(merged_from))
+            files.create_file(self.spark, f"{self.path}/{marker}")
 
     def _compact_if_due(self) -> None:
         writes = self._current_writes()

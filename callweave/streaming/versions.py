@@ -44,10 +44,14 @@ def stream_daily_versions(
             versions.withColumn("created_day", utc_date(F.col("created_utc")))
             .join(version_dates(listings), "transcriptid", "left")
             .groupBy("created_day")
-            .agg(F.min("transcriptid").alias("first_version"), *(measures[name].alias(name) for name in measures))
+            .agg(
+                F.min("transcriptid").alias("first_version"),
+                *(measures[name].alias(name) for name in measures),
+            )
         )
         additions.insert_absent(added)
-        touched = within_range_of(additions.read(), added, "created_day").join(added, "created_day", "left_semi")
+        in_range = within_range_of(additions.read(), added, "created_day")
+        touched = in_range.join(added, "created_day", "left_semi")
         days.upsert(touched.groupBy("created_day").agg(*(F.sum(name).alias(name) for name in measures)))
 
     follow(_published_versions(spark, source_dir), run.warehouse, "daily_version_additions", apply, every)
@@ -82,7 +86,8 @@ def stream_revision_sessions(
         calls = version_calls(near_ids(listings, versions, "transcriptid"))
         arrivals = materialize(versions.join(calls, "transcriptid"))
         history.insert_absent(arrivals)
-        touched, nearby = arrivals.select("keydevid").distinct(), near_ids(history.read(), arrivals, "keydevid")
+        nearby = near_ids(history.read(), arrivals, "keydevid")
+        touched = arrivals.select("keydevid").distinct()
         affected = look_up(nearby, "keydevid", touched, "left_semi", spread_by="transcriptid")
         sessions.upsert(revision_sessions(affected, gap_hours))
 

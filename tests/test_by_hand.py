@@ -134,7 +134,10 @@ IN_ONE_YEAR = {
     speakers.executive_linked_companies: [(ALDER, ALDER, 2), (BIRCH, ALDER, 2)],
 }
 IN_THE_SMALL_WORLD = {
-    source_quality.speaker_conflicts: [(KIM, 1, 3, 3, "Kim", "Executives"), (SAM, 2, 2, 2, "Sam", "Analysts")],
+    source_quality.speaker_conflicts: [
+        (KIM, 1, 3, 3, "Kim", "Executives"),
+        (SAM, 2, 2, 2, "Sam", "Analysts"),
+    ],
     source_quality.symbol_audit: [
         (ALDER, 3, "AD", "AAAA", 0),
         (BIRCH, 1, "BIR", None, 0),
@@ -177,5 +180,7 @@ def test_job_gives_the_rows_worked_out_by_hand(results, job):
 
 def test_tone_takes_word_lists_of_any_length_and_case(spark, year_dir):
     gloomy = ["SALES", *(f"unused{number}" for number in range(50_000))]
-    scored = tone.call_tone(spark, year_dir, positive_words=[], negative_words=gloomy).where("tone IS NOT NULL")
+    scored = tone.call_tone(
+        spark, year_dir, positive_words=[], negative_words=gloomy
+    ).where("tone IS NOT NULL")
     assert rows_of(scored, "keydevid", "positive", "negative") == [(100, 0, 1), (200, 0, 2)]

@@ -20,7 +20,11 @@ from tests.support import rows_of
         ("keyword_trends in --keywords debt strike", "keywords", ["debt", "strike"]),
         ("coverage_communities in --threshold 0.3", "threshold", Fraction(3, 10)),
         ("resume_transcript_load in --through 12", "through", 12),
-        ('ingest_upstream_sources in --table-names {"transcript":"raw.t"}', "table_names", {"transcript": "raw.t"}),
+        (
+            'ingest_upstream_sources in --table-names {"transcript":"raw.t"}',
+            "table_names",
+            {"transcript": "raw.t"},
+        ),
     ],
 )
 def test_options_get_the_type_of_their_parameter(arguments, name, value):

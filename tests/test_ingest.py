@@ -34,8 +34,17 @@ def loose_dir(tmp_path):
 @pytest.fixture
 def bad_tags(loose_dir):
     rows = [(float(company), tag and f"{tag}.0") for company, tag in TABLES["company_industry"]]
-    rows += [(2.0**53 - 1, str(2**63 - 1)), (1.5, "1"), (2.0**53, "1"), (float("nan"), None), (1.0, "x"), (1.0, str(2**63))]
-    pq.write_table(pa.table(list(zip(*rows)), names=["companyid", "subtypeid"]), f"{loose_dir}/vendor.tags.parquet")
+    rows += [
+        (2.0**53 - 1, str(2**63 - 1)),
+        (1.5, "1"),
+        (2.0**53, "1"),
+        (float("nan"), None),
+        (1.0, "x"),
+        (1.0, str(2**63)),
+    ]
+    pq.write_table(
+        pa.table(list(zip(*rows)), names=["companyid", "subtypeid"]), f"{loose_dir}/vendor.tags.parquet"
+    )
     return {"company_industry": "vendor.tags"}
 
 
@@ -54,9 +63,12 @@ def test_a_fraction_is_never_taken_for_an_id(spark):
         conform(frame(spark, "countryid double, country string", [(1.5, "a")]), "country_geo").collect()
 
 
-def test_landing_sets_bad_ids_aside_and_gives_sources_that_load(spark, loose_dir, bad_tags, world_dir, tmp_path):
+def test_landing_sets_bad_ids_aside_and_gives_sources_that_load(
+    spark, loose_dir, bad_tags, world_dir, tmp_path
+):
     landing = str(tmp_path / "landing")
-    totals = {row[:2]: row[2:] for row in rows_of(ingest_upstream_sources(spark, loose_dir, landing, table_names=bad_tags))}
+    report = ingest_upstream_sources(spark, loose_dir, landing, table_names=bad_tags)
+    totals = {row[:2]: row[2:] for row in rows_of(report)}
     assert totals["company_industry", "subtypeid"] == (10, 5, 1, str(18 + 2**63 - 1))
     assert totals["country_geo", "country"] == (2, 0, 0, "12")
     assert totals["transcript_detail", "mostimportantdateutc"] == (17, 0, 0, None)

@@ -154,7 +154,9 @@ def test_a_theme_of_the_rarest_terms_is_found_in_a_large_vocabulary(spark, tmp_p
 
 def test_all_companies_are_weighed_by_one_rule(spark, tmp_path):
     versions = {1: 1, 2: 9, 3: 100, 4: 400}
-    listings = [(n, n, company, None, None, None, None) for company, count in versions.items() for n in range(count)]
+    listings = [
+        (n, n, company, None, None, None, None) for company, count in versions.items() for n in range(count)
+    ]
     sources = Sources.at(spark, write_sources(tmp_path, {"transcript_detail": listings}))
     weights = dict(rows_of(_version_sectors(sources).groupBy("companyid").sum("weight")))
     assert weights == pytest.approx({1: 1, 2: 3, 3: 10, 4: 20})

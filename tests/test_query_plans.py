@@ -52,7 +52,9 @@ def test_text_is_shuffled_once(sources, plan_of):
 
 
 @pytest.mark.parametrize("broadcast_ids", [250_000, 200])
-def test_a_selection_narrows_both_large_tables_without_a_shuffle(spark, sample_dir, plan_of, monkeypatch, broadcast_ids):
+def test_a_selection_narrows_both_large_tables_without_a_shuffle(
+    spark, sample_dir, plan_of, monkeypatch, broadcast_ids
+):
     monkeypatch.setattr("callweave.operators.joins.MAX_BROADCAST_IDS", broadcast_ids)
     everything = Sources.at(spark, sample_dir)
     listings = everything["transcript_detail"].where("companyid % 40 = 1")
@@ -65,7 +67,11 @@ def test_a_selection_narrows_both_large_tables_without_a_shuffle(spark, sample_d
 
 @pytest.mark.parametrize(
     ("job", "options"),
-    [(retry_and_resume, {"checkpoint": 5}), (resume_transcript_load, {"through": 1}), (export_one_company, {"companyid": 1})],
+    [
+        (retry_and_resume, {"checkpoint": 5}),
+        (resume_transcript_load, {"through": 1}),
+        (export_one_company, {"companyid": 1}),
+    ],
 )
 def test_selective_jobs_rank_only_the_speaker_rows_they_need(spark, world_dir, monkeypatch, job, options):
     ranked = []

@@ -60,7 +60,9 @@ def test_database_tables_may_have_other_names_schemas_and_decimal_ids(spark, url
         statement = connection.createStatement()
         statement.execute("CREATE TABLE vendor.versions (transcriptid DECIMAL(25, 2))")
         statement.execute("INSERT INTO vendor.versions VALUES (1), (500), (9007199254740993)")
-    versions = Sources.at(spark, url, table_names={"transcript": "vendor.versions"}, connections=3)["transcript"]
+    versions = Sources.at(
+        spark, url, table_names={"transcript": "vendor.versions"}, connections=3
+    )["transcript"]
     assert versions.rdd.getNumPartitions() == 3
     assert rows_of(versions) == [(1,), (500,), (9007199254740993,)]
 

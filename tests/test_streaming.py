@@ -94,7 +94,9 @@ def test_a_late_version_joins_two_sessions(spark, tmp_path, warehouse):
     ("job", "step"), [(stream_daily_versions, "version_dates"), (stream_revision_sessions, "look_up")]
 )
 def test_a_batch_shuffles_only_rows_of_its_own_versions(spark, tmp_path, warehouse, monkeypatch, job, step):
-    listings = [(version, 100 * version, 1, "Alder", "Call", date(2020, 1, 1), None) for version in range(1, 6)]
+    listings = [
+        (version, 100 * version, 1, "Alder", "Call", date(2020, 1, 1), None) for version in range(1, 6)
+    ]
     add_file(tmp_path, "transcript_detail", 0, as_arrow("transcript_detail", listings))
     original, seen = getattr(versions, step), []
 

@@ -64,12 +64,20 @@ def test_small_and_empty_writes_never_rewrite_a_large_part(spark, table, monkeyp
 
 def test_merged_parts_keep_the_meaning_of_appends_and_upserts(spark, table, monkeypatch):
     monkeypatch.setattr("callweave.storage.table.MAX_PARTS", 4)
-    table.append(spark.range(-2_000, 3).selectExpr("id AS key", "if(id < 0, sha2(string(id), 256), 'old') AS value"))
+    table.append(
+        spark.range(-2_000, 3).selectExpr("id AS key", "if(id < 0, sha2(string(id), 256), 'old') AS value")
+    )
     table.append(frame(spark, SCHEMA, [(0, "beside"), (1, "overwritten")]).coalesce(1))
     table.upsert(frame(spark, SCHEMA, [(1, "new")]))
     table.append(frame(spark, SCHEMA, [(1, "later")]))
     assert len(table.folders()) == 2
-    assert rows_of(table.read().where("key >= 0")) == [(0, "beside"), (0, "old"), (1, "later"), (1, "new"), (2, "old")]
+    assert rows_of(table.read().where("key >= 0")) == [
+        (0, "beside"),
+        (0, "old"),
+        (1, "later"),
+        (1, "new"),
+        (2, "old"),
+    ]
 
 
 def test_repeated_full_upserts_do_not_pile_up(spark, table):

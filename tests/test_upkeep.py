@@ -75,8 +75,17 @@ def test_the_logged_late_deliveries_are_picked_up(spark, sample_dir, tmp_path, w
 def test_pruning_leaves_a_statement_to_the_call_that_has_no_successor_yet(spark, tmp_path, warehouse):
     listings = [listing(1, 100, ALDER), listing(1, 200, BIRCH), listing(4, 400, ALDER)]
     passages = [(11, 1, 1, KIM, "shared"), (41, 4, 1, KIM, "draft"), (42, 4, 2, KIM, "stays")]
-    revised = [listing(2, 100, ALDER), listing(2, 200, BIRCH), listing(3, None, BIRCH), listing(5, 400, ALDER)]
-    revisions = [(21, 2, 1, KIM, "revised"), (31, 3, 1, KIM, "makes its company fail"), (51, 5, 1, KIM, "final")]
+    revised = [
+        listing(2, 100, ALDER),
+        listing(2, 200, BIRCH),
+        listing(3, None, BIRCH),
+        listing(5, 400, ALDER),
+    ]
+    revisions = [
+        (21, 2, 1, KIM, "revised"),
+        (31, 3, 1, KIM, "makes its company fail"),
+        (51, 5, 1, KIM, "final"),
+    ]
     speakers = [(row[0], "Kim") for row in passages + revisions]
     build_full_graph(spark, sources(tmp_path / "before", listings, passages, speakers), warehouse.root)
     link_statements(spark, warehouse.root, warehouse.root)
@@ -84,7 +93,10 @@ def test_pruning_leaves_a_statement_to_the_call_that_has_no_successor_yet(spark,
     build_full_graph(spark, after, warehouse.root)
 
     for _ in range(2):
-        assert rows_of(prune_superseded_statements(spark, after, warehouse.root)) == [(11, 100, 21), (41, 400, 51)]
+        assert rows_of(prune_superseded_statements(spark, after, warehouse.root)) == [
+            (11, 100, 21),
+            (41, 400, 51),
+        ]
     graph = warehouse.graph() | warehouse.links()
     assert rows_of(graph["WAS_GIVEN_AT"]) == [(11, 200), (21, 100), (42, 400), (51, 400)]
     assert [key for key, *_ in rows_of(graph["Statement"])] == [11, 21, 42, 51]
@@ -95,8 +107,16 @@ def test_pruning_leaves_a_statement_to_the_call_that_has_no_successor_yet(spark,
 def test_merging_identities_moves_edges_records_the_ids_and_can_be_repeated(spark, tmp_path, warehouse):
     listings = [listing(1, 100, ALDER), listing(2, 100, ALDER), listing(3, 300, BIRCH)]
     # The lowest of Kim's ids, 5, speaks only in a superseded passage and so has no node.
-    passages = [(11, 1, 1, 5, "a"), (21, 2, 1, 6, "b"), (22, 2, 2, 7, "c"), (23, 2, 3, 8, "d"), (31, 3, 1, 7, "e")]
-    source_dir = sources(tmp_path, listings, passages, [(11, "kim"), (21, "Kim"), (22, " KIM"), (23, "Sam"), (31, "Kim K")])
+    passages = [
+        (11, 1, 1, 5, "a"),
+        (21, 2, 1, 6, "b"),
+        (22, 2, 2, 7, "c"),
+        (23, 2, 3, 8, "d"),
+        (31, 3, 1, 7, "e"),
+    ]
+    source_dir = sources(
+        tmp_path, listings, passages, [(11, "kim"), (21, "Kim"), (22, " KIM"), (23, "Sam"), (31, "Kim K")]
+    )
     merged = merge_participant_identities(spark, source_dir, warehouse.root).drop("description")
     assert rows_of(merged) == [
         ("PARTICIPATED_IN", 5, 100, None, 2),
@@ -104,15 +124,19 @@ def test_merging_identities_moves_edges_records_the_ids_and_can_be_repeated(spar
         ("PARTICIPATED_IN", 8, 100, None, 1),
         ("Participant", 5, 5, "Kim K", 2),
         ("Participant", 8, 8, "Sam", 1),
-        *(("SPOKEN_BY", statement, person, None, 1) for statement, person in ((21, 5), (22, 5), (23, 8), (31, 5))),
+        *(("SPOKEN_BY", *edge, None, 1) for edge in ((21, 5), (22, 5), (23, 8), (31, 5))),
     ]
-    assert rows_of(spark.read.parquet(warehouse.path("control/participant_merges")).drop("write")) == [(6, 5), (7, 5)]
+    assert rows_of(
+        spark.read.parquet(warehouse.path("control/participant_merges")).drop("write")
+    ) == [(6, 5), (7, 5)]
     again = merge_participant_identities(spark, source_dir, warehouse.root).drop("description")
     assert rows_of(again) == [(*row[:-1], 1) for row in rows_of(merged)]
 
 
 def test_a_study_holds_its_calls_with_all_around_them_and_leaves_the_graph_alone(spark, world_dir, warehouse):
-    study = extract_study_graph(spark, world_dir, warehouse.root, country="Norway", first_year=2014, last_year=2014)
+    study = extract_study_graph(
+        spark, world_dir, warehouse.root, country="Norway", first_year=2014, last_year=2014
+    )
     assert rows_of(study, "kind", "src", "dst", "cut_edges") == [
         ("ARRANGED", "2", "200", None),
         ("ARRANGED", "2", "250", None),
