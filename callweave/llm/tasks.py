@@ -6,6 +6,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from importlib import resources
 from importlib.resources.abc import Traversable
+from importlib.util import find_spec
 from itertools import pairwise
 from weakref import WeakSet
 
@@ -77,19 +78,25 @@ def append_columns(
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, also on those that join later."""
-    if spark.sparkContext in _contexts_with_library:
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for name, module in _modules(resources.files("callweave"), "callweave"):
-            archive.writestr(name, module.read_bytes())
-    path = f"{process_folder(spark)}/callweave-{uuid.uuid4().hex}.zip"
-    files.create_file(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(files.qualified(spark, path))
+    """Send this library to the executors, those that join later included, unless they have it."""
+    if spark.sparkContext not in _contexts_with_library and not _executors_have_library(spark):
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for name, module in _modules(resources.files("callweave"), "callweave"):
+                archive.writestr(name, module.read_bytes())
+        path = f"{process_folder(spark)}/callweave-{uuid.uuid4().hex}.zip"
+        files.create_file(spark, path, content.getvalue())
+        spark.sparkContext.addPyFile(files.qualified(spark, path))
     _contexts_with_library.add(spark.sparkContext)
 
 
+def _executors_have_library(spark: SparkSession) -> bool:
+    def answer(batches):
+        return batches if find_spec("callweave") else iter(())
+
+    return bool(spark.range(1, numPartitions=1).mapInArrow(answer, "id long").collect())
+
+
 def _map_batches(rows: DataFrame, convert: Callable, schema: StructType) -> DataFrame:
     ship_library(rows.sparkSession)
     types, names = to_arrow_schema(schema).types, schema.names
