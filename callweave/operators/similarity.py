@@ -87,13 +87,16 @@ def nearest_sets(sets: DataFrame, k: int) -> DataFrame:
     a similarity to beat, and a *hub*, a member with many holders, is then matched only where the
     sizes of the sets and what follows the hub in them leave that possible.
     """
-    members = Measured(
-        _with_size(_with_frequency(sets)), hubs=F.count_if(F.col("frequency") > MAX_RARE_HOLDERS)
-    )
-    rare = members.rows.where(F.col("frequency").between(2, MAX_RARE_HOLDERS))
-    counted = _match(rare, rare, "size").where(_a_precedes_b("size")).groupBy(*_PAIR).count()
-    if members.measures["hubs"]:
-        counted = _add_hubs(counted, members.rows.where(F.col("frequency") > MAX_RARE_HOLDERS), k)
+    holders = F.col("frequency")
+    is_hub = holders > MAX_RARE_HOLDERS
+    hub_share = F.try_divide(F.sum(F.when(is_hub, holders)), F.sum(holders))
+    members = Measured(_with_size(_with_frequency(sets)), hub_share=F.zeroifnull(hub_share))
+    # Hubs that would at most double the matches are not worth the extra steps.
+    set_aside = members.measures["hub_share"] > 0.5
+    matched = members.rows.where((holders > 1) & ~(is_hub & F.lit(set_aside)))
+    counted = _match(matched, matched, "size").where(_a_precedes_b("size")).groupBy(*_PAIR).count()
+    if set_aside:
+        counted = _add_hubs(counted, members.rows.where(is_hub), k)
     return _best_peers(counted, k)
 
 
