@@ -187,11 +187,11 @@ class _Shard:
             for row, item, score, words in self._retrieve(chunk):
                 passages[row, item].append(words)
                 scores[row, item] = max(scores[row, item], score * self._thresholds[item])
-        verdicts = ((row, item, self._verify(item, found)) for (row, item), found in passages.items())
+        findings = ((row, item, self._verify(item, found)) for (row, item), found in passages.items())
         return [
-            (row, {"item_id": self._ids[item], "bm25": scores[row, item], **verdict})
-            for row, item, verdict in verdicts
-            if verdict["kind"]
+            (row, {"item_id": self._ids[item], "bm25": scores[row, item], **finding})
+            for row, item, finding in findings
+            if finding["kind"]
         ]
 
     def _retrieve(self, chunk: Chunk) -> list[tuple]:

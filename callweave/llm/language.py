@@ -66,15 +66,16 @@ def identify_languages(
     the runner-up's bytes that it saves, and ``score``, from 0 to 1, grows with its lead over all
     others. ``language`` is the same, but ``und`` where the margin is below ``min_margin`` or within
     rounding. A null text, a text without a letter, and any text when there are no dictionaries, is
-    ``und`` in both columns, with margin and score zero. Rows are judged one by one, so repeated rows
+    ``und`` in both columns, with margin and score zero. Rows are scored one by one, so repeated rows
     stay; input columns with these four names are replaced.
     """
-    judge = docs.sparkSession.sparkContext.broadcast(_Judge(dict(sorted(dictionaries.items())), min_margin))
+    identifier = _Identifier(dict(sorted(dictionaries.items())), min_margin)
+    shared = docs.sparkSession.sparkContext.broadcast(identifier)
     schema = "language string, best_language string, margin double, score double"
-    return append_columns(docs, ["text"], lambda texts: judge.value.decide(texts), schema)
+    return append_columns(docs, ["text"], lambda texts: shared.value.decide(texts), schema)
 
 
-class _Judge:
+class _Identifier:
     def __init__(self, dictionaries: dict[str, bytes], min_margin: float):
         self._dictionaries, self._min_margin = dictionaries, min_margin
 
@@ -100,11 +101,11 @@ class _Judge:
             blocks = [_BLOCK_START + letters[start : start + _BLOCK_BYTES] + _BLOCK_END for start in starts]
             for column, compressor in enumerate(self._compressors):
                 sizes[row, column] += sum(len(compressor.compress(block)) for block in blocks)
-        smallest, judged = sizes.min(axis=1), sizes.any(axis=1)
+        smallest, has_letters = sizes.min(axis=1), sizes.any(axis=1)
         runner_up = np.partition(sizes, 1, axis=1)[:, 1] if sizes.shape[1] > 1 else np.inf
-        margins = judged * (1 - smallest / np.maximum(runner_up, 1))
-        scores = judged / np.exp(smallest[:, None] - sizes).sum(axis=1)
-        best = np.where(judged, sizes.argmin(axis=1), -1)
+        margins = has_letters * (1 - smallest / np.maximum(runner_up, 1))
+        scores = has_letters / np.exp(smallest[:, None] - sizes).sum(axis=1)
+        best = np.where(has_letters, sizes.argmin(axis=1), -1)
         clear = (margins >= self._min_margin) & (runner_up - smallest >= _MIN_LEAD_BYTES)
         return [names[np.where(clear, best, -1)], names[best], margins, scores]
 

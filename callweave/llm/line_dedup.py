@@ -34,13 +34,13 @@ def keep_bitmaps(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, *, keep_fi
     """
     lines = materialize(_hashed_lines(docs))
     repeated = materialize(_repeated_lines(lines, min_documents))
-    judged = salted_join(lines, repeated, _HASH, "left", spread_by=["doc_id"])
+    marked = salted_join(lines, repeated, _HASH, "left", spread_by=["doc_id"])
     dropped = F.col("earliest").isNotNull()
     if keep_first:
         dropped &= F.col("earliest") != F.struct("doc_id", "position")
     # The first line stands in for a document that loses none.
     per_document = (
-        judged.where(dropped | (F.col("position") == 0))
+        marked.where(dropped | (F.col("position") == 0))
         .groupBy("doc_id", "text_hash", "n_lines")
         .agg(F.sort_array(F.collect_set(F.when(dropped, F.col("position")))).alias("gaps"))
     )

@@ -2,7 +2,7 @@
 
 The content view sees what a text says: its characters, its words and their repetition. The metadata
 view sees only facts about the page: source, language, size, layout and compressed size. Each starts
-from the labelled sample. In every round both judge all other documents, and each is then trained on
+from the labelled sample. In every round both score all other documents, and each is then trained on
 examples that the other is confident about (Blum and Mitchell, "Combining Labeled and Unlabeled Data
 with Co-Training", 1998). Finally each view is calibrated on true labels it was not trained on, and the
 two calibrated opinions are weighed into one score.
@@ -162,9 +162,9 @@ class _Learner:
 def _pseudo_labels(
     described: DataFrame, models: dict[str, Linear], used: np.ndarray, per_class: int, confidence: float
 ) -> pa.Table:
-    """Judge all unused documents, and draw the ones that each ``teacher`` hands over, with a ``label``."""
+    """Score all unused documents, and draw the ones that each ``teacher`` hands over, with a ``label``."""
 
-    def judge(content: pa.Array, metadata: pa.Array, ids: pa.Array) -> list[np.ndarray]:
+    def vote(content: pa.Array, metadata: pa.Array, ids: pa.Array) -> list[np.ndarray]:
         margins = np.array(
             [models[view](_unpack(packed)) for view, packed in zip(VIEWS, (content, metadata))]
         )
@@ -174,7 +174,7 @@ def _pseudo_labels(
         return [ids, *votes]
 
     schema = f"doc_id {described.dtypes[0][1]}, " + ", ".join(f"{view} long" for view in VIEWS)
-    votes = append_columns(described.dropna(), [*VIEWS, "doc_id"], judge, schema)
+    votes = append_columns(described.dropna(), [*VIEWS, "doc_id"], vote, schema)
     confident = votes.unpivot("doc_id", list(VIEWS), "teacher", "vote").where(F.col("vote") != 0)
     # Drawing by lot, not by confidence, keeps one large group of copies from taking every place.
     lot = Window.partitionBy("teacher", "vote").orderBy(F.xxhash64("teacher", "doc_id"))

@@ -75,7 +75,7 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Append ``score`` (0 to 1), ``predicted`` (1 from 0.5 on), ``n_sentences`` and ``n_toxic_sentences``.
 
-    Every sentence of every text is judged, row by row and without a shuffle. A text without a letter,
+    Every sentence of every text is scored, row by row and without a shuffle. A text without a letter,
     null and empty included, scores zero. Repeated rows stay, and input columns with these names are
     replaced. The broadcast model has a fixed size of about ten megabytes.
     """

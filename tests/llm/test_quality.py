@@ -77,9 +77,8 @@ def test_one_example_of_each_class_is_enough_to_run(spark):
     assert all(0 <= score <= 1 for (score,) in scores)
 
 
-def test_held_out_documents_are_judged_right(spark, sample_dir):
-    judged = quality_scores(spark, sample_dir).where("held_out").join(
-        read_table(spark, sample_dir, "labels"), "doc_id"
-    )
-    outcomes = Counter(quality == keep for quality, keep in rows_of(judged, "quality", "keep"))
+def test_held_out_documents_are_classified_right(spark, sample_dir):
+    scored = quality_scores(spark, sample_dir).join(read_table(spark, sample_dir, "labels"), "doc_id")
+    pairs = rows_of(scored.where("held_out"), "quality", "keep")
+    outcomes = Counter(quality == keep for quality, keep in pairs)
     assert outcomes[True] > 0.97 * outcomes.total()
