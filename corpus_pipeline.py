@@ -19,7 +19,7 @@ from callweave.storage.scratch import materialize
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that the co-trained classifier rejects; it rejects null and wordless texts.
 
-    Without labels of both classes, all other documents stay. Repeated rows are judged alike.
+    Without labels of both classes, all other documents stay. Repeated rows are treated alike.
     """
     return drop_low_quality(docs, train_quality(docs, read_table(spark, sf_dir, "labels")))
 
