@@ -17,13 +17,13 @@ WITH edge_types (kind, src_label, dst_label) AS (
 ), kept (node) AS (
     FROM chosen_calls UNION FROM attached
     UNION SELECT target FROM edges SEMI JOIN attached USING (source) WHERE kind IN ('IN_COUNTRY', 'IN_INDUSTRY')
-), judged AS (
+), marked AS (
     SELECT *, source IN (FROM kept) AND target IN (FROM kept) AS is_kept FROM edges
 ), cuts AS (
     SELECT node, count(*) FILTER (NOT is_kept) AS cut_edges
-    FROM (SELECT unnest([source, target]) AS node, is_kept FROM judged) SEMI JOIN kept USING (node)
+    FROM (SELECT unnest([source, target]) AS node, is_kept FROM marked) SEMI JOIN kept USING (node)
     GROUP BY ALL
 )
 SELECT whole_graph.*, cut_edges FROM whole_graph JOIN cuts ON node = kind || ':' || src
 UNION ALL BY NAME
-SELECT kind, src, dst FROM judged WHERE is_kept
+SELECT kind, src, dst FROM marked WHERE is_kept
