@@ -13,7 +13,7 @@ from callweave.session import for_each
 from callweave.sources.jdbc import DEFAULT_CONNECTIONS
 from callweave.sources.schemas import SCHEMAS, UPSTREAM_SOURCES, column_types, conform, is_loose_number
 from callweave.sources.tables import Sources, read_raw, table_path
-from callweave.storage.scratch import Measured, materialize, scratch_path
+from callweave.storage.scratch import materialize, scratch_path
 
 
 def ingest_upstream_sources(
@@ -39,23 +39,26 @@ def ingest_upstream_sources(
 
     def open_upstream(table: str) -> DataFrame:
         rows = read_raw(spark, source_dir, table, table_names=table_names, connections=connections)
-        rows = rows.select(_typed(rows, table).columns)
+        declared_columns = _typed(rows, table).columns
+        rows = rows.select(declared_columns)
         # A database is asked only once, so that the landed and the rejected rows are of one moment.
         return materialize(rows) if source_dir.startswith("jdbc:") else rows
 
-    def screen(table: str) -> Measured:
-        rows = upstream[table]
-        refused = Measured(rows.withColumn("reason", _reason(rows, table)).dropna(subset=["reason"]))
-        if strict:
-            require_none(refused.rows, f"rows in {table}")
-        return refused
+    def refused(table: str) -> DataFrame:
+        return upstream[table].withColumn("reason", _reason(upstream[table], table)).dropna(subset=["reason"])
+
+    def screen(table: str) -> int:
+        count = refused(table).count()
+        if strict and count:
+            require_none(refused(table), f"rows in {table}")
+        return count
 
     def land(table: str) -> DataFrame:
         rows = upstream[table]
         _typed(rows.where(_reason(rows, table).isNull()), table).write.parquet(table_path(landing, table))
-        if rejected[table].count:
-            rejected[table].rows.write.parquet(table_path(f"{landing}/quarantine", table))
-        return _control_totals(Sources.at(spark, landing)[table], rejected[table].count)
+        if rejected[table]:
+            refused(table).write.parquet(table_path(f"{landing}/quarantine", table))
+        return _control_totals(Sources.at(spark, landing)[table], rejected[table])
 
     upstream = dict(zip(UPSTREAM_SOURCES, for_each(spark, open_upstream, UPSTREAM_SOURCES)))
     rejected = dict(zip(upstream, for_each(spark, screen, upstream)))

@@ -141,6 +141,8 @@ class Warehouse:
         """
         tables = {"company": self.company, "ecc": self.ecc}
         tables.update({name: self.staged(name) for name in STAGED_SCHEMAS})
+        if self.parsed_statements.exists():
+            tables["statements"] = self.parsed_statements
         for kind in KINDS:
             tables[f"node_{kind}" if kind in NODES else f"edge_{kind}"] = self.graph_table(kind)
         for name, table in tables.items():
