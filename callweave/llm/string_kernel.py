@@ -14,7 +14,7 @@ from functools import cache
 import numpy as np
 
 from callweave.llm.arrays import offsets, places_in_runs, ranges
-from callweave.llm.words import Chunk, all_characters, lower_case_table, mix
+from callweave.llm.words import CODE_POINTS, Chunk, all_characters, lower_case_table, mix
 
 ORDER = 5
 MAX_GAPS = 2
@@ -28,6 +28,8 @@ _PADDING = MAX_GAPS + 1
 _STRINGS_PER_STEP = 1_000
 _POSITIONS_PER_STEP = 1 << 13
 _STOP, _SPACE, _LINE_BREAK = 1, 2, 3
+# Digits and signs that are written in place of the letter they resemble.
+_LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 
 
 @dataclass(frozen=True)
@@ -68,11 +70,11 @@ class Sentences(Strings):
 
     @classmethod
     def split(cls, chunk: Chunk) -> "Sentences":
-        """Keep only lower-cased letters, close up letters that are spaced out, and cut into sentences.
+        """Keep only the ``_letters``, close up those that are spaced out, and cut them into sentences.
 
         A sentence ends at a line break, at a stop before white space, or after ``SENTENCE_WORDS`` words.
         """
-        folded, kinds = lower_case_table(digits=False).take(chunk.codes), _break_table().take(chunk.codes)
+        folded, kinds = _letters(chunk.codes), _break_table().take(chunk.codes)
         spaces = np.flatnonzero(kinds >= _SPACE)
         is_letter = folded != 0
         lengths = np.diff(np.cumsum(is_letter, dtype=np.int32)[spaces], prepend=0)
@@ -82,12 +84,12 @@ class Sentences(Strings):
         pieces = np.searchsorted(chunk.bounds, ends, side="right") - 1
         begins = np.ones(len(words), bool)
         begins[1:] = (lengths[1:] > 1) | (lengths[:-1] > 1) | (pieces[1:] != pieces[:-1])
-        lengths = np.add.reduceat(lengths, np.flatnonzero(begins))
+        letters, lengths = _unstretched(folded[is_letter], offsets(lengths)[:-1][begins])
         opens = places_in_runs(stretches[begins]) % SENTENCE_WORDS == 0
         closes = np.roll(opens, -1)
         slots = offsets(opens + lengths + 1 + closes * _PADDING)
         codes = np.full(slots[-1], ord(" "), np.uint32)
-        codes[ranges(slots[:-1] + opens, lengths)] = folded[is_letter]
+        codes[ranges(slots[:-1] + opens, lengths)] = letters
         codes[slots[1:][closes, None] - np.arange(1, _PADDING + 1)] = 0
         return cls(codes, slots[:-1][opens], chunk.rows[pieces[begins][opens]], slots[:-1] + opens)
 
@@ -96,6 +98,18 @@ class Sentences(Strings):
         """The same characters, divided at the space before each word."""
         return Strings(self.codes, self.word_starts - 1)
 
+    def evaluate_without_echoes(self, expansion: np.ndarray) -> np.ndarray:
+        """Like ``evaluate``, but a word with the same letters as the next one of its sentence adds nothing.
+
+        A word that only resembles an insult would otherwise add up to one by being said many times.
+        """
+        letters = np.where(self.codes > ord(" "), _slot_tables()[0].take(self.codes, mode="wrap"), 0)
+        spellings = np.add.reduceat(letters, self.word_starts)
+        first_words = np.searchsorted(self.word_starts, self.starts)
+        counted = spellings != np.roll(spellings, -1)
+        counted[first_words - 1] = True
+        return np.add.reduceat(self.words.evaluate(expansion) * counted, first_words)
+
 
 class Landmarks:
     """The Nyström approximation of the kernel: strings are projected onto the span of these few."""
@@ -134,6 +148,28 @@ class Landmarks:
         return np.bincount(self._buckets, shares, _BUCKETS + 1).astype(np.float32)
 
 
+def with_gaps(word: str, place: int, count: int = 1) -> str:
+    """Return ``word`` with characters inserted at ``place`` that match nothing and can only be skipped."""
+    return word[:place] + "\0" * count + word[place:]
+
+
+def _letters(codes: np.ndarray) -> np.ndarray:
+    """Each letter in lower case, and zero for all else. Beside a letter, a lookalike is read as one too."""
+    folded = lower_case_table(digits=False).take(codes)
+    resembled = _lookalike_table().take(codes)
+    signs = np.flatnonzero(resembled)
+    in_words = signs[(folded[signs - 1] | folded[signs + 1]) != 0]
+    folded[in_words] = resembled[in_words]
+    return folded
+
+
+def _unstretched(letters: np.ndarray, word_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The letters without those that repeat the one before in their word, and the new word lengths."""
+    kept = letters != np.roll(letters, 1)
+    kept[word_starts] = True
+    return letters[kept], np.add.reduceat(kept, word_starts, dtype=np.int32)
+
+
 def _subsequences(codes: np.ndarray, count: int) -> Iterator[tuple[np.ndarray, int]]:
     """For each way to place gaps: the buckets of the subsequences at the first positions, and the gaps.
 
@@ -169,6 +205,13 @@ def _break_table() -> np.ndarray:
     return table
 
 
+@cache
+def _lookalike_table() -> np.ndarray:
+    table = np.zeros(CODE_POINTS, np.uint8)
+    table[list(map(ord, _LOOKALIKES))] = list(map(ord, _LOOKALIKES.values()))
+    return table
+
+
 @cache
 def _slot_tables() -> np.ndarray:
     """What a character adds to the bucket number in each place of a subsequence."""

@@ -10,6 +10,7 @@ document's worst sentences into its score.
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callweave.llm.arrays import places_in_runs, runs
-from callweave.llm.string_kernel import Landmarks, Sentences, Strings
+from callweave.llm.string_kernel import MAX_GAPS, Landmarks, Sentences, Strings, with_gaps
 from callweave.llm.tasks import append_columns
 from callweave.llm.training import Linear, binary_labels, fit_logistic, fit_svm, labelled_sample, sigmoid
 from callweave.llm.words import chunks, mix, ngrams, word_hashes
@@ -32,8 +33,7 @@ _CUE_BITS = 22
 _STRONG_EVIDENCE = 0.5
 _CLEAN_SENTENCES_PER_PASS = 3_000
 _PASSES = 3
-_PENALTY_PER_WITNESS = 0.05
-_WITNESSES_PER_DISGUISE = 3
+_PENALTY_PER_WITNESS = 0.02
 
 
 @dataclass(frozen=True)
@@ -124,7 +124,7 @@ class _Pooled:
         self._worst = np.full((texts, _WORST_SENTENCES), -np.inf)
         rows, margins = np.empty(0, np.int64), np.empty(0)
         for part in parts:
-            found = part.evaluate(expansion) + bias
+            found = part.evaluate_without_echoes(expansion) + bias
             self.sentences += np.bincount(part.rows, minlength=texts)
             self.toxic += np.bincount(part.rows[found > 0], minlength=texts)
             worst = _top_per_row(part.rows, found, _WORST_SENTENCES)
@@ -180,10 +180,13 @@ def _witnesses(clean: list[Sentences], toxic: list[Sentences]) -> tuple[Counter,
 
 
 def _disguised(witnesses: dict[str, str]) -> Iterator[str]:
-    """Some witnesses again, with a character put into their telling word, so that gaps earn weight."""
-    for number, (sentence, cue) in enumerate(list(witnesses.items())[::_WITNESSES_PER_DISGUISE]):
-        at = 1 + number % max(len(cue) - 1, 1)
-        yield sentence.replace(cue, f"{cue[:at]}_{cue[at:]}")
+    """Each witness again, with gaps in its telling word, so that what survives an insertion earns weight."""
+    places = Random(0)
+    for number, (sentence, cue) in enumerate(witnesses.items()):
+        gapped = cue
+        for _ in range(1 + number % MAX_GAPS):
+            gapped = with_gaps(gapped, places.randint(1, max(len(gapped) - 1, 1)))
+        yield sentence.replace(cue, gapped)
 
 
 def _character_runs(part: Sentences) -> Iterator[tuple[int, np.ndarray]]:
@@ -198,13 +201,18 @@ def _surely_commoner(in_clean: np.ndarray, in_toxic: np.ndarray, toxic_share: fl
 
 
 def _landmark_words(cues: Counter, clean: list[Sentences], count: int) -> list[str]:
-    """The commonest telling words, and the clean words that are most easily mistaken for them."""
+    """The commonest telling words, gapped forms of them, and the clean words most easily mistaken for them.
+
+    The machine's weights lie in the span of the landmarks, so only gapped ones let it favour the
+    subsequences that survive an insertion.
+    """
     telling = [word for word, _ in cues.most_common(count // 2)]
     space = Landmarks(telling)
     uses = [word for word in telling for _ in range(cues[word])]
     likeness = space.expand(space.features(uses).mean(axis=0))
     confusable = _highest([part.words for part in clean], likeness, 8 * count)
-    return list(dict.fromkeys(telling + confusable))[:count]
+    gapped = [with_gaps(word, len(word) // 2, MAX_GAPS) for word in telling[: count // 4]]
+    return list(dict.fromkeys(telling + gapped + confusable))[:count]
 
 
 def _highest(parts: list[Strings], expansion: np.ndarray, count: int) -> list[str]:

@@ -68,8 +68,24 @@ def test_sentences_are_normalized():
     assert split.rows.tolist() == [0, 0, 0, 0, 2, 2]
 
 
+def test_stretched_letters_count_once_and_lookalikes_only_beside_a_letter():
+    (chunk,) = chunks(["Sooo o0ld 1337 $5 b-b-b@d d d d"])
+    assert Sentences.split(chunk).text(0) == "so old bad d"
+
+
+def test_a_word_said_over_and_over_counts_once_in_each_sentence():
+    space = Landmarks(["dimwit"])
+    expansion = space.expand(space.features(["dimwit"])[0])
+    (chunk,) = chunks(["dimwich. dimwich dimwich dimwich. dimwich or dimwich", "dimwich", "..."])
+    split = Sentences.split(chunk)
+    once, thrice, apart, _ = split.evaluate(expansion)
+    assert thrice > 2 * once > 0
+    assert split.evaluate_without_echoes(expansion) == pytest.approx([once, once, apart, once])
+
+
 @pytest.mark.parametrize(
-    "insult", [
+    "insult",
+    [
         "DIMWIT",
         "d i m w i t",
         "n.u.m.b.s.k.u.l.l",
@@ -77,6 +93,11 @@ def test_sentences_are_normalized():
         "numb skull",
         "blockheead",
         "nuxmbskuzll",
+        "nixtwzit",
+        "dimxzwit",
+        "niiiitwiiiittt",
+        "n1tw1t",
+        "bl0ckh3@d",
     ]
 )
 def test_gapped_and_padded_insults_are_recognized(model, insult):
