@@ -15,7 +15,7 @@ from callweave.llm.arrays import runs
 
 FAN_OUT = 4
 
-_VISITS_PER_STEP = 1 << 15
+_VISITS_PER_STEP = 1 << 13
 
 
 def gray_rank(fingerprints: np.ndarray) -> np.ndarray:
@@ -33,11 +33,12 @@ class GrayIndex:
         self.fingerprints = fingerprints[order]
         starts, sizes = runs(cells[order])
         self._cell_ends = np.repeat(starts + sizes, sizes)
-        self._patterns = _levels(np.bitwise_and, self.fingerprints)
+        patterns = _levels(np.bitwise_and, self.fingerprints)
         somewhere = _levels(np.bitwise_or, self.fingerprints)
-        shared = [~(always ^ ever) for always, ever in zip(self._patterns, somewhere)]
+        shared = [~(always ^ ever) for always, ever in zip(patterns, somewhere)]
         inherited = [np.repeat(above, FAN_OUT)[: len(own)] for own, above in zip(shared, shared[1:])]
-        self._masks = [own & ~above for own, above in zip(shared, inherited)] + shared[-1:]
+        masks = [own & ~above for own, above in zip(shared, inherited)] + shared[-1:]
+        self._patterns, self._masks = list(map(_by_parent, patterns)), list(map(_by_parent, masks))
         self.nodes_visited = 0
 
     def components(self, max_distance: int) -> np.ndarray:
@@ -51,32 +52,44 @@ class GrayIndex:
         adjacent = np.bitwise_count(self.fingerprints[searchers] ^ self.fingerprints[searchers + 1])
         close = searchers[adjacent <= max_distance]
         leaders = _merge(leaders, close, close + 1)
-        lowest, highest = _levels(np.minimum, leaders), _levels(np.maximum, leaders)
-        at_root = np.zeros_like(searchers)
-        pending = list(_steps(len(self._masks) - 1, searchers, at_root, at_root))
+        owners = _sole_leaders(leaders)
+        zeros = np.zeros_like(searchers)
+        pending = list(_steps(len(self._masks) - 1, searchers, zeros, zeros.astype(np.uint8)))
         while pending:
-            level, searchers, nodes, differences = pending.pop()
-            self.nodes_visited += len(nodes)
-            differing = self.fingerprints[searchers] ^ self._patterns[level][nodes]
-            differences = differences + np.bitwise_count(differing & self._masks[level][nodes])
-            own = leaders[searchers]
-            foreign = (lowest[level][nodes] != own) | (highest[level][nodes] != own)
-            alive = (differences <= max_distance) & foreign
+            level, *visits = pending.pop()
+            searchers, nodes, differences = self._close_children(level, *visits, max_distance)
+            foreign = np.flatnonzero(owners[level].take(nodes) != leaders.take(searchers))
+            searchers, nodes = searchers.take(foreign), nodes.take(foreign)
             if level:
-                pending += self._descend(level - 1, searchers[alive], nodes[alive], differences[alive])
-            elif alive.any():
-                leaders = _merge(leaders, searchers[alive], nodes[alive])
-                lowest, highest = _levels(np.minimum, leaders), _levels(np.maximum, leaders)
+                pending += _steps(level - 1, searchers, nodes, differences.take(foreign))
+            elif len(foreign):
+                leaders = _merge(leaders, searchers, nodes)
+                owners = _sole_leaders(leaders)
         return leaders
 
-    def _descend(self, level: int, searchers: np.ndarray, parents: np.ndarray, differences: np.ndarray):
-        """Visit the children that hold fingerprints of the searcher's cell which come after it."""
-        children = parents[:, None] * FAN_OUT + np.arange(FAN_OUT)
-        width = FAN_OUT**level
-        first, end = children * width, (children + 1) * width
-        wanted = (end > searchers[:, None] + 1) & (first < self._cell_ends[searchers][:, None])
-        visit = np.nonzero(wanted)[0]
-        return _steps(level, searchers[visit], children[wanted], differences[visit])
+    def _close_children(
+        self, level: int, searchers: np.ndarray, parents: np.ndarray, differences: np.ndarray, limit: int
+    ) -> tuple[np.ndarray, ...]:
+        """The children within the limit that hold fingerprints of the searcher's cell which come after it."""
+        differing = self._patterns[level].take(parents, axis=1) ^ self.fingerprints.take(searchers)
+        differences = differences + np.bitwise_count(differing & self._masks[level].take(parents, axis=1))
+        children, width = parents * FAN_OUT + np.arange(FAN_OUT)[:, None], FAN_OUT**level
+        first, last = (searchers + 1) // width, (self._cell_ends.take(searchers) - 1) // width
+        wanted = (children >= first) & (children <= last)
+        self.nodes_visited += np.count_nonzero(wanted)
+        close = np.flatnonzero(wanted & (differences <= limit))
+        return np.tile(searchers, FAN_OUT).take(close), children.take(close), differences.take(close)
+
+
+def _by_parent(nodes: np.ndarray) -> np.ndarray:
+    """The nodes of a level with one column per parent, so that siblings are tested in one step."""
+    return np.pad(nodes, (0, -len(nodes) % FAN_OUT)).reshape(-1, FAN_OUT).T.copy()
+
+
+def _sole_leaders(leaders: np.ndarray) -> list[np.ndarray]:
+    """For each node, the leader that all its fingerprints have, or -1 if they have several."""
+    extremes = zip(_levels(np.minimum, leaders), _levels(np.maximum, leaders))
+    return [np.where(lowest == highest, lowest, -1) for lowest, highest in extremes]
 
 
 def _levels(combine: np.ufunc, leaves: np.ndarray) -> list[np.ndarray]:
