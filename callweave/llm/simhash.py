@@ -1,18 +1,19 @@
 """Near-duplicate detection with SimHash fingerprints and a Gray-order hierarchical index.
 
 Equal fingerprints are collapsed first, so exact copies cost one row. The distinct ones are dealt
-into cells of bounded size such that any two within the distance meet in some cell. Each task indexes
-its cells (see ``gray_index``) and emits a spanning forest of the links, never all pairs.
+into cells by blocks of their bits, such that any two within the distance meet in some cell. A crowded
+cell is divided in the same way by the bits that still vary in it, until none is too large. Each task
+indexes its cells (see ``gray_index``) and emits a spanning forest of the links, never all pairs.
 """
 
 import re
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
 from itertools import combinations, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -20,12 +21,12 @@ from callweave.llm.arrays import runs
 from callweave.llm.gray_index import GrayIndex
 from callweave.llm.tasks import Batches, append_columns, map_batches
 from callweave.operators.connectivity import connected_components
-from callweave.operators.joins import bucket, every_bucket, look_up, salted_join, shuffle_tasks
+from callweave.operators.joins import look_up, salted_join, shuffle_tasks
 from callweave.storage.scratch import Measured, materialize
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
-SLICE_SIZE = 50_000
+CELL_SIZE = 30_000
 HASH_SEED = 42
 
 _BITS = 64
@@ -53,7 +54,7 @@ def near_duplicate_groups(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
-    slice_size: int = SLICE_SIZE,
+    cell_size: int = CELL_SIZE,
 ) -> DataFrame:
     """Return ``doc_id``, ``fingerprint`` and ``component_id`` for every row of ``docs``.
 
@@ -62,18 +63,18 @@ def near_duplicate_groups(
     if the whole group has null ids. Repeated rows stay repeated, and other columns are ignored.
     """
     hashed = materialize(fingerprints(docs.select("doc_id", "text"), shingle_words))
-    return group_fingerprints(hashed, max_distance, slice_size)
+    return group_fingerprints(hashed, max_distance, cell_size)
 
 
 def group_fingerprints(
-    hashed: DataFrame, max_distance: int = MAX_DISTANCE, slice_size: int = SLICE_SIZE
+    hashed: DataFrame, max_distance: int = MAX_DISTANCE, cell_size: int = CELL_SIZE
 ) -> DataFrame:
     """Do the work of ``near_duplicate_groups`` on stored ``doc_id`` and ``fingerprint`` columns.
 
-    ``slice_size`` bounds the work of one cell and does not change the result.
+    ``cell_size`` bounds the fingerprints that are indexed together and does not change the result.
     """
     distinct = materialize(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("lowest")))
-    cells = _cells(distinct.select("fingerprint"), max_distance, slice_size)
+    cells = _cells(distinct.select("fingerprint"), max_distance, cell_size)
     search = partial(_spanning_links, max_distance=max_distance)
     links = map_batches(cells.sortWithinPartitions("cell"), search, "src long, dst long")
     linked = connected_components(links).toDF("fingerprint", "component")
@@ -126,7 +127,12 @@ def _shingles(text: bytes, length: int) -> Iterator[Iterator[bytes]]:
         yield iter([b" ".join(words)])
 
 
-def _key_masks(max_distance: int) -> list[int]:
+def _masks(bit_sets: Iterable[int]) -> list[Column]:
+    signed = np.array(list(bit_sets), np.uint64).view(np.int64)
+    return [F.lit(mask).cast("long") for mask in signed.tolist()]
+
+
+def _key_masks(max_distance: int) -> list[Column]:
     """Masks such that two fingerprints within the distance are equal under at least one of them.
 
     The differences can spoil ``max_distance`` blocks of bits at most, which leaves the others whole.
@@ -134,31 +140,43 @@ def _key_masks(max_distance: int) -> list[int]:
     count = max_distance + _KEY_BLOCKS
     cuts = [_BITS * block // count for block in range(count + 1)]
     blocks = [(1 << end) - (1 << start) for start, end in pairwise(cuts)]
-    masks = [sum(chosen) for chosen in combinations(blocks, _KEY_BLOCKS)]
-    return np.array(masks, np.uint64).view(np.int64).tolist()
+    return _masks(map(sum, combinations(blocks, _KEY_BLOCKS)))
+
+
+def _cells(distinct: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
+    """Deal each ``fingerprint`` into a ``cell`` per key, partitioned by cell. Cells that collide merge."""
+    keys = (F.xxhash64(mask, F.col("fingerprint").bitwiseAND(mask)) for mask in _key_masks(max_distance))
+    keyed, settled = distinct.select(F.explode(F.array(*keys)).alias("cell"), "fingerprint"), []
+    # Beyond 2 ** max_distance fingerprints, every block gets a varying bit, so every part is smaller.
+    too_large = F.col("count") > max(cell_size, 2.0**max_distance)
+    while (crowded := Measured(keyed.groupBy("cell").count().where(too_large).select("cell"))).count:
+        small, large = (
+            salted_join(keyed, crowded.rows, ["cell"], how, spread_by=["fingerprint"])
+            for how in ("left_anti", "left_semi")
+        )
+        settled.append(small)
+        keyed = materialize(_divided(materialize(large), max_distance + 1))
+    if not settled:
+        return keyed.repartition("cell")
+    # Full cells are heavy in work and not in bytes, so adaptive execution must not merge them.
+    return reduce(DataFrame.unionByName, settled, keyed).repartition(shuffle_tasks(keyed), "cell")
 
 
-def _cells(distinct: DataFrame, max_distance: int, slice_size: int) -> DataFrame:
-    """Deal each ``fingerprint`` into a ``cell`` per key, partitioned by cell. Colliding cells merely merge.
+def _divided(members: DataFrame, blocks: int) -> DataFrame:
+    """Deal the bits that vary within each cell into ``blocks``, and make a cell of each value of a block."""
+    varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
+    every_bit = F.array(*_masks(1 << place for place in range(_BITS)))
+    bits = F.filter(every_bit, lambda bit: bit.bitwiseAND(F.col("varying")) != 0)
 
-    A crowded key is cut into slices, and each pair of slices becomes a cell of its own.
-    """
-    masks = (F.lit(mask).cast("long") for mask in _key_masks(max_distance))
-    keys = F.array(*(F.xxhash64(mask, F.col("fingerprint").bitwiseAND(mask)) for mask in masks))
-    keyed = distinct.select(F.explode(keys).alias("cell"), "fingerprint")
-    sizes = keyed.groupBy("cell").agg(F.ceil(F.count("*") / slice_size).alias("slices"))
-    crowded = Measured(sizes.where(F.col("slices") > 2))
-    if not crowded.count:
-        return keyed.repartition("cell")
-    slices = F.coalesce("slices", F.lit(1))
-    paired = salted_join(keyed, crowded.rows, ["cell"], "left", spread_by=["fingerprint"]).select(
-        "*", bucket(["fingerprint"], slices).alias("own"), every_bucket(slices).alias("other")
-    )
-    # A slice meets itself in each of its pairs, so it needs no cell alone.
-    needed = paired.where(F.col("slices").isNull() | (F.col("own") != F.col("other")))
-    cell = F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other"))
-    # Such cells are heavy in work and not in bytes, so adaptive execution must not merge them.
-    return needed.select(cell.alias("cell"), "fingerprint").repartition(shuffle_tasks(keyed), "cell")
+    def mask_of(block: Column) -> Column:
+        dealt = F.filter(bits, lambda _, place: place % blocks == block)
+        return F.aggregate(dealt, F.lit(0).cast("long"), lambda mask, bit: mask.bitwiseOR(bit))
+
+    masks = F.transform(F.sequence(F.lit(0), F.lit(blocks - 1)), mask_of)
+    layouts = members.groupBy("cell").agg(varying.alias("varying")).select("cell", masks.alias("masks"))
+    masked = look_up(members, "cell", layouts, spread_by="fingerprint").withColumn("mask", F.explode("masks"))
+    part = F.xxhash64("cell", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    return masked.select(part.alias("cell"), "fingerprint")
 
 
 def _spanning_links(batches: Batches, max_distance: int) -> Iterator[list[np.ndarray]]:

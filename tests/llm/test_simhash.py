@@ -4,11 +4,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from callweave.llm.gray_index import GrayIndex, gray_rank
 from callweave.llm.queries import read_table, simhash_components
-from callweave.llm.simhash import drop_near_duplicates, group_fingerprints, near_duplicate_groups
+from callweave.llm.simhash import _cells, drop_near_duplicates, group_fingerprints, near_duplicate_groups
 from tests.llm.support import documents, prose, with_clashes
 from tests.support import frame, in_order, rows_of
 
@@ -65,15 +66,35 @@ def test_the_index_visits_far_fewer_nodes_than_there_are_pairs(varying_bits):
     assert index.nodes_visited < len(prints) ** 2 / 2 / 4
 
 
-@pytest.mark.parametrize("slice_size", [50_000, 7])
-def test_groups_are_exact_even_if_keys_are_crowded(spark, as_if_large, slice_size):
+@pytest.mark.parametrize("cell_size", [50_000, 7])
+def test_groups_are_exact_even_if_keys_are_crowded(spark, as_if_large, cell_size):
     prints = random_walks(3, 400) + [random.Random(number).getrandbits(24) for number in range(200)]
     signed = np.array(prints, np.uint64).view(np.int64).tolist()
     hashed = frame(spark, "doc_id bigint, fingerprint bigint", enumerate(signed))
-    found = rows_of(group_fingerprints(hashed, 4, slice_size), "doc_id", "component_id")
+    found = rows_of(group_fingerprints(hashed, 4, cell_size), "doc_id", "component_id")
     assert found == list(enumerate(plain_components(prints)))
 
 
+@pytest.mark.parametrize("max_distance", [1, 4])
+def test_no_link_is_lost_when_a_cell_is_divided_several_times(spark, max_distance):
+    rng = random.Random(max_distance)
+    bits = [*range(20), *range(58, 64)] if max_distance > 1 else range(50, 64)
+    prints = [sum(rng.getrandbits(1) << bit for bit in bits) for _ in range(2_000)]
+    signed = np.array(prints, np.uint64).view(np.int64).tolist()
+    hashed = frame(spark, "doc_id bigint, fingerprint bigint", enumerate(signed))
+    expected = plain_components(prints, max_distance)
+    assert 100 < len(set(expected)) < 1_900
+    found = rows_of(group_fingerprints(hashed, max_distance, 12), "doc_id", "component_id")
+    assert found == list(enumerate(expected))
+
+
+def test_a_key_that_fills_a_hundred_cells_costs_only_a_few_more_rows_per_fingerprint(spark):
+    distinct = spark.range(30_000).select(F.shiftrightunsigned(F.xxhash64("id"), 22).alias("fingerprint"))
+    sizes = _cells(distinct, 4, 300).groupBy("cell").count()
+    rows, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    assert rows <= 20 * 30_000 and largest <= 300
+
+
 def test_odd_rows(spark):
     long_text = prose(1, 150_000)
     texts = [
