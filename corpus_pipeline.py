@@ -25,12 +25,13 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten documents share, and bring ``n_chars`` up to date.
+    """Keep only the first occurrence of each line that ten documents share, and update ``n_chars``.
 
-    Every row stays, even if its text becomes empty. A null text stays null and keeps its ``n_chars``.
+    The lines of a much-copied text thus stay in the copy with the lowest id. Every row stays, even if its
+    text becomes empty. A null text stays null and keeps its ``n_chars``.
     """
     others = F.struct("*").withField("text", F.lit(""))
-    cleaned = drop_repeated_lines(docs.select("doc_id", "text", others.alias("row")))
+    cleaned = drop_repeated_lines(docs.select("doc_id", "text", others.alias("row")), keep_first=True)
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.coalesce(F.length("text"), "row.n_chars"))

@@ -57,6 +57,14 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, corpus_dir):
     assert rows_of(corpus_pipeline.run(spark, corpus_dir)) == rows_of(results[4])
 
 
+def test_a_text_with_many_copies_survives_both_deduplications_once(spark, corpus_dir):
+    copied = f"{text_of(70)}\n{text_of(71)}"
+    docs = frame(spark, COLUMNS, [(number, copied, None, "web", len(copied)) for number in range(5, 20)])
+    for stage in (corpus_pipeline.remove_repeated_lines, corpus_pipeline.remove_near_duplicates):
+        docs = materialize(stage(spark, docs, corpus_dir))
+    assert rows_of(docs.where("n_chars > 0"), "doc_id", "text") == [(5, copied)]
+
+
 def test_every_stage_accepts_an_empty_table(spark, corpus_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, frame(spark, COLUMNS, []), corpus_dir).count() == 0
