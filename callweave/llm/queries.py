@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callweave.llm.bpe import round_trip_documents, tokenizer_file
+from callweave.llm.conversation_repair import repair_conversations
 from callweave.llm.decontamination import find_leaks, split_items
+from callweave.llm.embedding_dedup import MIN_COSINE, embedding_groups
 from callweave.llm.inner_product import quantize, top_inner_products
 from callweave.llm.language import identify_languages, train_dictionaries
 from callweave.llm.line_dedup import drop_repeated_lines
 from callweave.llm.quality import score_quality, train_quality
 from callweave.llm.simhash import near_duplicate_groups
+from callweave.llm.spelling import count_words, group_spellings, word_occurrences
 from callweave.llm.toxicity import score_toxicity, train_toxicity
 from callweave.llm.training import held_out
 from callweave.llm.warc import read_archives, write_archives
@@ -124,5 +127,20 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def repaired_conversations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repair the structure of every conversation, and return its faults, its edits and its new turns."""
+    return repair_conversations(read_table(spark, source_dir, "conversations"))
+
+
+def spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give every recurring word of the documents its commoner spelling, if it has one."""
+    return group_spellings(count_words(word_occurrences(_texts(spark, source_dir))))
+
+
+def embedding_components(spark: SparkSession, source_dir: str, min_cosine: float = MIN_COSINE) -> DataFrame:
+    """Give every embedding its number of near duplicates and its group, of which the lowest id is kept."""
+    return embedding_groups(read_table(spark, source_dir, "embeddings"), min_cosine)
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_documents(spark, folder).select("doc_id", "text")
