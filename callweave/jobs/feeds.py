@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from callweave.functions.conditions import first_that_applies
 from callweave.loaders.feeds import admit_calls, admit_statements
-from callweave.loaders.graph import merge_edges, merge_nodes
+from callweave.loaders.graph import merge_edges
 from callweave.loaders.masters import call_master, company_master, highest_id, insert_new
 from callweave.loaders.run import Run
 from callweave.loaders.transcripts import ensure_transcript_graph
@@ -81,7 +81,7 @@ def upload_statement_feed(
     nodes = warehouse.graph_table("Statement")
     delivered = as_statement_nodes(keep_first(lines, [COMPONENT], [F.desc("line_no")]))
     compared = materialize(_with_outcome(delivered, nodes.lookup(lines)))
-    merge_nodes(warehouse, {"Statement": compared.where(F.col("outcome") != "unchanged")})
+    nodes.upsert(compared.where(F.col("outcome") != "unchanged"))
     merge_edges(warehouse, {"WAS_GIVEN_AT": lines.select(COMPONENT, "keydevid").toDF("src", "dst")})
 
     edges = warehouse.graph_table("WAS_GIVEN_AT").read()

@@ -11,7 +11,6 @@ from callweave.errors import ConstraintError
 from callweave.functions.conditions import total
 from callweave.loaders.masters import call_master, company_master
 from callweave.loaders.run import Run
-from callweave.operators.joins import other_rows
 from callweave.operators.keys import repeated_keys, require_unique
 from callweave.operators.stacking import stack
 from callweave.plans.graph import (
@@ -26,29 +25,37 @@ from callweave.plans.graph import (
     node_keys,
 )
 from callweave.session import for_each
+from callweave.storage.table import Table
 from callweave.storage.warehouse import Warehouse
 
 
 def merge_nodes(warehouse: Warehouse, nodes: Graph) -> None:
-    """Upsert nodes, given once per key. All properties are set, so a null clears the old value."""
-    for_each(warehouse.spark, lambda label: warehouse.graph_table(label).upsert(nodes[label]), nodes)
+    """Upsert nodes, given once per key. All properties are set, so a null clears the old value.
 
+    Only the nodes that are new or differ are written, so a repeated load adds nothing for readers to merge.
+    """
 
-def refresh_nodes(warehouse: Warehouse, nodes: Graph) -> None:
-    """Merge only the nodes that are new or differ; for narrow nodes, comparing is cheaper than writing."""
-
-    def changed(label: str) -> DataFrame:
+    def merge(label: str) -> None:
         table = warehouse.graph_table(label)
-        return other_rows(nodes[label], table.read(), table.schema.names) if table.exists() else nodes[label]
+        table.upsert(changed_nodes(table, nodes[label]))
+
+    for_each(warehouse.spark, merge, nodes)
+
 
-    merge_nodes(warehouse, {label: changed(label) for label in nodes})
+def changed_nodes(table: Table, nodes: DataFrame) -> DataFrame:
+    """Return those ``nodes`` that the table lacks or holds with other properties."""
+    if not table.exists():
+        return nodes
+    node = F.struct(*table.schema.names)
+    stored = table.candidates(nodes.select(table.key)).select(*table.key, node.alias("stored"))
+    return nodes.join(stored, table.key, "left").where(~node.eqNullSafe(F.col("stored"))).drop("stored")
 
 
 def merge_edges(warehouse: Warehouse, edges: Graph) -> None:
     """Add the edges that are new and run between stored nodes."""
 
     def merge(kind: str) -> None:
-        connected = _between_stored_nodes(warehouse, kind, edges[kind].distinct())
+        connected = between_stored_nodes(warehouse, kind, edges[kind].distinct())
         warehouse.graph_table(kind).insert_absent(connected)
 
     for_each(warehouse.spark, merge, edges)
@@ -57,8 +64,8 @@ def merge_edges(warehouse: Warehouse, edges: Graph) -> None:
 def create_nodes(warehouse: Warehouse, label: str, nodes: DataFrame) -> None:
     """Append nodes, or write nothing and raise if that would repeat a key."""
     table = warehouse.graph_table(label)
-    keys = table.read().select(table.key).union(nodes.select(table.key))
-    require_unique(keys, table.key, f"{label} nodes")
+    keys = nodes.select(table.key)
+    require_unique(table.lookup(keys).select(table.key).union(keys), table.key, f"{label} nodes")
     table.append(nodes)
 
 
@@ -66,7 +73,7 @@ def create_edges(warehouse: Warehouse, edges: Graph) -> None:
     """Append the edges that run between stored nodes, even where that makes parallel edges."""
 
     def create(kind: str) -> None:
-        warehouse.graph_table(kind).append(_between_stored_nodes(warehouse, kind, edges[kind]))
+        warehouse.graph_table(kind).append(between_stored_nodes(warehouse, kind, edges[kind]))
 
     for_each(warehouse.spark, create, edges)
 
@@ -74,7 +81,7 @@ def create_edges(warehouse: Warehouse, edges: Graph) -> None:
 def store_master_graph(run: Run) -> None:
     """Merge the stored masters into the graph, nodes before edges."""
     companies, calls = company_master(run), call_master(run)
-    refresh_nodes(run.warehouse, master_nodes(companies, calls))
+    merge_nodes(run.warehouse, master_nodes(companies, calls))
     merge_edges(run.warehouse, master_edges(companies, calls))
 
 
@@ -112,5 +119,11 @@ def verify_graph(graph: Graph) -> None:
         raise ConstraintError(f"the graph breaks these rules: {dict(broken)}")
 
 
-def _between_stored_nodes(warehouse: Warehouse, kind: str, edges: DataFrame) -> DataFrame:
-    return between(edges, *(warehouse.graph_table(label).read() for label in ends_of(kind).values()))
+def between_stored_nodes(warehouse: Warehouse, kind: str, edges: DataFrame) -> DataFrame:
+    """Keep the edges of which both ends are stored. Only about the keys that they name are shuffled."""
+
+    def named_nodes(side: str) -> DataFrame:
+        table = warehouse.graph_table(ends_of(kind)[side])
+        return table.candidates(edges.select(side).toDF(*table.key))
+
+    return between(edges, *for_each(warehouse.spark, named_nodes, ["src", "dst"]))

@@ -8,7 +8,7 @@ their passages and speaker rows may arrive after them.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callweave.loaders.graph import merge_edges, merge_nodes, refresh_nodes
+from callweave.loaders.graph import merge_edges, merge_nodes
 from callweave.loaders.run import Run
 from callweave.loaders.transcripts import master_listings, withhold_failures
 from callweave.operators.joins import look_up, matching_rows, other_rows, salted_join
@@ -55,7 +55,7 @@ def load_increment(run: Run, attempt: int = 1) -> Transcripts:
     appearances.upsert(of_loaded_companies(speakers))
     known = of_loaded_companies(appearances.read().where(F.isnotnull(PERSON)))
     decisive = keep_first(known, [PERSON], [F.desc("companyid"), *STATEMENT_ORDER])
-    refresh_nodes(warehouse, {"Participant": as_participant_nodes(decisive)})
+    merge_nodes(warehouse, {"Participant": as_participant_nodes(decisive)})
     merge_nodes(warehouse, {"Statement": statement_nodes(accepted, accepted.passages)})
     merge_edges(warehouse, transcript_edges(accepted))
     loaded.upsert(of_loaded_companies(due))

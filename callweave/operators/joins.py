@@ -17,22 +17,25 @@ MAX_BROADCAST_IDS = 250_000
 _BITS_PER_COARSENING = 4
 
 
-def matching_rows(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Return the rows whose key occurs in ``others``; null matches null."""
-    return rows.join(_prefixed(others, key), _same_key(key), "left_semi")
+def matching_rows(rows: DataFrame, others: DataFrame, key: Sequence[str], nulls: bool = True) -> DataFrame:
+    """Return the rows whose key occurs in ``others``.
+
+    With ``nulls``, null matches null. Without, Spark can join bucketed files as they lie.
+    """
+    return rows.join(_prefixed(others, key), _same_key(key, nulls), "left_semi")
 
 
 def other_rows(
-    rows: DataFrame, others: DataFrame, key: Sequence[str], *, higher: str | None = None
+    rows: DataFrame, others: DataFrame, key: Sequence[str], nulls: bool = True, *, higher: str | None = None
 ) -> DataFrame:
-    """Return the rows whose key does not occur in ``others``; null matches null.
+    """Return the rows that ``matching_rows`` leaves out.
 
     With ``higher``, only those ``others`` count that exceed the row in that column.
     """
     if higher is None:
-        return rows.join(_prefixed(others, key), _same_key(key), "left_anti")
+        return rows.join(_prefixed(others, key), _same_key(key, nulls), "left_anti")
     exceeded = F.col(higher) < F.col(f"_other_{higher}")
-    return rows.join(_prefixed(others, [*key, higher]), [*_same_key(key), exceeded], "left_anti")
+    return rows.join(_prefixed(others, [*key, higher]), [*_same_key(key, nulls), exceeded], "left_anti")
 
 
 def within_range_of(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
@@ -142,5 +145,6 @@ def _prefixed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select(*(F.col(name).alias(f"_other_{name}") for name in columns))
 
 
-def _same_key(key: Sequence[str]) -> list[Column]:
-    return [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key]
+def _same_key(key: Sequence[str], nulls: bool) -> list[Column]:
+    pairs = [(F.col(name), F.col(f"_other_{name}")) for name in key]
+    return [own.eqNullSafe(other) if nulls else own == other for own, other in pairs]

@@ -1,5 +1,6 @@
 """Folder operations through Hadoop, so that they work on every file system Spark can read."""
 
+from collections.abc import Iterable
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -31,6 +32,12 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(located).getLength()
 
 
+def fit_a_broadcast(spark: SparkSession, folders: Iterable[str]) -> bool:
+    """Tell whether the folders are so small that Spark would broadcast their rows for a join."""
+    size = sum(size_in_bytes(spark, folder) for folder in folders)
+    return size <= spark._jconf.autoBroadcastJoinThreshold()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """Return a path with its scheme and authority, so that it means the same on every machine."""
     file_system, located = locate(spark, path)
@@ -48,3 +55,12 @@ def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
     file_system, located = locate(spark, path)
     with closing(file_system.create(located, False)) as file:
         file.write(content)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Return the content of a small file; it is empty if there is no such file."""
+    file_system, located = locate(spark, path)
+    if not file_system.exists(located):
+        return ""
+    with closing(file_system.open(located)) as file:
+        return bytes(file.readAllBytes()).decode()

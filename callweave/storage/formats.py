@@ -1,7 +1,13 @@
 """File formats, each with the options under which any text survives being written and read."""
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field
+from typing import ClassVar
+
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
@@ -11,6 +17,24 @@ class FileFormat:
     name: str
     write_options: dict = field(default_factory=dict)
     read_options: dict = field(default_factory=dict)
+    has_null_keys: ClassVar[bool] = True
+
+    def save(self, rows: DataFrame, folder: str, beside: Sequence[str], partition_by: Sequence[str]) -> int:
+        """Write a new ``folder`` that can be read along with those ``beside`` it; return its row count."""
+        writer, written = self.writer(rows)
+        writer.partitionBy(list(partition_by)).save(folder)
+        return written.get["rows"]
+
+    def load(self, spark: SparkSession, schema: StructType, base: str, folders: Sequence[str]) -> DataFrame:
+        """Open at least the given ``folders``, as partitions of the folder ``base``."""
+        reader = spark.read.format(self.name).options(**self.read_options)
+        return reader.schema(schema).option("basePath", base).load(list(folders))
+
+    def writer(self, rows: DataFrame) -> tuple[DataFrameWriter, Observation]:
+        """Return a writer with this format's options, and the observer that will count its ``rows``."""
+        written = Observation()
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        return counted.write.format(self.name).options(**self.write_options), written
 
 
 PARQUET = FileFormat("parquet")

@@ -8,14 +8,15 @@ So every write goes to a new sub-folder, ``write=<n>``, and counts only once the
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from callweave.operators.joins import matching_rows, other_rows, within_range_of
+from callweave.operators.bloom import reduced_to
+from callweave.operators.joins import matching_rows, other_rows
 from callweave.storage import files
 from callweave.storage.formats import PARQUET, FileFormat
 from callweave.storage.scratch import materialize
@@ -24,8 +25,10 @@ from callweave.storage.scratch import materialize
 # All is rewritten only once upserts have made the table this many times the size of its largest part.
 MAX_PARTS = 64
 MAX_GROWTH = 3
+# A deletion rewrites single files and lists them as retired. Beyond this many it rewrites the table.
+MAX_RETIRED_FILES = 10_000
 
-_WRITE = "write"
+_WRITE, _FILE, _RETIRED = "write", "_file", "_retired"
 _FOLDER = re.compile(rf"{_WRITE}=(\d+)")
 _MARKER = re.compile(r"_(\d+)\.(replace|append|upsert)(?:\.(\d+))?")
 
@@ -51,7 +54,7 @@ class Table:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key or self.schema.names)
-        self._format = file_format
+        self._format, self._nulls = file_format, file_format.has_null_keys
         self._partition_by = list(partition_by)
 
     def exists(self) -> bool:
@@ -64,11 +67,7 @@ class Table:
         if not writes:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
             return self.spark.range(1).select(*nulls).limit(0)
-        rows = self._scan(writes)
-        upserts = [write for write in writes[1:] if write.mode == "upsert"]
-        if upserts:
-            rows = other_rows(rows, self._scan(upserts), self.key, higher=_WRITE)
-        return rows.select(self.schema.names)
+        return self._latest(self._scan(writes), writes).select(self.schema.names)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
@@ -96,11 +95,33 @@ class Table:
         return other_rows(rows, self.lookup(rows), self.key)
 
     def lookup(self, rows: DataFrame) -> DataFrame:
-        """Return the stored rows that share a key with ``rows``.
+        """Return the stored rows that share a key with ``rows``."""
+        keys = rows.select(self.key)
+        return matching_rows(self.candidates(keys), keys, self.key, self._nulls)
 
-        When ``rows`` is a small increment, Spark broadcasts it and the table is not shuffled.
+    def candidates(self, values: DataFrame) -> DataFrame:
+        """Return at least the rows that equal one of ``values`` in its columns, few enough to be joined."""
+        rows = self.read()
+        return rows if files.fit_a_broadcast(self.spark, self.folders()) else reduced_to(rows, values)
+
+    def delete(self, rows: DataFrame) -> None:
+        """Remove the stored rows that share a key with ``rows``, rewriting only the files that hold one.
+
+        If the table has taken upserts, its keys must be unique.
         """
-        return matching_rows(within_range_of(self.read(), rows, self.key[0]), rows, self.key)
+        if not (writes := self._current_writes()):
+            return
+        keys, stored = materialize(rows.select(self.key)), self._scan(writes)
+        holders = matching_rows(reduced_to(stored, keys), keys, self.key, self._nulls).select(_FILE, _WRITE)
+        touched = dict(holders.distinct().limit(MAX_RETIRED_FILES + 1).collect())
+        if len(touched) + len(self._retired(writes)) > MAX_RETIRED_FILES:
+            self.replace(other_rows(self.read(), keys, self.key, self._nulls))
+        elif touched:
+            current = self._latest(stored.where(_among(touched)), writes)
+            # Rows that have displaced older ones must go on doing so.
+            mode = "upsert" if any((n, "upsert") in writes[1:] for n in touched.values()) else "append"
+            self._write(other_rows(current, keys, self.key, self._nulls), mode, retiring=list(touched))
+            self._compact_if_due()
 
     def compact(self) -> None:
         """Rewrite the table into a single folder, which other tools can read directly."""
@@ -115,15 +136,17 @@ class Table:
         current = set(self.folders())
         return [path for path in map(self._folder, self._numbers()) if path not in current]
 
-    def _write(self, rows: DataFrame, mode: str, merged_from: int | None = None) -> None:
-        number, written = max(self._numbers(), default=0) + 1, Observation()
+    def _write(self, rows: DataFrame, mode: str, merged_from: int = 0, retiring: Sequence[str] = ()) -> None:
+        number = max(self._numbers(), default=0) + 1
+        earlier = [] if mode == "replace" else self._current_writes()
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        counted = typed.observe(written, F.count("*").alias("rows"))
-        writer = counted.write.format(self._format.name).options(**self._format.write_options)
-        writer.partitionBy(self._partition_by).save(self._folder(number))
+        beside = [self._folder(write.number) for write in earlier]
+        count = self._format.save(typed, self._folder(number), beside, self._partition_by)
+        if retired := [*self._retired(earlier), *retiring]:
+            files.create_file(self.spark, f"{self._folder(number)}/{_RETIRED}", "\n".join(retired).encode())
         marker = f"_{number}.{mode}.{merged_from}" if merged_from else f"_{number}.{mode}"
         # An addition without rows does not become a part.
-        if mode == "replace" or merged_from or not self.exists() or written.get["rows"]:
+        if count or merged_from or retiring or not earlier:
             files.create_file(self.spark, f"{self.path}/{marker}")
 
     def _compact_if_due(self) -> None:
@@ -147,10 +170,23 @@ class Table:
             self._write(rows, "append", merged_from=latest[0].number)
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
-        reader = self.spark.read.format(self._format.name).options(**self._format.read_options)
         numbered = StructType([*self.schema, StructField(_WRITE, LongType())])
-        folders = [self._folder(write.number) for write in writes]
-        return reader.schema(numbered).option("basePath", self.path).load(folders)
+        numbers = [write.number for write in writes]
+        rows = self._format.load(self.spark, numbered, self.path, list(map(self._folder, numbers)))
+        named = rows.selectExpr("*", f"_metadata.file_name AS {_FILE}").where(F.col(_WRITE).isin(numbers))
+        return named.where(f"NOT {_among(retired)}") if (retired := self._retired(writes)) else named
+
+    def _latest(self, rows: DataFrame, writes: Sequence[_Write]) -> DataFrame:
+        if not (upserts := [write for write in writes[1:] if write.mode == "upsert"]):
+            return rows
+        newer = self._scan(upserts)
+        if files.fit_a_broadcast(self.spark, (self._folder(write.number) for write in upserts)):
+            newer = F.broadcast(newer)
+        return other_rows(rows, newer, self.key, self._nulls, higher=_WRITE)
+
+    def _retired(self, writes: Sequence[_Write]) -> list[str]:
+        lists = (files.read_text(self.spark, f"{self._folder(n)}/{_RETIRED}") for n, _ in writes[-1:])
+        return "".join(lists).split()
 
     def _current_writes(self) -> list[_Write]:
         markers = map(_MARKER.fullmatch, files.list_names(self.spark, self.path))
@@ -167,3 +203,7 @@ class Table:
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/{_WRITE}={number}"
+
+
+def _among(file_names: Iterable[str]) -> str:
+    return f"{_FILE} IN ({', '.join(map(repr, file_names))})"

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from callweave.plans.graph import KINDS, LINKS, NODES, Graph, columns_of, key_of
 from callweave.storage import files
 from callweave.storage.formats import JSON_LINES
+from callweave.storage.keyed import Bucketed, Clustered
 from callweave.storage.scratch import scratch_path
 from callweave.storage.table import Table
 
@@ -54,6 +55,10 @@ class Warehouse:
         """Return the table stored under ``name``."""
         return Table(self.spark, self.path(name), schema, key, **options)
 
+    def clustered(self, name: str, schema: StructType | str, key: Sequence[str]) -> Table:
+        """Return a table whose files are arranged for looking up and deleting a few keys."""
+        return self.table(name, schema, key, file_format=Clustered.by(key))
+
     def publish(self, name: str, rows: DataFrame, **options) -> DataFrame:
         """Store ``rows`` under ``name`` in place of earlier ones, and return them as read back."""
         table = self.table(name, rows.schema, **options)
@@ -74,12 +79,12 @@ class Warehouse:
     @property
     def company(self) -> Table:
         """The company master."""
-        return self.table("staged/company", COMPANY_SCHEMA, ["companyid"])
+        return self.clustered("staged/company", COMPANY_SCHEMA, ["companyid"])
 
     @property
     def ecc(self) -> Table:
         """The master of earnings conference calls."""
-        return self.table("staged/ecc", f"id bigint, {CALL_SCHEMA}", ["keydevid"])
+        return self.clustered("staged/ecc", f"id bigint, {CALL_SCHEMA}", ["keydevid"])
 
     @property
     def failure_ledger(self) -> Table:
@@ -117,10 +122,11 @@ class Warehouse:
         return Table(self.spark, f"{[staged.path, *staged.folders()][-1]}/_parquet", staged.schema)
 
     def graph_table(self, kind: str) -> Table:
-        """Return the table of a node label or an edge type."""
+        """Return the table of a node label or an edge type. The one with all the text is bucketed."""
         schema = ", ".join(f"{name} {data_type}" for name, data_type in columns_of(kind).items())
         layer = "nodes" if kind in NODES else "edges"
-        return self.table(f"graph/{layer}/{kind}", schema, key_of(kind))
+        file_format = (Bucketed if kind == "Statement" else Clustered).by(key_of(kind))
+        return self.table(f"graph/{layer}/{kind}", schema, key_of(kind), file_format=file_format)
 
     def has_graph(self, kinds: Iterable[str]) -> bool:
         """Tell whether all of the given node and edge tables have been written."""

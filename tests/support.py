@@ -2,6 +2,7 @@
 
 import math
 import os
+from collections import Counter
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
 from pathlib import Path
@@ -11,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callweave.definitions import definition
 from callweave.sources.schemas import SCHEMAS
@@ -23,6 +25,10 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
 }
+_METRICS = {
+    "FileSourceScanExec": {"scanned": "numOutputRows", "files": "numFiles"},
+    "ShuffleExchangeExec": {"shuffled": "shuffleRecordsWritten"},
+}
 
 
 def folder_named_by(variable: str) -> Path:
@@ -85,6 +91,28 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
         assert got == wanted or all(map(_close, got, wanted)), f"{got} should be {wanted}"
 
 
+def work_of(result: DataFrame) -> Counter:
+    """Compute a result, and count the rows that its plan ``scanned`` and ``shuffled`` and its ``files``."""
+    result.collect()
+    work, pending = Counter(), [result._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        kind, children = node.getClass().getSimpleName(), node.children()
+        for name, metric in _METRICS.get(kind, {}).items():
+            work[name] += node.longMetric(metric).value()
+        pending += map(children.apply, range(children.size()))
+        if kind == "AdaptiveSparkPlanExec":
+            pending.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            pending.append(node.plan())
+    return work
+
+
+def files_of(rows: DataFrame) -> set[str]:
+    """Return the files from which a plain scan takes rows."""
+    return {path for (path,) in rows.select(F.input_file_name()).distinct().collect()}
+
+
 def _table(columns: Mapping[str, str], rows: Iterable[tuple]) -> pa.Table:
     schema = pa.schema([(name, _ARROW_TYPES[declared]) for name, declared in columns.items()])
     return pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in rows], schema)
