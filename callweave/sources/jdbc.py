@@ -1,12 +1,31 @@
-"""Parallel reads from a relational database."""
+"""Parallel reads from a relational database.
 
-from numbers import Number
+Ranges of equal width suit neither sparse nor skewed ids, nor ids stored as text. So the database is asked
+for its own quantiles, and each connection reads the rows that one predicate selects.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+import heapq
+import math
+from collections.abc import Iterator, Sequence
+from decimal import Decimal
+from itertools import pairwise
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import StructField
 
 DEFAULT_CONNECTIONS = 8
 _FETCH_SIZE = 10_000
 
+# The types whose values can be written back into a statement exactly, and text that cannot be sorted.
+_EXACT_TYPES = ("byte", "short", "integer", "long", "decimal", "double", "string")
+_LARGE_OBJECTS = ("CLOB", "NCLOB", "LONG VARCHAR")
+
+
+class _Piece(NamedTuple):
+    rows: int
+    condition: str
+
 
 def column_range(spark: SparkSession, url: str, table: str, column: str) -> tuple[int, int]:
     """Let the database find the lowest and highest value of a column; zeros if it has none."""
@@ -16,14 +35,84 @@ def column_range(spark: SparkSession, url: str, table: str, column: str) -> tupl
 
 
 def read_table(
-    spark: SparkSession, url: str, table: str, split_by: str, connections: int = DEFAULT_CONNECTIONS
+    spark: SparkSession, url: str, table: str, split_by: Sequence[str], connections: int = DEFAULT_CONNECTIONS
 ) -> DataFrame:
-    """Read a table over several connections, each taking a range of the numeric column ``split_by``.
+    """Read a table over at most ``connections`` connections, none with over twice an even share of it.
 
-    Ids that are stored as text cannot be cut into ranges, so their table is read over one connection.
+    The rows are cut by the first column of ``split_by``, which should be indexed. Those of a value that is
+    too common, null included, are cut again by the next, so only rows that are equal in all must stay
+    together. Columns that are absent or cannot be sorted are passed over. Every row is read once, also if
+    it is added after the cuts were chosen.
     """
-    bounds = column_range(spark, url, table, split_by)
     reader = spark.read.option("fetchsize", _FETCH_SIZE)
-    if not all(isinstance(bound, Number) and abs(bound) < 2**63 for bound in bounds):
-        return reader.jdbc(url, table)
-    return reader.jdbc(url, table, split_by, *map(int, bounds), connections)
+    whole = reader.jdbc(url, table)
+    sortable = {field.name.lower(): f'"{field.name}"' for field in whole.schema if _can_cut(field)}
+    columns = [sortable[name] for name in split_by if name in sortable]
+    if connections < 2 or not columns:
+        return whole
+    cutter = _Cutter(spark, url, table)
+    (everything,) = cutter.measure(["1 = 1"])
+    pieces = list(cutter.cut(everything, columns, math.ceil(everything.rows / connections)))
+    return reader.jdbc(url, table, predicates=_dealt(pieces, connections))
+
+
+class _Cutter:
+    """Cuts a table into pieces by statements that return one row each."""
+
+    def __init__(self, spark: SparkSession, url: str, table: str):
+        self._spark, self._url, self._table = spark, url, table
+
+    def measure(self, conditions: Sequence[str]) -> list[_Piece]:
+        """Count the rows that meet each condition, in one pass."""
+        counts = (f"COUNT(CASE WHEN {met} THEN 1 END) AS n{place}" for place, met in enumerate(conditions))
+        return list(map(_Piece, map(int, self._ask(", ".join(counts), "")), conditions))
+
+    def cut(self, piece: _Piece, columns: Sequence[str], share: int) -> Iterator[_Piece]:
+        """Cut a piece into ones of at most ``share`` rows, as far as the ``columns`` tell its rows apart."""
+        if piece.rows <= share or not columns:
+            yield piece
+            return
+        column, bounds = columns[0], list(self._quantiles(piece, columns[0], share))
+        ranges = [f"{column} > {low} AND {column} < {high}" for low, high in pairwise(bounds)]
+        outermost = [f"< {bounds[0]}", f"> {bounds[-1]}"] if bounds else ["IS NOT NULL"]
+        comparisons = [*outermost, *(f"= {bound}" for bound in bounds), "IS NULL"]
+        conditions = [*ranges, *(f"{column} {comparison}" for comparison in comparisons)]
+        for part in self.measure([f"{piece.condition} AND {condition}" for condition in conditions]):
+            yield from self.cut(part, columns[1:], share)
+
+    def _quantiles(self, piece: _Piece, column: str, share: int) -> Iterator[str]:
+        """Step through the values ``share`` rows at a time. They ascend by the database's own collation."""
+        beyond, step = "IS NOT NULL", f"ORDER BY {column} OFFSET {share - 1} ROWS FETCH NEXT 1 ROWS ONLY"
+        for _ in range(piece.rows // share):
+            found = self._ask(column, f"WHERE {piece.condition} AND {column} {beyond} {step}")
+            if not found or not (bound := _literal(found[0])):
+                return
+            yield bound
+            beyond = f"> {bound}"
+
+    def _ask(self, columns: str, clauses: str) -> Row | None:
+        query = f"(SELECT {columns} FROM {self._table} {clauses}) answer"
+        return self._spark.read.jdbc(self._url, query).first()
+
+
+def _can_cut(field: StructField) -> bool:
+    sortable = field.metadata.get("jdbcClientType") not in _LARGE_OBJECTS
+    return sortable and field.dataType.typeName() in _EXACT_TYPES
+
+
+def _literal(value: int | float | Decimal | str) -> str | None:
+    """Write a value as SQL; None if databases disagree on how that is done."""
+    if isinstance(value, str):
+        return None if "\\" in value or not value.isprintable() else "'" + value.replace("'", "''") + "'"
+    if isinstance(value, float):
+        return f"{value:.16E}" if math.isfinite(value) else None
+    return f"{Decimal(value):f}"
+
+
+def _dealt(pieces: Sequence[_Piece], connections: int) -> list[str]:
+    """Give each piece, the largest first, to the connection with the fewest rows so far."""
+    hands = [(0, []) for _ in range(connections)]
+    for piece in sorted(pieces, reverse=True):
+        rows, conditions = hands[0]
+        heapq.heapreplace(hands, (rows + piece.rows, [*conditions, f"({piece.condition})"]))
+    return [" OR ".join(conditions) for _, conditions in hands if conditions]

@@ -17,6 +17,11 @@ def table_path(location: str, table: str) -> str:
     return f"{location.rstrip('/')}/{table}.parquet"
 
 
+def quarantine_of(location: str) -> str:
+    """Return where a source folder keeps the rows that were rejected when it was landed."""
+    return f"{location.rstrip('/')}/quarantine"
+
+
 def read_raw(
     spark: SparkSession,
     location: str,
@@ -32,15 +37,24 @@ def read_raw(
     """
     name = (table_names or {}).get(table, table)
     if location.startswith("jdbc:"):
-        return jdbc.read_table(spark, location, name, next(iter(SCHEMAS[table])), connections)
+        return jdbc.read_table(spark, location, name, list(SCHEMAS[table]), connections)
     return spark.read.parquet(table_path(location, name))
 
 
 class Sources:
-    """The input tables. Each is opened on first use and checked against its declared schema."""
+    """The input tables. Each is opened on first use and checked against its declared schema.
+
+    ``bad_ids`` returns the values of a table that are read as null because they are no ids, if any are.
+    """
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        open_table: Callable[[str], DataFrame],
+        bad_ids: Callable[[str], DataFrame | None] = lambda table: None,
+    ):
         self.spark = spark
+        self.bad_ids = bad_ids
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
 
@@ -61,7 +75,7 @@ class Sources:
 
     def replacing(self, **tables: DataFrame) -> "Sources":
         """Return the same sources with some tables exchanged."""
-        return Sources(self.spark, lambda table: tables[table] if table in tables else self[table])
+        return Sources(self.spark, lambda name: tables[name] if name in tables else self[name], self.bad_ids)
 
     def publications(self) -> DataFrame:
         """Return the versions with their time of publication, which not every source has."""
