@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callweave.functions.conditions import first_that_applies, total
-from callweave.functions.numbers import exact_id
 from callweave.operators.keys import require_none
 from callweave.operators.stacking import stack
 from callweave.session import for_each
 from callweave.sources.jdbc import DEFAULT_CONNECTIONS
-from callweave.sources.schemas import SCHEMAS, UPSTREAM_SOURCES, column_types, conform, is_loose_number
-from callweave.sources.tables import Sources, read_raw, table_path
+from callweave.sources.schemas import UPSTREAM_SOURCES, conform, loose_ids
+from callweave.sources.tables import Sources, quarantine_of, read_raw, table_path
 from callweave.storage.scratch import materialize, scratch_path
 
 
@@ -30,7 +29,7 @@ def ingest_upstream_sources(
     ``table_names`` gives their upstream names, and ``connections`` how many a database table is read
     over. Ids may come as text, decimals or doubles. A row with one that is not exactly a 64-bit
     integer goes to ``quarantine/<table>`` with a ``reason``; if ``strict``, it stops the job before
-    anything is landed.
+    anything is landed. Loads read that quarantine too, and withhold the companies that it concerns.
 
     Returns control totals to compare with the upstream, per landed column: the table's landed and
     rejected rows, the nulls, and the exact sum of the integers or of the lengths of the texts.
@@ -57,7 +56,7 @@ def ingest_upstream_sources(
         rows = upstream[table]
         _typed(rows.where(_reason(rows, table).isNull()), table).write.parquet(table_path(landing, table))
         if rejected[table]:
-            refused(table).write.parquet(table_path(f"{landing}/quarantine", table))
+            refused(table).write.parquet(table_path(quarantine_of(landing), table))
         return _control_totals(Sources.at(spark, landing)[table], rejected[table])
 
     upstream = dict(zip(UPSTREAM_SOURCES, for_each(spark, open_upstream, UPSTREAM_SOURCES)))
@@ -65,21 +64,13 @@ def ingest_upstream_sources(
     return stack(dict(zip(upstream, for_each(spark, land, upstream))), "table_name")
 
 
-def _loose_ids(rows: DataFrame, table: str) -> dict[str, Column]:
-    """Return the conversion of each id column that is not an integer yet."""
-    found = column_types(rows)
-    ids = (name for name, declared in SCHEMAS[table].items() if declared == "bigint" and name in found)
-    loose = (name for name in ids if found[name] == "string" or is_loose_number(found[name]))
-    return {name: exact_id(F.col(name), found[name]) for name in loose}
-
-
 def _typed(rows: DataFrame, table: str) -> DataFrame:
-    return conform(rows.withColumns(_loose_ids(rows, table)), table)
+    return conform(rows.withColumns(loose_ids(rows, table)), table)
 
 
 def _reason(rows: DataFrame, table: str) -> Column:
     lost = {
-        f"bad_{name}": F.isnotnull(name) & exact.isNull() for name, exact in _loose_ids(rows, table).items()
+        f"bad_{name}": F.isnotnull(name) & exact.isNull() for name, exact in loose_ids(rows, table).items()
     }
     return first_that_applies(**lost) if lost else F.lit(None).cast("string")
 

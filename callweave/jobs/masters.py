@@ -16,10 +16,7 @@ from callweave.loaders.masters import (
 from callweave.loaders.run import Run
 from callweave.operators.stacking import stack
 from callweave.plans.calls import CALL_COLUMNS, call_candidates, listings_from, skipped_candidates
-from callweave.plans.companies import DEFAULT_SINCE
-
-# The companystatustypeid of a company that is still in business.
-OPERATING = 1
+from callweave.plans.companies import DEFAULT_SINCE, closed_companies
 
 
 def stage_companies(
@@ -88,8 +85,7 @@ def cascade_delete_companies(
     """
     run = Run.open(spark, source_dir, warehouse_dir)
     call_master(run)
-    closed = run.sources["company_profile"].where(F.col("companystatustypeid") != OPERATING)
-    delete_companies(run.warehouse, closed)
+    delete_companies(run.warehouse, closed_companies(run.sources))
     masters = {"company": run.warehouse.company, "ecc": run.warehouse.ecc}
     remaining = {
         name: master.read().select(F.col(master.key[0]).alias("row_key"), "companyid")

@@ -13,6 +13,7 @@ from callweave.operators.joins import salted_join
 from callweave.operators.ranking import keep_first
 from callweave.operators.sequence import number_rows
 from callweave.operators.stacking import row_counts
+from callweave.plans.aliases import spoken_by_survivors
 from callweave.plans.graph import TRANSCRIPT_KINDS, as_participant_nodes, transcript_nodes
 from callweave.plans.statements import PERSON, company_status
 from callweave.session import together
@@ -54,7 +55,7 @@ def retry_and_resume(
     )
     load_transcripts(warehouse, transcripts, attempt)
 
-    report = company_status(selected, transcripts.passages)
+    report = company_status(selected, transcripts)
     calls = warehouse.graph_table("ECC").read()
     edges = {"statement_edges": transcripts.passages, "participation_edges": transcripts.participations}
     for name, rows in edges.items():
@@ -76,7 +77,8 @@ def retry_participant_upsert(
     """
     run = Run.open(spark, source_dir, warehouse_dir)
     fetched = fetch_transcripts(run, company_master(run))
-    transcripts = fetched.without(materialize(fetched.failed_companies()))
+    loaded = fetched.without(materialize(fetched.failed_companies()))
+    transcripts = spoken_by_survivors(loaded, run.warehouse.aliases())
     nodes = run.warehouse.graph_table("Participant")
     if not nodes.exists():
         nodes.upsert(transcript_nodes(transcripts)["Participant"])
@@ -131,7 +133,7 @@ def restart_interrupted_load(
     after_first_leg = counts("after_first_leg")
     begin_leg(run)
     at_stop = counts("at_stop")
-    begin_leg(Run(spark, run.sources, Warehouse(spark, run.warehouse.root))).finish()
+    begin_leg(Run.open(spark, source_dir, run.warehouse.root)).finish()
     return after_first_leg.join(at_stop, "kind").join(counts("after_restart"), "kind")
 
 

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callweave.archive import StoredArchive
-from callweave.loaders.graph import graph_violations, store_master_graph
+from callweave.loaders.graph import graph_violations, remove_nodes, store_master_graph
 from callweave.loaders.increments import load_increment
 from callweave.loaders.masters import store_calls, store_companies
 from callweave.loaders.run import Run
 from callweave.loaders.transcripts import master_listings
 from callweave.operators.stacking import row_counts
 from callweave.plans.companies import DEFAULT_SINCE
-from callweave.plans.graph import TRANSCRIPT_KINDS, ends_of, node_keys
+from callweave.plans.graph import TRANSCRIPT_KINDS, node_keys
 from callweave.plans.statements import COMPONENT, POSITION, newest_passages
 from callweave.sources.schemas import UPSTREAM_SOURCES
 from callweave.storage.scratch import Measured, materialize
@@ -27,7 +27,8 @@ def load_new_versions(
 
     This is the job to run every day; its first run loads everything. It gives the nodes and edges of
     repeated full loads, also when passages or speaker rows arrive late, but does not renew the staged
-    files. Returns the number of rows now stored per transcript node label and edge type.
+    files. A manifest of the source files spares it the text of those that hold nothing new. Returns the
+    number of rows now stored per transcript node label and edge type.
     """
     run = Run.open(spark, source_dir, warehouse_dir, since)
     run.sources.check(*UPSTREAM_SOURCES)
@@ -78,16 +79,11 @@ def prune_superseded_statements(spark: SparkSession, source_dir: str, warehouse_
     # The log is written first and the edges go before the nodes, so a stopped run can be repeated.
     removals.insert_absent(superseded.rows)
     if superseded.count:
-        cut = superseded.rows.select("statement_id", "keydevid").toDF("src", "dst")
-        edges.replace(edges.read().join(cut, ["src", "dst"], "left_anti"))
+        edges.delete(superseded.rows.select("statement_id", "keydevid").toDF("src", "dst"))
     still_needed = edges.read().select("src").union(current.select(COMPONENT)).toDF(COMPONENT)
     logged = removals.read().select(F.col("statement_id").alias(COMPONENT))
     detached = logged.join(still_needed, COMPONENT, "left_anti")
     gone = Measured(node_keys(nodes.read(), COMPONENT).join(detached, COMPONENT, "left_semi"))
     if gone.count:
-        for kind, links in warehouse.links().items():
-            for side in (side for side, label in ends_of(kind).items() if label == "Statement"):
-                links = links.join(gone.rows.toDF(side), side, "left_anti")
-            warehouse.graph_table(kind).replace(links)
-        nodes.replace(nodes.read().join(gone.rows, COMPONENT, "left_anti"))
+        remove_nodes(warehouse, {"Statement": gone.rows})
     return removals.read()

@@ -1,9 +1,11 @@
 """Writing nodes and edges to the stored graph.
 
-*Merging* can be repeated: the last write of a node wins, and an edge is stored once and never
+*Merging* can be repeated: the last write of a node wins, an edge is stored once, and nothing is
 removed. *Creating* is meant for a first load: it only appends.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +13,11 @@ from callweave.errors import ConstraintError
 from callweave.functions.conditions import total
 from callweave.loaders.masters import call_master, company_master
 from callweave.loaders.run import Run
+from callweave.operators.joins import look_up
 from callweave.operators.keys import repeated_keys, require_unique
 from callweave.operators.stacking import stack
 from callweave.plans.graph import (
+    LINKS,
     MASTER_KINDS,
     NODES,
     Graph,
@@ -78,6 +82,32 @@ def create_edges(warehouse: Warehouse, edges: Graph) -> None:
     for_each(warehouse.spark, create, edges)
 
 
+def edges_at(edges: Table, kind: str, nodes: Graph) -> DataFrame:
+    """Return, once each, those ``edges`` of a type that touch the ``nodes``, given as keys per label."""
+
+    def at(side: str, keys: DataFrame) -> DataFrame:
+        far_side = "dst" if side == "src" else "src"
+        return look_up(edges.candidates(keys.toDF(side)), side, keys, "left_semi", spread_by=far_side)
+
+    touching = (at(side, nodes[label]) for side, label in ends_of(kind).items() if label in nodes)
+    return reduce(DataFrame.unionByName, touching).select("src", "dst").distinct()
+
+
+def remove_nodes(warehouse: Warehouse, nodes: Graph) -> None:
+    """Remove nodes that have no edges but the optional links, which go first. They are keys per label."""
+
+    def unlink(kind: str) -> None:
+        table = warehouse.graph_table(kind)
+        if table.exists() and nodes.keys() & set(LINKS[kind]):
+            table.delete(edges_at(table, kind, nodes))
+
+    def remove(label: str) -> None:
+        warehouse.graph_table(label).delete(nodes[label].toDF(*key_of(label)))
+
+    for_each(warehouse.spark, unlink, LINKS)
+    for_each(warehouse.spark, remove, nodes)
+
+
 def store_master_graph(run: Run) -> None:
     """Merge the stored masters into the graph, nodes before edges."""
     companies, calls = company_master(run), call_master(run)

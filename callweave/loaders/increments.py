@@ -5,16 +5,21 @@ safer than a time of last load: versions are published late, out of order and wi
 their passages and speaker rows may arrive after them.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callweave.loaders.graph import merge_edges, merge_nodes
+from callweave.loaders.manifest import Manifest
 from callweave.loaders.run import Run
-from callweave.loaders.transcripts import master_listings, withhold_failures
+from callweave.loaders.transcripts import admit_transcripts, master_listings
 from callweave.operators.joins import look_up, matching_rows, other_rows, salted_join
 from callweave.operators.ranking import keep_first
+from callweave.plans.aliases import with_survivors
 from callweave.plans.graph import as_participant_nodes, statement_nodes, transcript_edges
 from callweave.plans.statements import (
+    COMPONENT,
     PERSON,
     STATEMENT_ORDER,
     Transcripts,
@@ -22,70 +27,53 @@ from callweave.plans.statements import (
     narrowed_to,
     newest_passages,
     published_versions,
+    texts_of,
     transcripts_of,
 )
-from callweave.sources.tables import Sources
-from callweave.storage.scratch import materialize
+from callweave.session import together
+from callweave.storage.scratch import Measured, materialize
+from callweave.storage.warehouse import Warehouse
 
 _CALL = ["companyid", "keydevid"]
 _VERSION = ["companyid", "transcriptid"]
-_BLOCK_BITS = 6
 
 
 def load_increment(run: Run, attempt: int = 1) -> Transcripts:
     """Redo the calls with a new, changed or withdrawn version, and return the transcripts that this took.
 
-    The versions of a company that fails stay due.
+    The versions of a company that fails stay due. Text is read only from new files and from those that
+    hold a statement to be loaded.
     """
-    warehouse = run.warehouse
-    loaded, appearances = warehouse.loaded_versions, warehouse.first_appearances
-    versions, before = materialize(_digested_versions(run)), loaded.read().where(F.isnotnull("digest"))
+    warehouse, manifest, loaded = run.warehouse, Manifest(run), run.warehouse.loaded_versions
+    versions = materialize(_digested_versions(run, manifest))
+    before = loaded.read().where(F.isnotnull("digest"))
     withdrawn = other_rows(before, versions, loaded.key).withColumn("digest", F.lit(None))
     due = materialize(other_rows(versions, before, versions.columns).unionByName(withdrawn))
     of_due_calls = matching_rows(versions.unionByName(due), due.select(_CALL).distinct(), _CALL)
     affected = materialize(of_due_calls.select(_VERSION).distinct())
-    transcripts = _statements_of(affected, versions, run.sources)
-    accepted, failed = withhold_failures(warehouse, transcripts, attempt), transcripts.failed_companies()
-
-    def of_loaded_companies(rows: DataFrame) -> DataFrame:
-        return salted_join(rows, failed, ["companyid"], "left_anti", spread_by=["transcriptid"])
-
-    # A version in which nobody speaks any more gets a row of nulls, which displaces its earlier rows.
-    speakers = affected.join(first_appearances(transcripts.passages, "transcriptid"), _VERSION, "left")
-    appearances.upsert(of_loaded_companies(speakers))
-    known = of_loaded_companies(appearances.read().where(F.isnotnull(PERSON)))
-    decisive = keep_first(known, [PERSON], [F.desc("companyid"), *STATEMENT_ORDER])
-    merge_nodes(warehouse, {"Participant": as_participant_nodes(decisive)})
-    merge_nodes(warehouse, {"Statement": statement_nodes(accepted, accepted.passages)})
-    merge_edges(warehouse, transcript_edges(accepted))
-    loaded.upsert(of_loaded_companies(due))
+    transcripts = _statements_of(affected, versions, run, manifest)
+    accepted = admit_transcripts(warehouse, transcripts, attempt)
+    failed = materialize(transcripts.failed_companies())
+    redone = Measured(_except_of(failed, affected))
+    _renew_speakers(warehouse, redone.rows, accepted.passages, failed)
+    if redone.count or not loaded.exists():
+        worded = replace(accepted, texts=texts_of(manifest.sources_of(redone.rows), accepted.passages))
+        merge_nodes(warehouse, {"Statement": statement_nodes(worded, accepted.passages)})
+        merge_edges(warehouse, transcript_edges(accepted))
+        loaded.upsert(_except_of(failed, due))
     return transcripts
 
 
-def _digested_versions(run: Run) -> DataFrame:
-    """Return each company, call and version with a ``digest`` of all that its loading depends on.
-
-    The large tables are scanned but not joined row by row. Speaker rows are summed up per block of
-    neighbouring passage ids, and a version's digest covers the blocks that it touches. A late row may
-    thus also renew a neighbouring version, which does no harm.
-    """
-    passages, speakers = run.sources["transcript_component"], run.sources["component_person"]
-    block, row_hash = F.shiftright("transcriptcomponentid", _BLOCK_BITS).alias("block"), F.xxhash64("*")
-    # Speaker rows may repeat, and equal hashes would cancel out in an exclusive or.
-    spoken = speakers.groupBy(block).agg(F.sum(row_hash.cast("decimal(20)")).alias("speakers"))
-    parts = passages.groupBy("transcriptid", block).agg(F.bit_xor(row_hash).alias("passages"))
-    contents = (
-        look_up(parts, "block", spoken, spread_by="transcriptid")
-        .groupBy("transcriptid")
-        .agg(F.bit_xor(F.xxhash64("passages", "speakers")).alias("content"))
-    )
-    versions = published_versions(run.sources, master_listings(run)).join(contents, "transcriptid", "left")
+def _digested_versions(run: Run, manifest: Manifest) -> DataFrame:
+    """Return each company, call and version with a ``digest`` of all that its loading depends on."""
+    published = published_versions(run.sources, master_listings(run))
+    versions = published.join(manifest.contents(), "transcriptid", "left")
     calls = run.warehouse.graph_table("ECC").read().select("keydevid", F.lit(True).alias("has_node"))
     linked = look_up(versions, "keydevid", calls, "left", spread_by="transcriptid")
     return linked.select(*_CALL, "transcriptid", F.xxhash64("content", "has_node").alias("digest"))
 
 
-def _statements_of(affected: DataFrame, versions: DataFrame, sources: Sources) -> Transcripts:
+def _statements_of(affected: DataFrame, versions: DataFrame, run: Run, manifest: Manifest) -> Transcripts:
     """Derive the statements that lie in the ``affected`` versions.
 
     Such a version may be listed under further calls, and those decide where its passages stay. So
@@ -93,5 +81,38 @@ def _statements_of(affected: DataFrame, versions: DataFrame, sources: Sources) -
     """
     rivals = matching_rows(versions, affected, _VERSION)
     listings = materialize(matching_rows(versions, rivals.select(_CALL).distinct(), _CALL))
-    passages = newest_passages(narrowed_to(sources, listings), listings)
-    return transcripts_of(sources, passages.join(affected, _VERSION, "left_semi"))
+    passages = newest_passages(narrowed_to(manifest.sources_of(listings), listings), listings)
+    return transcripts_of(run.sources, passages.join(affected, _VERSION, "left_semi"), master_listings(run))
+
+
+def _renew_speakers(warehouse: Warehouse, redone: DataFrame, passages: DataFrame, failed: DataFrame) -> None:
+    """Describe anew those speakers whose first statements may have changed, and then store those.
+
+    They are the ones heard, before or now, in the ``redone`` versions, and those of a company that fails
+    or may just have recovered, as only loaded companies describe a speaker.
+    """
+    appearances, aliases = warehouse.first_appearances, warehouse.aliases()
+
+    def stored_for(keys: DataFrame) -> DataFrame:
+        candidates = appearances.candidates(keys)
+        return salted_join(candidates, keys, keys.columns, "left_semi", spread_by=[COMPONENT])
+
+    fresh = materialize(first_appearances(passages, "transcriptid").select(appearances.schema.names))
+    rivals = fresh
+    if appearances.exists():
+        recovered = redone.select("companyid").intersect(warehouse.failure_ledger.read().select("companyid"))
+        heard = fresh.union(appearances.lookup(redone)).unionByName(stored_for(recovered.union(failed)))
+        people = with_survivors(heard.select(PERSON).dropna().distinct(), PERSON, aliases, PERSON)
+        if aliases is not None:
+            their_aliases = look_up(aliases, "canonical_id", people, "left_semi", spread_by="person_id")
+            people = people.union(their_aliases.select("person_id")).distinct()
+        rivals = fresh.unionByName(stored_for(materialize(people)).join(redone, _VERSION, "left_anti"))
+    eligible = with_survivors(_except_of(failed, rivals), PERSON, aliases, COMPONENT)
+    decisive = keep_first(eligible, [PERSON], [F.desc("companyid"), *STATEMENT_ORDER])
+    merge_nodes(warehouse, {"Participant": materialize(as_participant_nodes(decisive))})
+    # A version in which nobody speaks any more gets a row of nulls, which displaces its earlier rows.
+    appearances.upsert(redone.join(fresh, _VERSION, "left"))
+
+
+def _except_of(companies: DataFrame, rows: DataFrame) -> DataFrame:
+    return salted_join(rows, companies, ["companyid"], "left_anti", spread_by=["transcriptid"])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from callweave.loaders.graph import merge_edges, merge_nodes
 from callweave.loaders.masters import company_master
 from callweave.loaders.run import Run
-from callweave.loaders.transcripts import prepare_load, withhold_failures
+from callweave.loaders.transcripts import admit_transcripts, prepare_load
 from callweave.plans.graph import transcript_edges, transcript_nodes
 from callweave.plans.statements import Transcripts
 from callweave.storage.warehouse import Warehouse
@@ -53,6 +53,6 @@ def begin_leg(run: Run, through: int | None = None) -> Leg:
     if through is not None:
         companies = companies.where(F.col("companyid") <= through)
     selective = checkpoint is not None or through is not None
-    transcripts = withhold_failures(run.warehouse, prepare_load(run, companies, selective=selective))
+    transcripts = admit_transcripts(run.warehouse, prepare_load(run, companies, selective=selective))
     merge_nodes(run.warehouse, transcript_nodes(transcripts))
     return Leg(run.warehouse, companies, transcripts)

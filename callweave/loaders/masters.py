@@ -80,11 +80,10 @@ def call_master(run: Run) -> DataFrame:
 def delete_companies(warehouse: Warehouse, companies: DataFrame) -> None:
     """Remove companies and the calls they own from the masters.
 
-    The calls go first, so that an interruption leaves no call without its company.
+    The calls go first, so that an interruption leaves no call without its company. Only the files that
+    hold a removed row are rewritten.
     """
-    doomed = companies.select("companyid").distinct()
-    calls = warehouse.ecc.read()
-    warehouse.ecc.replace(
-        salted_join(calls, doomed, ["companyid"], "left_anti", spread_by=["keydevid"])
-    )
-    warehouse.company.replace(warehouse.company.read().join(doomed, "companyid", "left_anti"))
+    doomed = materialize(companies.select("companyid").distinct())
+    calls = warehouse.ecc.candidates(doomed)
+    warehouse.ecc.delete(salted_join(calls, doomed, ["companyid"], "left_semi", spread_by=["keydevid"]))
+    warehouse.company.delete(doomed)

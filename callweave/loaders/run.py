@@ -3,9 +3,10 @@
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from callweave.plans.companies import DEFAULT_SINCE
+from callweave.sources.intake import Intake
 from callweave.sources.tables import Sources
 from callweave.storage.warehouse import Warehouse
 
@@ -15,6 +16,7 @@ class Run:
     """Where a load reads, where it writes, and from which day on calls count."""
 
     spark: SparkSession
+    intake: Intake
     sources: Sources
     warehouse: Warehouse
     since: date = DEFAULT_SINCE
@@ -27,8 +29,17 @@ class Run:
         warehouse_dir: str | None = None,
         since: date = DEFAULT_SINCE,
     ) -> "Run":
-        """Describe a load from ``source_dir`` into ``warehouse_dir``, or into scratch space."""
-        return cls(spark, Sources.at(spark, source_dir), Warehouse(spark, warehouse_dir), since)
+        """Describe a load from ``source_dir`` into ``warehouse_dir``, or into scratch space.
+
+        Source values that are no ids are read as null, and kept in ``quarantine/source_ids/<table>``.
+        """
+        warehouse = Warehouse(spark, warehouse_dir)
+
+        def set_aside(table: str, bad_ids: DataFrame) -> None:
+            warehouse.table(f"quarantine/source_ids/{table}", bad_ids.schema).insert_absent(bad_ids)
+
+        intake = Intake(spark, source_dir, set_aside)
+        return cls(spark, intake, intake.sources(), warehouse, since)
 
     def as_of(self, instant: datetime) -> "Run":
         """Return the same load as it would have run at an earlier ``instant``."""

@@ -7,6 +7,7 @@ from callweave.functions.conditions import total
 from callweave.loaders.graph import ensure_call_nodes, merge_edges, merge_nodes
 from callweave.loaders.masters import company_master
 from callweave.loaders.run import Run
+from callweave.plans.aliases import spoken_by_survivors
 from callweave.plans.graph import TRANSCRIPT_KINDS, transcript_edges, transcript_nodes
 from callweave.plans.statements import (
     COMPONENT,
@@ -48,7 +49,13 @@ def store_statements(warehouse: Warehouse, transcripts: Transcripts) -> None:
     """Replace the staged statements, and report how many duplicate components were dropped."""
     dropped = Observation()
     duplicates = total(F.col("copies") - 1).alias("duplicates")
+    # While the statements are exchanged, the bad ids of both the old and the new ones are on record.
+    bad_ids, found = warehouse.staged_bad_ids, transcripts.bad_ids
+    if found is not None:
+        bad_ids.append(found)
     warehouse.staged("statements").replace(transcripts.statements().observe(dropped, duplicates))
+    if bad_ids.exists():
+        bad_ids.replace(bad_ids.read().limit(0) if found is None else found)
     counted = warehouse.spark.sql("SELECT bigint(:duplicates) AS duplicates", dropped.get)
     warehouse.report("duplicate_components", counted)
 
@@ -79,21 +86,31 @@ def read_staged(warehouse: Warehouse) -> Transcripts:
         participations=warehouse.staged("participations").read(),
         participants=warehouse.staged("participants").read(),
         texts=statements.select("companyid", COMPONENT, "componenttext"),
+        bad_ids=warehouse.staged_bad_ids.read() if warehouse.staged_bad_ids.exists() else None,
     )
 
 
-def withhold_failures(warehouse: Warehouse, transcripts: Transcripts, attempt: int = 1) -> Transcripts:
-    """Enter the companies that fail in the ledger, and return the transcripts of the others."""
+def admit_transcripts(warehouse: Warehouse, transcripts: Transcripts, attempt: int = 1) -> Transcripts:
+    """Return the transcripts as every load writes them: without failed companies, and speakers merged.
+
+    The companies that fail are entered in the ledger, and the bad ids that made them fail are quarantined.
+    """
+    if transcripts.bad_ids is not None:
+        # A bad listing is one value, however many statements come from it.
+        passage = F.when(F.col("table_name") == "transcript_component", F.col(COMPONENT))
+        values = transcripts.bad_ids.withColumns({COMPONENT: passage, "attempt": F.lit(attempt)})
+        warehouse.bad_ids.insert_absent(values.distinct())
     failed = materialize(transcripts.failed_companies())
     warehouse.failure_ledger.insert_absent(failed.withColumn("attempt", F.lit(attempt)))
-    return transcripts.without(failed)
+    return spoken_by_survivors(transcripts.without(failed), warehouse.aliases())
 
 
-def load_transcripts(warehouse: Warehouse, transcripts: Transcripts, attempt: int = 1) -> None:
-    """Merge the transcripts of all companies that do not fail into the graph, nodes first."""
-    accepted = withhold_failures(warehouse, transcripts, attempt)
+def load_transcripts(warehouse: Warehouse, transcripts: Transcripts, attempt: int = 1) -> Transcripts:
+    """Merge the transcripts that are admitted into the graph, nodes first, and return them."""
+    accepted = admit_transcripts(warehouse, transcripts, attempt)
     merge_nodes(warehouse, transcript_nodes(accepted))
     merge_edges(warehouse, transcript_edges(accepted))
+    return accepted
 
 
 def ensure_transcript_graph(run: Run) -> None:

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callweave.archive import open_archive
-from callweave.functions.text import clean_name
 from callweave.network.structure import attendance
 from callweave.operators.connectivity import group_by_shared_tags
 from callweave.operators.joins import salted_join
 from callweave.operators.similarity import repeated_overlaps
 from callweave.operators.triangles import count_triangles
-from callweave.plans.speakers import SPEAKER_SOURCES, version_companies, version_speakers
+from callweave.plans.speakers import SPEAKER_SOURCES, identity_groups, version_companies, version_speakers
 from callweave.sources.schemas import EXECUTIVES
 from callweave.sources.tables import Sources
 from callweave.storage.scratch import materialize
@@ -59,18 +58,4 @@ def participant_identity_groups(spark: SparkSession, source_dir: str) -> DataFra
     Ids belong together if they appear under the same name, apart from case and spacing, at the
     same company, or are joined by a chain of such matches. The lowest id stands for the group.
     """
-    sources = Sources.at(spark, source_dir).check(*SPEAKER_SOURCES)
-    person, name = F.col("transcriptpersonid"), F.col("transcriptpersonname")
-    names = sources["component_person"].select("transcriptcomponentid", name)
-    cleaned = (
-        sources["transcript_component"]
-        .where(person.isNotNull())
-        .join(names.dropna().distinct(), "transcriptcomponentid")
-        .select("transcriptid", person, name)
-        .distinct()
-        .join(version_companies(sources), "transcriptid")
-        .select(person, "companyid", clean_name(name).alias("name"))
-    )
-    sightings = materialize(cleaned.distinct()).where(F.col("name") != "")
-    groups = group_by_shared_tags(sightings.select(person).distinct(), sightings)
-    return groups.toDF("person_id", "canonical_id", "group_size")
+    return identity_groups(Sources.at(spark, source_dir))

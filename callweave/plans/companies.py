@@ -15,6 +15,9 @@ DEFAULT_SINCE = date(2014, 1, 1)
 
 COMPANY_COLUMNS = ["companyid", "companyname", "symbol", "country", "industry"]
 
+# The companystatustypeid of a company that is still in business.
+OPERATING = 1
+
 # What the master shows for a column that an extract does not have at all.
 PLACEHOLDERS = {"country": "Unknown country", "industry": "Unknown industry"}
 
@@ -65,6 +68,11 @@ def company_facts(sources: Sources, since: date) -> DataFrame:
     return companies.select(*COMPANY_COLUMNS, reason.alias("reason"))
 
 
+def closed_companies(sources: Sources) -> DataFrame:
+    """Return the ``companyid`` of each company that is known to operate no longer."""
+    return sources["company_profile"].where(F.col("companystatustypeid") != OPERATING).select("companyid")
+
+
 def active_symbols(sources: Sources) -> DataFrame:
     """Return ``companyid`` and ``symbol`` for every active symbol, repeats included."""
     active = sources["company_symbol"].where(F.col("activeflag") == 1)

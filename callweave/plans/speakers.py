@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callweave.functions.text import clean_name
+from callweave.operators.connectivity import group_by_shared_tags
 from callweave.sources.schemas import ANALYSTS
 from callweave.sources.tables import Sources
+from callweave.storage.scratch import materialize
 
 SPEAKER_SOURCES = ("transcript_detail", "transcript_component", "component_person")
 
@@ -67,3 +70,22 @@ def build_coverage(sources: Sources) -> DataFrame:
 def analysts_by_company(sources: Sources) -> DataFrame:
     """Return the coverage as plain ``(companyid, analyst_id)`` pairs."""
     return build_coverage(sources).select("companyid", "analyst_id")
+
+
+def identity_groups(sources: Sources) -> DataFrame:
+    """Group the speaker ids that chains of equal names at one company connect, under the lowest of each."""
+    sources.check(*SPEAKER_SOURCES)
+    person, name = F.col("transcriptpersonid"), F.col("transcriptpersonname")
+    names = sources["component_person"].select("transcriptcomponentid", name)
+    cleaned = (
+        sources["transcript_component"]
+        .where(person.isNotNull())
+        .join(names.dropna().distinct(), "transcriptcomponentid")
+        .select("transcriptid", person, name)
+        .distinct()
+        .join(version_companies(sources), "transcriptid")
+        .select(person, "companyid", clean_name(name).alias("name"))
+    )
+    sightings = materialize(cleaned.distinct()).where(F.col("name") != "")
+    groups = group_by_shared_tags(sightings.select(person).distinct(), sightings)
+    return groups.toDF("person_id", "canonical_id", "group_size")

@@ -12,13 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callweave.functions.conditions import first_that_applies
-from callweave.operators.joins import near_ids, salted_join
+from callweave.operators.bloom import reduced_to
+from callweave.operators.joins import matching_rows, near_ids, salted_join
 from callweave.operators.ranking import keep_first
+from callweave.operators.stacking import stack
 from callweave.plans.calls import listings_from
 from callweave.session import together
 from callweave.sources.schemas import TRANSCRIPT_SOURCES
 from callweave.sources.tables import Sources
-from callweave.storage.scratch import Measured
+from callweave.storage.scratch import Measured, materialize
 
 COMPONENT = "c_transcriptcomponentid"
 PERSON = "c_transcriptpersonid"
@@ -46,6 +48,8 @@ class Transcripts:
     """One row per company and person."""
     texts: DataFrame
     """``componenttext`` for at least the ``passages``; its other columns are a unique key."""
+    bad_ids: DataFrame | None = None
+    """The source values that are no ids and spoil a company's statements; see ``traced_bad_ids``."""
 
     def with_text(self, rows: DataFrame) -> DataFrame:
         """Add ``componenttext`` to rows that hold a company and a component id, unless they have it."""
@@ -59,8 +63,9 @@ class Transcripts:
         return rows.withColumns({"c_transcriptid": F.col("transcriptid"), "rn": F.lit(1)})
 
     def failed_companies(self) -> DataFrame:
-        """Return the companies that cannot be loaded because a statement belongs to no call."""
-        return self.passages.where(F.col("keydevid").isNull()).select("companyid").distinct()
+        """Return the companies that cannot be loaded: a statement belongs to no call, or an id is bad."""
+        failed = self.passages.where(F.col("keydevid").isNull()).select("companyid")
+        return (failed if self.bad_ids is None else failed.union(self.bad_ids.select("companyid"))).distinct()
 
     def without(self, companies: DataFrame) -> "Transcripts":
         """Withhold every row of the given companies."""
@@ -133,11 +138,11 @@ def newest_passages(sources: Sources, listings: DataFrame) -> DataFrame:
 
 def build_transcripts(sources: Sources, listings: DataFrame) -> Transcripts:
     """Derive the statements and speakers of the listed calls, for all companies at once."""
-    return transcripts_of(sources, newest_passages(sources, listings))
+    return transcripts_of(sources, newest_passages(sources, listings), listings)
 
 
-def transcripts_of(sources: Sources, passages: DataFrame) -> Transcripts:
-    """Compute some rows of ``newest_passages`` once, and derive the rest from them."""
+def transcripts_of(sources: Sources, passages: DataFrame, listings: DataFrame) -> Transcripts:
+    """Compute some of the ``newest_passages`` of the ``listings`` once, and derive the rest from them."""
     chosen = Measured(passages, first=F.min(COMPONENT), last=F.max(COMPONENT))
     components = sources["transcript_component"].withColumnRenamed("transcriptcomponentid", COMPONENT)
     # Ids tend to grow with time, so this lets the scan skip the files of calls that are not wanted.
@@ -147,9 +152,41 @@ def transcripts_of(sources: Sources, passages: DataFrame) -> Transcripts:
         participations=participations_of(chosen.rows),
         participants=participants_of(chosen.rows),
         texts=components.where(in_range).select(COMPONENT, "componenttext"),
+        bad_ids=traced_bad_ids(sources, chosen.rows, listings),
     )
 
 
+def texts_of(sources: Sources, passages: DataFrame) -> DataFrame:
+    """Return the texts of a few scattered ``passages``, and of hardly any others."""
+    texts = sources["transcript_component"].select("transcriptcomponentid", "componenttext")
+    return reduced_to(texts.toDF(COMPONENT, "componenttext"), passages.select(COMPONENT))
+
+
+def traced_bad_ids(sources: Sources, passages: DataFrame, listings: DataFrame) -> DataFrame | None:
+    """Follow the sources' bad ids to the companies whose statements they spoil; None if there are none.
+
+    A bad speaker or call id spoils the statements that come from its row, and has a row here for each.
+    A bad passage id in a published version, or a bad version id on one of the ``listings``, hides what
+    might have been a statement, and has a row without a component. Other bad ids concern nobody: their
+    rows are superseded or out of the period, or nothing tells whose they are.
+    """
+    traced = {}
+    if (bad := sources.bad_ids("transcript_component")) is not None:
+        speakers = bad.where("column_name = 'transcriptpersonid'").drop("transcriptid")
+        spoiled = passages.join(speakers, F.col(COMPONENT) == F.col("transcriptcomponentid"))
+        unnamed = bad.where("column_name = 'transcriptcomponentid'")
+        hidden = unnamed.join(published_versions(sources, listings), "transcriptid")
+        traced["transcript_component"] = spoiled.unionByName(hidden, allowMissingColumns=True)
+    if (bad := sources.bad_ids("transcript_detail")) is not None:
+        listed = matching_rows(bad, listings, ["companyid", "keydevid", "transcriptid"])
+        calls = listed.where("column_name = 'keydevid'").drop("keydevid")
+        spoiled = passages.where(F.isnull("keydevid")).join(calls, ["companyid", "transcriptid"])
+        hidden = listed.where("column_name = 'transcriptid'")
+        traced["transcript_detail"] = spoiled.unionByName(hidden, allowMissingColumns=True)
+    columns = ["companyid", "transcriptid", COMPONENT, "table_name", "column_name", "raw_value"]
+    return materialize(stack(traced, "table_name").select(columns).distinct()) if traced else None
+
+
 def narrowed_to(sources: Sources, listings: DataFrame) -> Sources:
     """Cut the passages and speaker rows down to about those of some listings, before any is shuffled."""
     sources.check(*TRANSCRIPT_SOURCES)
@@ -173,27 +210,24 @@ def participants_of(passages: DataFrame) -> DataFrame:
     return first_appearances(passages).select(_APPEARANCE)
 
 
-def company_status(companies: DataFrame, passages: DataFrame) -> DataFrame:
+def company_status(companies: DataFrame, transcripts: Transcripts) -> DataFrame:
     """Add each company's ``status`` and its counts of statements, participations and speakers."""
     person = F.when(_identified(), F.col(PERSON)).alias("person")
-    by_call = passages.groupBy("companyid", person, "keydevid").count()
+    by_call = transcripts.passages.groupBy("companyid", person, "keydevid").count()
     by_person = by_call.groupBy("companyid", "person").agg(
-        F.sum("count").alias("statements"),
-        F.count("person").alias("participations"),
-        F.bool_or(F.col("keydevid").isNull()).alias("lacks_call"),
+        F.sum("count").alias("statements"), F.count("person").alias("participations")
     )
     counts = by_person.groupBy("companyid").agg(
         F.sum("statements").alias("statements"),
         F.sum("participations").alias("participations"),
         F.count("person").alias("participants"),
-        F.bool_or("lacks_call").alias("lacks_call"),
-    )
-    status = first_that_applies(
-        no_data=F.col("statements").isNull(), failed=F.col("lacks_call"), loaded=F.lit(True)
     )
+    failed = transcripts.failed_companies().withColumn("failed", F.lit(True))
+    status = first_that_applies(failed=F.col("failed"), no_data=F.isnull("statements"), loaded=F.lit(True))
     measures = ["statements", "participations", "participants"]
     return (
         companies.join(counts, "companyid", "left")
+        .join(failed, "companyid", "left")
         .select(*companies.columns, status.alias("status"), *measures)
         .fillna(0, measures)
     )

@@ -1,6 +1,8 @@
 """Declared schemas of the inputs, and the check of an input against them."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callweave.errors import SchemaError
@@ -77,11 +79,11 @@ _NARROWER = {
 }
 
 
-def conform(rows: DataFrame, table: str, *, complete: bool = False) -> DataFrame:
+def conform(rows: DataFrame, table: str, *, complete: bool = False, also: Sequence[str] = ()) -> DataFrame:
     """Return the declared columns of ``table``; raise, naming each, if any is absent or mistyped.
 
     Optional columns may be absent unless ``complete``. Ids may come as decimals or doubles; the job
-    then fails at one that is not exactly a whole number.
+    then fails at one that is not exactly a whole number. The columns in ``also`` are kept as they are.
     """
     found = column_types(rows)
     columns, problems = [], []
@@ -98,7 +100,15 @@ def conform(rows: DataFrame, table: str, *, complete: bool = False) -> DataFrame
             problems.append(f"column {name} is {found[name]}, not {declared}")
     if problems:
         raise SchemaError(f"{table}: {'; '.join(problems)}")
-    return rows.select(columns)
+    return rows.select(*columns, *also)
+
+
+def loose_ids(rows: DataFrame, table: str) -> dict[str, Column]:
+    """Return the conversion of each id column that is not an integer yet; it gives null for a bad value."""
+    found = column_types(rows)
+    ids = (name for name, declared in SCHEMAS[table].items() if declared == "bigint" and name in found)
+    loose = (name for name in ids if found[name] == "string" or is_loose_number(found[name]))
+    return {name: exact_id(F.col(name), found[name]) for name in loose}
 
 
 def column_types(rows: DataFrame) -> dict[str, str]:

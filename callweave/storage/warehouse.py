@@ -21,6 +21,10 @@ COMPANY_SCHEMA = """
 CALL_SCHEMA = """
     keydevid bigint, companyid bigint, title string, quarter int, year int, datetime_utc timestamp
 """
+BAD_ID_SCHEMA = """
+    companyid bigint, transcriptid bigint, c_transcriptcomponentid bigint, table_name string,
+    column_name string, raw_value string
+"""
 STAGED_SCHEMAS = {
     "statements": """
         companyid bigint, keydevid bigint, transcriptid bigint, c_componentorder int,
@@ -91,6 +95,25 @@ class Warehouse:
         """The companies whose transcripts could not be loaded, per attempt."""
         return self.table("control/failed_companies", "companyid bigint, attempt int")
 
+    @property
+    def bad_ids(self) -> Table:
+        """The source values that are no ids and have made a company fail, per attempt."""
+        return self.table("quarantine/bad_ids", f"{BAD_ID_SCHEMA}, attempt int")
+
+    @property
+    def staged_bad_ids(self) -> Table:
+        """The bad ids behind the staged files, which show them only as nulls or as missing rows."""
+        return self.table("staged/bad_ids", BAD_ID_SCHEMA)
+
+    @property
+    def participant_merges(self) -> Table:
+        """Each speaker id that has been merged away, with the id that finally survives it."""
+        return self.table("control/participant_merges", "person_id bigint, canonical_id bigint")
+
+    def aliases(self) -> DataFrame | None:
+        """Return the rows of ``participant_merges``; None if speakers have never been merged."""
+        return self.participant_merges.read() if self.participant_merges.exists() else None
+
     @property
     def checkpoint(self) -> Table:
         """The highest company id up to which all transcripts are loaded."""
@@ -109,7 +132,7 @@ class Warehouse:
             transcriptid bigint, companyid bigint, c_transcriptcomponentid bigint,
             c_transcriptpersonid bigint, transcriptpersonname string, speakertypename string
         """
-        return self.table("control/first_appearances", schema, ["transcriptid", "companyid"])
+        return self.clustered("control/first_appearances", schema, ["transcriptid", "companyid"])
 
     def staged(self, name: str) -> Table:
         """Return one of the three JSON Lines datasets that wait for the graph load."""

@@ -7,6 +7,9 @@ from callweave.storage.warehouse import Warehouse
 from tests import small_world
 from tests.support import folder_named_by, write_sources
 
+# The tests run thousands of tiny jobs, for which quick compilation and a simple collector are best.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -15,7 +18,8 @@ def spark():
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Pacific/Auckland",
         }

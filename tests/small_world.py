@@ -2,6 +2,8 @@
 
 from datetime import UTC, date, datetime
 
+from tests.support import write_sources
+
 ALDER, BIRCH, CEDAR, DOGWOOD, ELM, FIR = range(1, 7)
 KIM, SAM, LEE, OLA = 7, 8, 9, 10
 
@@ -109,3 +111,19 @@ TABLES = {
         (5, '{"c_transcriptcomponentid": 201, "componenttext": "cut o'),
     ],
 }
+
+
+def listing(version, call, company, title="Call"):
+    """Return a row of ``transcript_detail``."""
+    return version, call, company, "Name", title, date(2020, 1, 1), "08:00:00"
+
+
+def sources(folder, listings, passages, speakers):
+    """Write the companies of this world with other transcripts, all published and spoken by executives."""
+    tables = {
+        "transcript_detail": listings,
+        "transcript": {(row[0], None) for row in listings},
+        "transcript_component": passages,
+        "component_person": [(passage, name, "Executives") for passage, name in speakers],
+    }
+    return write_sources(folder, TABLES | tables)

@@ -1,6 +1,5 @@
 """Daily loads, pruning and merging on a long-lived graph. All names and words are made up."""
 
-from datetime import date
 from pathlib import Path
 
 import duckdb
@@ -13,22 +12,8 @@ from callweave.jobs.studies import extract_study_graph
 from callweave.jobs.upkeep import graph_integrity_report, load_new_versions, prune_superseded_statements
 from callweave.plans.graph import KINDS, TRANSCRIPT_KINDS, flatten
 from callweave.sources.schemas import UPSTREAM_SOURCES
-from tests.small_world import ALDER, BIRCH, KIM, LEE, SAM, TABLES
-from tests.support import defined, in_order, rows_of, write_sources
-
-
-def listing(version, call, company, title="Call"):
-    return version, call, company, "Name", title, date(2020, 1, 1), "08:00:00"
-
-
-def sources(folder, listings, passages, speakers):
-    tables = {
-        "transcript_detail": listings,
-        "transcript": {(row[0], None) for row in listings},
-        "transcript_component": passages,
-        "component_person": [(passage, name, "Executives") for passage, name in speakers],
-    }
-    return write_sources(folder, TABLES | tables)
+from tests.small_world import ALDER, BIRCH, KIM, LEE, SAM, listing, sources
+from tests.support import defined, in_order, rows_of
 
 
 def assert_increments_equal_full_loads(spark, warehouse, source_dirs):
