@@ -1,15 +1,20 @@
 """The statements of each call, as a research table and read as a conversation."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callweave.archive import open_archive
+from callweave.archive import StoredArchive, open_archive
 from callweave.functions.conditions import total
 from callweave.functions.text import word_count
+from callweave.loaders.graph import between_stored_nodes, merge_nodes
 from callweave.operators.sequence import accumulate, running_max, with_previous
 from callweave.operators.stacking import stack
+from callweave.plans.aliases import with_survivors
 from callweave.session import for_each
 from callweave.sources.schemas import ANALYSTS, EXECUTIVES
+from callweave.storage.scratch import materialize
 from callweave.storage.warehouse import Warehouse
 
 CONTEXT_COLUMNS = [
@@ -110,20 +115,32 @@ def link_statements(spark: SparkSession, source_dir: str, warehouse_dir: str | N
     """Store two more edge types, with which a call can be walked from speaker to speaker.
 
     ``SPOKEN_BY`` leads from a statement to its identified speaker, and ``FOLLOWED_BY`` to the next
-    statement of the call. Returns both as read back.
+    statement of the call; merged speakers are followed. Only links between stored nodes become edges, so
+    the nodes are loaded first if there are none. The other links, such as those of a company that failed
+    to load, go to ``quarantine/links``. Returns all as read back, told apart by ``in_graph``.
     """
-    turns, warehouse = open_archive(spark, source_dir).turns(), Warehouse(spark, warehouse_dir)
-    builders = {"SPOKEN_BY": _spoken_by, "FOLLOWED_BY": _followed_by}
+    archive, warehouse = open_archive(spark, source_dir), Warehouse(spark, warehouse_dir)
+    turns, home, ends = archive.turns(), warehouse, ["Participant", "Statement"]
+    if isinstance(archive, StoredArchive) and not warehouse.has_graph(ends):
+        home = Warehouse(spark, source_dir)
+    elif not warehouse.has_graph(ends):
+        merge_nodes(warehouse, {label: archive.graph[label] for label in ends})
+    builders = {"SPOKEN_BY": partial(_spoken_by, aliases=home.aliases()), "FOLLOWED_BY": _followed_by}
 
     def publish(kind: str) -> DataFrame:
-        return warehouse.publish(f"graph/edges/{kind}", builders[kind](turns).toDF("src", "dst").distinct())
+        links = materialize(builders[kind](turns).toDF("src", "dst").distinct())
+        warehouse.graph_table(kind).replace(between_stored_nodes(home, kind, links))
+        edges = warehouse.graph_table(kind).read()
+        loose = warehouse.publish(f"quarantine/links/{kind}", links.join(edges, links.columns, "left_anti"))
+        return edges.withColumn("in_graph", F.lit(True)).union(loose.withColumn("in_graph", F.lit(False)))
 
     return stack(dict(zip(builders, for_each(spark, publish, builders))))
 
 
-def _spoken_by(turns: DataFrame) -> DataFrame:
+def _spoken_by(turns: DataFrame, aliases: DataFrame | None) -> DataFrame:
     identified = turns.dropna(subset=["person_id", "speaker_name", "speaker_type"])
-    return identified.select("statement_id", "person_id")
+    links = identified.select("statement_id", "person_id")
+    return with_survivors(links, "person_id", aliases, "statement_id")
 
 
 def _followed_by(turns: DataFrame) -> DataFrame:

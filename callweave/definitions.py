@@ -2,7 +2,9 @@
 
 Each ``sql/<name>.sql`` beside a package's code is the simplest way to write one result, with no
 thought for scale. It serves as documentation and as an independent check in the tests. A file may
-use others as tables by naming them in a line that starts with ``-- uses:``.
+use others as tables by naming them in a line that starts with ``-- uses:``. Those after
+``-- uses before <year>:`` see only the versions published before that year, and are called
+``earlier_<name>``.
 """
 
 import re
@@ -10,6 +12,12 @@ from graphlib import TopologicalSorter
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_USES_EARLIER = re.compile(r"^-- uses before (\d+): (.+)$", re.MULTILINE)
+_EARLIER_LISTINGS = """
+WITH transcript_detail AS (
+    FROM transcript_detail
+    SEMI JOIN (FROM transcript WHERE epoch(created_utc) < epoch(DATE '{}-01-01')) USING (transcriptid)
+)"""
 
 
 def definition(name: str, **replacements: str) -> str:
@@ -25,6 +33,10 @@ def definition(name: str, **replacements: str) -> str:
             bodies[current] = replacements.get(current) or paths[current].read_text(encoding="utf-8")
             uses[current] = [used for line in _USES.findall(bodies[current]) for used in line.split(", ")]
             pending += uses[current]
+    for year, line in _USES_EARLIER.findall(bodies[name]):
+        for used in line.split(", "):
+            bodies[f"earlier_{used}"] = f"{_EARLIER_LISTINGS.format(year)} FROM ({definition(used)})"
+            uses[name].append(f"earlier_{used}")
     order = TopologicalSorter(uses).static_order()
     steps = ",\n".join(f"{step} AS MATERIALIZED (\n{bodies[step]})" for step in order)
     return f"WITH {steps}\nSELECT * FROM {name}"

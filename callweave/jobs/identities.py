@@ -1,22 +1,21 @@
-"""Merging the Participant nodes that stand for one person."""
+"""Merging the Participant nodes that stand for one person, and keeping them merged."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callweave.loaders.graph import merge_edges
-from callweave.loaders.masters import call_master, company_master
+from callweave.jobs.reloads import DEFAULT_AS_OF
+from callweave.loaders.graph import merge_edges, store_master_graph
+from callweave.loaders.identities import SPEAKER_ENDS, merge_speakers
+from callweave.loaders.masters import call_master, company_master, store_calls, store_companies
 from callweave.loaders.run import Run
-from callweave.loaders.transcripts import load_transcripts, prepare_load
-from callweave.network.speakers import participant_identity_groups
-from callweave.operators.joins import look_up
-from callweave.operators.ranking import keep_first
-from callweave.plans.graph import TRANSCRIPT_KINDS, as_participant_nodes, flatten, key_of
-from callweave.plans.statements import COMPONENT, PERSON, SPEAKER, STATEMENT_ORDER, first_appearances
-from callweave.session import for_each, together
-from callweave.storage.scratch import materialize
-
-# Where a person's id stands in each table that the merge changes.
-_PERSON_COLUMNS = {"Participant": PERSON, "PARTICIPATED_IN": "src", "SPOKEN_BY": "dst"}
+from callweave.loaders.transcripts import fetch_transcripts, load_transcripts, prepare_load
+from callweave.plans.aliases import with_survivors
+from callweave.plans.graph import TRANSCRIPT_KINDS, flatten, key_of
+from callweave.plans.speakers import identity_groups
+from callweave.plans.statements import COMPONENT, PERSON, SPEAKER, Transcripts
+from callweave.session import together
 
 
 def merge_participant_identities(
@@ -26,55 +25,67 @@ def merge_participant_identities(
 
     The surviving node has the group's lowest id and is described as a load would describe one speaker:
     by the first statement at the highest company. The graph and its ``SPOKEN_BY`` links are loaded
-    first if the warehouse lacks them, and ``control/participant_merges`` records which id went where.
-    Returns the three changed tables as read back, with how many rows each row was ``merged_from``.
+    first if the warehouse lacks them. ``control/participant_merges`` records which id went where, and
+    all later loads follow it. Returns the three changed tables as read back, with how many rows each row
+    was ``merged_from``.
     """
     run = Run.open(spark, source_dir, warehouse_dir)
-    warehouse = run.warehouse
-    passages, groups = together(
-        spark, lambda: _ensure_speaker_graph(run), lambda: participant_identity_groups(spark, source_dir)
-    )
-    moves = materialize(groups.where(F.col("person_id") != F.col("canonical_id")).drop("group_size"))
-
-    def moved(rows: DataFrame, column: str, spread_by: str) -> DataFrame:
-        joined = look_up(rows, column, moves, "left", spread_by=spread_by)
-        return joined.withColumn(column, F.coalesce("canonical_id", column)).select(rows.columns)
-
-    def coinciding(kind: str) -> DataFrame:
-        key, column = key_of(kind), _PERSON_COLUMNS[kind]
-        keys = moved(before[kind].select(key), column, key[key.index(column) - 1])
-        return materialize(keys.groupBy(key).agg(F.count("*").alias("merged_from")))
-
-    before = warehouse.graph(_PERSON_COLUMNS)
-    merged = dict(zip(before, for_each(spark, coinciding, before)))
-    # A node whose statements have left the sources keeps its stored description.
-    stored = before["Participant"].toDF(PERSON, *SPEAKER).withColumn("old_id", F.col(PERSON))
-    descriptions = moved(
-        first_appearances(passages).unionByName(stored, allowMissingColumns=True), PERSON, COMPONENT
-    )
-    decisive = keep_first(descriptions, [PERSON], [F.desc("companyid"), *STATEMENT_ORDER, "old_id"])
-    survivors = materialize(as_participant_nodes(decisive).join(merged["Participant"], PERSON, "left_semi"))
-
-    # The survivors come first and the old nodes go last, so no edge lacks a node even if the job stops.
-    log = warehouse.table(
-        "control/participant_merges", "person_id bigint, canonical_id bigint", ["person_id"]
-    )
-    log.upsert(moves.join(stored.select(F.col(PERSON).alias("person_id")), "person_id", "left_semi"))
-    warehouse.graph_table("Participant").insert_absent(survivors)
-    for kind in ("PARTICIPATED_IN", "SPOKEN_BY"):
-        warehouse.graph_table(kind).replace(merged[kind])
-    warehouse.graph_table("Participant").replace(survivors)
-    after = warehouse.graph(_PERSON_COLUMNS)
-    return flatten({kind: after[kind].join(merged[kind], key_of(kind)) for kind in after}, "bigint")
-
-
-def _ensure_speaker_graph(run: Run) -> DataFrame:
-    """Store what is missing of the starting graph, and return the statements of the loaded companies."""
-    transcripts = prepare_load(run, company_master(run))
-    if not run.warehouse.has_graph(TRANSCRIPT_KINDS):
-        load_transcripts(run.warehouse, transcripts)
-    if not run.warehouse.has_graph(["SPOKEN_BY"]):
+    warehouse, kinds = run.warehouse, ["Participant", *SPEAKER_ENDS]
+    loaded, groups = together(spark, lambda: _ensure_speaker_graph(run), lambda: identity_groups(run.sources))
+    before = warehouse.graph(kinds)
+    merge_speakers(warehouse, groups, loaded.passages)
+
+    def with_origins(kind: str, rows: DataFrame) -> DataFrame:
+        key, (speaker, other_end) = key_of(kind), SPEAKER_ENDS.get(kind, (PERSON, PERSON))
+        moved = with_survivors(before[kind].select(key), speaker, warehouse.aliases(), other_end)
+        return rows.join(moved.groupBy(key).agg(F.count("*").alias("merged_from")), key)
+
+    after = warehouse.graph(kinds)
+    return flatten({kind: with_origins(kind, rows) for kind, rows in after.items()}, "bigint")
+
+
+def load_after_identity_merge(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Load and merge the speakers as of an earlier time, then load the present sources into that graph.
+
+    The later load forms no new groups, and links what is said under a merged-away id to its survivor.
+    Returns the Participant nodes and ``PARTICIPATED_IN`` edges as read back, with ``run_no`` 1 for those
+    that were there after the merge and 2 for the others, and each node's number of ``aliases``.
+    """
+    run = Run.open(spark, source_dir, warehouse_dir)
+    warehouse, earlier, kinds = run.warehouse, run.as_of(as_of), ["Participant", "PARTICIPATED_IN"]
+    loaded, groups = together(spark, lambda: _load(earlier), lambda: identity_groups(earlier.sources))
+    merge_speakers(warehouse, groups, loaded.passages)
+    merged = flatten(warehouse.graph(kinds), "bigint").select("kind", "src", "dst", F.lit(1).alias("run_no"))
+    _load(run)
+
+    graph = dict(warehouse.graph(kinds))
+    aliases = warehouse.aliases().groupBy("canonical_id").count().toDF(PERSON, "aliases")
+    graph["Participant"] = graph["Participant"].join(aliases, PERSON, "left").fillna({"aliases": 0})
+    dated = flatten(graph, "bigint").join(merged, ["kind", "src", "dst"], "left").fillna({"run_no": 2})
+    return dated.select(*dated.drop("aliases").columns, "aliases")
+
+
+def _load(run: Run) -> Transcripts:
+    """Bring the masters and the graph up to date without staging, and return what was loaded."""
+
+    def load_masters() -> None:
+        store_calls(run)
+        store_master_graph(run)
+
+    store_companies(run)
+    transcripts, _ = together(run.spark, lambda: fetch_transcripts(run, company_master(run)), load_masters)
+    return load_transcripts(run.warehouse, transcripts)
+
+
+def _ensure_speaker_graph(run: Run) -> Transcripts:
+    """Store what is missing of the starting graph, and return the transcripts of the loaded companies."""
+    warehouse, transcripts = run.warehouse, prepare_load(run, company_master(run))
+    if not warehouse.has_graph(TRANSCRIPT_KINDS):
+        load_transcripts(warehouse, transcripts)
+    if not warehouse.has_graph(["SPOKEN_BY"]):
         owned = transcripts.passages.join(call_master(run), ["keydevid", "companyid"], "left_semi")
-        spoken = owned.dropna(subset=[PERSON, *SPEAKER]).select(COMPONENT, PERSON)
-        merge_edges(run.warehouse, {"SPOKEN_BY": spoken.toDF("src", "dst")})
-    return transcripts.without(materialize(transcripts.failed_companies())).passages
+        spoken = owned.dropna(subset=[PERSON, *SPEAKER]).select(COMPONENT, PERSON).toDF("src", "dst")
+        merge_edges(warehouse, {"SPOKEN_BY": with_survivors(spoken, "dst", warehouse.aliases(), "src")})
+    return transcripts.without(transcripts.failed_companies())

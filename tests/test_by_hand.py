@@ -124,8 +124,8 @@ IN_ONE_YEAR = {
         (300, 52, LEE, 0, None, None),
     ],
     transcripts.link_statements: [
-        *(("FOLLOWED_BY", *step) for step in ((21, 22), (22, 13), (41, 42), (42, 43), (51, 52))),
-        *(("SPOKEN_BY", passage, person) for passage, _, _, person, _ in PASSAGES[2:]),
+        *(("FOLLOWED_BY", *step, True) for step in ((21, 22), (22, 13), (41, 42), (42, 43), (51, 52))),
+        *(("SPOKEN_BY", passage, person, True) for passage, _, _, person, _ in PASSAGES[2:]),
     ],
     load_losses.mixed_version_calls: [(ALDER, 100, 2, 2, 3, 1, 1)],
     load_losses.duplicate_component_counts: [(ALDER, 9, 7, 0, 7), (BIRCH, 2, 2, 0, 2)],
