@@ -8,6 +8,7 @@ import pkgutil
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from importlib import import_module
+from types import UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -61,8 +62,10 @@ def _option(parameter: inspect.Parameter) -> dict:
     annotation = parameter.annotation
     if annotation is bool:
         return {"action": "store_true"}
+    if get_origin(annotation) is UnionType:
+        annotation = get_args(annotation)[0]
     value_type = next(iter(get_args(annotation)), annotation)
-    if get_origin(value_type) is Mapping:
+    if get_origin(annotation) is Mapping:
         return {"type": json.loads, "metavar": "JSON", "help": 'an object such as {"name": "other"}'}
     required = parameter.default is parameter.empty
     return {
