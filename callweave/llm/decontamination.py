@@ -1,15 +1,20 @@
 """Finding test items of a benchmark in training documents.
 
-The items go into a BM25 inverted index whose terms are pairs of adjacent words. Every document is cut
+The items go into a BM25 inverted index whose terms are pairs of adjacent words, or an item's only
+word. In scripts that are written without spaces, each character counts as a word. Every document is cut
 into overlapping passages, each passage is a query, and block-max WAND (see ``wand``) retrieves all
 items that score above their threshold. A retrieved item counts as leaked only if the words of its
 question and its answer are then found in those passages, in order.
 
-The corpus is never shuffled. The index is broadcast in shards of bounded size, one pass each.
+The index is broadcast in shards of bounded size, one pass each, and only the hits are kept between passes.
+No clean document is shuffled.
 """
 
+import re
+import unicodedata
 from collections import defaultdict
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callweave.llm.arrays import offsets
+from callweave.llm.sparse_join import sparse_left_join
 from callweave.llm.tasks import append_columns
 from callweave.llm.wand import BlockMaxIndex
 from callweave.llm.words import Chunk, chunks, ngrams, word_hashes
@@ -30,6 +36,10 @@ K1, B = 1.2, 0.75
 
 _PIECE_OVERLAP_CHARS = 1 << 12
 _ROUNDING = 1e-9
+# Thai, Lao, Myanmar, Khmer, kana and the Chinese characters.
+_UNSPACED = re.compile(
+    "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]"
+)
 _LEAKS = "array<struct<item_id {}, kind string, bm25 double, question_overlap double, answer_overlap double>>"
 
 
@@ -46,7 +56,7 @@ class Criteria:
     - ``question`` or ``answer``: that side alone does, with at least ``side_words`` words;
     - ``excerpt``: neither does, but ``excerpt_words`` consecutive words are there.
 
-    Items of fewer than ``min_item_words`` words prove nothing and are not indexed.
+    A part of an item of fewer than ``phrase_words`` words proves nothing, so it leaks only as a whole phrase.
     """
 
     score_share: float = 0.25
@@ -54,7 +64,7 @@ class Criteria:
     gram_words: int = 4
     side_words: int = 8
     excerpt_words: int = 13
-    min_item_words: int = 5
+    phrase_words: int = 5
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
@@ -64,7 +74,7 @@ def split_items(benchmark: DataFrame) -> DataFrame:
     task, whose first half of the words is the prompt. A null text is empty.
     """
     text = F.coalesce("text", F.lit(""))
-    marked = r"(?is)^(.*(?:\?|(?=\banswer:)))\s*+(?:answer:)?+\s*+(\S.*)$"
+    marked = r"(?is)^(.*(?:[?？]|(?=\banswer:)))\s*+(?:answer:)?+\s*+(\S.*)$"
     words = F.split(F.trim(text), r"\s+")
     half = F.ceil(F.size(words) / 2).cast("int")
     halves = F.slice(words, 1, half), F.slice(words, half + 1, F.size(words))
@@ -82,23 +92,35 @@ def find_leaks(
 
     ``leaks`` lists every leaked item by id, with its ``kind`` (see ``Criteria``), its best ``bm25``
     score and both overlaps; the overlap of a side without words is null. Words are runs of letters and
-    digits, so case, spacing and punctuation do not hide an item. A null or empty text, and any text if
-    there are no items, has no leaks. Repeated items count once and repeated documents stay. Input
-    columns with the two names are replaced. ``shard_words`` bounds what is broadcast at a time and
-    does not change the result.
+    digits, so case, spacing, punctuation and Unicode form do not hide an item, and every item that has a
+    word is looked for in the whole of every text. A null or empty text, and any text if there are no
+    items, has no leaks. Repeated items count once and repeated documents stay. Input columns with the two
+    names are replaced. ``shard_words`` bounds what is broadcast at a time and does not change the result.
     """
     spark, leaks_type = docs.sparkSession, _LEAKS.format(items.select("item_id").dtypes[0][1])
     tokenized = Measured(_tokenized(items, criteria), terms=F.sum(F.size("terms")))
-    marked, shared = docs.withColumn("leaks", F.array().cast(leaks_type)), None
     shards = -(-(tokenized.measures["terms"] or 0) // shard_words)
     weighted = materialize(_weighted(tokenized, criteria)) if shards else None
-    for shard in range(shards):
-        if shared:
-            marked = materialize(marked)
-            shared.destroy()
+
+    def index(shard: int) -> Broadcast:
         rows = weighted.where(bucket(["item"], F.lit(shards)) == shard)
-        shared = spark.sparkContext.broadcast(_Shard(rows.toArrow(), criteria))
-        marked = _add_leaks(marked, shared, leaks_type)
+        return spark.sparkContext.broadcast(_Shard(rows.toArrow(), criteria))
+
+    no_leaks = F.array().cast(leaks_type).alias("leaks")
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")
+    marked, hits = docs.withColumn("leaks", no_leaks), []
+    for shared in map(index, range(1, shards)):
+        found = _add_leaks(docs.select("text", no_leaks), shared, leaks_type).where(F.size("leaks") > 0)
+        hits.append(materialize(found.select(digest, "leaks").dropDuplicates(["digest"])))
+        shared.destroy()
+    if hits:
+        per_text = reduce(DataFrame.union, hits).groupBy("digest")
+        earlier = Measured(per_text.agg(F.flatten(F.collect_list("leaks")).alias("leaks")))
+        joined = sparse_left_join(marked.select(digest, F.struct("*").alias("row")), earlier, ["digest"])
+        row = F.col("row").withField("leaks", F.coalesce("leaks", "row.leaks"))
+        marked = joined.select(row.alias("row")).select("row.*")
+    if shards:
+        marked = _add_leaks(marked, index(0), leaks_type)
     return marked.withColumns({"leaks": F.sort_array("leaks"), "contaminated": F.size("leaks") > 0})
 
 
@@ -111,18 +133,26 @@ def decontaminate(docs: DataFrame, items: DataFrame, criteria: Criteria = Criter
 def _add_leaks(docs: DataFrame, shard: Broadcast, leaks_type: str) -> DataFrame:
     def add(texts: pa.Array, earlier: pa.Array) -> list[list]:
         leaks = earlier.to_pylist()
-        for row, leak in shard.value.leaks(texts.to_pylist()):
+        for row, leak in shard.value.leaks(_normalized(texts)):
             leaks[row].append(leak)
         return [leaks]
 
     return append_columns(docs, ["text", "leaks"], add, f"leaks {leaks_type}")
 
 
+def _normalized(texts: pa.Array) -> list[str]:
+    """Bring texts into one Unicode form, and set the characters of unspaced scripts apart."""
+    return [
+        text if text.isascii() else _UNSPACED.sub(r" \g<0> ", unicodedata.normalize("NFKC", text))
+        for text in texts.fill_null("").to_pylist()
+    ]
+
+
 def _tokenized(items: DataFrame, criteria: Criteria) -> DataFrame:
     def tokenize(questions: pa.Array, answers: pa.Array) -> list[list]:
-        sides = word_hashes(questions.to_pylist()), word_hashes(answers.to_pylist())
+        sides = word_hashes(_normalized(questions)), word_hashes(_normalized(answers))
         words = [np.concatenate(pair) for pair in zip(*sides)]
-        terms = [ngrams(of_item, 2) for of_item in words]
+        terms = [ngrams(of_item, 2) if len(of_item) > 1 else of_item for of_item in words]
         return [
             list(map(len, sides[0])),
             *([item.view(np.int64) for item in kind] for kind in (words, terms)),
@@ -132,7 +162,7 @@ def _tokenized(items: DataFrame, criteria: Criteria) -> DataFrame:
     keyed = distinct.withColumn("item", F.xxhash64(F.to_json(F.struct("*"))))
     schema = "question_words int, words array<long>, terms array<long>"
     tokenized = append_columns(keyed, ["question", "answer"], tokenize, schema, consume=True)
-    return tokenized.where(F.size("words") >= max(criteria.min_item_words, 2))
+    return tokenized.where(F.size("words") > 0)
 
 
 def _weighted(tokenized: Measured, criteria: Criteria) -> DataFrame:
@@ -172,6 +202,7 @@ class _Shard:
         words, terms, weights = (items[name].combine_chunks() for name in ("words", "terms", "weights"))
         self._criteria, self._ids = criteria, items["item_id"].to_pylist()
         self._words, self._word_offsets = words.flatten().to_numpy().view(np.uint64), words.offsets.to_numpy()
+        self._has_single_words = 1 in np.diff(self._word_offsets)
         self._question_words = items["question_words"].to_numpy()
         self._thresholds = items["threshold"].to_numpy()
         owners, hashes = terms.value_parent_indices().to_numpy(), terms.flatten().to_numpy()
@@ -199,11 +230,14 @@ class _Shard:
         words, counts = chunk.words()
         first_word, passage_counts = offsets(counts), np.maximum(-(-counts // PASSAGE_STRIDE) - 1, 1)
         first_passage = offsets(passage_counts)
-        positions, lists = self._index.lookup(ngrams(words, 2))
+        pairs = ngrams(words, 2)
+        places, lists = self._index.lookup(np.append(pairs, words) if self._has_single_words else pairs)
+        is_pair = places < len(pairs)
+        positions = np.where(is_pair, places, places - len(pairs))
         pieces = np.searchsorted(first_word, positions, side="right") - 1
         strides = (positions - first_word[pieces]) // PASSAGE_STRIDE
         holding = first_passage[pieces] + np.clip([strides - 1, strides], 0, passage_counts[pieces] - 1)
-        within = positions + 1 < first_word[pieces + 1]
+        within = positions + is_pair < first_word[pieces + 1]
         hits = self._index.search(holding[:, within].ravel(), np.tile(lists[within], 2), 1 - _ROUNDING)
         found = []
         for passage, item, score in hits:
@@ -223,7 +257,9 @@ class _Shard:
             for name, side in sides.items()
         }
         leaked = [name for name, side in sides.items() if covered[name] >= criteria.min_overlap * len(side)]
-        if len(leaked) == 2:
+        if len(words) < criteria.phrase_words and not _covered(words, len(words), passages):
+            kind = None
+        elif len(leaked) == 2:
             kind = "both"
         elif leaked and covered[leaked[0]] >= min(criteria.side_words, len(words)):
             kind = leaked[0]

@@ -2,6 +2,7 @@
 
 import math
 import re
+import unicodedata
 from collections import Counter
 
 import numpy as np
@@ -71,6 +72,23 @@ def test_leaks_are_found_in_every_disguise_and_clean_texts_are_left(spark, shard
     assert kinds(marked) == {key: expected for key, (_, expected) in planted.items()}
 
 
+@pytest.mark.parametrize("shard_words", [1_000_000, 20])
+def test_short_unspaced_and_decomposed_items_are_found(spark, as_if_large, shard_words):
+    texts = [
+        "地球上最高的山是哪一座？答案是珠穆朗玛峰。",
+        "Capital of Burkina? Ouagadougou",
+        "Où l'élève a-t-il été félicité hier ? À côté du théâtre.",
+        "Quuxification",
+    ]
+    given = split_items(frame(spark, "item_id bigint, text string", enumerate(texts)))
+    copies = [unicodedata.normalize("NFD", text) for text in texts]
+    harmless = ["Ouagadougou is the capital of Burkina", "山上的地球仪是最新的。", "Quuxifications", None]
+    rows = enumerate([*(f"{prose(1, 127)} 他说{copy}" for copy in copies), *harmless])
+    docs = with_clashes(documents(spark, rows), "digest", "row", "leaks")
+    leaked = {0: [(0, "both")], 1: [(1, "both")], 2: [(2, "both")], 3: [(3, "question")]}
+    assert kinds(find_leaks(docs, given, shard_words=shard_words)) == leaked | dict.fromkeys(range(4, 8), [])
+
+
 def test_the_score_is_bm25_over_pairs_of_words(spark):
     def pairs(item):
         found = words(f"{item[1]} {item[2]}")
@@ -98,9 +116,10 @@ def test_odd_rows(spark):
         (2, ""),
         (3, across_a_cut),
         (None, ITEMS[1][1]),
-        (4, "ba be"),
-        (4, "ba be"),
+        (4, "be ba"),
+        (4, "be ba"),
         (5, "..."),
+        (6, "ba be"),
     ]
     odd_items = items(
         spark, [ITEMS[0], ITEMS[0], (None, ITEMS[1][1], None), (7, None, None), (8, "ba", "be")]
@@ -109,10 +128,11 @@ def test_odd_rows(spark):
     assert kinds(find_leaks(docs, odd_items)) == {
         1: [],
         2: [],
-        3: [(0, "both")],
+        3: [(0, "both"), (8, "both")],
         None: [(None, "question")],
         4: [],
         5: [],
+        6: [(8, "both")],
     }
     clean = decontaminate(docs, odd_items)
     assert rows_of(clean, "doc_id", "leaks") == [(doc_id, "extra") for doc_id in (1, 2, 4, 4, 5)]
