@@ -21,21 +21,23 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callweave.llm.segments import SegmentSize, cut_large_conversations
 from callweave.llm.tasks import map_rows
-
-SEGMENT_TURNS = 1_024
-SEGMENT_CHARS = 1 << 20
+from callweave.operators.ranking import sort_keys
 
 # A "<" that starts a control string or an escape, or could do so together with the next part.
 _NEEDS_ESCAPE = re.compile(r"<(?=/?(?:turn|role|image|audio|document)>|\\|/?[a-z]{0,8}\Z)")
 _TURN = re.compile(r"<turn><role>(.*?)</role>(.*?)</turn>\n", re.DOTALL)
 _SEGMENTS = (
-    "segment struct<block: long, piece: int>, n_turns long, text string, "
+    "segment long, n_turns long, text string, "
     "loss_spans array<struct<start: long, end: long>>, "
     "attachments array<struct<type: string, uri: string, turn: int, start: long, tokens: long>>, "
     "attachment_tokens long"
 )
-_LAST_BLOCK = 2**63 - 1
+_DIGESTS = (
+    "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, "
+    "attachment_uris array<string>, attachment_tokens long"
+)
 
 
 @dataclass(frozen=True)
@@ -54,11 +56,7 @@ def text_parts(text: Column) -> Column:
 
 
 def format_conversations(
-    messages: DataFrame,
-    template: Template = Template(),
-    *,
-    segment_turns: int = SEGMENT_TURNS,
-    segment_chars: int = SEGMENT_CHARS,
+    messages: DataFrame, template: Template = Template(), *, cut: SegmentSize | None = None
 ) -> DataFrame:
     """Flatten ``messages`` (``conv_id``, ``turn``, ``role``, ``parts``) into one text per conversation.
 
@@ -68,37 +66,45 @@ def format_conversations(
 
     Returns ``conv_id``, ``segment``, ``n_turns``, ``text``, ``loss_spans`` (code point ranges of the
     text parts of the learned roles), ``attachments`` (type, uri, turn, offset and expanded tokens of
-    each placeholder, in order) and their sum ``attachment_tokens``. A huge conversation comes as several
-    rows of whole turns, ordered by ``segment``: each ``segment_turns`` turn numbers are formatted on
-    their own, and a row ends once it has ``segment_chars`` characters.
+    each placeholder, in order), their sum ``attachment_tokens``, and ``whole``. Only with ``cut``
+    is a conversation that has more turns or characters not whole: it then comes as several rows of whole
+    turns, ordered by ``segment`` and formatted in parallel. Turn numbers decide nothing but the order.
 
     Every input row is a turn, also a repeated one. Ties are ordered by role and content, and null
     turn numbers come last. A null role, text or part list is empty, and null ids form one conversation.
     Other columns are ignored.
     """
-    turn = F.col("turn").cast("long")
-    block = F.coalesce(F.call_function("div", turn, F.lit(segment_turns)), F.lit(_LAST_BLOCK))
-    role = F.coalesce("role", F.lit(""))
-    in_order = (
-        messages.select("conv_id", block.alias("block"), role.alias("role"), "parts", turn.alias("turn"))
-        .repartition("conv_id", "block")
-        .sortWithinPartitions("conv_id", "block", "turn", "role", "parts")
-    )
-    flatten = partial(_flatten, template=template, segment_chars=segment_chars)
-    return map_rows(in_order, flatten, f"conv_id {in_order.dtypes[0][1]}, {_SEGMENTS}")
+    role, order = F.coalesce("role", F.lit("")).alias("role"), sort_keys(["turn", "role", "parts"])
+    turns = messages.select("conv_id", F.col("turn").cast("long"), role, "parts")
+    chars = F.length(F.col("parts").cast("string"))
+    fitting, large = cut_large_conversations(turns, order, chars, cut) if cut else (turns, None)
+
+    def flattened(rows: DataFrame, *, whole: bool) -> DataFrame:
+        in_order = rows.repartition("conv_id", "segment").sortWithinPartitions("conv_id", "segment", *order)
+        given = in_order.select("conv_id", "segment", "role", "parts")
+        schema = f"conv_id {given.dtypes[0][1]}, {_SEGMENTS}"
+        return map_rows(given, partial(_flatten, template=template), schema).withColumn("whole", F.lit(whole))
+
+    formatted = flattened(fitting.withColumn("segment", F.lit(0)), whole=True)
+    return formatted if large is None else formatted.union(flattened(large, whole=False))
 
 
 def conversation_digests(formatted: DataFrame) -> DataFrame:
     """Read formatted conversations back, and summarize each so that it can be compared with its source.
 
     Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (over role, line break, content, line break of
-    each turn), ``loss_chars`` and ``loss_sha256`` (over the unescaped text under the loss spans) and
-    ``formatted_chars``. A digest is sequential, so a task streams a conversation's segments in order.
+    each turn), ``loss_chars`` and ``loss_sha256`` (over the unescaped text under the loss spans),
+    ``formatted_chars``, ``attachment_uris`` and ``attachment_tokens``. Where nothing is learned, the digest
+    is that of the empty string. Null ids are one conversation, and no rows give no rows.
+
+    Whole conversations are not shuffled again. A digest is sequential, so one task streams the segments
+    of a conversation that was cut.
     """
-    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
-    segments = in_order.select("conv_id", "text", "loss_spans")
-    schema = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    return map_rows(segments, _digests, f"conv_id {segments.dtypes[0][1]}, {schema}")
+    read = ["conv_id", "text", "loss_spans", "attachments"]
+    whole = formatted.where("whole").select(read)
+    pieces = formatted.where("NOT whole").repartition("conv_id").sortWithinPartitions("conv_id", "segment")
+    schema = f"conv_id {whole.dtypes[0][1]}, {_DIGESTS}"
+    return map_rows(whole, _digests, schema).union(map_rows(pieces.select(read), _digests, schema))
 
 
 def escape(text: str) -> str:
@@ -194,27 +200,26 @@ def _size(part: dict, field: str, default: int) -> float:
     return value if 0 < value < 2**31 else default
 
 
-def _flatten(rows: Iterator[tuple], template: Template, segment_chars: int) -> Iterator[tuple]:
-    for (conv_id, block), turns in groupby(rows, itemgetter(0, 1)):
-        piece, segment = 0, _Flattener(template)
-        for _, _, role, parts, _ in turns:
-            if segment.length >= segment_chars:
-                yield conv_id, {"block": block, "piece": piece}, *segment.result()
-                piece, segment = piece + 1, _Flattener(template)
+def _flatten(rows: Iterator[tuple], template: Template) -> Iterator[tuple]:
+    for place, turns in groupby(rows, itemgetter(0, 1)):
+        segment = _Flattener(template)
+        for _, _, role, parts in turns:
             segment.add_turn(role, parts)
-        yield conv_id, {"block": block, "piece": piece}, *segment.result()
+        yield *place, *segment.result()
 
 
 def _digests(rows: Iterator[tuple]) -> Iterator[tuple]:
     for conv_id, segments in groupby(rows, itemgetter(0)):
-        of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
-        n_turns = loss_chars = formatted_chars = 0
-        for _, text, loss_spans in segments:
+        of_turns, of_loss, uris = hashlib.sha256(), hashlib.sha256(), []
+        n_turns = loss_chars = chars = tokens = 0
+        for _, text, loss_spans, attachments in segments:
             turns = parse_turns(text)
             learned = "".join(unescape(text[span["start"] : span["end"]]) for span in loss_spans)
             of_turns.update("".join(f"{role}\n{content}\n" for role, content in turns).encode())
             of_loss.update(learned.encode())
             n_turns += len(turns)
             loss_chars += len(learned)
-            formatted_chars += len(text)
-        yield conv_id, n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), formatted_chars
+            chars += len(text)
+            uris += [attachment["uri"] for attachment in attachments]
+            tokens += sum(attachment["tokens"] for attachment in attachments)
+        yield conv_id, n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), chars, uris, tokens

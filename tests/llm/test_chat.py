@@ -2,6 +2,7 @@
 
 import hashlib
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from callweave.llm.chat import (
     text_parts,
     unescape,
 )
-from tests.llm.support import with_clashes
+from callweave.llm.segments import SegmentSize
+from tests.llm.support import plan_of, with_clashes
 from tests.support import frame, rows_of
 
 CONTROL_STRINGS = ["<turn>", "</turn>", "<role>", "</role>", "<image>", "<audio>", "<document>"]
@@ -75,6 +77,21 @@ def test_parts_become_ordered_placeholders_with_references_and_token_counts(spar
     assert all(result.text.startswith(f"<{found.type}>", found.start) for found in result.attachments)
     assert result.attachment_tokens == 582
     assert [result.text[span.start : span.end] for span in result.loss_spans] == ["See ", "😀"]
+    (digest,) = conversation_digests(format_conversations(given_turns)).collect()
+    assert (digest.attachment_uris, digest.attachment_tokens) == (["a.png", "b.wav", "c.pdf", None], 582)
+
+
+@pytest.mark.parametrize("cut", [None, SegmentSize(turns=2)])
+def test_turn_numbers_never_cut_a_conversation_and_its_text_is_shuffled_once(spark, cut):
+    numbers = [(1_023, 1_024), (-5, 1_700_000_000_000), (0, None)]
+    rows = [
+        (conv_id, turn, role, "text")
+        for conv_id, pair in enumerate(numbers)
+        for turn, role in zip(pair, ["user", "assistant"])
+    ]
+    formatted = format_conversations(messages(spark, rows), cut=cut)
+    assert rows_of(formatted, "conv_id", "n_turns", "whole") == [(conv_id, 2, True) for conv_id in range(3)]
+    assert plan_of(conversation_digests(formatted)).count("Exchange hashpartitioning") == 1
 
 
 def test_nulls_ties_repeats_and_clashing_columns(spark):
@@ -88,8 +105,8 @@ def test_nulls_ties_repeats_and_clashing_columns(spark):
         (None, 0, "user", "nameless"),
     ]
     formatted = format_conversations(with_clashes(messages(spark, rows), "block", "segment", "n_turns"))
-    assert {row.conv_id: parse_turns(row.text) for row in formatted.collect() if row.segment.block == 0} == {
-        1: [("</role>", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("", "")],
+    assert {row.conv_id: parse_turns(row.text) for row in formatted.collect()} == {
+        1: [("</role>", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("user", "last")],
         None: [("user", "nameless")],
     }
     digests = dict(rows_of(conversation_digests(formatted), "conv_id", "turns_sha256"))
@@ -100,7 +117,7 @@ def test_a_huge_conversation_is_formatted_in_bounded_segments_and_reads_back_who
     turns = [("assistant" if turn % 2 else "user", f"</turn> {turn} <\\") for turn in range(3_000)]
     turns[7] = ("assistant", "long é " * 200_000)
     rows = [(5, turn, role, text) for turn, (role, text) in enumerate(turns)]
-    formatted = format_conversations(messages(spark, rows), segment_turns=500, segment_chars=5_000)
+    formatted = format_conversations(messages(spark, rows), cut=SegmentSize(turns=500, chars=3_000))
     assert formatted.agg(F.max("n_turns")).first()[0] < 150
     learned = "".join(text for role, text in turns if role == "assistant")
     spoken = "".join(f"{role}\n{text}\n" for role, text in turns)
