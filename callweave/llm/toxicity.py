@@ -3,12 +3,12 @@
 The machine is trained on labelled sentences, in the Nyström feature space of a few hundred landmark
 words (see ``string_kernel``). Where labels belong to whole documents, the sentences inherit them as
 in multiple-instance learning: all sentences of a clean document are clean, and a toxic document is
-represented by the sentences that best explain its label. A logistic link turns the margins of a
-document's worst sentences into its score.
+represented by the sentences that best explain its label. A logistic link turns the margin of a
+document's worst sentence into its score, so no amount of clean text can lower it.
 """
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from random import Random
 
@@ -27,7 +27,7 @@ SAMPLE_PER_CLASS = 2_000
 SAMPLE_CHARS_PER_CLASS = 5_000_000
 LANDMARKS = 384
 
-_WORST_SENTENCES = 3
+_WITNESSES_PER_TEXT = 3
 _CUE_LENGTHS = (5, 7)
 _CUE_BITS = 22
 _STRONG_EVIDENCE = 0.5
@@ -38,7 +38,7 @@ _PENALTY_PER_WITNESS = 0.02
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The machine's kernel expansion and bias, and the ``link`` from sentence margins to a score."""
+    """The machine's kernel expansion and bias, and the ``link`` from a sentence's margin to a score."""
 
     expansion: np.ndarray
     bias: float
@@ -46,8 +46,13 @@ class ToxicityModel:
 
     def assess(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Return each text's score, its number of sentences, and the number of toxic ones."""
-        pooled = _Pooled(len(texts), map(Sentences.split, chunks(texts)), self.expansion, self.bias)
-        return sigmoid(self.link(pooled.features())) * (pooled.sentences > 0), pooled.sentences, pooled.toxic
+        scores, (sentences, toxic) = np.zeros(len(texts)), np.zeros((2, len(texts)), np.int64)
+        for part in map(Sentences.split, chunks(texts)):
+            found = sigmoid(self.link(part.evaluate_without_echoes(self.expansion)[:, None] + self.bias))
+            np.maximum.at(scores, part.rows, found)
+            sentences += np.bincount(part.rows, minlength=len(texts))
+            toxic += np.bincount(part.rows[found >= 0.5], minlength=len(texts))
+        return scores, sentences, toxic
 
 
 def train_toxicity(
@@ -75,9 +80,10 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Append ``score`` (0 to 1), ``predicted`` (1 from 0.5 on), ``n_sentences`` and ``n_toxic_sentences``.
 
-    Every sentence of every text is scored, row by row and without a shuffle. A text without a letter,
-    null and empty included, scores zero. Repeated rows stay, and input columns with these names are
-    replaced. The broadcast model has a fixed size of about ten megabytes.
+    Every sentence of every text is scored, row by row and without a shuffle, and a text of any length
+    scores as its worst sentence. A text without a letter, null and empty included, scores zero. Repeated
+    rows stay, and input columns with these names are replaced. The broadcast model has a fixed size of
+    about ten megabytes.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -95,7 +101,7 @@ def fit_toxicity(texts: list[str], labels: list[int], landmarks: int = LANDMARKS
     by_class = [[text for text, label in examples if label == wanted] for wanted in (0, 1)]
     clean, toxic = ([*map(Sentences.split, chunks(of_class))] for of_class in by_class)
     if not all(any(len(part.rows) for part in of_class) for of_class in (clean, toxic)):
-        return ToxicityModel(np.zeros(1, np.float32), -1.0, Linear(np.zeros(_Pooled.WIDTH), -np.inf))
+        return ToxicityModel(np.zeros(1, np.float32), -1.0, Linear(np.zeros(1), -np.inf))
     cues, witnesses = _witnesses(clean, toxic)
     space = Landmarks(_landmark_words(cues, clean, landmarks))
     features = space.features(witnesses)
@@ -108,35 +114,22 @@ def fit_toxicity(texts: list[str], labels: list[int], landmarks: int = LANDMARKS
         marks = np.arange(len(features)) < len(witnesses)
         machine = fit_svm(features, marks, _PENALTY_PER_WITNESS * len(witnesses))
         expansion = space.expand(machine.weights)
-    pooled = [_Pooled(len(of), parts, expansion, machine.bias) for of, parts in zip(by_class, (clean, toxic))]
-    truth = np.repeat([0, 1], list(map(len, by_class)))
-    link = fit_logistic(np.vstack([of_class.features() for of_class in pooled]), truth, 1.0)
-    return ToxicityModel(expansion, machine.bias, link)
-
+    worst = [np.full(len(of_class), -np.inf) for of_class in by_class]
+    for margins, parts in zip(worst, (clean, toxic)):
+        for part in parts:
+            np.maximum.at(margins, part.rows, part.evaluate_without_echoes(expansion) + machine.bias)
+    return ToxicityModel(expansion, machine.bias, _calibrated(*worst))
 
-class _Pooled:
-    """Per text: its sentences, the toxic ones among them, and the highest margins."""
 
-    WIDTH = _WORST_SENTENCES + 1
+def _calibrated(clean: np.ndarray, toxic: np.ndarray) -> Linear:
+    """Fit the link to the worst margins of both classes' texts. It never falls as the margin rises.
 
-    def __init__(self, texts: int, parts: Iterable[Sentences], expansion: np.ndarray, bias: float):
-        self.sentences, self.toxic = np.zeros((2, texts), np.int64)
-        self._worst = np.full((texts, _WORST_SENTENCES), -np.inf)
-        rows, margins = np.empty(0, np.int64), np.empty(0)
-        for part in parts:
-            found = part.evaluate_without_echoes(expansion) + bias
-            self.sentences += np.bincount(part.rows, minlength=texts)
-            self.toxic += np.bincount(part.rows[found > 0], minlength=texts)
-            worst = _top_per_row(part.rows, found, _WORST_SENTENCES)
-            rows, margins = np.append(rows, part.rows[worst]), np.append(margins, found[worst])
-        worst = _top_per_row(rows, margins, _WORST_SENTENCES)
-        self._worst[rows[worst], places_in_runs(rows[worst])] = margins[worst]
-
-    def features(self) -> np.ndarray:
-        """The highest margins and the length. A text with few sentences repeats its lowest margin."""
-        present = np.minimum(np.arange(_WORST_SENTENCES), np.maximum(self.sentences, 1)[:, None] - 1)
-        margins = np.clip(np.take_along_axis(self._worst, present, axis=1), -1, 1)
-        return np.column_stack([margins, np.log1p(self.sentences)])
+    As for the machine, margins beyond one are all alike. Otherwise blatant examples would raise the
+    threshold above a disguised insult.
+    """
+    truth = np.repeat([0, 1], [len(clean), len(toxic)])
+    link = fit_logistic(np.append(clean, toxic).clip(-1, 1)[:, None], truth, 1.0)
+    return Linear(link.weights.clip(min=0), link.bias)
 
 
 def _without_near_copies(texts: list[str], labels: list[int]) -> list[tuple[str, int]]:
@@ -170,7 +163,7 @@ def _witnesses(clean: list[Sentences], toxic: list[Sentences]) -> tuple[Counter,
         at_character[part.codes <= ord(" ")] = -np.inf
         evidence = np.maximum.reduceat(at_character, part.word_starts)
         sentences = np.searchsorted(part.starts, part.word_starts) - 1
-        best = _top_per_row(part.rows[sentences], evidence, _WORST_SENTENCES)
+        best = _top_per_row(part.rows[sentences], evidence, _WITNESSES_PER_TEXT)
         first = places_in_runs(part.rows[sentences[best]]) == 0
         words = part.words
         for word in best[first | (evidence[best] > _STRONG_EVIDENCE)]:

@@ -105,6 +105,16 @@ def test_gapped_and_padded_insults_are_recognized(model, insult):
     assert scores[0] > 0.5 > scores[1]
 
 
+@pytest.mark.parametrize("clean_words", [50, 500, 20_000])
+def test_a_text_scores_as_its_worst_sentence_however_much_clean_text_surrounds_it(model, clean_words):
+    clean = [sentence(seed, "fine") for seed in range(7_000, 7_000 + clean_words // 7)]
+    insults = [sentence(seed, INSULTS[seed % 4]) for seed in range(6_000, 6_012)]
+    texts = [". ".join([*clean[:3], insult, *clean[3:]]) for insult in insults]
+    scores, _, toxic_sentences = model.assess(texts)
+    assert scores == pytest.approx(np.maximum(model.assess(insults)[0], model.assess(clean)[0].max()))
+    assert (scores >= 0.5).all() and (toxic_sentences == 1).all()
+
+
 def test_odd_rows(spark, model):
     long_text = prose(1, 80_000)
     abusive = f"{long_text}\n" + ". ".join(sentence(seed, "blockhead") for seed in range(3))
