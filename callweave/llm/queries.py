@@ -15,10 +15,11 @@ from callweave.llm.simhash import near_duplicate_groups
 from callweave.llm.spelling import count_words, group_spellings, word_occurrences
 from callweave.llm.toxicity import score_toxicity, train_toxicity
 from callweave.llm.training import held_out
-from callweave.llm.warc import read_archives, write_archives
+from callweave.llm.warc import orphaned_revisits, read_archives, write_archives
+from callweave.operators.keys import require_none
 from callweave.sources.tables import table_path
 from callweave.storage import files
-from callweave.storage.scratch import scratch_path
+from callweave.storage.scratch import materialize, scratch_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 VECTOR_SCALE = 1024
@@ -83,13 +84,14 @@ def nearest_embeddings(spark: SparkSession, source_dir: str, k: int = 10) -> Dat
 
 
 def archived_pages(spark: SparkSession, source_dir: str, archive_dir: str | None = None) -> DataFrame:
-    """Write all pages as web archives, and describe each record as it is read back."""
+    """Write all pages as web archives, describe each record as read back, and check every revisit."""
     folder = archive_dir or scratch_path(spark)
     write_archives(read_table(spark, source_dir, "pages"), folder)
     digest = F.coalesce(F.sha1("payload"), F.substring_index("payload_digest", ":", -1))
-    return read_archives(spark, folder).select(
-        "page_id", "payload_bytes", digest.alias("payload_digest"), "record_type", "refers_to"
-    )
+    described = ["page_id", "payload_bytes", digest.alias("payload_digest"), "record_type", "refers_to"]
+    records = materialize(read_archives(spark, folder).select(described))
+    require_none(orphaned_revisits(records), "revisits, whose response is not in the archive")
+    return records
 
 
 def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:

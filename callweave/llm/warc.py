@@ -2,8 +2,8 @@
 
 A file starts with a skippable frame that holds a Zstandard dictionary, and every record is a frame
 of its own, compressed with that dictionary. Records can therefore be read one by one, yet compress
-nearly as well as a whole file. Each task trains the dictionary on records of its own file, so
-neither pages nor dictionaries pass through a central place.
+nearly as well as a whole file. The dictionary is trained on a bounded sample from all over the
+pages, and every file carries its own copy.
 
 Tasks reach the files through ``pyarrow.fs``: shared mounts, HDFS, S3 and GCS.
 """
@@ -23,17 +23,19 @@ from urllib.parse import quote
 import zstandard
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callweave.llm.sparse_join import sparse_left_join
 from callweave.llm.tasks import map_rows
-from callweave.operators.joins import salted_join
+from callweave.operators.joins import look_up, salted_join
 from callweave.storage import files
-from callweave.storage.scratch import materialize
+from callweave.storage.scratch import Measured, materialize
 
 MIN_REVISIT_BYTES = 1_000
 DICTIONARY_BYTES = 112_640
-TRAINING_BYTES = 4 << 20
+SAMPLE_RECORDS = 1_024
+SAMPLE_RECORD_BYTES = 16 << 10
 COMPRESSION_LEVEL = 3
 
 # Values that the WARC 1.1 and the WARC Zstandard specifications fix.
@@ -55,6 +57,8 @@ def write_archives(
     *,
     min_revisit_bytes: int = MIN_REVISIT_BYTES,
     captured: datetime | None = None,
+    sample_records: int = SAMPLE_RECORDS,
+    sample_record_bytes: int = SAMPLE_RECORD_BYTES,
 ) -> DataFrame:
     """Write a record for each row of ``pages`` (``page_id``, ``url``, ``html``) into a new ``folder``.
 
@@ -63,6 +67,10 @@ def write_archives(
     null url is ``about:blank``, and a null id is the smallest. Repeated rows are written repeatedly
     and other columns are ignored. ``captured`` is the date of all records, by default the present.
 
+    The dictionary learns from up to ``sample_records`` records, drawn by a hash of their id and url, and
+    from at most ``sample_record_bytes`` of each payload, so that no page can crowd the others out. Both
+    affect only the size of the files; payloads of any length are written whole.
+
     Returns each file's ``path``, ``records``, ``raw_bytes``, ``stored_bytes`` and ``dictionary_bytes``;
     no pages give no file. A file appears only when it is complete, and a repeated task replaces it.
     """
@@ -72,10 +80,12 @@ def write_archives(
     files.create_folder(spark, folder)
     payloads = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     revisits = _revisits(payloads.where(F.length("payload") >= min_revisit_bytes))
-    same_page = F.col("page_id").eqNullSafe(F.col("copy_id")) & (F.xxhash64("payload") == F.col("copy_hash"))
-    records = payloads.join(revisits, same_page, "left").select(*payloads.columns, "original.*")
+    marked = sparse_left_join(payloads.withColumn("copy", _identity()), revisits, ["copy"])
+    records = marked.select(*payloads.columns, "original.*")
     date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    write = partial(_write_file, folder=files.qualified(spark, folder), date=date)
+    sample = _sample(payloads, sample_records, sample_record_bytes)
+    dictionary = _train_dictionary([_record(date, *page, None, None) for page in sample]) if sample else b""
+    write = partial(_write_file, folder=files.qualified(spark, folder), date=date, trained=dictionary)
     schema = "path string, records long, raw_bytes long, stored_bytes long, dictionary_bytes long"
     written = materialize(map_rows(records, write, schema))
     files.create_file(spark, f"{folder}/_SUCCESS")
@@ -93,30 +103,46 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     return map_rows(listed.select("path"), _read_files, _RECORDS)
 
 
-def _revisits(payloads: DataFrame) -> DataFrame:
-    """Each page that repeats another, with that ``original``. Payloads are compared by SHA-256."""
-    digests = materialize(
-        payloads.select(
-            F.col("page_id").alias("copy_id"),
-            F.xxhash64("payload").alias("copy_hash"),
-            F.unhex(F.sha2("payload", 256)).alias("digest"),
-            "url",
-        )
-    )
-    original = F.max(F.struct(F.col("copy_id").alias("original_id"), F.col("url").alias("original_url")))
+def orphaned_revisits(records: DataFrame) -> DataFrame:
+    """Return the revisits among ``records`` whose response is not there, as when a file has been lost."""
+    response, revisit = (F.col("record_type") == kind for kind in ("response", "revisit"))
+    present = records.where(response).select(F.struct("page_id", "payload_digest")).distinct()
+    named = F.struct(F.col("refers_to").alias("page_id"), "payload_digest")
+    revisits = records.where(revisit).withColumn("response", named)
+    return look_up(revisits, "response", present, "left_anti", spread_by="page_id").drop("response")
+
+
+def _identity() -> Column:
+    """What tells pages apart, also those that share an id. Within a struct, a null id joins too."""
+    return F.struct("page_id", F.xxhash64("payload").alias("hash"))
+
+
+def _revisits(payloads: DataFrame) -> Measured:
+    """Each ``copy`` of another page, with that ``original``. Payloads are compared by SHA-256."""
+    digest = F.unhex(F.sha2("payload", 256)).alias("digest")
+    digests = materialize(payloads.select(_identity().alias("copy"), digest, "url"))
+    original = F.max(F.struct(F.col("copy.page_id").alias("original_id"), F.col("url").alias("original_url")))
     groups = digests.groupBy("digest").agg(original.alias("original"), F.count("*").alias("copies"))
-    copies = salted_join(digests, groups.where(F.col("copies") > 1), ["digest"], spread_by=["copy_id"])
-    others = copies.where(~F.col("copy_id").eqNullSafe(F.col("original.original_id")))
-    return materialize(others.select("copy_id", "copy_hash", "original").distinct())
+    copies = salted_join(digests, groups.where(F.col("copies") > 1), ["digest"], spread_by=["copy"])
+    others = copies.where(~F.col("copy.page_id").eqNullSafe(F.col("original.original_id")))
+    return Measured(others.select("copy", "original").distinct())
+
+
+def _sample(payloads: DataFrame, records: int, record_bytes: int) -> list[tuple]:
+    lot = F.pmod(F.xxhash64("page_id", "url"), max(payloads.count(), 1))
+    # The lowest lot always takes part, so there is a sample even if all pages have the same.
+    lowest = payloads.agg(F.min(lot)).first()[0] or 0
+    drawn = payloads.where(lot < lowest + records)
+    excerpts = drawn.withColumn("payload", F.substring("payload", 1, record_bytes))
+    return excerpts.orderBy(lot, "page_id", "url", "payload").limit(records).collect()
 
 
-def _write_file(rows: Iterator[tuple], folder: str, date: str) -> Iterator[tuple]:
+def _write_file(rows: Iterator[tuple], folder: str, date: str, trained: bytes) -> Iterator[tuple]:
     records = (_record(date, *row) for row in rows)
-    first_records = list(_up_to(TRAINING_BYTES, records))
-    if not first_records:
+    if (first := next(records, None)) is None:
         return
-    dictionary = _train_dictionary(first_records)
-    embedded = zstandard.ZstdCompressor(write_checksum=True).compress(dictionary.as_bytes())
+    dictionary = zstandard.ZstdCompressionDict(trained)
+    embedded = zstandard.ZstdCompressor(write_checksum=True).compress(trained)
     compressor = zstandard.ZstdCompressor(COMPRESSION_LEVEL, dictionary, write_checksum=True)
     task = TaskContext.get()
     name = f"part-{task.partitionId():06d}{_SUFFIX}"
@@ -125,7 +151,7 @@ def _write_file(rows: Iterator[tuple], folder: str, date: str) -> Iterator[tuple
     count = raw_bytes = 0
     with file_system.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as file:
         file.write(DICTIONARY_FRAME_MAGIC + struct.pack("<I", len(embedded)) + embedded)
-        for record in chain(first_records, records):
+        for record in chain([first], records):
             file.write(compressor.compress(record))
             count, raw_bytes = count + 1, raw_bytes + len(record)
         stored_bytes = file.tell()
@@ -133,19 +159,12 @@ def _write_file(rows: Iterator[tuple], folder: str, date: str) -> Iterator[tuple
     yield f"{folder}/{name}", count, raw_bytes, stored_bytes, len(dictionary)
 
 
-def _up_to(size: int, records: Iterator[bytes]) -> Iterator[bytes]:
-    for record in records:
-        yield record
-        size -= len(record)
-        if size <= 0:
-            return
-
-
-def _train_dictionary(records: list[bytes]) -> zstandard.ZstdCompressionDict:
+def _train_dictionary(records: list[bytes]) -> bytes:
     size = min(DICTIONARY_BYTES, max(sum(map(len, records)) // 20, 1024))
-    # The trainer refuses very few samples, so those of a tiny file are shown to it repeatedly.
-    samples = [record[:TRAINING_BYTES] for record in records] * -(-_MIN_TRAINING_RECORDS // len(records))
-    return zstandard.train_dictionary(size, samples, k=256, d=8, split_point=1.0, level=COMPRESSION_LEVEL)
+    # The trainer refuses very few samples, so those of a tiny archive are shown to it repeatedly.
+    samples = records * -(-_MIN_TRAINING_RECORDS // len(records))
+    trained = zstandard.train_dictionary(size, samples, k=256, d=8, split_point=1.0, level=COMPRESSION_LEVEL)
+    return trained.as_bytes()
 
 
 def _record(

@@ -9,9 +9,11 @@ import zstandard
 from pyspark.errors import PythonException
 
 from callweave.llm.queries import archived_pages, read_table
-from callweave.llm.warc import read_archives, write_archives
+from callweave.llm.sparse_join import sparse_left_join
+from callweave.llm.warc import orphaned_revisits, read_archives, write_archives
+from callweave.storage.scratch import Measured
 from tests.llm.support import prose, with_clashes
-from tests.support import assert_same_rows, defined, frame, in_order, rows_of
+from tests.support import assert_same_rows, defined, frame, in_order, rows_of, work_of
 
 
 def pages(spark, rows):
@@ -85,6 +87,31 @@ def test_a_cut_off_file_is_noticed_and_a_used_folder_is_refused(spark, tmp_path)
         read_archives(spark, folder).collect()
 
 
+def test_a_huge_first_page_does_not_spoil_the_dictionary_of_the_others(spark, sample_dir, tmp_path):
+    source = read_table(spark, sample_dir, "pages")
+    huge = pages(spark, [(-1, None, "<p>again</p>" * 400_000)])
+    sizes = []
+    for name, given in (("plain", source), ("led", huge.union(source))):
+        write_archives(given.coalesce(1), str(tmp_path / name))
+        (file,) = (tmp_path / name).glob("*.warc.zst")
+        sizes.append(sum(size for size, record in frames_of(file) if len(record) < 4_000_000))
+    assert sizes[1] == pytest.approx(sizes[0], rel=0.05)
+
+
+def test_a_revisit_whose_response_is_gone_is_reported(spark, tmp_path):
+    rows = [(page_id, None, "ab"[page_id % 2] * 1_000) for page_id in range(4)]
+    write_archives(pages(spark, rows), str(tmp_path / "archive"))
+    records = read_archives(spark, str(tmp_path / "archive"))
+    assert rows_of(orphaned_revisits(records.where("page_id != 3")), "page_id", "refers_to") == [(1, 3)]
+
+
+def test_without_broadcasts_only_the_marked_rows_are_shuffled(spark, as_if_large):
+    marks = Measured(spark.range(0, 50_000, 100).selectExpr("id", "true AS marked"))
+    joined = sparse_left_join(spark.range(50_000), marks, ["id"])
+    assert work_of(joined)["shuffled"] < 3 * marks.count
+    assert rows_of(joined.groupBy("marked").count()) == [(None, 49_500), (True, 500)]
+
+
 def test_no_pages(spark, tmp_path):
     assert write_archives(pages(spark, []), str(tmp_path / "archive")).count() == 0
     assert read_archives(spark, str(tmp_path / "archive")).count() == 0
