@@ -20,17 +20,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callweave.llm.arrays import places_in_runs
+from callweave.llm.arrays import offsets, places_in_runs, ranges
 from callweave.llm.tasks import Batches, map_batches
 from callweave.operators.joins import bucket, every_bucket, look_up, shuffle_tasks
 from callweave.storage.scratch import Measured, materialize
 
 BAND_ROWS = 16_384
-QUERY_BLOCK_ROWS = 4_096
+# A block of queries has about this many components. Every candidate is sent once to each block.
+QUERY_BLOCK_COMPONENTS = 1 << 23
+# Vectors are rotated in their first components, twice the average number and at most this many. Further
+# ones only add to the residual and to the exact score, so one very long vector widens no matrix.
+MAX_ROTATED_WIDTH = 2_048
 # The partial sums cover the singular directions that hold this share of the squared lengths.
 HEAD_ENERGY = 0.8
 
-_STEP_ROWS = 256
+_STEP_ROWS, _STEP_QUERIES = 256, 4_096
 # Bounds are widened by this share of the product of lengths, far more than rounding can take away.
 _SLACK = 1e-9
 _LONG = np.iinfo(np.int64)
@@ -52,21 +56,25 @@ def top_inner_products(
     *,
     exclude_self: bool = True,
     band_rows: int = BAND_ROWS,
-    query_block_rows: int = QUERY_BLOCK_ROWS,
+    query_block_rows: int | None = None,
 ) -> DataFrame:
     """Return each query's ``k`` highest scores as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both inputs have ``vec_id`` and an integer ``vector``; other columns are ignored. Ties go to the
     smaller id. With ``exclude_self`` a query does not find rows of its own id. Rows with a null id,
-    a null vector or a null component take no part, and shorter vectors are padded with zeros. A
-    repeated candidate can be found repeatedly, while of queries that share an id the greatest
-    vector counts. Scores beyond 64 bits saturate. The block sizes do not change the result.
+    a null vector or a null component take no part, and shorter vectors count as padded with zeros,
+    however long the others are. A repeated candidate can be found repeatedly, while of queries that share
+    an id the greatest vector counts. Scores beyond 64 bits saturate. The block sizes do not change the
+    result; by default that of the queries follows from their width.
     """
-    stored = Measured(_with_length(_usable(candidates)), width=F.max(F.size("vector")))
+    size = F.size("vector")
+    stored = Measured(_with_length(_usable(candidates)), width=F.least(F.max(size), F.ceil(2 * F.avg(size))))
     asked = Measured(_with_length(_usable(queries).groupBy("vec_id").agg(F.max("vector").alias("vector"))))
     if not stored.count or not asked.count:
         return _ranked(queries.sparkSession.createDataFrame([], _HITS), k)
-    search = _Search(k, exclude_self, *_singular_directions(stored.rows, max(stored.measures["width"], 1)))
+    width = max(stored.measures["width"], 1)
+    search = _Search(k, exclude_self, *_singular_directions(stored.rows, min(width, MAX_ROTATED_WIDTH)))
+    query_block_rows = query_block_rows or max(QUERY_BLOCK_COMPONENTS // width, 1)
     by_length = stored.rows.repartitionByRange(-(-stored.count // band_rows), F.desc("length"), "vec_id")
     banded = Measured(by_length.withColumn("band", F.spark_partition_id()), last=F.max("band"))
     blocks, last_band = -(-asked.count // query_block_rows), banded.measures["last"]
@@ -105,13 +113,21 @@ def _with_bars(queries: DataFrame, leading: DataFrame, k: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Vectors:
-    """One side of a cell, with the leading rotated coordinates and the length of the others."""
+    """One side of a cell, with the leading rotated coordinates and the length of all others.
+
+    ``values`` has the components that are rotated, and ``surplus`` those beyond, for the rows that have any.
+    """
 
     ids: np.ndarray
     values: np.ndarray
     lengths: np.ndarray
     heads: np.ndarray
     residuals: np.ndarray
+    surplus: dict[int, np.ndarray]
+
+    def whole(self, row: int) -> np.ndarray:
+        """Return all components of one vector."""
+        return np.append(self.values[row], self.surplus[row]) if row in self.surplus else self.values[row]
 
 
 @dataclass(frozen=True)
@@ -123,8 +139,13 @@ class _Search:
 
     def scan(self, some_queries: pa.Table, band: pa.Table) -> pa.Table:
         """Return each query's best candidates of the band, among those that beat its bar."""
-        queries = self._load(some_queries)
         candidates = self._load(band.sort_by([("length", "descending"), ("vec_id", "ascending")]))
+        starts = range(0, max(len(some_queries), 1), _STEP_QUERIES)
+        parts = (some_queries.slice(start, _STEP_QUERIES) for start in starts)
+        return pa.concat_tables(self._best(part, candidates) for part in parts)
+
+    def _best(self, some_queries: pa.Table, candidates: _Vectors) -> pa.Table:
+        queries = self._load(some_queries)
         bar_scores, bar_ids = (some_queries[name].to_numpy().copy() for name in ("bar_score", "bar_id"))
         best = np.empty((3, 0), np.int64)
         for start in range(0, len(candidates.ids), _STEP_ROWS):
@@ -151,10 +172,15 @@ class _Search:
         return pa.table({"query_id": queries.ids[best[0]], "vec_id": best[1].copy(), "score": best[2].copy()})
 
     def _load(self, side: pa.Table) -> _Vectors:
-        values = _matrix(side["vector"].combine_chunks(), len(self.rotation))
+        vectors, width = side["vector"].combine_chunks(), len(self.rotation)
+        values = _matrix(vectors, width)
         heads, tails = np.hsplit(values @ self.rotation, [self.head_width])
+        longer = np.flatnonzero(pc.list_value_length(vectors).to_numpy() > width)
+        surplus = {row: vectors[row].values.to_numpy()[width:] for row in longer.tolist()}
+        residuals = np.linalg.norm(tails, axis=1)
+        residuals[longer] = np.hypot(residuals[longer], list(map(np.linalg.norm, surplus.values())))
         ids, lengths = side["vec_id"].to_numpy(), side["length"].to_numpy()
-        return _Vectors(ids, values, lengths, heads, np.linalg.norm(tails, axis=1))
+        return _Vectors(ids, values, lengths, heads, residuals, surplus)
 
 
 def _exact_scores(
@@ -165,9 +191,12 @@ def _exact_scores(
     for start in range(0, len(rows), pairs_at_once):
         part = slice(start, start + pairs_at_once)
         scores[part] = np.einsum("ij,ij->i", queries.values[rows[part]], candidates.values[columns[part]])
-    for pair in np.flatnonzero(queries.lengths[rows] * candidates.lengths[columns] > 2.0**62):
-        query, candidate = queries.values[rows[pair]], candidates.values[columns[pair]]
-        unbounded = query.astype(object) @ candidate.astype(object)
+    may_overflow = queries.lengths[rows] * candidates.lengths[columns] > 2.0**62
+    both_longer = np.isin(rows, list(queries.surplus)) & np.isin(columns, list(candidates.surplus))
+    for pair in np.flatnonzero(may_overflow | both_longer):
+        query, candidate = queries.whole(rows[pair]), candidates.whole(columns[pair])
+        kind = object if may_overflow[pair] else np.int64
+        unbounded = query[: len(candidate)].astype(kind) @ candidate[: len(query)].astype(kind)
         scores[pair] = min(max(unbounded, _LONG.min), _LONG.max)
     return scores
 
@@ -183,11 +212,11 @@ def _with_length(vectors: DataFrame) -> DataFrame:
 
 
 def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
-    """Pad or cut the vectors to ``width``; what is cut would only meet the padding of candidates."""
+    """Pad or cut the vectors to ``width``."""
     sizes = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(sizes), sizes.max(initial=width)), np.int64)
-    matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = vectors.flatten().to_numpy()
-    return matrix[:, :width]
+    matrix, kept = np.zeros((len(sizes), width), np.int64), ranges(offsets(sizes)[:-1], sizes.clip(max=width))
+    matrix[np.arange(width) < sizes[:, None]] = vectors.flatten().to_numpy()[kept]
+    return matrix
 
 
 def _singular_directions(vectors: DataFrame, width: int) -> tuple[np.ndarray, int]:

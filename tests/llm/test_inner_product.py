@@ -47,6 +47,14 @@ def test_results_are_exact_across_bands_and_blocks(spark, as_if_large, kind):
     assert rows_of(found) == list(brute_force(rows[::37], rows, 7))
 
 
+def test_a_few_very_long_vectors_are_scored_exactly_and_widen_no_matrix(spark):
+    rows = list(enumerate(skewed(3_000).tolist()))
+    rows += [(-1, [0] * 49_999 + [2**20]), (-2, [1] * 50_000), (-3, [2**50] * 60_000)]
+    queries = rows[:2] + rows[-3:]
+    found = top_inner_products(vectors(spark, queries), vectors(spark, rows), 3)
+    assert rows_of(found) == list(brute_force(queries, rows, 3))
+
+
 def test_odd_rows(spark):
     usable = [
         (1, [3, -4]),
