@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the ``documents``,
 ``labels`` and ``benchmark`` tables. All but the last return the columns of ``docs``, extra ones
-included and untouched. An empty table gives an empty result at every stage.
+included and untouched. Every stage reads texts of any length to their end, and an empty table gives an
+empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from callweave.llm.line_dedup import drop_repeated_lines
 from callweave.llm.quality import drop_low_quality, train_quality
 from callweave.llm.queries import read_documents, read_table, with_tokens
 from callweave.llm.simhash import drop_near_duplicates
-from callweave.storage.scratch import materialize
+from callweave.storage.scratch import Measured
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,15 +28,16 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep only the first occurrence of each line that ten documents share, and update ``n_chars``.
 
-    The lines of a much-copied text thus stay in the copy with the lowest id. Every row stays, even if its
-    text becomes empty. A null text stays null and keeps its ``n_chars``.
+    The lines of a much-copied text thus stay in the copy with the lowest id. A document of which
+    this leaves only white space goes. A null text stays null and keeps its ``n_chars``.
     """
     others = F.struct("*").withField("text", F.lit(""))
     cleaned = drop_repeated_lines(docs.select("doc_id", "text", others.alias("row")), keep_first=True)
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.coalesce(F.length("text"), "row.n_chars"))
-    return cleaned.select(row.alias("row")).select("row.*")
+    emptied = (F.col("n_dropped") > 0) & ~F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
+    return cleaned.where(~emptied).select(row.alias("row")).select("row.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,12 +46,18 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that hold an item of the benchmark. Null and empty texts hold none."""
+    """Remove the documents that hold an item of the benchmark. Null and empty texts hold none.
+
+    Repeated rows all go or all stay.
+    """
     return decontaminate(docs, split_items(read_table(spark, sf_dir, "benchmark")))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each row's packed token ids, with digests of them and of their decoding. Null is empty."""
+    """Return each row's packed token ids, with digests of them and of their decoding.
+
+    A null text is empty, and repeated rows stay repeated.
+    """
     return with_tokens(docs)
 
 
@@ -63,8 +71,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet and read back for the next."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to ``documents``. Each result is written as Parquet and read back for the next.
+
+    A stage's stored input is freed as soon as its result is stored.
+    """
+    (_, first), *later = STAGES
+    docs = Measured(first(spark, read_documents(spark, sf_dir), sf_dir))
+    for _, stage in later:
+        docs = docs.advance(stage(spark, docs.rows, sf_dir))
+    return docs.rows
