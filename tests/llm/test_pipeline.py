@@ -62,7 +62,7 @@ def test_a_text_with_many_copies_survives_both_deduplications_once(spark, corpus
     docs = frame(spark, COLUMNS, [(number, copied, None, "web", len(copied)) for number in range(5, 20)])
     for stage in (corpus_pipeline.remove_repeated_lines, corpus_pipeline.remove_near_duplicates):
         docs = materialize(stage(spark, docs, corpus_dir))
-    assert rows_of(docs.where("n_chars > 0"), "doc_id", "text") == [(5, copied)]
+    assert rows_of(docs, "doc_id", "text") == [(5, copied)]
 
 
 def test_every_stage_accepts_an_empty_table(spark, corpus_dir):
