@@ -28,6 +28,7 @@ from callweave.plans.statements import (
     company_listings,
 )
 from callweave.session import together
+from callweave.sources.intake import Intake
 from callweave.sources.tables import Sources
 from callweave.storage.scratch import materialize
 from callweave.storage.table import Table
@@ -49,7 +50,7 @@ def open_archive(spark: SparkSession, location: str) -> "Archive":
         warehouse = Warehouse(spark, location)
         if warehouse.company.exists():
             return StoredArchive(warehouse)
-    return DerivedArchive(Sources.at(spark, location))
+    return DerivedArchive(Intake(spark, location).sources())
 
 
 class Archive(ABC):

@@ -1,6 +1,7 @@
 """Carrying deletions from the masters into the graph."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from callweave.loaders.graph import edges_at, remove_nodes
 from callweave.operators.joins import look_up
@@ -52,7 +53,7 @@ def _without_edges(ends: DataFrame, edges: Table) -> DataFrame:
 
 
 def _forget_versions(loaded: Table, calls: DataFrame) -> None:
-    """Make the daily load redo these calls, should they ever return to the master."""
+    """Spoil the digests of these calls, so that the daily load redoes them should they ever return."""
     if loaded.exists():
-        versions = loaded.candidates(calls)
-        loaded.delete(look_up(versions, "keydevid", calls, "left_semi", spread_by="transcriptid"))
+        versions = look_up(loaded.candidates(calls), "keydevid", calls, "left_semi", spread_by="transcriptid")
+        loaded.upsert(versions.dropna(subset="digest").withColumn("digest", F.lit(0)))

@@ -59,8 +59,8 @@ def merge_edges(warehouse: Warehouse, edges: Graph) -> None:
     """Add the edges that are new and run between stored nodes."""
 
     def merge(kind: str) -> None:
-        connected = between_stored_nodes(warehouse, kind, edges[kind].distinct())
-        warehouse.graph_table(kind).insert_absent(connected)
+        connected = between_stored_nodes(warehouse, kind, edges[kind])
+        warehouse.graph_table(kind).insert_absent(connected.distinct())
 
     for_each(warehouse.spark, merge, edges)
 

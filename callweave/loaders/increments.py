@@ -30,7 +30,6 @@ from callweave.plans.statements import (
     texts_of,
     transcripts_of,
 )
-from callweave.session import together
 from callweave.storage.scratch import Measured, materialize
 from callweave.storage.warehouse import Warehouse
 

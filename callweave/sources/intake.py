@@ -36,7 +36,9 @@ class _Opened(NamedTuple):
 class Intake:
     """The tables at one location. ``set_aside`` is given each table's ``bad_ids``, if it has any."""
 
-    def __init__(self, spark: SparkSession, location: str, set_aside: Callable[[str, DataFrame], None]):
+    def __init__(
+        self, spark: SparkSession, location: str, set_aside: Callable[[str, DataFrame], None] | None = None
+    ):
         self._spark, self._location, self._set_aside = spark, location, set_aside
         self._opened: dict[str, _Opened] = {}
         self._locks = defaultdict(Lock)
@@ -87,7 +89,8 @@ class Intake:
         if not suspects or not (bad := Measured(reduce(DataFrame.union, suspects).distinct())).count:
             return _Opened(rows, None)
         log.warning("%s: %d values are no ids and are read as null", table, bad.count)
-        self._set_aside(table, bad.rows)
+        if self._set_aside:
+            self._set_aside(table, bad.rows)
         return _Opened(rows, bad.rows)
 
 

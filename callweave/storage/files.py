@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from contextlib import closing
+from itertools import accumulate
 
 from pyspark.sql import SparkSession
 
@@ -34,8 +35,8 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
 
 def fit_a_broadcast(spark: SparkSession, folders: Iterable[str]) -> bool:
     """Tell whether the folders are so small that Spark would broadcast their rows for a join."""
-    size = sum(size_in_bytes(spark, folder) for folder in folders)
-    return size <= spark._jconf.autoBroadcastJoinThreshold()
+    limit = spark._jconf.autoBroadcastJoinThreshold()
+    return all(size <= limit for size in accumulate(size_in_bytes(spark, folder) for folder in folders))
 
 
 def qualified(spark: SparkSession, path: str) -> str:

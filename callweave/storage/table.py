@@ -101,8 +101,8 @@ class Table:
 
     def candidates(self, values: DataFrame) -> DataFrame:
         """Return at least the rows that equal one of ``values`` in its columns, few enough to be joined."""
-        rows = self.read()
-        return rows if files.fit_a_broadcast(self.spark, self.folders()) else reduced_to(rows, values)
+        small = files.fit_a_broadcast(self.spark, self.folders())
+        return self.read() if small else reduced_to(self.read(), materialize(values))
 
     def delete(self, rows: DataFrame) -> None:
         """Remove the stored rows that share a key with ``rows``, rewriting only the files that hold one.
