@@ -23,6 +23,8 @@ import numpy as np
 from callweave.llm.arrays import runs
 
 TREES_PER_GROVE = 8
+# Even a table that would fit one cell is split this often, so that its work is shared among tasks.
+MIN_TRUNK = 3
 
 # Vectors and directions are rounded to these many steps. Projections are then whole numbers, which are
 # the same in every task, in whichever order a matrix product adds them up.
@@ -53,6 +55,7 @@ class Forest:
     ) -> "Forest":
         """Return a forest with enough groves to find a pair at ``cosine`` with probability ``recall``."""
         trunk, depth = (ceil(log(max(rows / size, 1), 2 / (1 + spill))) for size in (cell_rows, leaf_rows))
+        trunk = max(trunk, MIN_TRUNK)
         crown, stays = max(depth - trunk, 1), 1 - _chance_of_parting(cosine, spill)
         missed_by_grove = 1 - stays**trunk * (1 - (1 - stays**crown) ** TREES_PER_GROVE)
         groves = ceil(log(1 - recall, missed_by_grove)) if missed_by_grove > 1 - recall else 1
