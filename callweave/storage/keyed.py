@@ -37,8 +37,8 @@ class Clustered(FileFormat):
         return cls("parquet", options, key=key)
 
     def save(self, rows: DataFrame, folder: str, beside: Sequence[str], partition_by: Sequence[str]) -> int:
-        ranged = rows.repartitionByRange(*self.key).sortWithinPartitions(*self.key)
-        return super().save(ranged, folder, beside, partition_by)
+        ranged = rows if _is_small(rows) else rows.repartitionByRange(*self.key)
+        return super().save(ranged.sortWithinPartitions(*self.key), folder, beside, partition_by)
 
 
 class Bucketed(Clustered):
@@ -74,6 +74,12 @@ class Bucketed(Clustered):
             return spark.table(name)
 
 
+def _is_small(rows: DataFrame) -> bool:
+    """Tell whether Spark would broadcast the rows. So few are not worth a shuffle, as they are read whole."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _bucket_count(spark: SparkSession, folder: str) -> int:
     """Zero for a folder that was written without buckets; its table stays so until it is compacted."""
     return int(files.read_text(spark, f"{folder}/{_BUCKETS}") or 0)
