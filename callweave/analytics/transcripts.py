@@ -5,13 +5,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callweave.archive import StoredArchive, open_archive
+from callweave.archive import Archive, StoredArchive, open_archive
 from callweave.functions.conditions import total
 from callweave.functions.text import word_count
 from callweave.loaders.graph import between_stored_nodes, merge_nodes
 from callweave.operators.sequence import accumulate, running_max, with_previous
 from callweave.operators.stacking import stack
 from callweave.plans.aliases import with_survivors
+from callweave.plans.graph import transcript_nodes
 from callweave.session import for_each
 from callweave.sources.schemas import ANALYSTS, EXECUTIVES
 from callweave.storage.scratch import materialize
@@ -120,11 +121,7 @@ def link_statements(spark: SparkSession, source_dir: str, warehouse_dir: str | N
     to load, go to ``quarantine/links``. Returns all as read back, told apart by ``in_graph``.
     """
     archive, warehouse = open_archive(spark, source_dir), Warehouse(spark, warehouse_dir)
-    turns, home, ends = archive.turns(), warehouse, ["Participant", "Statement"]
-    if isinstance(archive, StoredArchive) and not warehouse.has_graph(ends):
-        home = Warehouse(spark, source_dir)
-    elif not warehouse.has_graph(ends):
-        merge_nodes(warehouse, {label: archive.graph[label] for label in ends})
+    turns, home = archive.turns(), _home_of_nodes(warehouse, archive)
     builders = {"SPOKEN_BY": partial(_spoken_by, aliases=home.aliases()), "FOLLOWED_BY": _followed_by}
 
     def publish(kind: str) -> DataFrame:
@@ -137,6 +134,15 @@ def link_statements(spark: SparkSession, source_dir: str, warehouse_dir: str | N
     return stack(dict(zip(builders, for_each(spark, publish, builders))))
 
 
+def _home_of_nodes(target: Warehouse, archive: Archive) -> Warehouse:
+    """Return the first warehouse that has the nodes to link; failing both, store them in the ``target``."""
+    for warehouse in [target, archive.warehouse] if isinstance(archive, StoredArchive) else [target]:
+        if warehouse.has_graph(["Participant", "Statement"]):
+            return warehouse
+    merge_nodes(target, transcript_nodes(archive.loaded_transcripts))
+    return target
+
+
 def _spoken_by(turns: DataFrame, aliases: DataFrame | None) -> DataFrame:
     identified = turns.dropna(subset=["person_id", "speaker_name", "speaker_type"])
     links = identified.select("statement_id", "person_id")

@@ -141,22 +141,22 @@ class StoredArchive(Archive):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse.company.read().drop("id"))
-        self._warehouse = warehouse
+        self.warehouse = warehouse
 
     @cached_property
     def calls(self) -> DataFrame:
-        _require_loaded(self._warehouse.ecc)
-        return self._warehouse.ecc.read().drop("id")
+        _require_loaded(self.warehouse.ecc)
+        return self.warehouse.ecc.read().drop("id")
 
     @cached_property
     def transcripts(self) -> Transcripts:
-        _require_loaded(*map(self._warehouse.staged, STAGED_SCHEMAS))
-        return read_staged(self._warehouse)
+        _require_loaded(*map(self.warehouse.staged, STAGED_SCHEMAS))
+        return read_staged(self.warehouse)
 
     @cached_property
     def graph(self) -> Graph:
-        _require_loaded(*map(self._warehouse.graph_table, MASTER_KINDS))
-        return self._warehouse.graph()
+        _require_loaded(*map(self.warehouse.graph_table, MASTER_KINDS))
+        return self.warehouse.graph()
 
 
 def _require_loaded(*tables: Table) -> None:

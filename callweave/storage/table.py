@@ -3,7 +3,7 @@
 Spark cannot overwrite a folder it is reading, and a half-finished overwrite loses the old data.
 So every write goes to a new sub-folder, ``write=<n>``, and counts only once the empty marker
 ``_<n>.<mode>`` lies beside it; ``_<n>.<mode>.<m>`` says that it also stands for the writes from
-``m`` on. Nothing is ever renamed or deleted, and a DataFrame keeps showing the table as it was when
+``m`` on. No file is ever renamed or deleted, and a DataFrame keeps showing the table as it was when
 ``read`` was called. A table expects one writer at a time.
 """
 
