@@ -8,6 +8,8 @@ aggregation builds the filter and a broadcast join probes it, at about three byt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callweave.storage.scratch import Measured
+
 # The filter for this many keys is a broadcast of about 45 megabytes. A larger batch gets none.
 MAX_FILTERED_KEYS = 16_000_000
 # So few ids are handed to the scan one by one, which lets Parquet consult its own Bloom filters.
@@ -22,22 +24,27 @@ def reduced_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Keep all ``rows`` that equal one of ``keys`` in its columns, and few others, without a shuffle.
 
     Null equals null. A condition on the first column reaches the scan, so that files which are clustered
-    by it are skipped. ``keys`` is read more than once and should be cheap to compute.
+    by it are skipped.
     """
     types, first = dict(rows.dtypes), keys.columns[0]
-    keys = keys.select(*(F.col(name).cast(types[name]) for name in keys.columns))
-    count, present, distinct, lowest, highest = keys.agg(
-        F.count("*"), F.count(first), F.approx_count_distinct(F.xxhash64("*")), F.min(first), F.max(first)
-    ).first()
-    listed = count <= MAX_LISTED_IDS and types[first] == "bigint"
+    batch = Measured(
+        keys.select(*(F.col(name).cast(types[name]) for name in keys.columns)),
+        nulls=F.count_if(F.isnull(first)),
+        distinct=F.approx_count_distinct(F.xxhash64(*keys.columns)),
+        lowest=F.min(first),
+        highest=F.max(first),
+    )
+    if not batch.count:
+        return rows.limit(0)
+    listed = batch.count <= MAX_LISTED_IDS and types[first] == "bigint"
     if listed:
-        wanted = F.col(first).isin(list({row[first] for row in keys.select(first).dropna().collect()}))
+        wanted = F.col(first).isin(list({row[first] for row in batch.rows.dropna(subset=first).collect()}))
     else:
-        wanted = F.col(first).between(F.lit(lowest), F.lit(highest))
-    rows = rows.where(wanted | F.isnull(first) if present < count else wanted)
-    if distinct > MAX_FILTERED_KEYS or (listed and len(keys.columns) == 1):
+        wanted = F.col(first).between(F.lit(batch.measures["lowest"]), F.lit(batch.measures["highest"]))
+    rows = rows.where(wanted | F.isnull(first) if batch.measures["nulls"] else wanted)
+    if batch.measures["distinct"] > MAX_FILTERED_KEYS or (listed and len(keys.columns) == 1):
         return rows
-    return bloom_join(rows, keys, distinct)
+    return bloom_join(rows, batch.rows, batch.measures["distinct"])
 
 
 def bloom_join(rows: DataFrame, keys: DataFrame, expected: int, how: str = "left_semi") -> DataFrame:

@@ -19,7 +19,7 @@ from callweave.operators.bloom import reduced_to
 from callweave.operators.joins import matching_rows, other_rows
 from callweave.storage import files
 from callweave.storage.formats import PARQUET, FileFormat
-from callweave.storage.scratch import materialize
+from callweave.storage.scratch import Measured, materialize
 
 # An append or upsert stores only its own rows. At this many parts the small, recent ones are merged.
 # All is rewritten only once upserts have made the table this many times the size of its largest part.
@@ -91,8 +91,8 @@ class Table:
         """Return those of ``rows`` whose key is not stored."""
         if not self.exists():
             return rows
-        rows = materialize(rows)
-        return other_rows(rows, self.lookup(rows), self.key)
+        batch = Measured(rows)
+        return other_rows(batch.rows, self.lookup(batch.rows), self.key) if batch.count else batch.rows
 
     def lookup(self, rows: DataFrame) -> DataFrame:
         """Return the stored rows that share a key with ``rows``."""
@@ -102,7 +102,7 @@ class Table:
     def candidates(self, values: DataFrame) -> DataFrame:
         """Return at least the rows that equal one of ``values`` in its columns, few enough to be joined."""
         small = files.fit_a_broadcast(self.spark, self.folders())
-        return self.read() if small else reduced_to(self.read(), materialize(values))
+        return self.read() if small else reduced_to(self.read(), values)
 
     def delete(self, rows: DataFrame) -> None:
         """Remove the stored rows that share a key with ``rows``, rewriting only the files that hold one.

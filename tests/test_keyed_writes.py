@@ -56,6 +56,8 @@ def test_a_bloom_filter_loses_no_key_and_lets_few_others_through(spark, monkeypa
     parts = (bloom_join(rows, keys, len(wanted), how).count() for how in ("left_semi", "left_anti"))
     assert sum(parts) == 200_000
     assert reduced_to(rows, keys.limit(0)).isEmpty()
+    days = spark.range(100).selectExpr("date_from_unix_date(int(id)) AS day")
+    assert reduced_to(days, days.where("dayofmonth(day) = 1")).count() == 4
 
     monkeypatch.setattr("callweave.operators.bloom.MAX_FILTERED_KEYS", 100)
     unfiltered = reduced_to(rows, keys)
