@@ -14,13 +14,21 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callweave.llm.arrays import places_in_runs, runs
 from callweave.llm.string_kernel import MAX_GAPS, Landmarks, Sentences, Strings, with_gaps
 from callweave.llm.tasks import append_columns
-from callweave.llm.training import Linear, binary_labels, fit_logistic, fit_svm, labelled_sample, sigmoid
+from callweave.llm.training import (
+    Linear,
+    binary_labels,
+    fit_logistic,
+    fit_svm,
+    labelled_sample,
+    sigmoid,
+    within_budget,
+)
 from callweave.llm.words import chunks, mix, ngrams, word_hashes
 
 SAMPLE_PER_CLASS = 2_000
@@ -71,8 +79,7 @@ def train_toxicity(
     """
     drawn = labelled_sample(docs.select("doc_id", "text"), binary_labels(labels, "toxic"), sample_per_class)
     drawn = drawn.where(F.length("text") <= sample_chars_per_class).select("label", "draw", "text").distinct()
-    filled = F.sum(F.length("text")).over(Window.partitionBy("label").orderBy("draw", "text"))
-    sample = drawn.withColumn("filled", filled).where(F.col("filled") <= sample_chars_per_class).toArrow()
+    sample = within_budget(drawn, F.col("draw"), "text", F.length("text"), sample_chars_per_class).toArrow()
     sample = sample.sort_by([("draw", "ascending"), ("label", "ascending"), ("filled", "ascending")])
     return fit_toxicity(sample["text"].to_pylist(), sample["label"].to_pylist(), landmarks)
 

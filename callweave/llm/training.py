@@ -1,6 +1,6 @@
 """What the classifiers share: the held-out fold, bounded samples of labelled rows, and linear fits."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,12 +39,36 @@ def labelled_sample(rows: DataFrame, labels: DataFrame, per_class: int) -> DataF
     classes = Measured(known.groupBy("label").agg(F.count("*").alias("class_size")))
     if classes.count > MAX_CLASSES:
         raise ValueError(f"the labels have {classes.count} values; at most {MAX_CLASSES} can be learned")
-    lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
-    # Ranking only the ids with a low lot keeps a large class from meeting in one task.
     sized = known.join(F.broadcast(classes.rows), "label")
-    likely = sized.where(lot * F.col("class_size") < 2 * per_class + _SPARE_DRAWS)
-    drawn = likely.withColumn("draw", F.row_number().over(Window.partitionBy("label").orderBy(lot, "doc_id")))
-    return rows.join(F.broadcast(drawn.where(F.col("draw") <= per_class)), "doc_id")
+    return rows.join(F.broadcast(drawn_by_lot(sized, ["label"], per_class, F.xxhash64("doc_id"))), "doc_id")
+
+
+def drawn_by_lot(ids: DataFrame, classes: Sequence[str], per_class: int, hashed: Column) -> DataFrame:
+    """Keep the ``per_class`` distinct rows of each class whose hash is lowest, numbered by ``draw``.
+
+    ``ids`` has ``doc_id`` and ``class_size``, which may be an estimate. Only about twice as many rows as
+    are wanted get ranked, so a large class never meets in one task.
+    """
+    likely = ids.where((hashed / 2.0**64 + 0.5) * F.col("class_size") < 2 * per_class + _SPARE_DRAWS)
+    draw = F.row_number().over(Window.partitionBy(*classes).orderBy(hashed, "doc_id"))
+    return likely.distinct().withColumn("draw", draw).where(F.col("draw") <= per_class)
+
+
+def within_budget(rows: DataFrame, block: Column, then_by: str, size: Column, budget: int) -> DataFrame:
+    """Keep the first rows of each ``label`` whose sizes fit the ``budget``, with the running sum ``filled``.
+
+    The order is that of ``block`` and ``then_by``. The totals of the blocks tell where the budget runs
+    out, so no more than the budget and one block of a label meet in a task.
+    """
+    sized = materialize(rows.withColumns({"block": block, "size": size}))
+    in_order = Window.partitionBy("label").orderBy("block")
+    totals = sized.groupBy("label", "block").agg(F.sum("size").alias("size"))
+    begun = totals.withColumn("before", F.sum("size").over(in_order) - F.col("size"))
+    ends = begun.where(F.col("before") <= budget).groupBy("label").agg(F.max("block").alias("last"))
+    # There is a row for each label, and ``MAX_CLASSES`` bounds those.
+    reached = sized.join(F.broadcast(ends), "label").where(F.col("block") <= F.col("last"))
+    filled = F.sum("size").over(in_order.orderBy("block", then_by))
+    return reached.select(*rows.columns, filled.alias("filled")).where(F.col("filled") <= budget)
 
 
 @dataclass(frozen=True)

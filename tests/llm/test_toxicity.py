@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from callweave.llm.queries import read_table, toxicity_scores
 from callweave.llm.string_kernel import DECAY, MAX_GAPS, ORDER, Landmarks, Sentences, Strings
-from callweave.llm.toxicity import fit_toxicity, score_toxicity, train_toxicity
-from callweave.llm.training import held_out
+from callweave.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity, train_toxicity
+from callweave.llm.training import Linear, held_out
 from callweave.llm.words import chunks
 from tests.llm.support import documents, prose, with_clashes
 from tests.support import frame, rows_of
@@ -60,6 +60,23 @@ def test_the_expansion_gives_the_values_of_the_features():
     )
 
 
+def test_document_scores_equal_those_of_the_plain_kernel(spark):
+    space, weights, rng = Landmarks(STRINGS[:3]), np.array([0.5, -0.2, 1.0]), random.Random(2)
+    gram = [[plain_kernel(one, other) for other in STRINGS[:3]] for one in STRINGS[:3]]
+    duals = np.linalg.solve(gram, space.features(STRINGS[:3]) @ weights)
+    vocabulary = "dimwit dimxwit dim wit dimwich kind words blockhead".split()
+    texts = [[" ".join(rng.sample(vocabulary, 2)) for _ in range(rng.randint(1, 5))] for _ in range(30)]
+
+    def margin(words):
+        return duals @ [plain_kernel(words, landmark) for landmark in STRINGS[:3]] - 1
+
+    docs = documents(spark, enumerate(map(". ".join, texts)))
+    scored = score_toxicity(docs, ToxicityModel(space.expand(weights), -1.0, Linear(np.array([0.5]), 0.2)))
+    worst = np.array([max(map(margin, text)) for text in texts])
+    expected = 1 / (1 + np.exp(-0.5 * worst - 0.2))
+    assert [score for _, score in rows_of(scored, "doc_id", "score")] == pytest.approx(expected, abs=1e-4)
+
+
 def test_sentences_are_normalized():
     (chunk,) = chunks(["So, D I M w i t. Next one\nn.i.t.w.1.t?! a", None, "b " + "word " * 13])
     split = Sentences.split(chunk)
