@@ -3,29 +3,32 @@
 Each language has a raw-content Zstandard dictionary made of its most frequent words. A text is
 compressed with each of them, and the language whose dictionary gives the fewest bytes wins, unless
 the runner-up is too close. Only lower-cased letters are compared, so case, digits and markup do not
-count.
+count. The score is the winner's chance of being right, calibrated on labelled texts that the dictionaries
+have not seen.
 """
 
 from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 from functools import cached_property
-from itertools import groupby
+from itertools import groupby, product
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callweave.llm.arrays import offsets
 from callweave.llm.tasks import append_columns
-from callweave.llm.training import labelled_sample
+from callweave.llm.training import labelled_sample, within_budget
 from callweave.llm.words import chunks, lower_case_table
 
 UNDETERMINED = "und"
 SAMPLE_DOCUMENTS = 1_000
 DICTIONARY_BYTES = 1 << 16
 MIN_MARGIN = 0.02
+CALIBRATION_DOCUMENTS = 500
 
 # Long texts are compressed block by block, lest their own history outweigh the dictionary.
 _BLOCK_BYTES = 1 << 13
@@ -35,6 +38,29 @@ _BLOCK_START, _BLOCK_END, _DICTIONARY_END = b"\0" * 8 + b" ", b"\0" * 64, b"\1"
 _LONGEST_WORD_BYTES = 256
 # Sizes are whole bytes, so a lead of one may be rounding.
 _MIN_LEAD_BYTES = 2
+# Words of equal frequency enter a dictionary in so many hashed lots.
+_WORD_LOTS = 256
+_CALIBRATE_ON_ONE_IN = 8
+
+
+@dataclass(frozen=True)
+class Calibration:
+    """A language that trails the best by ``gap`` is ``(1 + gap / scale) ** -power`` times as likely.
+
+    Chance differences grow with the square root of a text's compressed size, so that is the unit of a gap.
+    """
+
+    scale: float = 1.0
+    power: float = 8.0
+
+    def chances(self, sizes: np.ndarray) -> np.ndarray:
+        """Turn each row of compressed sizes into probabilities."""
+        smallest = sizes.min(axis=1, keepdims=True)
+        odds = (1 + (sizes - smallest) / np.sqrt(np.maximum(smallest, 1)) / self.scale) ** -self.power
+        return odds / odds.sum(axis=1, keepdims=True)
+
+
+_CALIBRATIONS = [Calibration(2.0**-a, 2 ** (b / 4)) for a, b in product(range(-1, 7), range(-4, 17))]
 
 
 def train_dictionaries(
@@ -46,38 +72,80 @@ def train_dictionaries(
     come last, where they are cheapest to refer to. Rows without an id, a language or a letter teach
     nothing, and no rows give no dictionaries.
     """
-    labels = docs.select("doc_id", F.col("lang").alias("label"))
-    sample = labelled_sample(docs.select("doc_id", "text"), labels, sample_documents).select("label", "text")
+    sample = _sample(docs, sample_documents)
     words = append_columns(sample, ["text"], _distinct_words, "words array<binary>", consume=True)
     counts = words.select("label", F.explode("words").alias("word")).groupBy("label", "word").count()
-    filled = F.sum(F.length("word") + 1).over(Window.partitionBy("label").orderBy(F.desc("count"), "word"))
-    chosen = counts.withColumn("filled", filled).where(F.col("filled") <= dictionary_bytes)
+    commonest_first = F.pmod(F.xxhash64("word"), _WORD_LOTS) - F.col("count") * _WORD_LOTS
+    chosen = within_budget(counts, commonest_first, "word", F.length("word") + 1, dictionary_bytes)
     rarest_first = F.sort_array(F.collect_list(F.struct("filled", "word")), asc=False)["word"]
     built = chosen.groupBy("label").agg(rarest_first).collect()
     return {language: b" ".join([b"", *words, b""]) for language, words in sorted(built)}
 
 
+def for_calibration() -> Column:
+    """Tell whether a row's ``doc_id`` is in the eighth to keep from the dictionaries and calibrate on."""
+    return F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), _CALIBRATE_ON_ONE_IN) == 0
+
+
+def calibrate(
+    docs: DataFrame, dictionaries: Mapping[str, bytes], sample_documents: int = CALIBRATION_DOCUMENTS
+) -> Calibration:
+    """Find the calibration under which the ``lang`` of ``docs``, new to the dictionaries, is likeliest.
+
+    At most ``sample_documents`` whole texts of each language count. Rows without an id, a letter or a
+    dictionary for their language teach nothing; with no others, or with one language, the default stays.
+    """
+    if len(dictionaries) < 2:
+        return Calibration()
+    names = sorted(dictionaries)
+    shared = docs.sparkSession.sparkContext.broadcast(_Identifier(dictionaries))
+    # A sample cannot rule out errors that are rarer than one in its size, so each label is doubted that much.
+    doubt = 1 / (sample_documents * len(names) + 2)
+
+    def losses(texts: pa.Array, labels: pa.Array) -> list[list]:
+        sizes = shared.value.sizes(texts)
+        truth = (1 - doubt) * np.equal.outer(labels.to_pylist(), names) + doubt / len(names)
+        by_candidate = [-(truth * np.log(tried.chances(sizes))).sum(axis=1) for tried in _CALIBRATIONS]
+        return [list(np.column_stack(by_candidate))]
+
+    sample = _sample(docs.where(F.col("lang").isin(names)), sample_documents)
+    lost = append_columns(sample, ["text", "label"], losses, "losses array<double>", consume=True)
+    # Decimals add up alike in any order, so a repeated job chooses the same candidate.
+    totals = lost.select(F.posexplode("losses")).groupBy("pos").agg(F.sum(F.col("col").cast("decimal(20,9)")))
+    ranked = sorted((loss, candidate) for candidate, loss in totals.collect())
+    return _CALIBRATIONS[ranked[0][1]] if ranked and ranked[0][0] < ranked[-1][0] else Calibration()
+
+
 def identify_languages(
-    docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = MIN_MARGIN
+    docs: DataFrame,
+    dictionaries: Mapping[str, bytes],
+    min_margin: float = MIN_MARGIN,
+    calibration: Calibration = Calibration(),
 ) -> DataFrame:
     """Append the language of each whole ``text``, without a shuffle.
 
     ``best_language`` compresses it best, ties going to the first by name. ``margin`` is the share of
-    the runner-up's bytes that it saves, and ``score``, from 0 to 1, grows with its lead over all
-    others. ``language`` is the same, but ``und`` where the margin is below ``min_margin`` or within
+    the runner-up's bytes that it saves, and ``score``, from 0 to 1, is its probability under the
+    ``calibration``. ``language`` is the same, but ``und`` where the margin is below ``min_margin`` or within
     rounding. A null text, a text without a letter, and any text when there are no dictionaries, is
     ``und`` in both columns, with margin and score zero. Rows are scored one by one, so repeated rows
     stay; input columns with these four names are replaced.
     """
-    identifier = _Identifier(dict(sorted(dictionaries.items())), min_margin)
-    shared = docs.sparkSession.sparkContext.broadcast(identifier)
+    shared = docs.sparkSession.sparkContext.broadcast(_Identifier(dictionaries))
     schema = "language string, best_language string, margin double, score double"
-    return append_columns(docs, ["text"], lambda texts: shared.value.decide(texts), schema)
+    return append_columns(
+        docs, ["text"], lambda texts: shared.value.decide(texts, min_margin, calibration), schema
+    )
+
+
+def _sample(docs: DataFrame, per_language: int) -> DataFrame:
+    labels = docs.select("doc_id", F.col("lang").alias("label"))
+    return labelled_sample(docs.select("doc_id", "text"), labels, per_language).select("label", "text")
 
 
 class _Identifier:
-    def __init__(self, dictionaries: dict[str, bytes], min_margin: float):
-        self._dictionaries, self._min_margin = dictionaries, min_margin
+    def __init__(self, dictionaries: Mapping[str, bytes]):
+        self._dictionaries = dict(sorted(dictionaries.items()))
 
     @cached_property
     def _compressors(self) -> list[zstandard.ZstdCompressor]:
@@ -93,20 +161,23 @@ class _Identifier:
         raw = (zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT) for content in contents)
         return [zstandard.ZstdCompressor(dict_data=content, compression_params=settings) for content in raw]
 
-    def decide(self, texts: pa.Array) -> list:
-        names = np.array([*self._dictionaries, UNDETERMINED], object)
+    def sizes(self, texts: pa.Array) -> np.ndarray:
         sizes = np.zeros((len(texts), max(len(self._dictionaries), 1)))
         for row, letters in _letters(texts):
             starts = range(0, len(letters), _BLOCK_BYTES)
             blocks = [_BLOCK_START + letters[start : start + _BLOCK_BYTES] + _BLOCK_END for start in starts]
             for column, compressor in enumerate(self._compressors):
                 sizes[row, column] += sum(len(compressor.compress(block)) for block in blocks)
+        return sizes
+
+    def decide(self, texts: pa.Array, min_margin: float, calibration: Calibration) -> list:
+        names, sizes = np.array([*self._dictionaries, UNDETERMINED], object), self.sizes(texts)
         smallest, has_letters = sizes.min(axis=1), sizes.any(axis=1)
         runner_up = np.partition(sizes, 1, axis=1)[:, 1] if sizes.shape[1] > 1 else np.inf
         margins = has_letters * (1 - smallest / np.maximum(runner_up, 1))
-        scores = has_letters / np.exp(smallest[:, None] - sizes).sum(axis=1)
+        scores = has_letters * calibration.chances(sizes).max(axis=1)
         best = np.where(has_letters, sizes.argmin(axis=1), -1)
-        clear = (margins >= self._min_margin) & (runner_up - smallest >= _MIN_LEAD_BYTES)
+        clear = (margins >= min_margin) & (runner_up - smallest >= _MIN_LEAD_BYTES)
         return [names[np.where(clear, best, -1)], names[best], margins, scores]
 
 

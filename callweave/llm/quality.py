@@ -1,35 +1,40 @@
 """A document quality classifier that is co-trained on two views.
 
-The content view sees what a text says: its characters, its words and their repetition. The metadata
-view sees only facts about the page: source, language, size, layout and compressed size. Each starts
-from the labelled sample. In every round both score all other documents, and each is then trained on
+The content view sees only the text: its characters, its words, their repetition and its layout. The
+metadata view sees only the columns that are named to it, such as a page's source, address and size. Each
+starts from the labelled sample. In every round both score all other documents, and each is then trained on
 examples that the other is confident about (Blum and Mitchell, "Combining Labeled and Unlabeled Data
 with Co-Training", 1998). Finally each view is calibrated on true labels it was not trained on, and the
 two calibrated opinions are weighed into one score.
 """
 
-import zlib
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from callweave.llm.tasks import append_columns
-from callweave.llm.training import Linear, binary_labels, fit_logistic, labelled_sample, sigmoid
+from callweave.llm.training import Linear, binary_labels, drawn_by_lot, fit_logistic, labelled_sample, sigmoid
 from callweave.llm.words import Chunk, chunks
-from callweave.storage.scratch import materialize
+from callweave.storage.scratch import Measured, materialize
 
 SAMPLE_PER_CLASS = 2_000
 ROUNDS = 3
 PSEUDO_LABELS_PER_ROUND = 200
 CONFIDENCE = 0.95
 VIEWS = ("content", "metadata")
+METADATA = ("source", "lang", "n_chars")
 
-_TAGS = ("source", "lang")
-_CHARACTER_BUCKETS, _WORD_BUCKETS, _TAG_BUCKETS = 160, 64, 64
+_CHARACTER_BUCKETS, _WORD_BUCKETS, _TAG_BUCKETS = 160, 64, 256
+# A number is tagged with its order of magnitude on scales of so many steps per doubling.
+_STEPS_PER_DOUBLING = (0.5, 1, 2)
 _USUAL_CHARS, _USUAL_FIELDS_PER_LINE, _USUAL_CHARS_PER_FIELD = 1_000, 40, 6
 _FRAME_BYTES = 10
 # Features that vary widely among good pages are scaled down, so that the penalty restrains them more.
@@ -40,31 +45,43 @@ _CALIBRATION_FOLDS = 3
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The calibrated classifier of each view, how they are combined, and how many pseudo-labels each got."""
+    """The calibrated classifier of each view, how they are combined, and how many pseudo-labels each got.
+
+    ``metadata`` names the columns that the metadata view reads.
+    """
 
     views: dict[str, Linear]
     combination: Linear
     pseudo_labels: dict[str, int]
+    metadata: tuple[str, ...]
 
 
 def train_quality(
     docs: DataFrame,
     labels: DataFrame,
     *,
+    metadata: Sequence[str] | None = None,
     sample_per_class: int = SAMPLE_PER_CLASS,
     rounds: int = ROUNDS,
     pseudo_labels_per_round: int = PSEUDO_LABELS_PER_ROUND,
     confidence: float = CONFIDENCE,
 ) -> QualityModel | None:
-    """Co-train on ``docs`` (``doc_id``, ``text``, optionally ``source`` and ``lang``) and their ``labels``.
+    """Co-train on ``docs`` (``doc_id``, ``text`` and the ``metadata`` columns) and their ``labels``.
+
+    By default the metadata are those of ``METADATA`` that ``docs`` has. A number counts by its magnitude,
+    and any other value both whole and by its words, so that addresses are alike if they share a host.
 
     ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad; other values are ignored. At
     most ``sample_per_class`` labelled documents of each class are fitted. All others can receive a
     pseudo-label: each round, each view hands over up to ``pseudo_labels_per_round`` of each class whose
     probability reaches ``confidence``. Returns ``None`` unless both classes have an example with a word.
     """
+    if metadata is None:
+        metadata = [name for name in METADATA if name in map(str.lower, docs.columns)]
+    if "text" in map(str.lower, metadata):
+        raise ValueError("the text belongs to the content view and cannot be metadata")
     schema = "has_words boolean, " + ", ".join(f"{view} binary" for view in VIEWS)
-    pages = docs.select("doc_id", "text", _tags(docs).alias("tags"))
+    pages = docs.select("doc_id", "text", _tags(docs, metadata).alias("tags"))
     described = append_columns(pages, ["text", "tags"], _packed_views, schema, consume=True)
     described = materialize(described.where("has_words").drop("has_words"))
     drawn = labelled_sample(described, binary_labels(labels, "quality"), sample_per_class)
@@ -86,6 +103,7 @@ def train_quality(
         dict(zip(VIEWS, calibrated)),
         fit_logistic(np.column_stack(opinions), truth, 1.0, weights),
         {view: learner.pseudo_labels for view, learner in learners.items()},
+        tuple(metadata),
     )
 
 
@@ -94,10 +112,22 @@ def score_quality(docs: DataFrame, model: QualityModel | None, threshold: float
 
     Scores are probabilities of good quality, and a document is kept from ``threshold`` on. A text
     without a word, null and empty included, scores zero. Without a model all others score one half.
-    Whole texts are scored, row by row and without a shuffle; a null source or language is a value
-    like any other, repeated rows stay, and input columns with the four names are replaced.
+    Whole texts are scored, row by row and without a shuffle; ``docs`` needs the model's metadata columns,
+    in which null is a value like any other. Repeated rows stay, and input columns with the four names
+    are replaced.
     """
+    # The tags borrow the name of a result, so that they displace no other column.
+    return _scored(docs.withColumn("score", _tags(docs, model.metadata if model else ())), model, threshold)
+
+
+def drop_low_quality(docs: DataFrame, model: QualityModel | None, threshold: float = 0.5) -> DataFrame:
+    """Return the rows of ``docs`` that ``score_quality`` keeps, with all their columns as they were."""
+    tags = _tags(docs, model.metadata if model else ())
+    wrapped = docs.select("text", tags.alias("score"), F.struct("*").alias("row"))
+    return _scored(wrapped, model, threshold).where("keep").select("row.*")
+
 
+def _scored(tagged: DataFrame, model: QualityModel | None, threshold: float) -> DataFrame:
     def score(texts: pa.Array, tags: pa.Array) -> list[np.ndarray]:
         has_words, *features = _views(texts, tags)
         opinions = np.zeros((len(VIEWS) + 1, len(texts)))
@@ -107,18 +137,10 @@ def score_quality(docs: DataFrame, model: QualityModel | None, threshold: float
         scores = sigmoid(opinions) * has_words
         return [*scores, scores[-1] >= threshold]
 
-    # The tags borrow the name of a result, so that they displace no other column.
-    tagged = docs.withColumn("score", _tags(docs))
     schema = "content_score double, metadata_score double, score double, keep boolean"
     return append_columns(tagged, ["text", "score"], score, schema)
 
 
-def drop_low_quality(docs: DataFrame, model: QualityModel | None, threshold: float = 0.5) -> DataFrame:
-    """Return the rows of ``docs`` that ``score_quality`` keeps, with all their columns as they were."""
-    wrapped = docs.select("text", *_tag_columns(docs), F.struct("*").alias("row"))
-    return score_quality(wrapped, model, threshold).where("keep").select("row.*")
-
-
 class _Learner:
     """The training set of one view: the true labels first, then what the other view has taught it."""
 
@@ -164,7 +186,7 @@ def _pseudo_labels(
 ) -> pa.Table:
     """Score all unused documents, and draw the ones that each ``teacher`` hands over, with a ``label``."""
 
-    def vote(content: pa.Array, metadata: pa.Array, ids: pa.Array) -> list[np.ndarray]:
+    def cast_votes(content: pa.Array, metadata: pa.Array, ids: pa.Array) -> list[np.ndarray]:
         margins = np.array(
             [models[view](_unpack(packed)) for view, packed in zip(VIEWS, (content, metadata))]
         )
@@ -174,11 +196,16 @@ def _pseudo_labels(
         return [ids, *votes]
 
     schema = f"doc_id {described.dtypes[0][1]}, " + ", ".join(f"{view} long" for view in VIEWS)
-    votes = append_columns(described.dropna(), [*VIEWS, "doc_id"], vote, schema)
-    confident = votes.unpivot("doc_id", list(VIEWS), "teacher", "vote").where(F.col("vote") != 0)
+    sizes = {
+        f"{view}{vote}": F.approx_count_distinct(F.when(F.col(view) == vote, F.col("doc_id")))
+        for view, vote in product(VIEWS, (-1, 1))
+    }
+    votes = Measured(append_columns(described.dropna(), [*VIEWS, "doc_id"], cast_votes, schema), **sizes)
+    size_of = F.create_map(*(F.lit(part) for name in sizes for part in (name, votes.measures[name])))
+    confident = votes.rows.unpivot("doc_id", list(VIEWS), "teacher", "vote").where(F.col("vote") != 0)
+    sized = confident.withColumn("class_size", size_of[F.concat("teacher", "vote")])
     # Drawing by lot, not by confidence, keeps one large group of copies from taking every place.
-    lot = Window.partitionBy("teacher", "vote").orderBy(F.xxhash64("teacher", "doc_id"))
-    drawn = confident.withColumn("draw", F.row_number().over(lot)).where(F.col("draw") <= per_class)
+    drawn = drawn_by_lot(sized, ["teacher", "vote"], per_class, F.xxhash64("teacher", "doc_id"))
     chosen = drawn.select("doc_id", "teacher", (F.col("vote") > 0).cast("int").alias("label"))
     return _collect(described.join(F.broadcast(chosen), "doc_id"), "doc_id", "teacher")
 
@@ -189,13 +216,23 @@ def _collect(drawn: DataFrame, *key: str) -> pa.Table:
     return once.toArrow().sort_by([(name, "ascending") for name in key])
 
 
-def _tag_columns(docs: DataFrame) -> list[str]:
-    return [name for name in _TAGS if name in map(str.lower, docs.columns)]
+def _tags(docs: DataFrame, metadata: Sequence[str]) -> Column:
+    """The buckets into which the tags of a row's metadata fall."""
+    buckets = [F.array().cast("array<int>"), *(_buckets_of(docs, name) for name in metadata)]
+    return F.array_distinct(F.concat(*buckets))
 
 
-def _tags(docs: DataFrame) -> Column:
-    tags = (F.concat_ws("=", F.lit(name), name) for name in _tag_columns(docs))
-    return F.array(*tags).cast("array<string>")
+def _buckets_of(docs: DataFrame, name: str) -> Column:
+    value = F.col("`" + name.replace("`", "``") + "`")
+    if isinstance(docs.select(value).schema[0].dataType, NumericType):
+        doublings = F.signum(value) * F.log2(F.abs(value.cast("double")) + 1)
+        levels = (F.concat_ws(":", F.lit(steps), F.rint(doublings * steps)) for steps in _STEPS_PER_DOUBLING)
+        tags = F.array(*levels)
+    else:
+        whole = F.lower(value.cast("string"))
+        words = F.regexp_extract_all(F.coalesce(whole, F.lit("")), F.lit(r"\p{L}+"), 0)
+        tags = F.concat(F.array(whole), words)
+    return F.transform(tags, lambda tag: F.pmod(F.hash(F.lit(name.lower()), tag), _TAG_BUCKETS))
 
 
 def _packed_views(texts: pa.Array, tags: pa.Array) -> list:
@@ -213,12 +250,12 @@ def _views(texts: pa.Array, tags: pa.Array) -> tuple[np.ndarray, np.ndarray, np.
     for chunk in chunks(texts.to_pylist()):
         np.add.at(counts, chunk.rows, _count(chunk))
     characters, words, echoes = np.hsplit(counts, [_CHARACTER_BUCKETS, _CHARACTER_BUCKETS + _WORD_BUCKETS])
-    content = _content_features(characters, words, echoes)
-    metadata = np.hstack([_layout_features(texts, characters, words.sum(axis=1)), _tag_features(tags)])
-    return words.any(axis=1), content.astype(np.float16), metadata.astype(np.float16)
+    layout = _WEAK_SCALE * _layout_features(texts, characters, words.sum(axis=1))
+    content = np.hstack([_frequency_features(characters, words, echoes), layout])
+    return words.any(axis=1), content.astype(np.float16), _tag_features(tags)
 
 
-def _content_features(characters: np.ndarray, words: np.ndarray, echoes: np.ndarray) -> np.ndarray:
+def _frequency_features(characters: np.ndarray, words: np.ndarray, echoes: np.ndarray) -> np.ndarray:
     """Square roots of relative frequencies, under which a rare symbol can matter as much as a letter."""
     n_characters, n_words = (np.maximum(of.sum(axis=1, keepdims=True), 1) for of in (characters, words))
     return np.sqrt(np.hstack([characters / n_characters, _WEAK_SCALE * words / n_words, echoes / n_words]))
@@ -239,9 +276,9 @@ def _layout_features(texts: pa.Array, characters: np.ndarray, n_words: np.ndarra
 
 
 def _tag_features(tags: pa.Array) -> np.ndarray:
-    features = np.zeros((len(tags), _TAG_BUCKETS))
-    for row, of_page in enumerate(tags.to_pylist()):
-        features[row, [zlib.crc32(tag.encode()) % _TAG_BUCKETS for tag in of_page]] = _WEAK_SCALE
+    features = np.zeros((len(tags), _TAG_BUCKETS), np.float16)
+    rows = np.repeat(np.arange(len(tags)), pc.list_value_length(tags).to_numpy())
+    features[rows, tags.flatten().to_numpy()] = _WEAK_SCALE
     return features
 
 

@@ -8,9 +8,9 @@ from callweave.llm.conversation_repair import repair_conversations
 from callweave.llm.decontamination import find_leaks, split_items
 from callweave.llm.embedding_dedup import MIN_COSINE, embedding_groups
 from callweave.llm.inner_product import quantize, top_inner_products
-from callweave.llm.language import identify_languages, train_dictionaries
+from callweave.llm.language import calibrate, for_calibration, identify_languages, train_dictionaries
 from callweave.llm.line_dedup import drop_repeated_lines
-from callweave.llm.quality import score_quality, train_quality
+from callweave.llm.quality import METADATA, score_quality, train_quality
 from callweave.llm.simhash import near_duplicate_groups
 from callweave.llm.spelling import count_words, group_spellings, word_occurrences
 from callweave.llm.toxicity import score_toxicity, train_toxicity
@@ -103,7 +103,7 @@ def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every document's quality, having learned from the labels that are not held out."""
-    docs = read_documents(spark, source_dir).select("doc_id", "text", "source", "lang")
+    docs = read_documents(spark, source_dir).select("doc_id", "text", *METADATA)
     model = train_quality(docs, read_table(spark, source_dir, "labels").where(~held_out()))
     return score_quality(docs, model).select(
         "doc_id", "keep", "score", "content_score", "metadata_score", held_out().alias("held_out")
@@ -118,8 +118,10 @@ def simhash_components(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predict every document's language from those that are not held out, and mark narrow decisions."""
-    dictionaries = train_dictionaries(read_documents(spark, source_dir).where(~held_out()))
-    return identify_languages(_texts(spark, source_dir), dictionaries).select(
+    known = read_documents(spark, source_dir).where(~held_out())
+    dictionaries = train_dictionaries(known.where(~for_calibration()))
+    calibration = calibrate(known.where(for_calibration()), dictionaries)
+    return identify_languages(_texts(spark, source_dir), dictionaries, calibration=calibration).select(
         "doc_id",
         held_out().alias("held_out"),
         F.col("best_language").alias("lang_pred"),

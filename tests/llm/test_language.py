@@ -1,11 +1,15 @@
 """Language identification, on the sample corpus and on two invented languages."""
 
+import re
 from collections import Counter
 
 import pytest
+import zstandard
+from pyspark.sql import functions as F
 
-from callweave.llm.language import identify_languages, train_dictionaries
+from callweave.llm.language import Calibration, calibrate, identify_languages, train_dictionaries
 from callweave.llm.queries import document_languages, read_table
+from callweave.llm.training import held_out
 from tests.llm.support import SYLLABLES, documents, prose, with_clashes
 from tests.support import frame, rows_of
 
@@ -78,3 +82,49 @@ def test_a_few_words_are_enough(spark, dictionaries):
     ]
     found = rows_of(identify_languages(documents(spark, rows), dictionaries), "doc_id", "best_language")
     assert sum(name == list(LANGUAGES)[seed % 2] for seed, name in found) >= 98
+
+
+def plain_size(text, dictionary):
+    settings = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_LAZY, min_match=4, search_log=3, window_log=20, hash_log=16, chain_log=17
+    )
+    content = zstandard.ZstdCompressionDict(dictionary + b"\1" * 8, zstandard.DICT_TYPE_RAWCONTENT)
+    compress = zstandard.ZstdCompressor(dict_data=content, compression_params=settings).compress
+    letters = "".join(f"{word} " for word in re.findall(r"[^\W\d_]+", text.lower())).encode()
+    blocks = (letters[start : start + 8_192] for start in range(0, len(letters), 8_192))
+    return sum(len(compress(bytes(8) + b" " + block + bytes(64))) for block in blocks)
+
+
+def test_decisions_equal_those_of_compressing_one_text_at_a_time(spark, dictionaries):
+    texts = [f"{prose(n, n * n)} 42 {prose(n, (60 - n) ** 2, LANGUAGES['harsh'])}".title() for n in range(61)]
+    for row in identify_languages(documents(spark, enumerate(texts)), dictionaries).collect():
+        (best, name), (second, _) = sorted((plain_size(row.text, dictionaries[n]), n) for n in LANGUAGES)
+        score = 1 / (1 + (1 + (second - best) / best**0.5) ** -8)
+        assert (row.best_language, row.margin, row.score) == pytest.approx((name, 1 - best / second, score))
+
+
+@pytest.mark.parametrize("right_in_ten", [7, 9])
+def test_calibrated_scores_are_about_the_share_of_right_decisions(spark, dictionaries, right_in_ten):
+    names = list(LANGUAGES)
+    rows = [
+        (n, prose(n, 40, LANGUAGES[names[n % 2]]), names[(n + (n // 2 % 10 >= right_in_ten)) % 2])
+        for n in range(300, 500)
+    ]
+    odd = [(1, None, "soft"), (2, "12", "harsh"), (3, "a", None), (4, "a", "other"), (None, "a", "soft")]
+    docs = frame(spark, "doc_id bigint, text string, lang string", rows + odd)
+    calibration = calibrate(with_clashes(docs, "label", "losses"), dictionaries)
+    found = identify_languages(docs.where("doc_id >= 300"), dictionaries, calibration=calibration)
+    assert found.agg(F.avg("score")).first()[0] == pytest.approx(right_in_ten / 10, abs=0.03)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None, "soft"), (2, "word", "other")]])
+def test_without_a_usable_row_the_default_calibration_stays(spark, dictionaries, rows):
+    docs = frame(spark, "doc_id bigint, text string, lang string", rows)
+    assert calibrate(docs, dictionaries) == calibrate(docs, {}) == Calibration()
+
+
+def test_held_out_languages_change_no_result(spark, tiny_dir, tmp_path):
+    renamed = F.when(held_out(), "made up").otherwise(F.col("lang"))
+    changed = read_table(spark, tiny_dir, "documents").withColumn("lang", renamed)
+    changed.write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows_of(document_languages(spark, str(tmp_path))) == rows_of(document_languages(spark, tiny_dir))

@@ -2,10 +2,15 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
+import zstandard
+from pyspark.sql import functions as F
 
 from callweave.llm.quality import drop_low_quality, score_quality, train_quality
 from callweave.llm.queries import quality_scores, read_table
+from callweave.llm.training import held_out
+from callweave.llm.words import word_hashes
 from tests.llm.support import documents, prose, with_clashes
 from tests.support import frame, rows_of
 
@@ -22,12 +27,11 @@ def junk(seed, mark):
 
 @pytest.fixture(scope="module")
 def corpus(spark):
-    """Prose, junk with bars, and junk of the same layout with another mark, of which none is labelled."""
+    """Prose, junk with bars, and junk from the same farm with another mark, of which none is labelled."""
     texts = [prose(seed, 80) for seed in range(200)]
     texts += [junk(seed, "|" if seed < 260 else "~") for seed in range(200, 320)]
-    return frame(
-        spark, COLUMNS, [(number, text, f"site{number % 3}", "xx") for number, text in enumerate(texts)]
-    )
+    hosts = ["essays.library.test"] * 200 + ["cheap-link-farm.invalid"] * 120
+    return frame(spark, COLUMNS, [(n, text, f"site{n % 3}.{hosts[n]}", "xx") for n, text in enumerate(texts)])
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +55,53 @@ def test_one_view_teaches_the_other_a_kind_of_junk_that_has_no_label(corpus, few
     assert rows_of(drop_low_quality(corpus, model), "doc_id") == [(number,) for number in range(200)]
 
 
+def plain_content_features(text):
+    characters, words = Counter(map(ord, text + "\n")), word_hashes([text])[0].tolist()
+    size, lines = characters.total(), characters[ord("\n")]
+    fields, shares = lines + characters[ord(" ")], [0.0] * (160 + 64)
+    for code, count in characters.items():
+        shares[code if code < 128 else 128 + code % 32] += count / size
+    for word in words:
+        shares[160 + word % 64] += 0.25 / len(words)
+    shares += [sum(one == other for one, other in zip(words, words[gap:])) / len(words) for gap in (1, 2)]
+    packed = len(zstandard.compress(text.encode(), 1)) / (len(text.encode()) + 10)
+    facts = [*0.25 * np.log([size / 1_000, fields / lines / 40])]
+    facts += [*np.log([size / fields / 6, (len(words) + 1) / (fields + 1), packed])]
+    products = [one * other for place, one in enumerate(facts) for other in facts[place:]]
+    return np.array([*np.sqrt(shares), *np.multiply(0.25, facts + products)], np.float16)
+
+
+def test_scores_equal_those_computed_one_document_at_a_time(corpus, model):
+    docs = corpus.withColumn("text", F.concat("text", F.lit(" Größe größe 語")))
+    for row in score_quality(docs, model).collect():
+        content = model.views["content"](plain_content_features(row.text))
+        metadata = np.log(row.metadata_score / (1 - row.metadata_score))
+        margins = np.array([content, model.combination(np.array([content, metadata]))])
+        assert [row.content_score, row.score] == pytest.approx(1 / (1 + np.exp(-margins)))
+
+
+def test_each_view_is_blind_to_the_columns_of_the_other(corpus, model):
+    def scores(view, **changed):
+        docs = corpus.withColumns({name: F.lit(value) for name, value in changed.items()})
+        return [score for _, score in rows_of(score_quality(docs, model), "doc_id", f"{view}_score")]
+
+    assert scores("metadata", text="other words") == scores("metadata") != scores("metadata", source="other")
+    assert scores("content", source="other") == scores("content") != scores("content", text="other words")
+
+
+def test_any_columns_can_be_named_as_metadata(spark, corpus, few_labels):
+    links = F.when(F.col("doc_id") < 200, 3.0).otherwise(F.col("doc_id") + 900.0)
+    pages = corpus.withColumns({"out.links": links, "row": F.col("doc_id") < 200})
+    trained = train_quality(pages, few_labels, metadata=["out.links", "row"], rounds=0)
+    scored = rows_of(score_quality(pages.drop("source"), trained), "doc_id", "metadata_score")
+    assert all((score > 0.5) == (doc_id < 200) for doc_id, score in scored)
+    odd = F.explode(F.lit([None, float("nan"), float("inf"), -1.0, 0.0]))
+    scored = rows_of(score_quality(pages.limit(1).withColumn("out.links", odd), trained), "score")
+    assert len(scored) == 5 and all(0 <= score <= 1 for (score,) in scored)
+    with pytest.raises(ValueError, match="content view"):
+        train_quality(pages, few_labels, metadata=["Text"])
+
+
 def test_odd_rows(spark, model):
     good = prose(900, 80)
     texts = [(1, None), (2, ""), (3, "?!"), (4, good), (4, good), (None, good), (5, prose(901, 90_000))]
@@ -82,3 +133,12 @@ def test_held_out_documents_are_classified_right(spark, sample_dir):
     pairs = rows_of(scored.where("held_out"), "quality", "keep")
     outcomes = Counter(quality == keep for quality, keep in pairs)
     assert outcomes[True] > 0.97 * outcomes.total()
+
+
+def test_held_out_labels_change_no_score(spark, tiny_dir, tmp_path):
+    read_table(spark, tiny_dir, "documents").write.parquet(str(tmp_path / "documents.parquet"))
+    flipped = F.when(held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
+    changed = read_table(spark, tiny_dir, "labels").withColumn("quality", flipped)
+    changed.write.parquet(str(tmp_path / "labels.parquet"))
+    ours, theirs = (rows_of(quality_scores(spark, str(at)), "doc_id", "score") for at in (tiny_dir, tmp_path))
+    assert dict(ours) == pytest.approx(dict(theirs)) and len({score for _, score in ours}) > 2
