@@ -6,12 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callweave.loaders.daily import bring_up_to_date
 from callweave.loaders.deletions import propagate_deletions, removed_edges
 from callweave.loaders.graph import ensure_master_graph
 from callweave.loaders.masters import delete_companies
 from callweave.loaders.run import Run
 from callweave.loaders.transcripts import ensure_transcript_graph
-from callweave.plans.companies import closed_companies
+from callweave.plans.companies import closed_companies, named_companies
 from callweave.plans.graph import EDGES, NODES, Graph, ends_of, flatten
 from callweave.storage.warehouse import Warehouse
 
@@ -22,27 +23,58 @@ def propagate_company_deletes(
     warehouse_dir: str | None = None,
     *,
     companies: Sequence[int] | None = None,
+    for_good: bool = False,
 ) -> DataFrame:
     """Delete companies from the masters and the graph, with their calls and all that hung on those alone.
 
     Without ``companies``, those that no longer operate are deleted. A joint call goes or stays with its
     owner. A country, industry, speaker or statement goes if it loses its last edge, and stays if it never
     had one. The graph is loaded first if the warehouse has none. Running again finishes a deletion that
-    was interrupted, or that was made in the masters only, and otherwise changes nothing.
+    was interrupted, or that was made in the masters only, and otherwise changes nothing. A company that is
+    still in the sources returns with the next load, unless it is deleted ``for_good``.
 
     Returns the graph as read back, each node with the number of ``lost_edges``.
     """
     run = Run.open(spark, source_dir, warehouse_dir)
+    _delete(run, companies, for_good)
+    rows = flatten(_with_lost_edges(run.warehouse), "string")
+    return rows.select(*rows.drop("lost_edges").columns, "lost_edges")
+
+
+def load_after_company_delete(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    companies: Sequence[int] | None = None,
+) -> DataFrame:
+    """Delete companies for good, by default the closed ones, and then run the daily load.
+
+    They stay away although the sources still have them. A joint call that went with its owner returns
+    under the lowest company left that lists it, with the statements of the companies left. Returns each
+    call of the graph with its owner, the deleted one if it had any (``former_companyid``, of several the
+    highest), and its number of ``statements``.
+    """
+    run = Run.open(spark, source_dir, warehouse_dir)
+    _delete(run, companies, for_good=True)
+    bring_up_to_date(Run.open(spark, source_dir, run.warehouse.root))
+    graph, cut = run.warehouse.graph(["ARRANGED", "WAS_GIVEN_AT"]), removed_edges(run.warehouse, "ARRANGED")
+    former = cut.read().subtract(graph["ARRANGED"]).groupBy("dst").agg(F.max("src").alias("former"))
+    calls = graph["ARRANGED"].join(former, "dst", "left")
+    counted = calls.join(graph["WAS_GIVEN_AT"].groupBy("dst").count(), "dst", "left").fillna({"count": 0})
+    return counted.toDF("keydevid", "companyid", "former_companyid", "statements")
+
+
+def _delete(run: Run, companies: Sequence[int] | None, for_good: bool) -> None:
     ensure_master_graph(run)
     ensure_transcript_graph(run)
-    if companies is None:
-        doomed = closed_companies(run.sources)
-    else:
-        doomed = spark.createDataFrame([(companyid,) for companyid in companies], "companyid bigint")
-    delete_companies(run.warehouse, doomed)
+    doomed = closed_companies(run.sources) if companies is None else named_companies(run.spark, companies)
+    # The exclusion is stored first, so that any later deletion finishes this one should it be cut short.
+    excluded = run.warehouse.excluded_companies
+    if for_good:
+        excluded.insert_absent(doomed)
+    delete_companies(run.warehouse, doomed.union(excluded.read()))
     propagate_deletions(run.warehouse)
-    rows = flatten(_with_lost_edges(run.warehouse), "string")
-    return rows.select(*rows.drop("lost_edges").columns, "lost_edges")
 
 
 def _with_lost_edges(warehouse: Warehouse) -> Graph:

@@ -1,41 +1,44 @@
 """Jobs that keep a long-lived graph current and sound."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callweave.archive import StoredArchive
-from callweave.loaders.graph import graph_violations, remove_nodes, store_master_graph
-from callweave.loaders.increments import load_increment
-from callweave.loaders.masters import store_calls, store_companies
+from callweave.loaders.daily import bring_up_to_date
+from callweave.loaders.graph import graph_violations, remove_nodes
 from callweave.loaders.run import Run
 from callweave.loaders.transcripts import master_listings
 from callweave.operators.stacking import row_counts
-from callweave.plans.companies import DEFAULT_SINCE
+from callweave.plans.companies import DEFAULT_SINCE, named_companies
 from callweave.plans.graph import TRANSCRIPT_KINDS, node_keys
 from callweave.plans.statements import COMPONENT, POSITION, newest_passages
-from callweave.sources.schemas import UPSTREAM_SOURCES
 from callweave.storage.scratch import Measured, materialize
 from callweave.storage.warehouse import Warehouse
 
 
 def load_new_versions(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, since: date = DEFAULT_SINCE
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    since: date = DEFAULT_SINCE,
+    readmit: Sequence[int] = (),
 ) -> DataFrame:
     """Bring the masters and the graph up to date, redoing only the calls whose versions changed.
 
     This is the job to run every day; its first run loads everything. It gives the nodes and edges of
     repeated full loads, also when passages or speaker rows arrive late, but does not renew the staged
-    files. A manifest of the source files spares it the text of those that hold nothing new. Returns the
-    number of rows now stored per transcript node label and edge type.
+    files. A manifest of the source files spares it the text of those that hold nothing new, and a day
+    without any change opens no source file and writes nothing. Companies that were deleted for good come
+    back only if named in ``readmit``. Returns the rows now stored per transcript node label and edge type.
     """
     run = Run.open(spark, source_dir, warehouse_dir, since)
-    run.sources.check(*UPSTREAM_SOURCES)
-    store_companies(run)
-    store_calls(run)
-    store_master_graph(run)
-    load_increment(run)
+    if readmit:
+        run.warehouse.excluded_companies.delete(named_companies(spark, readmit))
+    bring_up_to_date(run)
     return row_counts(run.warehouse.graph(TRANSCRIPT_KINDS), "row_count")
 
 

@@ -115,6 +115,14 @@ def store_master_graph(run: Run) -> None:
     merge_edges(run.warehouse, master_edges(companies, calls))
 
 
+def extend_master_graph(warehouse: Warehouse, companies: DataFrame, calls: DataFrame) -> None:
+    """Merge some rows of the masters into a graph that has all the others."""
+    nodes = master_nodes(companies, calls)
+    nodes["ECC"] = master_nodes(warehouse.company.read(), calls)["ECC"]
+    merge_nodes(warehouse, nodes)
+    merge_edges(warehouse, master_edges(companies, calls))
+
+
 def ensure_master_graph(run: Run) -> None:
     """Load the masters into the graph, unless it has all their tables."""
     if not run.warehouse.has_graph(MASTER_KINDS):

@@ -59,7 +59,7 @@ class Manifest:
         stored = self._run.warehouse.clustered(
             f"control/manifest/{table}", digest(intake.rows(table)).schema, [FILE]
         )
-        present = intake.rows(table).select(FILE).distinct().withColumn("change", F.lit(1))
+        present = intake.listing(table).withColumn("change", F.lit(1))
         known = stored.read().select(FILE).distinct().withColumn("change", F.lit(-1))
         balance = present.union(known).groupBy(FILE).agg(F.sum("change").alias("change"))
         changes = Measured(balance.where("change != 0"), new=F.count_if(F.col("change") > 0))

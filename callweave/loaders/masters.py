@@ -29,7 +29,9 @@ def insert_new(master: Table, rows: DataFrame) -> None:
 
 
 def insert_companies(warehouse: Warehouse, extract: DataFrame) -> None:
-    """Add the new ones among companies given once each; country and industry are optional columns."""
+    """Add the new companies, given once each, unless excluded. Country and industry are optional."""
+    if warehouse.excluded_companies.exists():
+        extract = extract.join(warehouse.excluded_companies.read(), "companyid", "left_anti")
     insert_new(warehouse.company, complete_extract(extract))
 
 

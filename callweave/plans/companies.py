@@ -1,8 +1,9 @@
 """One complete row per company: its name, ticker, country and industry."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callweave.functions.conditions import first_that_applies
@@ -73,6 +74,11 @@ def closed_companies(sources: Sources) -> DataFrame:
     return sources["company_profile"].where(F.col("companystatustypeid") != OPERATING).select("companyid")
 
 
+def named_companies(spark: SparkSession, ids: Sequence[int]) -> DataFrame:
+    """Return the given ids as the column ``companyid``."""
+    return spark.createDataFrame([(companyid,) for companyid in set(ids)], "companyid bigint")
+
+
 def active_symbols(sources: Sources) -> DataFrame:
     """Return ``companyid`` and ``symbol`` for every active symbol, repeats included."""
     active = sources["company_symbol"].where(F.col("activeflag") == 1)

@@ -8,14 +8,15 @@ way, so a load gives the same result before and after landing.
 import logging
 import random
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 from threading import Lock
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callweave.operators.stacking import stack
 from callweave.sources.schemas import SCHEMAS, UPSTREAM_SOURCES, conform, loose_ids
 from callweave.sources.tables import Sources, quarantine_of, read_raw, table_path
 from callweave.storage import files
@@ -40,6 +41,7 @@ class Intake:
         self, spark: SparkSession, location: str, set_aside: Callable[[str, DataFrame], None] | None = None
     ):
         self._spark, self._location, self._set_aside = spark, location, set_aside
+        self._database_stamp = random.getrandbits(63) if location.startswith("jdbc:") else None
         self._opened: dict[str, _Opened] = {}
         self._locks = defaultdict(Lock)
 
@@ -55,6 +57,19 @@ class Intake:
         """
         return self._open(table).rows
 
+    def listing(self, table: str) -> DataFrame:
+        """Return ``FILE`` for each file that a table has at this moment, without opening any."""
+        if self._database_stamp is not None:
+            return self._spark.range(1).select(self._file())
+        reader = self._spark.read.format("binaryFile")
+        listed = (reader.load(table_path(location, table)) for location in self._locations(table))
+        return reduce(DataFrame.union, (found.select(self._file()) for found in listed))
+
+    def stamps(self, tables: Sequence[str]) -> dict[str, int]:
+        """Return for each table a number that changes whenever a file of it comes, goes or is rewritten."""
+        listed = stack({table: self.listing(table) for table in tables}, "table_name")
+        return dict.fromkeys(tables, 0) | dict(listed.groupBy("table_name").agg(F.bit_xor(FILE)).collect())
+
     def rows_in(self, table: str, wanted: DataFrame) -> DataFrame:
         """Return at least the ``rows`` of the files in the column ``FILE`` of ``wanted``."""
         named = wanted.select(FILE).distinct().limit(MAX_NAMED_FILES + 1).collect()
@@ -73,15 +88,20 @@ class Intake:
                 self._opened[table] = self._screen(table)
             return self._opened[table]
 
+    def _locations(self, table: str) -> list[str]:
+        quarantine = quarantine_of(self._location)
+        rejected = self._database_stamp is None and files.exists(self._spark, table_path(quarantine, table))
+        return [self._location, quarantine] if rejected else [self._location]
+
+    def _file(self) -> Column:
+        if self._database_stamp is not None:
+            return F.lit(self._database_stamp).cast("bigint").alias(FILE)
+        facts = "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+        return F.xxhash64(*facts).alias(FILE)
+
     def _screen(self, table: str) -> _Opened:
-        parts, quarantine = [read_raw(self._spark, self._location, table)], quarantine_of(self._location)
-        file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-        if self._location.startswith("jdbc:"):
-            file = F.lit(random.getrandbits(63)).cast("bigint")
-        elif files.exists(self._spark, table_path(quarantine, table)):
-            parts.append(read_raw(self._spark, quarantine, table))
-        typed, suspects = [], []
-        for part in parts:
+        file, typed, suspects = self._file(), [], []
+        for part in (read_raw(self._spark, location, table) for location in self._locations(table)):
             conversions = loose_ids(part, table) if table in UPSTREAM_SOURCES else {}
             typed.append(conform(part.withColumns({**conversions, FILE: file}), table, also=[FILE]))
             suspects += [_unconverted(part, table)] if conversions else []

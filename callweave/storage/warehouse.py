@@ -90,6 +90,11 @@ class Warehouse:
         """The master of earnings conference calls."""
         return self.clustered("staged/ecc", f"id bigint, {CALL_SCHEMA}", ["keydevid"])
 
+    @property
+    def excluded_companies(self) -> Table:
+        """The companies that were deleted for good, and that no load may add to the master again."""
+        return self.table("control/excluded_companies", "companyid bigint")
+
     @property
     def failure_ledger(self) -> Table:
         """The companies whose transcripts could not be loaded, per attempt."""

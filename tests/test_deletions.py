@@ -6,13 +6,14 @@ import pytest
 
 from callweave.analytics.transcripts import link_statements
 from callweave.cli import build_parser
-from callweave.jobs.deletions import propagate_company_deletes
+from callweave.jobs.deletions import load_after_company_delete, propagate_company_deletes
+from callweave.jobs.graph_load import build_full_graph
 from callweave.jobs.upkeep import load_new_versions
 from callweave.loaders.graph import verify_graph
 from callweave.loaders.masters import delete_companies
 from callweave.plans.graph import KINDS, flatten
 from callweave.storage.table import Table
-from tests.small_world import ALDER, BIRCH, FIR
+from tests.small_world import ALDER, BIRCH, ELM, FIR
 from tests.support import assert_same_rows, defined, files_of, frame, rows_of
 
 
@@ -49,6 +50,21 @@ def test_a_joint_call_goes_with_its_owner_and_returns_whole_with_a_later_load(sp
     assert rows_of(flatten(loaded.graph(), "string")) == before
 
 
+def test_a_company_deleted_for_good_stays_away_until_it_is_readmitted(spark, world_dir, loaded):
+    calls = load_after_company_delete(spark, world_dir, loaded.root, companies=[ALDER, FIR, FIR])
+    expected = [(100, BIRCH, ALDER, 1), (200, BIRCH, None, 1), (250, BIRCH, None, 0), (600, ELM, None, 0)]
+    assert rows_of(calls) == expected
+    left = rows_of(flatten(loaded.graph(), "string"))
+    build_full_graph(spark, world_dir, loaded.root)
+    assert rows_of(flatten(loaded.graph(), "string")) == left
+
+    load_new_versions(spark, world_dir, loaded.root, readmit=[ALDER])
+    graph = loaded.graph()
+    assert rows_of(graph["Company"], "companyid") == [(ALDER,), (BIRCH,), (ELM,)]
+    assert rows_of(graph["WAS_GIVEN_AT"].where("dst = 100"), "src") == [(102,), (103,), (111,)]
+    verify_graph(graph | loaded.links())
+
+
 def test_a_deletion_that_is_interrupted_at_every_stage_is_finished(spark, world_dir, loaded, monkeypatch):
     delete, outages = Table.delete, ["staged/company", "WAS_GIVEN_AT", "nodes/Statement", "nodes/ECC"]
 

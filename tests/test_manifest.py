@@ -61,6 +61,7 @@ def test_a_daily_load_reads_no_text_and_ranks_no_speaker_that_it_does_not_need(
     for unread in (["1", "3"], ["2", "late"]):
         for name in unread:
             make_text_unreadable(folder / f"{name}.parquet")
+        (folder.parent / "transcript.parquet").touch()
         load_new_versions(spark, str(folder.parent), warehouse.root)
     texts = rows_of(warehouse.graph_table("Statement").read(), COMPONENT, "text")
     assert texts == [(1_000, "one"), (2_000, "two"), (2_500, "late")]
