@@ -11,13 +11,15 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from callweave.llm.text_joins import beside_texts
 from callweave.operators.joins import salted_join
-from callweave.storage.scratch import materialize
+from callweave.storage.scratch import Measured, materialize
 
 MIN_DOCUMENTS = 10
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _HASH = ["hash_high", "hash_low"]
+_BYTES_PER_RUN = 32
 
 
 def keep_bitmaps(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, *, keep_first=False) -> DataFrame:
@@ -73,9 +75,9 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     }
     columns = {name.lower(): F.col(f"doc.`{name.replace('`', '``')}`") for name in docs.columns}
     columns |= {name: column.alias(name) for name, column in replaced.items()}
-    # Bitmaps grow with the corpus but are tiny beside its texts, so a hash join spares sorting those.
-    joined = docs.alias("doc").join(changes.hint("shuffle_hash").alias("change"), same_text, "left")
-    return joined.select(*columns.values())
+    stored = Measured(changes, runs=F.zeroifnull(F.sum(F.size("keep_bitmap"))))
+    sized = beside_texts(stored, stored.measures["runs"] * _BYTES_PER_RUN)
+    return docs.alias("doc").join(sized.alias("change"), same_text, "left").select(*columns.values())
 
 
 def drop_repeated_lines(

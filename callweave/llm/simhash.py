@@ -20,6 +20,7 @@ from xxhash import xxh64_intdigest
 from callweave.llm.arrays import runs
 from callweave.llm.gray_index import GrayIndex
 from callweave.llm.tasks import Batches, append_columns, map_batches
+from callweave.llm.text_joins import beside_texts
 from callweave.operators.connectivity import connected_components
 from callweave.operators.joins import look_up, salted_join, shuffle_tasks
 from callweave.storage.scratch import Measured, materialize
@@ -101,8 +102,7 @@ def drop_near_duplicates(
     winning = groups.where(F.col("doc_id") == F.col("component_id"))
     winners = Measured(winning.groupBy(F.col("doc_id").alias("identity")).count(), copies=F.max("count"))
     rows = docs.select(identity.alias("identity"), F.struct("*").alias("row"))
-    # The texts are shuffled once, and sorted only if some winner's row is repeated.
-    kept = rows.join(winners.rows.hint("shuffle_hash"), "identity")
+    kept = rows.join(beside_texts(winners), "identity")
     return (kept if winners.measures["copies"] == 1 else kept.dropDuplicates(["identity"])).select("row.*")
 
 
