@@ -8,22 +8,26 @@ No split can part a crowd of near copies, so two measures keep a leaf from being
 large crowd becomes a *ball*: the vectors within half the linking angle of its centre are all linked to
 each other, and need to be compared only with those around them. And any cell that is still too large is
 cut into tiles. Neither loses a link.
+
+Crowds are found in bounded samples. A uniform one misses a crowd of a million in a table of a billion, so
+further samples are drawn from where the vectors lie densest.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from itertools import product
 from math import acos
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callweave.functions.conditions import total
 from callweave.llm.arrays import offsets
 from callweave.llm.projection_forest import Forest, meeting_first
-from callweave.llm.tasks import append_columns
+from callweave.llm.tasks import append_columns, map_batches
 from callweave.operators.connectivity import connected_components
 from callweave.operators.joins import bucket, every_bucket, look_up, salted_join, shuffle_tasks
 from callweave.storage.scratch import Measured, materialize
@@ -33,6 +37,8 @@ MIN_COSINE = 0.9
 _CELL_COMPONENTS = 1 << 21
 _BLOCK_ROWS = 1_024
 _MIN_SAMPLED_CROWD = 8
+_DENSE_SAMPLES, _DRAWN_PER_SIGNATURE = 2, 2 * _MIN_SAMPLED_CROWD
+_PROBE_COMPONENTS = 1 << 23
 # Single precision only screens pairs, and angles only prove them; both leave room for rounding.
 _SCREEN_SLACK, _ANGLE_SLACK = 1e-3, 1e-6
 
@@ -44,7 +50,7 @@ class Search:
     There are enough trees to find a pair at the very threshold with probability ``recall``; closer pairs are
     found more surely. ``spill`` is the share of vectors that a split sends both ways. Leaves and cells hold
     ``leaf_rows`` and ``cell_rows`` vectors on average, cells fewer if the vectors are wide. Crowds are
-    looked for in a sample of at most ``sample_rows``, which saves work and never costs a link.
+    looked for in samples of at most ``sample_rows``, which saves work and never costs a link.
     """
 
     recall: float = 0.99
@@ -71,8 +77,7 @@ def embedding_groups(
     if not 0 < min_cosine <= 1 or not 0 < search.recall < 1 or not 0 <= search.spill < 0.5:
         raise ValueError("expected a cosine in (0, 1], a recall in (0, 1) and a spill in [0, 0.5)")
     vector = F.col("embedding")
-    usable = F.forall(vector, lambda x: F.abs(x) < float("inf")) & F.exists(vector, lambda x: x != 0)
-    digest = F.when(usable, F.struct(F.xxhash64(vector), F.xxhash64(F.lit(1), vector)))
+    digest = F.when(_usable(vector), F.struct(F.xxhash64(vector), F.xxhash64(F.lit(1), vector)))
     rows = embeddings.select(F.col("vec_id").cast("long"), digest.alias("digest"), "embedding")
     collapsed = rows.dropna(subset="digest").groupBy("digest").agg(
         F.first("embedding").alias("embedding"), F.count("*").alias("copies"), F.min("vec_id").alias("lowest")
@@ -100,12 +105,50 @@ def embedding_groups(
     )
 
 
+def link_recall(
+    embeddings: DataFrame, groups: DataFrame, min_cosine: float = MIN_COSINE, probes: int = 1_024
+) -> DataFrame:
+    """Measure what share of the links the ``groups`` of ``embedding_groups`` hold, against brute force.
+
+    At most ``probes`` vectors, drawn by a hash of their id, are compared with all vectors in one pass.
+    Returns one row: the number of ``probes``, their true ``links``, how many were ``found``, and the
+    ``recall``, which is null without links. Unusable vectors take no part. A row whose id is null or
+    repeated, or whose vector is wider than its share of 8 million components, is compared but not drawn.
+    """
+    rows = embeddings.select(F.col("vec_id").cast("long"), "embedding")
+    usable = rows.where(_usable(F.col("embedding")))
+    repeated = rows.groupBy("vec_id").count().where("count > 1")
+    narrow = usable.where(F.isnotnull("vec_id") & (F.size("embedding") <= _PROBE_COMPONENTS / max(probes, 1)))
+    drawn = narrow.orderBy(F.xxhash64("vec_id")).limit(probes).join(repeated, "vec_id", "left_anti").toArrow()
+    ids, vectors = drawn["vec_id"].to_numpy(), drawn["embedding"].combine_chunks()
+    by_width = {values.shape[1]: (ids[some], values) for some, values in _by_width(vectors)}
+
+    def count_close(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for _, values in _by_width(batch.column(0)):
+                if values.shape[1] in by_width:
+                    probe_ids, probed = by_width[values.shape[1]]
+                    blocks = np.split(values, range(_BLOCK_ROWS, len(values), _BLOCK_ROWS))
+                    yield probe_ids, sum((_cosines(probed, some) >= min_cosine).sum(1) for some in blocks)
+
+    close = map_batches(usable.select("embedding"), count_close, "vec_id long, close long")
+    exact = close.groupBy("vec_id").agg((F.sum("close") - 1).alias("links"))
+    totals = exact.join(groups.select("vec_id", "n_links"), "vec_id", "left").agg(
+        F.count("*").alias("probes"), total("links").alias("links"), total("n_links").alias("found")
+    )
+    return totals.withColumn("recall", F.try_divide("found", "links"))
+
+
+def _usable(vector: Column) -> Column:
+    return F.forall(vector, lambda x: F.abs(x) < float("inf")) & F.exists(vector, lambda x: x != 0)
+
+
 def _links(distinct: Measured, min_cosine: float, search: Search) -> DataFrame:
     """Return rows of a ``node``, some of its ``links``, which add up, and a ``leader`` it is connected to."""
     cell_rows = max(min(search.cell_rows, int(_CELL_COMPONENTS / (distinct.measures["width"] or 1))), 1)
     leaf_rows, sample_rows = min(search.leaf_rows, cell_rows), min(search.sample_rows, 4 * cell_rows)
     forest = Forest.sized_for(distinct.count, cell_rows, leaf_rows, search.spill, min_cosine, search.recall)
-    balls = _Balls.find(_sample(distinct, sample_rows), leaf_rows / max(distinct.count, 1), min_cosine)
+    balls = _find_balls(distinct, sample_rows, leaf_rows, min_cosine)
     schema = "ball long, cells array<long>"
     placed = append_columns(distinct.rows, ["embedding"], lambda some: _place(some, forest, balls), schema)
     placed = materialize(placed.select("node", "copies", "embedding", "ball", "cells"))
@@ -121,9 +164,44 @@ def _links(distinct: Measured, min_cosine: float, search: Search) -> DataFrame:
     return compared.union(proven.select("node", F.col("crowd") - F.col("copies"), "leader"))
 
 
-def _sample(distinct: Measured, size: int) -> np.ndarray:
-    """Draw up to ``size`` vectors by their digest, and return those of the commonest width at unit length."""
-    drawn = distinct.rows.where(F.pmod(F.xxhash64("digest"), max(distinct.count, 1)) < size)
+def _find_balls(distinct: Measured, sample_rows: int, min_crowd: int, min_cosine: float) -> "_Balls":
+    """Look for crowds in a uniform sample and, if that is too thin to show them all, in dense ones."""
+    min_share = min_crowd / max(distinct.count, 1)
+    uniform = distinct.rows.where(F.pmod(F.xxhash64("digest"), max(distinct.count, 1)) < sample_rows)
+    balls = _Balls.find(_sample(uniform, sample_rows), min_share, min_cosine)
+    for _ in range(_DENSE_SAMPLES if 0 < min_share * sample_rows < _MIN_SAMPLED_CROWD else 0):
+        dense = _densest(distinct, balls, sample_rows, min_crowd)
+        more = _Balls.find(_sample(dense, sample_rows), 0, min_cosine)
+        if not len(more.centres):
+            break
+        balls = _Balls(*map(np.concatenate, zip(astuple(balls), astuple(more))))
+    return balls
+
+
+def _densest(distinct: Measured, balls: "_Balls", size: int, min_crowd: int) -> DataFrame:
+    """Draw up to ``size`` vectors out of reach of the ``balls``, a few of each of the commonest signatures.
+
+    A signature is the signs of so many random projections that only a crowd makes many vectors share one.
+    """
+    width, bits, lot = balls.centres.shape[1], distinct.count.bit_length(), F.xxhash64("digest")
+
+    def sign(vectors: pa.ListArray) -> list:
+        units = _units(next(_by_width(vectors))[1])
+        signs = units @ np.random.default_rng(0).standard_normal((width, bits)) > 0
+        in_reach = (units @ balls.centres.T >= balls.in_reach).any(axis=1)
+        return [pa.array(signs @ (1 << np.arange(bits)), mask=in_reach)]
+
+    alike = distinct.rows.where(F.size("embedding") == width).select(lot.alias("lot"), "embedding")
+    signed = materialize(append_columns(alike, ["embedding"], sign, "signature long", consume=True).dropna())
+    shared = signed.groupBy("signature").count().where(F.col("count") >= min_crowd)
+    commonest = shared.orderBy(F.desc("count"), "signature").limit(size // _DRAWN_PER_SIGNATURE)
+    members = signed.join(F.broadcast(commonest), "signature")
+    drawn = members.where(F.pmod("lot", "count") < _DRAWN_PER_SIGNATURE).orderBy("lot").limit(size)
+    return distinct.rows.join(F.broadcast(drawn), lot == F.col("lot"), "left_semi")
+
+
+def _sample(drawn: DataFrame, size: int) -> np.ndarray:
+    """Take up to ``size`` vectors by their digest, and return those of the commonest width at unit length."""
     vectors = drawn.orderBy("digest").limit(size).select("embedding").toArrow()["embedding"]
     by_width = (_units(values) for _, values in _by_width(vectors.combine_chunks()))
     return max(by_width, key=len, default=np.empty((0, 0)))
@@ -253,8 +331,11 @@ def _candidates(
 
 def _verified(values: np.ndarray, pairs: np.ndarray, min_cosine: float) -> np.ndarray:
     (ones, down), (others, across) = (np.unique(side, return_inverse=True) for side in pairs)
-    squares = np.square(values[ones]).sum(axis=1)[down] * np.square(values[others]).sum(axis=1)[across]
-    return pairs[:, (values[ones] @ values[others].T)[down, across] / np.sqrt(squares) >= min_cosine]
+    return pairs[:, _cosines(values[ones], values[others])[down, across] >= min_cosine]
+
+
+def _cosines(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return ones @ others.T / np.sqrt(np.outer(np.square(ones).sum(axis=1), np.square(others).sum(axis=1)))
 
 
 def _unite(leaders: np.ndarray, pairs: np.ndarray) -> None:

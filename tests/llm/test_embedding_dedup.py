@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from callweave.llm import embedding_dedup
-from callweave.llm.embedding_dedup import Search, embedding_groups
+from callweave.llm.embedding_dedup import Search, embedding_groups, link_recall
 from callweave.llm.projection_forest import Forest, Turns, meeting_first
 from callweave.llm.queries import embedding_components, read_table
 from tests.llm.support import with_clashes
@@ -109,6 +109,42 @@ def test_a_huge_crowd_is_linked_without_comparing_its_pairs(spark):
     assert rows_of(outcomes) == [(149_999, 0, False, 149_999), (149_999, 0, True, 1)]
 
 
+def test_crowds_too_rare_for_a_uniform_sample_still_become_balls(spark, monkeypatch):
+    rng, sizes = np.random.default_rng(3), [1_200, 70, 60, 50]
+    hubs = units(rng.standard_normal((len(sizes), 48))).repeat(sizes, axis=0)
+    vectors = rng.permutation(np.vstack([at_cosine(rng, hubs, 0.998), rng.standard_normal((2_500, 48))]))
+    members, make_tiles = [], embedding_dedup._tiles
+
+    def recorded(placed, part_rows):
+        members.extend(rows_of(placed.where("ball < 0").groupBy("ball").count(), "count"))
+        return make_tiles(placed, part_rows)
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", recorded)
+    groups = embedding_groups(embeddings(spark, vectors), search=Search(leaf_rows=16, sample_rows=96))
+    assert rows_of(groups) == plain_groups(vectors)
+    assert members == [(size,) for size in sorted(sizes)]
+
+
+def test_recall_is_measured_against_brute_force(spark):
+    rng = np.random.default_rng(4)
+    centres = units(rng.standard_normal((1_600, 64)))
+    given = embeddings(spark, np.vstack([centres, at_cosine(rng, centres, 0.901)]))
+    groups = embedding_groups(given, search=Search(recall=0.5))
+    found = sum(links for (links,) in rows_of(groups, "n_links"))
+    assert 1_600 < found < 3_000
+    assert rows_of(link_recall(given, groups, probes=4_000)) == [(3_200, 3_200, found, found / 3_200)]
+    sampled = link_recall(given, groups, probes=500).first()
+    assert sampled.probes == 500 and sampled.recall == pytest.approx(found / 3_200, abs=0.06)
+
+
+def test_recall_of_odd_rows_and_of_none(spark):
+    vectors = [[3.0, 1.0], [3.0, 1.0], [6.0, 2.0], [3.0, 1.1], None, [NAN, 1.0], [1.0], [1.0] * 50_000]
+    given = with_clashes(embeddings(spark, vectors, [1, 1, 2, None, 3, 4, 5, 6]), "close", "links", "count")
+    assert rows_of(link_recall(given, embedding_groups(given))) == [(2, 3, 3, 1.0)]
+    nothing = embeddings(spark, [])
+    assert rows_of(link_recall(nothing, embedding_groups(nothing))) == [(0, 0, 0, None)]
+
+
 def test_odd_rows(spark):
     long = [1.0] * 50_000
     unusable = [None, [], [0.0, -0.0], [0.0, -0.0], [1.0, None], [NAN, 1.0], [INFINITY, 1.0], [INFINITY, 1.0]]
