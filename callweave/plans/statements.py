@@ -167,15 +167,17 @@ def traced_bad_ids(sources: Sources, passages: DataFrame, listings: DataFrame) -
 
     A bad speaker or call id spoils the statements that come from its row, and has a row here for each.
     A bad passage id in a published version, or a bad version id on one of the ``listings``, hides what
-    might have been a statement, and has a row without a component. Other bad ids concern nobody: their
-    rows are superseded or out of the period, or nothing tells whose they are.
+    might have been a statement, and has a row without a component. A bad position in a published version
+    hides which passage it replaces. Other bad ids concern nobody: their rows are superseded or out of the
+    period, or nothing tells whose they are.
     """
     traced = {}
     if (bad := sources.bad_ids("transcript_component")) is not None:
         speakers = bad.where("column_name = 'transcriptpersonid'").drop("transcriptid")
         spoiled = passages.join(speakers, F.col(COMPONENT) == F.col("transcriptcomponentid"))
-        unnamed = bad.where("column_name = 'transcriptcomponentid'")
-        hidden = unnamed.join(published_versions(sources, listings), "transcriptid")
+        unplaced = bad.where("column_name IN ('transcriptcomponentid', 'componentorder')")
+        named = unplaced.withColumnRenamed("transcriptcomponentid", COMPONENT)
+        hidden = named.join(published_versions(sources, listings), "transcriptid")
         traced["transcript_component"] = spoiled.unionByName(hidden, allowMissingColumns=True)
     if (bad := sources.bad_ids("transcript_detail")) is not None:
         listed = matching_rows(bad, listings, ["companyid", "keydevid", "transcriptid"])

@@ -1,8 +1,9 @@
 """Reading the sources for a load, which a single bad value must not stop.
 
 An id that arrives as text, a decimal or a double and is not exactly a 64-bit integer is read as null and
-set aside with its raw text. Rows that landing has quarantined for such an id are taken back in the same
-way, so a load gives the same result before and after landing.
+set aside with its raw text; so is a position or flag that is no 32-bit one. Rows that landing has
+quarantined for such a value are taken back in the same way, so a load gives the same result before and
+after landing.
 """
 
 import logging

@@ -71,6 +71,7 @@ OPERATOR = "Operator"
 EXECUTIVES = "Executives"
 ANALYSTS = "Analysts"
 
+_INTEGERS = ("bigint", "int")
 # Types that can be read as the declared one without losing anything.
 _NARROWER = {
     "bigint": ("int", "smallint", "tinyint"),
@@ -82,8 +83,8 @@ _NARROWER = {
 def conform(rows: DataFrame, table: str, *, complete: bool = False, also: Sequence[str] = ()) -> DataFrame:
     """Return the declared columns of ``table``; raise, naming each, if any is absent or mistyped.
 
-    Optional columns may be absent unless ``complete``. Ids may come as decimals or doubles; the job
-    then fails at one that is not exactly a whole number. The columns in ``also`` are kept as they are.
+    Optional columns may be absent unless ``complete``. Ids, positions and flags may come as wider numbers;
+    the job then fails at one that does not convert exactly. The columns in ``also`` are kept as they are.
     """
     found = column_types(rows)
     columns, problems = [], []
@@ -93,9 +94,9 @@ def conform(rows: DataFrame, table: str, *, complete: bool = False, also: Sequen
                 problems.append(f"column {name} is missing")
         elif found[name] in (declared, *_NARROWER.get(declared, ())):
             columns.append(F.expr(f"CAST({name} AS {declared}) AS {name}"))
-        elif declared == "bigint" and is_loose_number(found[name]):
+        elif declared in _INTEGERS and is_loose_number(found[name], declared):
             refusal = F.when(F.isnotnull(name), F.raise_error(f"{table}: {name} holds a value that is no id"))
-            columns.append(F.coalesce(exact_id(F.col(name), found[name]), refusal).alias(name))
+            columns.append(F.coalesce(_exactly(name, found[name], declared), refusal).alias(name))
         else:
             problems.append(f"column {name} is {found[name]}, not {declared}")
     if problems:
@@ -104,11 +105,11 @@ def conform(rows: DataFrame, table: str, *, complete: bool = False, also: Sequen
 
 
 def loose_ids(rows: DataFrame, table: str) -> dict[str, Column]:
-    """Return the conversion of each id column that is not an integer yet; it gives null for a bad value."""
-    found = column_types(rows)
-    ids = (name for name, declared in SCHEMAS[table].items() if declared == "bigint" and name in found)
-    loose = (name for name in ids if found[name] == "string" or is_loose_number(found[name]))
-    return {name: exact_id(F.col(name), found[name]) for name in loose}
+    """Return the conversion of each loosely typed id, position or flag; it gives null for a bad value."""
+    found, declared = column_types(rows), SCHEMAS[table]
+    ids = (name for name in declared if declared[name] in _INTEGERS and name in found)
+    loose = (name for name in ids if found[name] == "string" or is_loose_number(found[name], declared[name]))
+    return {name: _exactly(name, found[name], declared[name]) for name in loose}
 
 
 def column_types(rows: DataFrame) -> dict[str, str]:
@@ -116,6 +117,10 @@ def column_types(rows: DataFrame) -> dict[str, str]:
     return {name.lower(): data_type for name, data_type in rows.dtypes}
 
 
-def is_loose_number(data_type: str) -> bool:
-    """Tell whether a type can hold ids, but fractions as well."""
-    return data_type == "double" or data_type.startswith("decimal")
+def is_loose_number(data_type: str, declared: str | None) -> bool:
+    """Tell whether a type can hold the ``declared`` integers, but fractions or larger ones as well."""
+    return data_type != declared and data_type.startswith(("double", "decimal", "bigint"))
+
+
+def _exactly(name: str, data_type: str, declared: str) -> Column:
+    return exact_id(F.col(name), data_type).try_cast(declared)

@@ -16,7 +16,8 @@ def read_stream(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     try:
         rows = read_raw(spark, source_dir, table)
         conform(rows, table, complete=True)
-        loose = {name: found for name, found in column_types(rows).items() if is_loose_number(found)}
+        types, declared = column_types(rows), SCHEMAS[table]
+        loose = {name: found for name, found in types.items() if is_loose_number(found, declared.get(name))}
     except AnalysisException as problem:
         if problem.getCondition() != _NOTHING_DELIVERED_YET:
             raise

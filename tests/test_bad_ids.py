@@ -14,6 +14,7 @@ from callweave.loaders.run import Run
 from callweave.loaders.transcripts import fetch_transcripts
 from callweave.plans.graph import TRANSCRIPT_KINDS, flatten
 from callweave.plans.statements import COMPONENT, company_status
+from callweave.sources.schemas import loose_ids
 from tests.small_world import ALDER, BIRCH, ELM, FIR, TABLES
 from tests.support import as_arrow, assert_same_rows, defined, rows_of, write_sources
 
@@ -74,6 +75,31 @@ def test_rows_that_landing_has_set_aside_still_fail_their_company(spark, tmp_pat
     assert statement_ids(warehouse) == [102, 103, 111]
 
 
+@pytest.mark.parametrize("landed", [False, True])
+def test_a_bad_position_fails_its_company_and_loose_flags_are_read(spark, tmp_path, warehouse, landed):
+    damage = {
+        ("transcript_component", "componentorder"): {201: str(2**31), 102: "2.0", 601: "unpublished"},
+        ("company_symbol", "activeflag"): {},
+    }
+    source_dir = damaged(tmp_path / "loose", damage)
+    if landed:
+        ingest_upstream_sources(spark, source_dir, str(tmp_path / "landing"))
+        source_dir = str(tmp_path / "landing")
+    outcomes = rows_of(company_load_status(spark, source_dir, warehouse.root), "companyid", "status")
+    assert outcomes == [(ALDER, "loaded"), (BIRCH, "failed"), (ELM, "no_data"), (FIR, "failed")]
+    assert rows_of(warehouse.bad_ids.read(), COMPONENT, "column_name") == [(201, "componentorder")]
+    positions = rows_of(warehouse.graph_table("Statement").read(), COMPONENT, "statement_order")
+    assert positions == [(102, 2), (103, 3), (111, 1)]
+
+
+@pytest.mark.parametrize("data_type", ["bigint", "double", "decimal(20, 2)"])
+def test_positions_of_a_wider_type_convert_exactly_or_not_at_all(spark, data_type):
+    values = f"explode(CAST(array(7, NULL, {2**31}) AS array<{data_type}>)) AS componentorder"
+    rows = spark.range(1).selectExpr(values)
+    typed = rows.withColumns(loose_ids(rows, "transcript_component"))
+    assert typed.dtypes == [("componentorder", "int")] and rows_of(typed) == [(None,), (None,), (7,)]
+
+
 def test_each_kind_of_bad_id_is_traced_to_its_companies_or_to_none(spark, tmp_path):
     damage = {
         ("transcript_component", "transcriptpersonid"): {111: "1e3"},
