@@ -11,6 +11,7 @@ from callweave.plans.graph import as_participant_nodes
 from callweave.plans.statements import COMPONENT, PERSON, SPEAKER, STATEMENT_ORDER, first_appearances
 from callweave.session import for_each
 from callweave.storage.scratch import materialize
+from callweave.storage.table import Table
 from callweave.storage.warehouse import Warehouse
 
 # The end of each edge type at which a speaker stands, and the other end.
@@ -33,15 +34,20 @@ def merge_speakers(warehouse: Warehouse, groups: DataFrame, passages: DataFrame)
     merge_nodes(warehouse, {"Participant": materialize(_survivors(members, aliases, passages))})
 
     def move(kind: str) -> None:
-        table, (speaker, other_end) = warehouse.graph_table(kind), SPEAKER_ENDS[kind]
-        outdated = materialize(edges_at(table, kind, {"Participant": old_ids}))
-        table.insert_absent(with_survivors(outdated, speaker, aliases, other_end).distinct())
-        table.delete(outdated)
+        move_to_survivors(warehouse.graph_table(kind), kind, aliases)
 
     for_each(warehouse.spark, move, [kind for kind in SPEAKER_ENDS if warehouse.has_graph([kind])])
     nodes.delete(old_ids)
 
 
+def move_to_survivors(edges: Table, kind: str, aliases: DataFrame) -> None:
+    """Hand the ``edges`` of merged-away speakers to their survivors; the new ones are written first."""
+    speaker, other_end = SPEAKER_ENDS[kind]
+    outdated = materialize(edges_at(edges, kind, {"Participant": aliases.select("person_id")}))
+    edges.insert_absent(with_survivors(outdated, speaker, aliases, other_end).distinct())
+    edges.delete(outdated)
+
+
 def _record(warehouse: Warehouse, groups: DataFrame) -> DataFrame:
     moves = groups.where("person_id != canonical_id").select("person_id", "canonical_id")
     earlier = warehouse.aliases()

@@ -5,10 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callweave.loaders.identities import move_to_survivors
 from callweave.loaders.run import Run
 from callweave.operators.joins import within_range_of
 from callweave.operators.ranking import keep_first
 from callweave.operators.stacking import stack
+from callweave.plans.aliases import with_survivors
 from callweave.plans.calls import listings_from
 from callweave.plans.companies import DEFAULT_SINCE
 from callweave.plans.speakers import version_calls
@@ -68,16 +70,19 @@ def stream_participation_edges(
 ) -> DataFrame:
     """Store each link from a speaker to a call once, as soon as a passage shows it.
 
-    Returns the stored edges.
+    Speakers that the warehouse has merged are stored under their survivor, and edges from before a merge
+    are moved there when the stream next starts. Returns the stored edges.
     """
     run = Run.open(spark, source_dir, warehouse_dir)
     listings = listings_from(run.sources, since)
     edges = run.warehouse.table("streams/participation_edges", "src bigint, dst bigint")
+    if edges.exists() and (aliases := run.warehouse.aliases()) is not None:
+        move_to_survivors(edges, "PARTICIPATED_IN", aliases)
 
     def apply(speakers: DataFrame) -> None:
         calls = version_calls(within_range_of(listings, speakers, "transcriptid"))
-        links = speakers.distinct().join(calls, "transcriptid").drop("transcriptid")
-        edges.insert_absent(links.toDF("src", "dst").distinct())
+        links = speakers.distinct().join(calls, "transcriptid").drop("transcriptid").toDF("src", "dst")
+        edges.insert_absent(with_survivors(links, "src", run.warehouse.aliases(), "dst").distinct())
 
     passages = read_stream(spark, source_dir, "transcript_component")
     stream = passages.select("transcriptid", "transcriptpersonid").dropna()

@@ -10,6 +10,7 @@ from callweave.jobs.upkeep import load_new_versions
 from callweave.loaders.graph import verify_graph
 from callweave.plans.aliases import resolved
 from callweave.storage.table import Table
+from callweave.streaming.passages import stream_participation_edges
 from tests.small_world import ALDER, BIRCH, listing, sources
 from tests.support import frame, rows_of
 
@@ -60,6 +61,16 @@ def test_a_second_merge_moves_aliases_on_and_survives_an_outage(spark, tmp_path,
     assert rows_of(warehouse.links()["SPOKEN_BY"]) == [(11, 5), (12, 8), (21, 5)]
 
 
+@pytest.mark.parametrize("streamed_first", [False, True])
+def test_the_stream_of_participations_follows_a_merge(spark, tmp_path, warehouse, streamed_first):
+    source_dir = sources(tmp_path / "sources", LISTINGS, PASSAGES, SPEAKERS)
+    if streamed_first:
+        assert (7, 200) in rows_of(stream_participation_edges(spark, source_dir, warehouse.root))
+    warehouse.participant_merges.replace(frame(spark, "person_id bigint, canonical_id bigint", [(7, 6)]))
+    edges = stream_participation_edges(spark, source_dir, warehouse.root)
+    assert rows_of(edges) == [(6, 100), (6, 200), (8, 100)]
+
+
 def test_chains_and_conflicting_merges_end_at_one_survivor(spark):
     links = frame(spark, "a bigint, b bigint", [(9, 8), (8, 7), (9, 3), (20, 10), (20, 10), (30, 30)])
     assert rows_of(resolved(links)) == [(7, 3), (8, 3), (9, 3), (20, 10)]
