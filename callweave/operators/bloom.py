@@ -5,6 +5,9 @@ Filters", 2007): a key's hash picks a block of eight words and one bit in each.
 aggregation builds the filter and a broadcast join probes it, at about three bytes a key.
 """
 
+from heapq import nlargest
+from itertools import chain, pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +17,10 @@ from callweave.storage.scratch import Measured
 MAX_FILTERED_KEYS = 16_000_000
 # So few ids are handed to the scan one by one, which lets Parquet consult its own Bloom filters.
 MAX_LISTED_IDS = 256
+# More are handed to it as so many ranges, so that a few old ids do not make it read all that came since.
+MAX_RANGES = 16
 
+_SLOT_BITS = 12
 _WORDS = 8
 # At sixteen bits a key, about one in a thousand other keys gets through.
 _KEYS_PER_BLOCK = 32
@@ -36,11 +42,15 @@ def reduced_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     )
     if not batch.count:
         return rows.limit(0)
+    lowest, highest = batch.measures["lowest"], batch.measures["highest"]
     listed = batch.count <= MAX_LISTED_IDS and types[first] == "bigint"
     if listed:
         wanted = F.col(first).isin(list({row[first] for row in batch.rows.dropna(subset=first).collect()}))
+    elif types[first] == "bigint" and lowest is not None:
+        ranges = _occupied_ranges(batch.rows.select(first), lowest, highest)
+        wanted = F.expr(" OR ".join(f"`{first}` >= {low}L AND `{first}` <= {high}L" for low, high in ranges))
     else:
-        wanted = F.col(first).between(F.lit(batch.measures["lowest"]), F.lit(batch.measures["highest"]))
+        wanted = F.col(first).between(F.lit(lowest), F.lit(highest))
     rows = rows.where(wanted | F.isnull(first) if batch.measures["nulls"] else wanted)
     if batch.measures["distinct"] > MAX_FILTERED_KEYS or (listed and len(keys.columns) == 1):
         return rows
@@ -62,6 +72,16 @@ def bloom_join(rows: DataFrame, keys: DataFrame, expected: int, how: str = "left
     return rows.join(F.broadcast(words), [block == F.col("_block"), *all_set], how)
 
 
+def _occupied_ranges(ids: DataFrame, lowest: int, highest: int) -> list[tuple[int, int]]:
+    """Cover ``ids`` with ranges that leave out the widest gaps between a few thousand equal slots."""
+    slot = F.shiftright("id", max((highest - lowest).bit_length() - _SLOT_BITS, 0))
+    extents = ids.toDF("id").dropna().groupBy(slot).agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    gaps = [(before.high, after.low) for before, after in pairwise(sorted(extents.collect()))]
+    widest = nlargest(MAX_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
+    bounds = sorted([lowest, *chain(*widest), highest])
+    return list(zip(bounds[::2], bounds[1::2]))
+
+
 def _bit(hashed: Column, word: int) -> Column:
     place = F.shiftright(F.xxhash64(hashed), 6 * word).bitwiseAND(63).cast("int")
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)

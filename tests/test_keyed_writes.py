@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from callweave.errors import ConstraintError
+from callweave.jobs.lookups import look_up_calls, statements_at
 from callweave.loaders.graph import (
     between_stored_nodes,
     changed_nodes,
@@ -124,6 +125,36 @@ def test_a_lookup_reads_a_small_share_of_a_table_of_many_files(spark, warehouse,
     assert work_of(edges.candidates(ids(spark, recent, "src")))["scanned"] <= STORED / 10
 
 
+def test_a_few_old_ids_among_recent_ones_do_not_widen_the_scan(spark, nodes):
+    wanted = [3, 4, *range(STORED - 600, STORED)]
+    found = nodes.lookup(ids(spark, [*wanted, None]))
+    assert work_of(found)["scanned"] <= STORED / 4
+    assert rows_of(found, COMPONENT) == [(key,) for key in wanted]
+
+
+@pytest.mark.parametrize(
+    "wanted", [[None] * 300, [7] * 300, [-(2**63), None, *range(-900, 900, 3), 2**63 - 1]], ids=len
+)
+def test_ranges_cover_null_equal_and_extreme_ids(spark, wanted):
+    stored = ids(spark, [-(2**63), None, *range(-1_000, 1_000), 2**63 - 1])
+    assert {(key,) for key in wanted} <= set(rows_of(reduced_to(stored, ids(spark, wanted))))
+
+
+def test_the_statements_of_an_old_and_some_new_calls_cost_little(spark, warehouse, nodes, text_shuffles):
+    edges = spark.range(STORED).selectExpr("id AS src", "id DIV 100 AS dst")
+    warehouse.graph_table("WAS_GIVEN_AT").append(edges)
+    found = statements_at(warehouse, ids(spark, [0, 397, 398, 399, 404], "keydevid"))
+    assert text_shuffles(found) == 0 and work_of(found)["scanned"] <= STORED / 4
+    assert rows_of(found.groupBy("keydevid").count()) == [(call, 100) for call in (0, 397, 398, 399)]
+
+
+def test_calls_are_looked_up_by_id_without_the_sources(spark, world_dir, warehouse):
+    assert rows_of(look_up_calls(spark, world_dir, warehouse.root), COMPONENT) == [(102,), (103,), (111,)]
+    found = look_up_calls(spark, "no such folder", warehouse.root, calls=[200, 200, 250, 404])
+    assert rows_of(found, "keydevid", COMPONENT, "name") == [(200, 201, "Operator")]
+    assert look_up_calls(spark, world_dir, warehouse.root, calls=[]).isEmpty()
+
+
 def test_a_deletion_rewrites_only_the_files_that_hold_a_key(spark, nodes):
     before = files_of(nodes.read())
     nodes.delete(ids(spark, [12_345, -1, None]))
