@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callweave.functions.conditions import first_that_applies
-from callweave.loaders.feeds import admit_calls, admit_statements
-from callweave.loaders.graph import merge_edges
+from callweave.loaders.feeds import admit_calls, admit_statements, without_deleted_calls
+from callweave.loaders.graph import link_or_wait, store_master_graph
 from callweave.loaders.masters import call_master, company_master, highest_id, insert_new
 from callweave.loaders.run import Run
 from callweave.loaders.transcripts import ensure_transcript_graph
 from callweave.operators.keys import require_none
 from callweave.operators.ranking import keep_first
+from callweave.operators.stacking import counts_by
 from callweave.plans.feeds import parse_statements, screen_calls, type_calls
 from callweave.plans.graph import NODES, as_statement_nodes
 from callweave.plans.statements import COMPONENT
@@ -69,29 +70,55 @@ def upload_statement_feed(
     """Merge a delivery of corrected and new statements into the graph.
 
     The last line about a statement sets all its properties, and every line may link it to a call.
-    Only nodes that really change are written. Returns every Statement node with its number of
-    ``calls`` and its ``outcome``: created, updated, unchanged, or untouched by the delivery.
+    Only nodes that really change are written. A link to an unknown call waits until a load brings that
+    call, and lines about a call that was deleted for good are barred. Returns every Statement node with
+    its number of ``calls`` and its ``outcome``: created, updated, unchanged, or untouched by the delivery.
+    """
+    run = Run.open(spark, source_dir, warehouse_dir)
+    outcomes, _ = _merge_statements(run)
+    nodes, edges = run.warehouse.graph(["Statement", "WAS_GIVEN_AT"]).values()
+    calls = edges.groupBy(F.col("src").alias(COMPONENT)).agg(F.count("*").alias("calls"))
+    return (
+        nodes.join(outcomes, COMPONENT, "left")
+        .join(calls, COMPONENT, "left")
+        .fillna({"outcome": "untouched", "calls": 0})
+    )
+
+
+def upload_deliveries(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Bring both deliveries into the graph, so that no statement is lost for coming before its call.
+
+    Statements are merged as by ``upload_statement_feed``, and calls are added as by ``append_call_feed``
+    and given their nodes. Whatever has waited for one of them, since this delivery or an earlier one, is
+    then linked. Returns each call that the statements name, with how many ``statements`` do, how many of
+    those ``waited`` for it, and how many are now ``linked`` in the stored graph.
     """
     run = Run.open(spark, source_dir, warehouse_dir)
     warehouse = run.warehouse
+    _, edges = _merge_statements(run)
+    asked = materialize(edges.dropna().distinct())
+    waited = warehouse.waiting_edges.lookup(asked)
+    append_call_feed(spark, source_dir, warehouse.root)
+    store_master_graph(run)
+    linked = warehouse.graph_table("WAS_GIVEN_AT").lookup(asked).distinct()
+    counted = counts_by("dst", {"statements": asked, "waited": waited, "linked": linked})
+    return counted.withColumnRenamed("dst", "keydevid")
+
+
+def _merge_statements(run: Run) -> tuple[DataFrame, DataFrame]:
+    """Merge the delivered statements. Return the outcome of each, and the edges that their lines ask for."""
+    spark, warehouse = run.spark, run.warehouse
     parsed = parse_statements(run.sources["statement_feed"])
-    lines, _ = together(
+    valid, _ = together(
         spark, lambda: admit_statements(warehouse, materialize(parsed)), lambda: ensure_transcript_graph(run)
     )
-    nodes = warehouse.graph_table("Statement")
+    lines, nodes = without_deleted_calls(warehouse, valid), warehouse.graph_table("Statement")
     delivered = as_statement_nodes(keep_first(lines, [COMPONENT], [F.desc("line_no")]))
     compared = materialize(_with_outcome(delivered, nodes.lookup(lines)))
     nodes.upsert(compared.where(F.col("outcome") != "unchanged"))
-    merge_edges(warehouse, {"WAS_GIVEN_AT": lines.select(COMPONENT, "keydevid").toDF("src", "dst")})
-
-    edges = warehouse.graph_table("WAS_GIVEN_AT").read()
-    calls = edges.groupBy(F.col("src").alias(COMPONENT)).agg(F.count("*").alias("calls"))
-    return (
-        nodes.read()
-        .join(compared.select(COMPONENT, "outcome"), COMPONENT, "left")
-        .join(calls, COMPONENT, "left")
-        .fillna({"outcome": "untouched", "calls": 0})
-    )
+    edges = lines.select(COMPONENT, "keydevid").toDF("src", "dst")
+    link_or_wait(warehouse, edges)
+    return compared.select(COMPONENT, "outcome"), edges
 
 
 def _with_outcome(delivered: DataFrame, stored: DataFrame) -> DataFrame:

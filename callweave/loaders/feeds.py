@@ -3,6 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callweave.loaders.deletions import removed_edges
+from callweave.loaders.graph import edges_at
+from callweave.operators.joins import look_up
+from callweave.plans.statements import COMPONENT
+from callweave.storage.scratch import materialize
 from callweave.storage.table import Table
 from callweave.storage.warehouse import Warehouse
 
@@ -21,6 +26,12 @@ def rejected_lines(warehouse: Warehouse) -> Table:
     return warehouse.table("quarantine/statement_feed", "line_no bigint, line string")
 
 
+def barred_lines(warehouse: Warehouse) -> Table:
+    """The delivered statements of calls that were deleted for good. Their text is not kept."""
+    schema = f"line_no bigint, {COMPONENT} bigint, keydevid bigint"
+    return warehouse.table("quarantine/barred_statements", schema)
+
+
 def admit_calls(warehouse: Warehouse, screened: DataFrame) -> DataFrame:
     """Return the rows of ``screen_calls`` that can be stored, and quarantine the rest."""
     rejected = screened.where(F.col("reason").isNotNull())
@@ -33,3 +44,17 @@ def admit_statements(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
     rejected = parsed.where(~F.col("valid")).select("line_no", F.col("rejected_line").alias("line"))
     rejected_lines(warehouse).insert_absent(rejected)
     return parsed.where("valid")
+
+
+def without_deleted_calls(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Bar the ``lines`` about a call that went with a company deleted for good, unless another took it on."""
+    if not warehouse.excluded_companies.exists():
+        return lines
+    excluded = {"Company": warehouse.excluded_companies.read()}
+    owned = edges_at(removed_edges(warehouse, "ARRANGED"), "ARRANGED", excluded)
+    gone = materialize(warehouse.ecc.absent(owned.select(F.col("dst").alias("keydevid"))))
+    barred, admitted = (
+        look_up(lines, "keydevid", gone, how, spread_by="line_no") for how in ("left_semi", "left_anti")
+    )
+    barred_lines(warehouse).insert_absent(barred.select("line_no", COMPONENT, "keydevid"))
+    return admitted

@@ -28,7 +28,8 @@ from callweave.plans.graph import (
     master_nodes,
     node_keys,
 )
-from callweave.session import for_each
+from callweave.session import for_each, together
+from callweave.storage.scratch import Measured
 from callweave.storage.table import Table
 from callweave.storage.warehouse import Warehouse
 
@@ -108,11 +109,33 @@ def remove_nodes(warehouse: Warehouse, nodes: Graph) -> None:
     for_each(warehouse.spark, remove, nodes)
 
 
+def link_or_wait(warehouse: Warehouse, edges: DataFrame) -> None:
+    """Link statements to their calls, and keep the edges whose call has no node until it gets one."""
+
+    def keep_early() -> None:
+        calls = warehouse.graph_table("ECC").candidates(edges.select("dst").toDF("keydevid"))
+        early = look_up(edges, "dst", node_keys(calls, "dst"), "left_anti", spread_by="src")
+        warehouse.waiting_edges.insert_absent(early.dropna().distinct())
+
+    together(warehouse.spark, lambda: merge_edges(warehouse, {"WAS_GIVEN_AT": edges}), keep_early)
+
+
+def link_waiting(warehouse: Warehouse) -> None:
+    """Store the waiting edges whose call has come. They stop waiting only afterwards, so none is lost."""
+    waiting = warehouse.waiting_edges
+    if waiting.exists():
+        ready = Measured(between_stored_nodes(warehouse, "WAS_GIVEN_AT", waiting.read()))
+        if ready.count:
+            warehouse.graph_table("WAS_GIVEN_AT").insert_absent(ready.rows)
+            waiting.delete(ready.rows)
+
+
 def store_master_graph(run: Run) -> None:
-    """Merge the stored masters into the graph, nodes before edges."""
+    """Merge the stored masters into the graph, nodes before edges, and link what has waited for a call."""
     companies, calls = company_master(run), call_master(run)
     merge_nodes(run.warehouse, master_nodes(companies, calls))
     merge_edges(run.warehouse, master_edges(companies, calls))
+    link_waiting(run.warehouse)
 
 
 def extend_master_graph(warehouse: Warehouse, companies: DataFrame, calls: DataFrame) -> None:
@@ -121,6 +144,7 @@ def extend_master_graph(warehouse: Warehouse, companies: DataFrame, calls: DataF
     nodes["ECC"] = master_nodes(warehouse.company.read(), calls)["ECC"]
     merge_nodes(warehouse, nodes)
     merge_edges(warehouse, master_edges(companies, calls))
+    link_waiting(warehouse)
 
 
 def ensure_master_graph(run: Run) -> None:

@@ -59,6 +59,7 @@ def load_increment(run: Run, attempt: int = 1) -> Transcripts:
         worded = replace(accepted, texts=texts_of(manifest.sources_of(redone.rows), accepted.passages))
         merge_nodes(warehouse, {"Statement": statement_nodes(worded, accepted.passages)})
         merge_edges(warehouse, transcript_edges(accepted))
+        warehouse.open_failures.delete(redone.rows.select("companyid").distinct())
         loaded.upsert(_except_of(failed, due))
     return transcripts
 

@@ -93,7 +93,8 @@ def read_staged(warehouse: Warehouse) -> Transcripts:
 def admit_transcripts(warehouse: Warehouse, transcripts: Transcripts, attempt: int = 1) -> Transcripts:
     """Return the transcripts as every load writes them: without failed companies, and speakers merged.
 
-    The companies that fail are entered in the ledger, and the bad ids that made them fail are quarantined.
+    The companies that fail are entered in the ledger and among the open failures, and the bad ids that made
+    them fail are quarantined.
     """
     if transcripts.bad_ids is not None:
         # A bad listing is one value, however many statements come from it.
@@ -101,15 +102,25 @@ def admit_transcripts(warehouse: Warehouse, transcripts: Transcripts, attempt: i
         values = transcripts.bad_ids.withColumns({COMPONENT: passage, "attempt": F.lit(attempt)})
         warehouse.bad_ids.insert_absent(values.distinct())
     failed = materialize(transcripts.failed_companies())
-    warehouse.failure_ledger.insert_absent(failed.withColumn("attempt", F.lit(attempt)))
+    together(
+        warehouse.spark,
+        lambda: warehouse.failure_ledger.insert_absent(failed.withColumn("attempt", F.lit(attempt))),
+        lambda: warehouse.open_failures.insert_absent(failed.withColumn("retries", F.lit(0))),
+    )
     return spoken_by_survivors(transcripts.without(failed), warehouse.aliases())
 
 
 def load_transcripts(warehouse: Warehouse, transcripts: Transcripts, attempt: int = 1) -> Transcripts:
-    """Merge the transcripts that are admitted into the graph, nodes first, and return them."""
+    """Merge the transcripts that are admitted into the graph, nodes first, and return them.
+
+    An earlier failure of their companies is closed once all is written.
+    """
+    had_failures = warehouse.open_failures.exists()
     accepted = admit_transcripts(warehouse, transcripts, attempt)
     merge_nodes(warehouse, transcript_nodes(accepted))
     merge_edges(warehouse, transcript_edges(accepted))
+    if had_failures:
+        warehouse.open_failures.delete(accepted.passages.select("companyid").distinct())
     return accepted
 
 

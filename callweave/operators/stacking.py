@@ -16,3 +16,9 @@ def stack(tables: Mapping[str, DataFrame], name: str = "kind") -> DataFrame:
 def row_counts(tables: Mapping[str, DataFrame], count: str, name: str = "kind") -> DataFrame:
     """Return one row per table with its number of rows in the column ``count``."""
     return stack({tag: rows.agg(F.count("*").alias(count)) for tag, rows in tables.items()}, name)
+
+
+def counts_by(key: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Count the rows of each table per ``key``, in one shuffle, with a column named after each table."""
+    keys = stack({name: rows.select(key) for name, rows in tables.items()}, "_table")
+    return keys.groupBy(key).agg(*(F.count_if(F.col("_table") == name).alias(name) for name in tables))

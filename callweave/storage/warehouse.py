@@ -100,6 +100,11 @@ class Warehouse:
         """The companies whose transcripts could not be loaded, per attempt."""
         return self.table("control/failed_companies", "companyid bigint, attempt int")
 
+    @property
+    def open_failures(self) -> Table:
+        """The companies that have failed and not been loaded since, and how often each was retried."""
+        return self.table("control/open_failures", "companyid bigint, retries int", ["companyid"])
+
     @property
     def bad_ids(self) -> Table:
         """The source values that are no ids and have made a company fail, per attempt."""
@@ -119,6 +124,11 @@ class Warehouse:
         """Return the rows of ``participant_merges``; None if speakers have never been merged."""
         return self.participant_merges.read() if self.participant_merges.exists() else None
 
+    @property
+    def waiting_edges(self) -> Table:
+        """The ``WAS_GIVEN_AT`` edges of delivered statements whose call has no node yet."""
+        return self.clustered("control/waiting_edges", "src bigint, dst bigint", ["src", "dst"])
+
     @property
     def checkpoint(self) -> Table:
         """The highest company id up to which all transcripts are loaded."""
