@@ -56,7 +56,8 @@ def load_increment(run: Run, attempt: int = 1) -> Transcripts:
     redone = Measured(_except_of(failed, affected))
     _renew_speakers(warehouse, redone.rows, accepted.passages, failed)
     if redone.count or not loaded.exists():
-        worded = replace(accepted, texts=texts_of(manifest.sources_of(redone.rows), accepted.passages))
+        texts = texts_of(manifest.sources_of(redone.rows), accepted.passages)
+        worded = replace(accepted, texts=texts, extent=None)
         merge_nodes(warehouse, {"Statement": statement_nodes(worded, accepted.passages)})
         merge_edges(warehouse, transcript_edges(accepted))
         warehouse.open_failures.delete(redone.rows.select("companyid").distinct())

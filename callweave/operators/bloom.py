@@ -11,6 +11,7 @@ from itertools import chain, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callweave.operators.bitmaps import MAX_BITMAPS, MIN_IDS_PER_BITMAP, bitmap_count, bitmaps_of, marked_in
 from callweave.storage.scratch import Measured
 
 # The filter for this many keys is a broadcast of about 45 megabytes. A larger batch gets none.
@@ -30,15 +31,17 @@ def reduced_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Keep all ``rows`` that equal one of ``keys`` in its columns, and few others, without a shuffle.
 
     Null equals null. A condition on the first column reaches the scan, so that files which are clustered
-    by it are skipped.
+    by it are skipped. Ids that lie close together get bitmaps, one set per column, where those are smaller.
     """
     types, first = dict(rows.dtypes), keys.columns[0]
+    ids = keys.columns if all(types[name] == "bigint" for name in keys.columns) else []
     batch = Measured(
         keys.select(*(F.col(name).cast(types[name]) for name in keys.columns)),
         nulls=F.count_if(F.isnull(first)),
         distinct=F.approx_count_distinct(F.xxhash64(*keys.columns)),
         lowest=F.min(first),
         highest=F.max(first),
+        bitmaps=sum(map(bitmap_count, ids), F.lit(0)),
     )
     if not batch.count:
         return rows.limit(0)
@@ -52,9 +55,22 @@ def reduced_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     else:
         wanted = F.col(first).between(F.lit(lowest), F.lit(highest))
     rows = rows.where(wanted | F.isnull(first) if batch.measures["nulls"] else wanted)
-    if batch.measures["distinct"] > MAX_FILTERED_KEYS or (listed and len(keys.columns) == 1):
+    if listed and len(keys.columns) == 1:
         return rows
-    return bloom_join(rows, batch.rows, batch.measures["distinct"])
+    return filtered_by(rows, batch.rows, batch.measures["distinct"], batch.measures["bitmaps"])
+
+
+def filtered_by(rows: DataFrame, keys: DataFrame, expected: int, bitmaps: int) -> DataFrame:
+    """Keep at least the ``rows`` that equal one of about ``expected`` ``keys``, by the smaller filter.
+
+    ``bitmaps`` is how many the key columns take together, or 0 if they are no integer ids. All rows are
+    kept if neither those nor a Bloom filter fit a broadcast.
+    """
+    if 0 < bitmaps <= min(MAX_BITMAPS, expected // MIN_IDS_PER_BITMAP):
+        for name in keys.columns:
+            rows = marked_in(rows, name, bitmaps_of(keys, name))
+        return rows
+    return rows if expected > MAX_FILTERED_KEYS else bloom_join(rows, keys, expected)
 
 
 def bloom_join(rows: DataFrame, keys: DataFrame, expected: int, how: str = "left_semi") -> DataFrame:

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callweave.storage.scratch import Measured
+from callweave.operators.bitmaps import MAX_BITMAPS, bitmap_count, bitmaps_of, marked_in
+from callweave.storage.scratch import Measured, materialize
 
 DEFAULT_SALTS = 8
 # For a lookup that is too large to copy often; the splitting is then left to adaptive execution.
@@ -51,13 +52,16 @@ def within_range_of(rows: DataFrame, others: DataFrame, column: str) -> DataFram
 def near_ids(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
     """Keep the rows whose integer id occurs in ``others``, and perhaps close ones, without shuffling them.
 
-    Ids that are too many to broadcast are rounded to ever larger blocks until they are few enough.
-    Related rows have neighbouring ids, so the filter loosens gradually as the selection grows. The
-    range of the ids reaches the scan as well.
+    Ids that lie close together are broadcast as bitmaps. Scattered ones that are too many to broadcast are
+    rounded to ever larger blocks until they are few enough, so the filter loosens gradually as the
+    selection grows. The range of the ids reaches the scan as well.
     """
-    ids = others.select(F.col(column).alias("_block")).dropna().distinct()
-    blocks, bits = Measured(ids, lowest=F.min("_block"), highest=F.max("_block")), 0
-    in_range = F.col(column).between(F.lit(blocks.measures["lowest"]), F.lit(blocks.measures["highest"]))
+    extent = {"lowest": F.min(column), "highest": F.max(column), "bitmaps": bitmap_count(column)}
+    ids = Measured(others.select(column).dropna(), **extent)
+    in_range = F.col(column).between(F.lit(ids.measures["lowest"]), F.lit(ids.measures["highest"]))
+    if ids.measures["bitmaps"] <= min(MAX_BITMAPS, MAX_BROADCAST_IDS):
+        return marked_in(rows.where(in_range), column, materialize(bitmaps_of(ids.rows, column)))
+    blocks, bits = ids.advance(ids.rows.toDF("_block").distinct()), 0
     while blocks.count > max(MAX_BROADCAST_IDS, 2**_BITS_PER_COARSENING):
         coarser = blocks.rows.select(F.shiftright("_block", _BITS_PER_COARSENING).alias("_block"))
         blocks, bits = blocks.advance(coarser.distinct()), bits + _BITS_PER_COARSENING

@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callweave.functions.conditions import first_that_applies
-from callweave.operators.bloom import reduced_to
+from callweave.operators.bitmaps import bitmap_count
+from callweave.operators.bloom import filtered_by, reduced_to
 from callweave.operators.joins import matching_rows, near_ids, salted_join
 from callweave.operators.ranking import keep_first
 from callweave.operators.stacking import stack
 from callweave.plans.calls import listings_from
-from callweave.session import together
+from callweave.session import allows_broadcasts, together
 from callweave.sources.schemas import TRANSCRIPT_SOURCES
 from callweave.sources.tables import Sources
 from callweave.storage.scratch import Measured, materialize
@@ -32,6 +33,8 @@ STATEMENT_ORDER = ["transcriptid", COMPONENT]
 
 # Joint calls and repeated rows give a version a few listings, but not more than this.
 MAX_ORDINARY_LISTINGS = 16
+# From this many statements on, the texts of other passages are filtered out before the shuffle.
+MIN_FILTERED_PASSAGES = 1_000
 
 _APPEARANCE = ["companyid", PERSON, "keydevid", *SPEAKER]
 
@@ -50,12 +53,17 @@ class Transcripts:
     """``componenttext`` for at least the ``passages``; its other columns are a unique key."""
     bad_ids: DataFrame | None = None
     """The source values that are no ids and spoil a company's statements; see ``traced_bad_ids``."""
+    extent: tuple[int, int] | None = None
+    """How many ids and bitmaps the ``passages`` take at most, if the ``texts`` are to be cut down to them."""
 
     def with_text(self, rows: DataFrame) -> DataFrame:
         """Add ``componenttext`` to rows that hold a company and a component id, unless they have it."""
         if "componenttext" in rows.columns:
             return rows
-        return rows.join(self.texts, self.texts.drop("componenttext").columns)
+        texts = self.texts
+        if self.extent:
+            texts = filtered_by(texts, self.passages.select(COMPONENT), *self.extent)
+        return rows.join(texts, texts.drop("componenttext").columns)
 
     def statements(self, passages: DataFrame | None = None) -> DataFrame:
         """Return all passages, or the given ones, with every column of a staged statement."""
@@ -143,16 +151,18 @@ def build_transcripts(sources: Sources, listings: DataFrame) -> Transcripts:
 
 def transcripts_of(sources: Sources, passages: DataFrame, listings: DataFrame) -> Transcripts:
     """Compute some of the ``newest_passages`` of the ``listings`` once, and derive the rest from them."""
-    chosen = Measured(passages, first=F.min(COMPONENT), last=F.max(COMPONENT))
+    chosen = Measured(passages, first=F.min(COMPONENT), last=F.max(COMPONENT), maps=bitmap_count(COMPONENT))
     components = sources["transcript_component"].withColumnRenamed("transcriptcomponentid", COMPONENT)
     # Ids tend to grow with time, so this lets the scan skip the files of calls that are not wanted.
     in_range = F.col(COMPONENT).between(F.lit(chosen.measures["first"]), F.lit(chosen.measures["last"]))
+    filtered = chosen.count >= MIN_FILTERED_PASSAGES and allows_broadcasts(sources.spark)
     return Transcripts(
         passages=chosen.rows,
         participations=participations_of(chosen.rows),
         participants=participants_of(chosen.rows),
         texts=components.where(in_range).select(COMPONENT, "componenttext"),
         bad_ids=traced_bad_ids(sources, chosen.rows, listings),
+        extent=(chosen.count, chosen.measures["maps"]) if filtered else None,
     )
 
 

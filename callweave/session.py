@@ -32,6 +32,11 @@ def is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+def allows_broadcasts(spark: SparkSession) -> bool:
+    """Tell whether the session leaves broadcast joins switched on."""
+    return spark._jconf.autoBroadcastJoinThreshold() >= 0
+
+
 def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps side by side and return their results in order.
 
