@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callweave.operators.bitmaps import MAX_BITMAPS, bitmap_count, bitmaps_of, marked_in
+from callweave.operators.ranking import Order, keep_first
 from callweave.storage.scratch import Measured, materialize
 
 DEFAULT_SALTS = 8
@@ -14,8 +15,12 @@ FEW_SALTS = 2
 TILE_SIDE = 1_000
 # This many ids make a broadcast of a few megabytes.
 MAX_BROADCAST_IDS = 250_000
+# ``run_join`` pays if runs hold this many rows on average, and none holds more than that many.
+MIN_MEAN_RUN = 16
+MAX_RUN = 100_000
 
 _BITS_PER_COARSENING = 4
+_RUN, _RUN_BITS = "_run", 6
 
 
 def matching_rows(rows: DataFrame, others: DataFrame, key: Sequence[str], nulls: bool = True) -> DataFrame:
@@ -69,6 +74,32 @@ def near_ids(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
     return rows.where(in_range).join(F.broadcast(blocks.rows), in_block, "left_semi")
 
 
+def run_join(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """Return the inner join on an integer id, shuffling runs of 64 consecutive ids together.
+
+    Neighbouring rows tend to repeat each other's values, so the shuffle compresses far better than one
+    that scatters them, and so does whatever is written next. A row is compared with all of its run.
+    """
+    own, other = F.col(column), F.col("_other_id")
+    left, right = _with_run(rows, column), _with_run(others, column)
+    right = right.withColumnsRenamed({column: "_other_id", _RUN: "_other_run"})
+    # Spark would shuffle by the id itself if it were compared for equality.
+    joined = left.join(right, [F.col(_RUN) == F.col("_other_run"), own.between(other, other)])
+    return joined.select(column, *joined.drop(column, _RUN, "_other_id", "_other_run").columns)
+
+
+def first_in_runs(rows: DataFrame, column: str, order: Order) -> DataFrame:
+    """Keep the first row of each id, partitioned so that ``run_join`` need not shuffle them again."""
+    return keep_first(_with_run(rows, column).repartition(_RUN), [_RUN, column], order)
+
+
+def lies_in_runs(rows: DataFrame, column: str) -> bool:
+    """Tell whether the ids of a column mostly have neighbours, and none is repeated very often."""
+    runs = rows.dropna(subset=column).groupBy(F.shiftright(column, _RUN_BITS)).count()
+    mean, largest = runs.agg(F.avg("count"), F.max("count")).first()
+    return mean is not None and mean >= MIN_MEAN_RUN and largest <= MAX_RUN
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -145,6 +176,10 @@ def every_bucket(buckets: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), buckets.cast("int") - 1))
 
 
+def _with_run(rows: DataFrame, column: str) -> DataFrame:
+    return rows if _RUN in rows.columns else rows.withColumn(_RUN, F.shiftright(column, _RUN_BITS))
+
+
 def _prefixed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select(*(F.col(name).alias(f"_other_{name}") for name in columns))
 

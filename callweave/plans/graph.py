@@ -113,7 +113,7 @@ def transcript_nodes(transcripts: Transcripts) -> Graph:
 def statement_nodes(transcripts: Transcripts, passages: DataFrame) -> DataFrame:
     """Return one node, with its text, per component among some of the transcripts' passages."""
     once = keep_first(passages, [COMPONENT], [F.desc("companyid")])
-    return as_statement_nodes(transcripts.with_text(once))
+    return as_statement_nodes(transcripts.with_text(once, by_component=True))
 
 
 def transcript_edges(transcripts: Transcripts) -> Graph:

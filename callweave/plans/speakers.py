@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from callweave.functions.text import clean_name
 from callweave.operators.connectivity import group_by_shared_tags
+from callweave.operators.joins import lies_in_runs, run_join
 from callweave.sources.schemas import ANALYSTS
 from callweave.sources.tables import Sources
 from callweave.storage.scratch import materialize
@@ -76,12 +77,14 @@ def identity_groups(sources: Sources) -> DataFrame:
     """Group the speaker ids that chains of equal names at one company connect, under the lowest of each."""
     sources.check(*SPEAKER_SOURCES)
     person, name = F.col("transcriptpersonid"), F.col("transcriptpersonname")
-    names = sources["component_person"].select("transcriptcomponentid", name)
+    component, passages = "transcriptcomponentid", sources["transcript_component"].where(person.isNotNull())
+    names = sources["component_person"].select(component, name).dropna()
+    if lies_in_runs(names, component):
+        named = run_join(passages, names, component)
+    else:
+        named = passages.join(names.distinct(), component)
     cleaned = (
-        sources["transcript_component"]
-        .where(person.isNotNull())
-        .join(names.dropna().distinct(), "transcriptcomponentid")
-        .select("transcriptid", person, name)
+        named.select("transcriptid", person, name)
         .distinct()
         .join(version_companies(sources), "transcriptid")
         .select(person, "companyid", clean_name(name).alias("name"))

@@ -8,13 +8,20 @@ are made on ids and names, and the text is joined to the winners last.
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callweave.functions.conditions import first_that_applies
-from callweave.operators.bitmaps import bitmap_count
+from callweave.operators.bitmaps import bitmap_count, fit_bitmaps, with_ids_of
 from callweave.operators.bloom import filtered_by, reduced_to
-from callweave.operators.joins import matching_rows, near_ids, salted_join
+from callweave.operators.joins import (
+    first_in_runs,
+    lies_in_runs,
+    matching_rows,
+    near_ids,
+    run_join,
+    salted_join,
+)
 from callweave.operators.ranking import keep_first
 from callweave.operators.stacking import stack
 from callweave.plans.calls import listings_from
@@ -33,9 +40,16 @@ STATEMENT_ORDER = ["transcriptid", COMPONENT]
 
 # Joint calls and repeated rows give a version a few listings, but not more than this.
 MAX_ORDINARY_LISTINGS = 16
+# A version of more passages than this is too large to be handed to one task.
+MAX_ORDINARY_PASSAGES = 100_000
 # From this many statements on, the texts of other passages are filtered out before the shuffle.
 MIN_FILTERED_PASSAGES = 1_000
 
+# A stretch is 64 positions, one for each bit of a long. Passages without a position have one of their own.
+_STRETCH_BITS = 6
+_UNPLACED = 2**32
+_STAGED_NAMES = {"transcriptcomponentid": COMPONENT, "transcriptpersonid": PERSON, "componentorder": POSITION}
+_STATEMENT = ["companyid", COMPONENT, "transcriptid", POSITION, PERSON]
 _APPEARANCE = ["companyid", PERSON, "keydevid", *SPEAKER]
 
 
@@ -56,14 +70,19 @@ class Transcripts:
     extent: tuple[int, int] | None = None
     """How many ids and bitmaps the ``passages`` take at most, if the ``texts`` are to be cut down to them."""
 
-    def with_text(self, rows: DataFrame) -> DataFrame:
-        """Add ``componenttext`` to rows that hold a company and a component id, unless they have it."""
+    def with_text(self, rows: DataFrame, *, by_component: bool = False) -> DataFrame:
+        """Add ``componenttext`` to rows that hold a company and a component id, unless they have it.
+
+        Neighbouring passages stay together, unless the result is wanted partitioned ``by_component``.
+        """
         if "componenttext" in rows.columns:
             return rows
-        texts = self.texts
+        texts, key = self.texts, self.texts.drop("componenttext").columns
         if self.extent:
             texts = filtered_by(texts, self.passages.select(COMPONENT), *self.extent)
-        return rows.join(texts, texts.drop("componenttext").columns)
+        if by_component or key != [COMPONENT]:
+            return rows.join(texts, key)
+        return run_join(rows, texts, COMPONENT)
 
     def statements(self, passages: DataFrame | None = None) -> DataFrame:
         """Return all passages, or the given ones, with every column of a staged statement."""
@@ -103,8 +122,7 @@ def published_versions(sources: Sources, listings: DataFrame) -> DataFrame:
 
 def has_crowded_version(sources: Sources) -> bool:
     """Tell whether any version is listed very often, as a placeholder id would be."""
-    listings = sources["transcript_detail"].groupBy("transcriptid").count()
-    return (listings.agg(F.max("count")).first()[0] or 0) > MAX_ORDINARY_LISTINGS
+    return _most_rows_of_a_version(sources["transcript_detail"]) > MAX_ORDINARY_LISTINGS
 
 
 def contenders(passages: DataFrame, speakers: DataFrame, versions: DataFrame, crowded: bool) -> DataFrame:
@@ -128,20 +146,57 @@ def newest_passages(sources: Sources, listings: DataFrame) -> DataFrame:
     versions offer nothing at its position. A version listed under several calls of one company
     stays with the lowest call; ``copies`` tells under how many calls the passage had won.
     """
-    _, crowded = together(
-        sources.spark, lambda: sources.check(*TRANSCRIPT_SOURCES), lambda: has_crowded_version(sources)
+    sources.check("transcript_detail", *TRANSCRIPT_SOURCES)
+    passages, speakers = sources["transcript_component"].drop("componenttext"), sources["component_person"]
+    crowded, longest, in_runs, markable = together(
+        sources.spark,
+        lambda: has_crowded_version(sources),
+        lambda: _most_rows_of_a_version(passages),
+        lambda: lies_in_runs(speakers, "transcriptcomponentid"),
+        lambda: fit_bitmaps(speakers, "transcriptcomponentid"),
     )
-    # Choosing leaves the speakers sorted by passage, so a merge join costs them nothing more.
-    speakers = keep_first(sources["component_person"], ["transcriptcomponentid"], SPEAKER).hint("merge")
     versions = published_versions(sources, listings)
-    spoken = contenders(sources["transcript_component"], speakers, versions, crowded).withColumnsRenamed(
-        {"transcriptcomponentid": COMPONENT, "transcriptpersonid": PERSON, "componentorder": POSITION}
-    )
+    if in_runs and markable and not crowded and longest <= MAX_ORDINARY_PASSAGES:
+        return choose_by_version(passages, speakers, versions)
+    return choose_by_passage(passages, speakers, versions, crowded)
+
+
+def choose_by_passage(
+    passages: DataFrame, speakers: DataFrame, versions: DataFrame, crowded: bool
+) -> DataFrame:
+    """Rank all contenders for each position. This suits any ids, however scattered or hot."""
+    # Choosing leaves the speakers sorted by passage, so a merge join costs them nothing more.
+    speakers = keep_first(speakers, ["transcriptcomponentid"], SPEAKER).hint("merge")
+    spoken = contenders(passages, speakers, versions, crowded).withColumnsRenamed(_STAGED_NAMES)
     newest = keep_first(spoken, ["keydevid", "companyid", POSITION], [F.desc("transcriptid"), COMPONENT])
-    # The grouping columns after the first two follow from the component.
-    return newest.groupBy("companyid", COMPONENT, "transcriptid", POSITION, PERSON, *SPEAKER).agg(
-        F.min("keydevid").alias("keydevid"), F.count("*").alias("copies")
-    )
+    return _once_per_company(newest, *SPEAKER)
+
+
+def choose_by_version(passages: DataFrame, speakers: DataFrame, versions: DataFrame) -> DataFrame:
+    """Make the same choice among versions, so that superseded passages are hardly shuffled at all.
+
+    A version offers the positions of its spoken passages as bit masks, and wins those that no newer version
+    of the call offers. The passage ids of the ``speakers`` must lie in runs and fit bitmaps.
+    """
+    passages, speakers = (rows.withColumnsRenamed(_STAGED_NAMES) for rows in (passages, speakers))
+    position, part = F.coalesce(F.col(POSITION).cast("bigint"), F.lit(_UNPLACED)), ["transcriptid", "stretch"]
+    place = F.pmod(position, 2**_STRETCH_BITS).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    placed = passages.withColumn("stretch", F.shiftright(position, _STRETCH_BITS))
+    spoken = with_ids_of(placed, speakers, COMPONENT)
+
+    offers = spoken.groupBy(part).agg(F.bit_or(bit).alias("offered")).join(versions, "transcriptid")
+    newest_first = Window.partitionBy("keydevid", "companyid", "stretch").orderBy(F.desc("transcriptid"))
+    taken = F.bit_or("offered").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
+    won = F.col("offered").bitwiseAND(F.bitwise_not(F.zeroifnull(taken))).alias("won")
+    winners = materialize(offers.select(*part, "companyid", "keydevid", won).where(F.col("won") != 0))
+
+    candidates = near_ids(spoken, winners, "transcriptid")
+    first = keep_first(candidates.repartition(*part), [*part, POSITION], [COMPONENT])
+    newest = first.join(winners, part).where(F.col("won").bitwiseAND(bit) != 0)
+    named = first_in_runs(with_ids_of(speakers, candidates, COMPONENT), COMPONENT, SPEAKER)
+    statements = run_join(_once_per_company(newest, "stretch"), named, COMPONENT)
+    return statements.select(*_STATEMENT, *SPEAKER, "keydevid", "copies")
 
 
 def build_transcripts(sources: Sources, listings: DataFrame) -> Transcripts:
@@ -245,6 +300,16 @@ def company_status(companies: DataFrame, transcripts: Transcripts) -> DataFrame:
     )
 
 
+def _once_per_company(newest: DataFrame, *further: str) -> DataFrame:
+    # The grouping columns after the first two follow from the component.
+    statements = newest.groupBy(*_STATEMENT, *further)
+    return statements.agg(F.min("keydevid").alias("keydevid"), F.count("*").alias("copies"))
+
+
+def _most_rows_of_a_version(rows: DataFrame) -> int:
+    return rows.groupBy("transcriptid").count().agg(F.max("count")).first()[0] or 0
+
+
 def _identified() -> Column:
     name, speaker_type = map(F.col, SPEAKER)
     return F.col(PERSON).isNotNull() & name.isNotNull() & speaker_type.isNotNull()
