@@ -39,6 +39,9 @@ class FileFormat:
 
 PARQUET = FileFormat("parquet")
 
+# For tables that are mostly prose. Tables of ids would shrink so far that Spark broadcasts too large ones.
+TEXT_PARQUET = FileFormat("parquet", write_options={"compression": "zstd"})
+
 JSON_LINES = FileFormat(
     "json",
     write_options={"ignoreNullFields": False, "timeZone": "UTC"},

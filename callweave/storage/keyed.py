@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from callweave.operators.joins import shuffle_tasks
 from callweave.storage import files
-from callweave.storage.formats import FileFormat
+from callweave.storage.formats import TEXT_PARQUET, FileFormat
 
 FILE_ROWS = 1_000_000
 
@@ -58,6 +58,7 @@ class Bucketed(Clustered):
             return super().save(rows, folder, beside, partition_by)
         writer, written = self.writer(rows.repartition(buckets, *self.key))
         writer = writer.options(path=files.qualified(spark, folder), maxRecordsPerFile=FILE_ROWS)
+        writer = writer.options(**TEXT_PARQUET.write_options)
         with _catalog_entry(spark) as name:
             writer.bucketBy(buckets, *self.key).sortBy(*self.key).saveAsTable(name)
         files.create_file(spark, f"{folder}/{_BUCKETS}", str(buckets).encode())

@@ -92,7 +92,9 @@ class Table:
         if not self.exists():
             return rows
         batch = Measured(rows)
-        return other_rows(batch.rows, self.lookup(batch.rows), self.key) if batch.count else batch.rows
+        if not batch.count:
+            return batch.rows
+        return other_rows(batch.rows, self.candidates(batch.rows.select(self.key)), self.key, self._nulls)
 
     def lookup(self, rows: DataFrame) -> DataFrame:
         """Return the stored rows that share a key with ``rows``."""
