@@ -20,6 +20,9 @@ from callweave.session import together
 from callweave.storage.scratch import materialize
 from callweave.storage.warehouse import Warehouse
 
+# Up to this many statements, some 50 megabytes, the staged files are plain text; beyond it they are gzipped.
+MAX_PLAIN_STATEMENTS = 100_000
+
 
 def master_listings(run: Run) -> DataFrame:
     """Return the listings whose transcripts belong in the graph."""
@@ -53,7 +56,8 @@ def store_statements(warehouse: Warehouse, transcripts: Transcripts) -> None:
     bad_ids, found = warehouse.staged_bad_ids, transcripts.bad_ids
     if found is not None:
         bad_ids.append(found)
-    warehouse.staged("statements").replace(transcripts.statements().observe(dropped, duplicates))
+    staged = warehouse.staged("statements", gzip=_is_large(transcripts))
+    staged.replace(transcripts.statements().observe(dropped, duplicates))
     if bad_ids.exists():
         bad_ids.replace(bad_ids.read().limit(0) if found is None else found)
     counted = warehouse.spark.sql("SELECT bigint(:duplicates) AS duplicates", dropped.get)
@@ -62,11 +66,12 @@ def store_statements(warehouse: Warehouse, transcripts: Transcripts) -> None:
 
 def store_staged(warehouse: Warehouse, transcripts: Transcripts) -> None:
     """Replace all three staged datasets."""
+    gzip = _is_large(transcripts)
     together(
         warehouse.spark,
         lambda: store_statements(warehouse, transcripts),
-        lambda: warehouse.staged("participations").replace(transcripts.participations),
-        lambda: warehouse.staged("participants").replace(transcripts.participants),
+        lambda: warehouse.staged("participations", gzip=gzip).replace(transcripts.participations),
+        lambda: warehouse.staged("participants", gzip=gzip).replace(transcripts.participants),
     )
 
 
@@ -128,3 +133,7 @@ def ensure_transcript_graph(run: Run) -> None:
     """Load the transcripts of all companies, unless the graph has their tables."""
     if not run.warehouse.has_graph(TRANSCRIPT_KINDS):
         load_transcripts(run.warehouse, prepare_load(run, company_master(run)))
+
+
+def _is_large(transcripts: Transcripts) -> bool:
+    return transcripts.passages.count() > MAX_PLAIN_STATEMENTS

@@ -48,6 +48,13 @@ JSON_LINES = FileFormat(
     read_options={"mode": "FAILFAST"},
 )
 
+# Either format reads both kinds of file. A gzip file cannot be split between tasks, so its length is bounded.
+GZIP_JSON_LINES = FileFormat(
+    "json",
+    write_options={**JSON_LINES.write_options, "compression": "gzip", "maxRecordsPerFile": 250_000},
+    read_options=JSON_LINES.read_options,
+)
+
 _CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",

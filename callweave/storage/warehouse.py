@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from callweave.plans.graph import KINDS, LINKS, NODES, Graph, columns_of, key_of
 from callweave.storage import files
-from callweave.storage.formats import JSON_LINES
+from callweave.storage.formats import GZIP_JSON_LINES, JSON_LINES, TEXT_PARQUET
 from callweave.storage.keyed import Bucketed, Clustered
 from callweave.storage.scratch import scratch_path
 from callweave.storage.table import Table
@@ -149,15 +149,17 @@ class Warehouse:
         """
         return self.clustered("control/first_appearances", schema, ["transcriptid", "companyid"])
 
-    def staged(self, name: str) -> Table:
-        """Return one of the three JSON Lines datasets that wait for the graph load."""
-        return self.table(f"staged/{name}", STAGED_SCHEMAS[name], file_format=JSON_LINES)
+    def staged(self, name: str, *, gzip: bool = False) -> Table:
+        """Return one of the three JSON Lines datasets that wait for the load; ``gzip`` is for writes."""
+        file_format = GZIP_JSON_LINES if gzip else JSON_LINES
+        return self.table(f"staged/{name}", STAGED_SCHEMAS[name], file_format=file_format)
 
     @property
     def parsed_statements(self) -> Table:
         """A Parquet copy of the staged statements. It lies in their folder and so cannot outlive them."""
         staged = self.staged("statements")
-        return Table(self.spark, f"{[staged.path, *staged.folders()][-1]}/_parquet", staged.schema)
+        path = f"{[staged.path, *staged.folders()][-1]}/_parquet"
+        return Table(self.spark, path, staged.schema, file_format=TEXT_PARQUET)
 
     def graph_table(self, kind: str) -> Table:
         """Return the table of a node label or an edge type. The one with all the text is bucketed."""
