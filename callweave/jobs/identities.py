@@ -16,6 +16,7 @@ from callweave.plans.graph import TRANSCRIPT_KINDS, flatten, key_of
 from callweave.plans.speakers import identity_groups
 from callweave.plans.statements import COMPONENT, PERSON, SPEAKER, Transcripts
 from callweave.session import together
+from callweave.storage.scratch import materialize
 
 
 def merge_participant_identities(
@@ -88,4 +89,4 @@ def _ensure_speaker_graph(run: Run) -> Transcripts:
         owned = transcripts.passages.join(call_master(run), ["keydevid", "companyid"], "left_semi")
         spoken = owned.dropna(subset=[PERSON, *SPEAKER]).select(COMPONENT, PERSON).toDF("src", "dst")
         merge_edges(warehouse, {"SPOKEN_BY": with_survivors(spoken, "dst", warehouse.aliases(), "src")})
-    return transcripts.without(transcripts.failed_companies())
+    return transcripts.without(materialize(transcripts.failed_companies()))
