@@ -13,6 +13,7 @@ from callweave.errors import ConstraintError
 from callweave.functions.conditions import total
 from callweave.loaders.masters import call_master, company_master
 from callweave.loaders.run import Run
+from callweave.operators.bitmaps import fit_bitmaps, with_ids_of
 from callweave.operators.joins import look_up
 from callweave.operators.keys import repeated_keys, require_unique
 from callweave.operators.stacking import stack
@@ -21,7 +22,6 @@ from callweave.plans.graph import (
     MASTER_KINDS,
     NODES,
     Graph,
-    between,
     ends_of,
     key_of,
     master_edges,
@@ -29,7 +29,8 @@ from callweave.plans.graph import (
     node_keys,
 )
 from callweave.session import for_each, together
-from callweave.storage.scratch import Measured
+from callweave.storage import files
+from callweave.storage.scratch import Measured, materialize
 from callweave.storage.table import Table
 from callweave.storage.warehouse import Warehouse
 
@@ -60,7 +61,9 @@ def merge_edges(warehouse: Warehouse, edges: Graph) -> None:
     """Add the edges that are new and run between stored nodes."""
 
     def merge(kind: str) -> None:
-        connected = between_stored_nodes(warehouse, kind, edges[kind])
+        # The edges are read three times, and participations come from ranking all statements.
+        offered = materialize(edges[kind]) if kind == "PARTICIPATED_IN" else edges[kind]
+        connected = between_stored_nodes(warehouse, kind, offered)
         warehouse.graph_table(kind).insert_absent(connected.distinct())
 
     for_each(warehouse.spark, merge, edges)
@@ -182,10 +185,19 @@ def verify_graph(graph: Graph) -> None:
 
 
 def between_stored_nodes(warehouse: Warehouse, kind: str, edges: DataFrame) -> DataFrame:
-    """Keep the edges of which both ends are stored. Only about the keys that they name are shuffled."""
+    """Keep the edges of which both ends are stored. Only about the keys that they name are shuffled.
 
-    def named_nodes(side: str) -> DataFrame:
-        table = warehouse.graph_table(ends_of(kind)[side])
-        return table.candidates(edges.select(side).toDF(*table.key))
+    Statements are by far the most nodes, so their ids are checked against bitmaps where they fit those.
+    """
 
-    return between(edges, *for_each(warehouse.spark, named_nodes, ["src", "dst"]))
+    def named_nodes(side: str) -> tuple[str, DataFrame, bool]:
+        label = ends_of(kind)[side]
+        table = warehouse.graph_table(label)
+        keys = node_keys(table.candidates(edges.select(side).toDF(*table.key)), side)
+        many = label == "Statement" and not files.fit_a_broadcast(warehouse.spark, table.folders())
+        return side, keys, many and fit_bitmaps(keys, side)
+
+    kept = edges
+    for side, keys, markable in for_each(warehouse.spark, named_nodes, ["src", "dst"]):
+        kept = with_ids_of(kept, keys, side) if markable else kept.join(keys, side, "left_semi")
+    return kept.select("src", "dst")

@@ -140,12 +140,6 @@ def node_keys(nodes: DataFrame, side: str) -> DataFrame:
     return nodes.select(F.col(nodes.columns[0]).alias(side))
 
 
-def between(edges: DataFrame, src_nodes: DataFrame, dst_nodes: DataFrame) -> DataFrame:
-    """Keep the edges of which both ends exist."""
-    started = edges.join(node_keys(src_nodes, "src"), "src", "left_semi")
-    return started.join(node_keys(dst_nodes, "dst"), "dst", "left_semi").select("src", "dst")
-
-
 def flatten(graph: Graph, key_type: str) -> DataFrame:
     """List nodes and edges together as ``kind``, ``src``, ``dst`` and all their properties.
 
