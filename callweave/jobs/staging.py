@@ -22,7 +22,7 @@ from callweave.plans.statements import (
     participations_of,
 )
 from callweave.session import together
-from callweave.storage.formats import JSON_LINES
+from callweave.storage.formats import JSON_LINES, TEXT_PARQUET
 from callweave.storage.warehouse import STAGED_SCHEMAS
 
 log = logging.getLogger(__name__)
@@ -124,7 +124,7 @@ def statement_upload_batches(
         .groupBy("companyid", F.floor(F.col("place") / batch_size).cast("int").alias("batch_no"))
         .agg(F.sort_array(F.collect_list(statement)).alias("statements"))
     )
-    unpacked = run.warehouse.publish("exports/statement_batches", batches).select(
+    unpacked = run.warehouse.publish("exports/statement_batches", batches, file_format=TEXT_PARQUET).select(
         "companyid",
         "batch_no",
         F.size("statements").alias("batch_size"),

@@ -3,6 +3,7 @@
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from callweave.jobs.staging import export_one_company, stage_statements, statement_upload_batches
@@ -58,6 +59,12 @@ def test_a_company_without_statements_is_no_failure(spark, world_dir, caplog):
     assert f"no data for company {ELM}" in caplog.text
 
 
+def test_batches_are_stored_with_zstandard(spark, world_dir, warehouse):
+    statement_upload_batches(spark, world_dir, warehouse.root)
+    files = map(pq.read_metadata, Path(warehouse.path("exports/statement_batches")).rglob("*.parquet"))
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
 def test_batches_are_full_except_for_a_companys_last(spark, world_dir):
     batches = statement_upload_batches(spark, world_dir, batch_size=2).where(F.col("companyid") != FIR)
     assert rows_of(batches, "companyid", "batch_no", "slot", "batch_size", COMPONENT) == [
