@@ -25,15 +25,16 @@ def test_scattered_and_hot_ids_do_not_count_as_runs(spark):
 def test_both_choices_agree_on_gaps_ties_nulls_and_shared_versions(spark, as_if_large):
     pick = random.Random(3).choice
     positions = [None, -(2**31), -65, -1, 0, 1, 2, 63, 64, 127, 2**31 - 1]
+    ids = [None, *range(-9, 300)]
     passages = frame(
         spark,
         "transcriptcomponentid bigint, transcriptid bigint, componentorder int, transcriptpersonid bigint",
-        [(n, pick([None, *range(20)]), pick(positions), pick([None, 7])) for n in [None, *range(-9, 300)]] * 2,
+        [(n, pick([None, *range(20)]), pick(positions), pick([None, 7])) for n in ids] * 2,
     )
     speakers = frame(
         spark,
         "transcriptcomponentid bigint, transcriptpersonname string, speakertypename string",
-        [(pick([None, *range(-9, 300)]), pick([None, "A", "B"]), pick([None, "X", "Y"])) for _ in range(400)],
+        [(pick(ids), pick([None, "A", "B"]), pick([None, "X", "Y"])) for _ in range(400)],
     )
     listed = dict.fromkeys((pick([None, 1, 2]), pick([None, 1, 2, 3]), pick(range(20))) for _ in range(50))
     versions = frame(spark, "companyid bigint, keydevid bigint, transcriptid bigint", listed)
