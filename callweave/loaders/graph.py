@@ -52,19 +52,25 @@ def changed_nodes(table: Table, nodes: DataFrame) -> DataFrame:
     """Return those ``nodes`` that the table lacks or holds with other properties."""
     if not table.exists():
         return nodes
-    node = F.struct(*table.schema.names)
-    stored = table.candidates(nodes.select(table.key)).select(*table.key, node.alias("stored"))
-    return nodes.join(stored, table.key, "left").where(~node.eqNullSafe(F.col("stored"))).drop("stored")
+    return differing_nodes(nodes, table.candidates(nodes.select(table.key)), table.key)
+
+
+def differing_nodes(nodes: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
+    """Return those ``nodes`` that are not among the ``stored`` ones with the same properties."""
+    node = F.struct(*stored.columns)
+    compared = nodes.join(stored.select(*key, node.alias("stored")), key, "left")
+    return compared.where(~node.eqNullSafe(F.col("stored"))).drop("stored")
 
 
 def merge_edges(warehouse: Warehouse, edges: Graph) -> None:
     """Add the edges that are new and run between stored nodes."""
 
     def merge(kind: str) -> None:
-        # The edges are read three times, and participations come from ranking all statements.
-        offered = materialize(edges[kind]) if kind == "PARTICIPATED_IN" else edges[kind]
-        connected = between_stored_nodes(warehouse, kind, offered)
-        warehouse.graph_table(kind).insert_absent(connected.distinct())
+        table, new = warehouse.graph_table(kind), edges[kind]
+        # The new edges are read three times, and participations come from ranking all statements.
+        if table.exists() or kind == "PARTICIPATED_IN":
+            new = materialize(table.absent(new))
+        table.append(between_stored_nodes(warehouse, kind, new).distinct())
 
     for_each(warehouse.spark, merge, edges)
 

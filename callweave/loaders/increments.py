@@ -10,7 +10,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callweave.loaders.graph import merge_edges, merge_nodes
+from callweave.loaders.graph import differing_nodes, merge_edges, merge_nodes
 from callweave.loaders.manifest import Manifest
 from callweave.loaders.run import Run
 from callweave.loaders.transcripts import admit_transcripts, master_listings
@@ -30,7 +30,9 @@ from callweave.plans.statements import (
     texts_of,
     transcripts_of,
 )
+from callweave.sources.tables import Sources
 from callweave.storage.scratch import Measured, materialize
+from callweave.storage.table import Table
 from callweave.storage.warehouse import Warehouse
 
 _CALL = ["companyid", "keydevid"]
@@ -56,15 +58,31 @@ def load_increment(run: Run, attempt: int = 1) -> Transcripts:
     redone = Measured(_except_of(failed, affected))
     _renew_speakers(warehouse, redone.rows, accepted.passages, failed)
     if redone.count or not loaded.exists():
-        texts = texts_of(manifest.sources_of(redone.rows), accepted.passages)
-        worded = replace(accepted, texts=texts, extent=None)
-        merge_nodes(warehouse, {"Statement": statement_nodes(worded, accepted.passages)})
+        stored, sources = warehouse.graph_table("Statement"), manifest.sources_of(redone.rows)
+        merge_nodes(warehouse, {"Statement": due_statements(stored, sources, accepted)})
         merge_edges(warehouse, transcript_edges(accepted))
         warehouse.open_failures.delete(redone.rows.select("companyid").distinct())
         loaded.upsert(_except_of(failed, due))
     return transcripts
 
 
+def due_statements(stored: Table, sources: Sources, transcripts: Transcripts) -> DataFrame:
+    """Return the transcripts' Statement nodes that are not ``stored`` as they are.
+
+    As in the manifest, texts are compared by their digests. Only those that differ are shuffled.
+    """
+    passages = transcripts.passages
+    texts = texts_of(sources, passages)
+    if not stored.exists():
+        return statement_nodes(replace(transcripts, texts=texts, extent=None), passages)
+    digests = texts.withColumn("componenttext", F.xxhash64("componenttext"))
+    offered = statement_nodes(replace(transcripts, texts=digests, extent=None), passages)
+    known = stored.candidates(passages.select(COMPONENT)).withColumn("text", F.xxhash64("text"))
+    due = materialize(differing_nodes(offered, known, stored.key).drop("text"))
+    worded = due.join(texts_of(sources, due).toDF(COMPONENT, "text"), COMPONENT)
+    return worded.select(stored.schema.names)
+
+
 def _digested_versions(run: Run, manifest: Manifest) -> DataFrame:
     """Return each company, call and version with a ``digest`` of all that its loading depends on."""
     published = published_versions(run.sources, master_listings(run))
