@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from callweave.archive import open_archive
 from callweave.network.structure import call_network, network_nodes
 from callweave.operators.connectivity import both_directions
-from callweave.operators.propagation import Network, repeat
+from callweave.operators.joins import look_up
+from callweave.operators.propagation import BundledNetwork, repeat
+from callweave.plans.graph import Graph
 from callweave.storage.scratch import materialize
 from callweave.storage.warehouse import Warehouse
 
@@ -30,15 +32,21 @@ def graph_node_embeddings(
     speaker and a call predicts a link. Operators and nodes without edges are close to nothing.
     """
     graph = open_archive(spark, source_dir).graph
-    vectors = embed_nodes(network_nodes(graph), call_network(graph), dimensions, iterations)
+    vectors = embed_nodes(network_nodes(graph), _bundled_by_company(graph), dimensions, iterations)
     warehouse = Warehouse(spark, warehouse_dir)
     return warehouse.publish("research/node_embeddings", vectors.select("key.*", "embedding"))
 
 
 def embed_nodes(nodes: DataFrame, edges: DataFrame, dimensions: int, iterations: int) -> DataFrame:
-    """Return a unit ``embedding`` per ``key``, given one column of nodes and undirected edges."""
+    """Return a unit ``embedding`` per ``key``, given one column of nodes and undirected edges.
+
+    Edges that share many nodes may share a ``bundle``. That saves shuffling and has no part in the result.
+    """
+    if "bundle" not in edges.columns:
+        edges = edges.withColumn("bundle", F.xxhash64("dst"))
+    arcs = both_directions(edges, "bundle").withColumn("is_loop", F.lit(False))
     loops = nodes.toDF("src").select("src", F.col("src").alias("dst"), F.lit(True).alias("is_loop"))
-    network = Network(materialize(both_directions(edges).withColumn("is_loop", F.lit(False)).union(loops)))
+    network = BundledNetwork(materialize(arcs.unionByName(loops, allowMissingColumns=True)))
     axes = [f"x{axis}" for axis in range(dimensions)]
 
     def normalized(rows: DataFrame) -> DataFrame:
@@ -49,8 +57,9 @@ def embed_nodes(nodes: DataFrame, edges: DataFrame, dimensions: int, iterations:
     def step(state: DataFrame) -> DataFrame:
         # Unrelated neighbours then weigh as much together as the node itself; agreeing ones more.
         pull = F.when(F.col("is_loop"), 1.0).otherwise(1 / F.sqrt("degree"))
-        received = network.send(state).withColumn("pull", pull).groupBy("node", "degree")
-        return normalized(received.agg(*(F.expr(f"sum({x} * pull) AS {x}") for x in axes)))
+        received = network.send(state).withColumn("pull", pull).groupBy("node")
+        sums = (F.expr(f"sum({x} * pull) AS {x}") for x in axes)
+        return normalized(received.agg(F.max("degree").alias("degree"), *sums))
 
     start = network.nodes.selectExpr(
         "node", "degree", *(f"sign(xxhash64(key, '{x}')) / sqrt({dimensions}) AS {x}" for x in axes)
@@ -61,3 +70,10 @@ def embed_nodes(nodes: DataFrame, edges: DataFrame, dimensions: int, iterations:
     centred = smoothed.withColumns({x: F.col(x) - mean[x] for x in axes})
     embedding = F.array(*axes).cast("array<float>").alias("embedding")
     return normalized(centred).select("key", embedding)
+
+
+def _bundled_by_company(graph: Graph) -> DataFrame:
+    """Return the call network with one ``bundle`` per company, whose calls have much the same speakers."""
+    owners = graph["ARRANGED"].groupBy("dst").agg(F.min("src").alias("bundle"))
+    edges = call_network(graph).withColumn("call", F.col("dst.node_id"))
+    return look_up(edges, "call", owners, "left", spread_by="src").drop("call")

@@ -16,10 +16,10 @@ from callweave.storage.scratch import Measured, materialize
 _LEVELS_PER_UNION = 64
 
 
-def both_directions(edges: DataFrame) -> DataFrame:
-    """Turn undirected ``(src, dst)`` edges into two arcs each, reading them once."""
+def both_directions(edges: DataFrame, *further: str) -> DataFrame:
+    """Turn undirected ``(src, dst)`` edges into two arcs each, with ``further`` columns, in one reading."""
     forth, back = F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    return edges.select(F.inline(F.array(forth, back)))
+    return edges.select(F.inline(F.array(forth, back)), *further)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callweave.functions.conditions import total
@@ -30,9 +30,9 @@ class Network:
         """Take ``src``, ``dst`` and any further columns, with each edge in both directions."""
         self._arcs_per_slice = arcs_per_slice
         degrees = arcs.groupBy(F.col("src").alias("key")).agg(F.count("*").alias("degree"))
-        numbered = Measured(
-            assign_ids(degrees, ["key"]).withColumnRenamed("id", "node"), arcs=total("degree")
-        )
+        nodes = assign_ids(degrees, ["key"]).withColumnRenamed("id", "node")
+        numbered = Measured(nodes, arcs=total("degree"), hubs=F.count_if(self._slices() > 1))
+        self._arc_count, self._hub_count = numbered.measures["arcs"], numbered.measures["hubs"]
         self.nodes = numbered.rows
         self.node_count = numbered.count
         further = [name for name in arcs.columns if name not in ("src", "dst")]
@@ -42,9 +42,8 @@ class Network:
             .withColumn("slice", bucket(["receiver"], self._slices()))
             .select("sender", "slice", "receiver", "receiver_degree", *further)
         )
-        tasks = min(shuffle_tasks(arcs), numbered.measures["arcs"] // _MIN_ARCS_PER_TASK + 2)
         # Cached in this layout, the arcs are not shuffled or sorted again. Lost parts come back from storage.
-        self._arcs = stored.repartition(tasks, *_ROUTE).sortWithinPartitions(*_ROUTE).persist()
+        self._arcs = self._laid_out(stored).persist()
         # Spark knows the layout only once the cache is filled.
         self._arcs.count()
 
@@ -71,10 +70,42 @@ class Network:
         finally:
             self._arcs.unpersist()
 
+    def _laid_out(self, arcs: DataFrame) -> DataFrame:
+        tasks = min(shuffle_tasks(arcs), self._arc_count // _MIN_ARCS_PER_TASK + 2)
+        return arcs.repartition(tasks, *_ROUTE).sortWithinPartitions(*_ROUTE)
+
     def _slices(self) -> Column:
         return F.ceil(F.col("degree") / self._arcs_per_slice)
 
 
+class BundledNetwork(Network):
+    """A network for wide values, such as vectors, which it shuffles per node and bundle instead of per arc.
+
+    The arcs have an integer ``bundle``; one with null joins another of its sender. A value travels once to
+    each bundle in which its node has arcs, and is copied to those only there, so a following aggregation
+    sends back one row per receiver and bundle. Any bundles give the same rows; the fewer nodes they share,
+    the less is shuffled. Adaptive execution splits a bundle that is too large for one task.
+    """
+
+    def send(self, state: DataFrame) -> DataFrame:
+        copies = state.withColumn("slice", every_bucket(self._slices())) if self._hub_count else state
+        senders = copies.withColumnRenamed("node", "sender").drop("degree")
+        bundled = self._arcs.join(senders, self._route()).drop(*_ROUTE).hint("rebalance", "bundle")
+        delivered = bundled.select(F.inline("arcs"), *bundled.drop("bundle", "arcs").columns)
+        return delivered.withColumnsRenamed({"receiver": "node", "receiver_degree": "degree"})
+
+    def _laid_out(self, arcs: DataFrame) -> DataFrame:
+        route, arc = self._route(), F.struct(*arcs.drop(*_ROUTE, "bundle").columns)
+        bundle = F.coalesce("bundle", F.min("bundle").over(Window.partitionBy(route)), "sender")
+        placed = arcs.repartition(shuffle_tasks(arcs), *route).withColumn("bundle", bundle)
+        bundled = placed.groupBy(*route, "bundle").agg(F.collect_list(arc).alias("arcs"))
+        return bundled.sortWithinPartitions(route)
+
+    def _route(self) -> list[str]:
+        """Without slices, a state that was grouped by ``node`` lies beside its arcs already."""
+        return _ROUTE if self._hub_count else ["sender"]
+
+
 def repeat(step: Callable[[DataFrame], DataFrame], state: DataFrame, times: int) -> DataFrame:
     """Apply ``step`` several times, writing the state down now and then to cut its lineage."""
     saved = None
