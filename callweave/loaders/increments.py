@@ -30,6 +30,7 @@ from callweave.plans.statements import (
     texts_of,
     transcripts_of,
 )
+from callweave.session import together
 from callweave.sources.tables import Sources
 from callweave.storage.scratch import Measured, materialize
 from callweave.storage.table import Table
@@ -47,22 +48,34 @@ def load_increment(run: Run, attempt: int = 1) -> Transcripts:
     """
     warehouse, manifest, loaded = run.warehouse, Manifest(run), run.warehouse.loaded_versions
     versions = materialize(_digested_versions(run, manifest))
-    before = loaded.read().where(F.isnotnull("digest"))
-    withdrawn = other_rows(before, versions, loaded.key).withColumn("digest", F.lit(None))
-    due = materialize(other_rows(versions, before, versions.columns).unionByName(withdrawn))
-    of_due_calls = matching_rows(versions.unionByName(due), due.select(_CALL).distinct(), _CALL)
-    affected = materialize(of_due_calls.select(_VERSION).distinct())
-    transcripts = _statements_of(affected, versions, run, manifest)
+    if first := not loaded.exists():
+        # Every version is due, so there is nothing to compare with and nothing to narrow the sources to.
+        due, affected = versions, versions.select(_VERSION).distinct()
+        transcripts = transcripts_of(run.sources, newest_passages(run.sources, due), master_listings(run))
+    else:
+        due = _due_versions(versions, loaded)
+        of_due_calls = matching_rows(versions.unionByName(due), due.select(_CALL).distinct(), _CALL)
+        affected = materialize(of_due_calls.select(_VERSION).distinct())
+        transcripts = _statements_of(affected, versions, run, manifest)
     accepted = admit_transcripts(warehouse, transcripts, attempt)
     failed = materialize(transcripts.failed_companies())
     redone = Measured(_except_of(failed, affected))
-    _renew_speakers(warehouse, redone.rows, accepted.passages, failed)
-    if redone.count or not loaded.exists():
-        stored, sources = warehouse.graph_table("Statement"), manifest.sources_of(redone.rows)
-        merge_nodes(warehouse, {"Statement": due_statements(stored, sources, accepted)})
+
+    def renew_speakers() -> None:
+        _renew_speakers(warehouse, redone.rows, accepted.passages, failed)
+
+    def renew_statements() -> None:
+        sources = run.sources if first else manifest.sources_of(redone.rows)
+        nodes = due_statements(warehouse.graph_table("Statement"), sources, accepted)
+        merge_nodes(warehouse, {"Statement": nodes})
+
+    if redone.count or first:
+        together(run.spark, renew_speakers, renew_statements)
         merge_edges(warehouse, transcript_edges(accepted))
         warehouse.open_failures.delete(redone.rows.select("companyid").distinct())
         loaded.upsert(_except_of(failed, due))
+    else:
+        renew_speakers()
     return transcripts
 
 
@@ -92,6 +105,13 @@ def _digested_versions(run: Run, manifest: Manifest) -> DataFrame:
     return linked.select(*_CALL, "transcriptid", F.xxhash64("content", "has_node").alias("digest"))
 
 
+def _due_versions(versions: DataFrame, loaded: Table) -> DataFrame:
+    """Return the ``versions`` that are new or changed, and the withdrawn ones without a digest."""
+    before = loaded.read().where(F.isnotnull("digest"))
+    withdrawn = other_rows(before, versions, loaded.key).withColumn("digest", F.lit(None))
+    return materialize(other_rows(versions, before, versions.columns).unionByName(withdrawn))
+
+
 def _statements_of(affected: DataFrame, versions: DataFrame, run: Run, manifest: Manifest) -> Transcripts:
     """Derive the statements that lie in the ``affected`` versions.
 
