@@ -196,7 +196,7 @@ def choose_by_version(passages: DataFrame, speakers: DataFrame, versions: DataFr
     won = F.col("offered").bitwiseAND(F.bitwise_not(F.zeroifnull(taken))).alias("won")
     winners = materialize(offers.select(*part, "companyid", "keydevid", won).where(F.col("won") != 0))
 
-    candidates = near_ids(spoken, winners, "transcriptid")
+    candidates = reduced_to(spoken, winners.select("transcriptid"))
     first = keep_first(candidates.repartition(*part), [*part, POSITION], [COMPONENT])
     newest = first.join(winners, part).where(F.col("won").bitwiseAND(bit) != 0)
     named = first_in_runs(with_ids_of(speakers, candidates, COMPONENT), COMPONENT, SPEAKER)
