@@ -14,6 +14,7 @@ from callweave.loaders.run import Run
 from callweave.loaders.transcripts import ensure_transcript_graph
 from callweave.plans.companies import closed_companies, named_companies
 from callweave.plans.graph import EDGES, NODES, Graph, ends_of, flatten
+from callweave.session import for_each
 from callweave.storage.warehouse import Warehouse
 
 
@@ -78,9 +79,11 @@ def _delete(run: Run, companies: Sequence[int] | None, for_good: bool) -> None:
 
 
 def _with_lost_edges(warehouse: Warehouse) -> Graph:
-    graph = dict(warehouse.graph())
-    # A later load may have brought a logged edge back.
-    lost = {kind: removed_edges(warehouse, kind).read().subtract(graph[kind]) for kind in EDGES}
+    def still_lost(kind: str) -> DataFrame:
+        """A later load may have brought a logged edge back."""
+        return warehouse.graph_table(kind).absent(removed_edges(warehouse, kind).read().distinct())
+
+    graph, lost = dict(warehouse.graph()), dict(zip(EDGES, for_each(warehouse.spark, still_lost, EDGES)))
     for label, (key, *_) in NODES.items():
         sides = ((kind, side) for kind in EDGES for side, end in ends_of(kind).items() if end == label)
         ends = (lost[kind].select(side) for kind, side in sides)
