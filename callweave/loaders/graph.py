@@ -14,7 +14,7 @@ from callweave.functions.conditions import total
 from callweave.loaders.masters import call_master, company_master
 from callweave.loaders.run import Run
 from callweave.operators.bitmaps import fit_bitmaps, with_ids_of
-from callweave.operators.joins import look_up
+from callweave.operators.joins import look_up, spread_over
 from callweave.operators.keys import repeated_keys, require_unique
 from callweave.operators.stacking import stack
 from callweave.plans.graph import (
@@ -35,14 +35,15 @@ from callweave.storage.table import Table
 from callweave.storage.warehouse import Warehouse
 
 
-def merge_nodes(warehouse: Warehouse, nodes: Graph) -> None:
+def merge_nodes(warehouse: Warehouse, nodes: Graph, buckets: int | None = None) -> None:
     """Upsert nodes, given once per key. All properties are set, so a null clears the old value.
 
     Only the nodes that are new or differ are written, so a repeated load adds nothing for readers to merge.
+    A new Statement table gets so many ``buckets``, if they are given.
     """
 
     def merge(label: str) -> None:
-        table = warehouse.graph_table(label)
+        table = warehouse.graph_table(label, buckets)
         table.upsert(changed_nodes(table, nodes[label]))
 
     for_each(warehouse.spark, merge, nodes)
@@ -62,15 +63,16 @@ def differing_nodes(nodes: DataFrame, stored: DataFrame, key: list[str]) -> Data
     return compared.where(~node.eqNullSafe(F.col("stored"))).drop("stored")
 
 
-def merge_edges(warehouse: Warehouse, edges: Graph) -> None:
-    """Add the edges that are new and run between stored nodes."""
+def merge_edges(warehouse: Warehouse, edges: Graph, tasks: int | None = None) -> None:
+    """Add the edges that are new and run between stored nodes. So many ``tasks`` drop the repeated ones."""
 
     def merge(kind: str) -> None:
         table, new = warehouse.graph_table(kind), edges[kind]
         # The new edges are read three times, and participations come from ranking all statements.
         if table.exists() or kind == "PARTICIPATED_IN":
             new = materialize(table.absent(new))
-        table.append(between_stored_nodes(warehouse, kind, new).distinct())
+        new = between_stored_nodes(warehouse, kind, new)
+        table.append(spread_over(new, tasks, *table.key).distinct())
 
     for_each(warehouse.spark, merge, edges)
 

@@ -1,5 +1,7 @@
 """Staging transcripts as JSON Lines and loading them into the graph."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from callweave.functions.conditions import total
 from callweave.loaders.graph import ensure_call_nodes, merge_edges, merge_nodes
 from callweave.loaders.masters import company_master
 from callweave.loaders.run import Run
+from callweave.operators.joins import shuffle_tasks, tasks_for
 from callweave.plans.aliases import spoken_by_survivors
 from callweave.plans.graph import TRANSCRIPT_KINDS, transcript_edges, transcript_nodes
 from callweave.plans.statements import (
@@ -17,6 +20,7 @@ from callweave.plans.statements import (
     narrowed_to,
 )
 from callweave.session import together
+from callweave.storage.keyed import bucket_count
 from callweave.storage.scratch import materialize
 from callweave.storage.warehouse import Warehouse
 
@@ -122,8 +126,9 @@ def load_transcripts(warehouse: Warehouse, transcripts: Transcripts, attempt: in
     """
     had_failures = warehouse.open_failures.exists()
     accepted = admit_transcripts(warehouse, transcripts, attempt)
-    merge_nodes(warehouse, transcript_nodes(accepted))
-    merge_edges(warehouse, transcript_edges(accepted))
+    buckets = _statement_buckets(warehouse, transcripts.passages)
+    merge_nodes(warehouse, transcript_nodes(replace(accepted, partitions=buckets)), buckets)
+    merge_edges(warehouse, transcript_edges(accepted), buckets)
     if had_failures:
         warehouse.open_failures.delete(accepted.passages.select("companyid").distinct())
     return accepted
@@ -135,5 +140,13 @@ def ensure_transcript_graph(run: Run) -> None:
         load_transcripts(run.warehouse, prepare_load(run, company_master(run)))
 
 
+def _statement_buckets(warehouse: Warehouse, passages: DataFrame) -> int | None:
+    """Return the buckets that the Statement table has or needs; None if the session's partitions do."""
+    if not (folders := warehouse.graph_table("Statement").folders()):
+        return tasks_for(passages, passages.count())
+    stored = bucket_count(warehouse.spark, folders[0])
+    return stored if stored > shuffle_tasks(passages) else None
+
+
 def _is_large(transcripts: Transcripts) -> bool:
     return transcripts.passages.count() > MAX_PLAIN_STATEMENTS

@@ -1,5 +1,6 @@
 """Joins for nullable and for hot keys. Only counted ids are broadcast by force; Spark decides the rest."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,8 @@ MAX_BROADCAST_IDS = 250_000
 # ``run_join`` pays if runs hold this many rows on average, and none holds more than that many.
 MIN_MEAN_RUN = 16
 MAX_RUN = 100_000
+# So many passages of a few sentences each are sorted in about 400 megabytes.
+MAX_TASK_ROWS = 1_500_000
 
 _BITS_PER_COARSENING = 4
 _RUN, _RUN_BITS = "_run", 6
@@ -74,23 +77,23 @@ def near_ids(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
     return rows.where(in_range).join(F.broadcast(blocks.rows), in_block, "left_semi")
 
 
-def run_join(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+def run_join(rows: DataFrame, others: DataFrame, column: str, tasks: int | None = None) -> DataFrame:
     """Return the inner join on an integer id, shuffling runs of 64 consecutive ids together.
 
     Neighbouring rows tend to repeat each other's values, so the shuffle compresses far better than one
     that scatters them, and so does whatever is written next. A row is compared with all of its run.
     """
     own, other = F.col(column), F.col("_other_id")
-    left, right = _with_run(rows, column), _with_run(others, column)
+    left, right = (spread_over(_with_run(side, column), tasks, _RUN) for side in (rows, others))
     right = right.withColumnsRenamed({column: "_other_id", _RUN: "_other_run"})
     # Spark would shuffle by the id itself if it were compared for equality.
     joined = left.join(right, [F.col(_RUN) == F.col("_other_run"), own.between(other, other)])
     return joined.select(column, *joined.drop(column, _RUN, "_other_id", "_other_run").columns)
 
 
-def first_in_runs(rows: DataFrame, column: str, order: Order) -> DataFrame:
+def first_in_runs(rows: DataFrame, column: str, order: Order, tasks: int | None = None) -> DataFrame:
     """Keep the first row of each id, partitioned so that ``run_join`` need not shuffle them again."""
-    return keep_first(_with_run(rows, column).repartition(_RUN), [_RUN, column], order)
+    return keep_first(shuffled(_with_run(rows, column), tasks, _RUN), [_RUN, column], order)
 
 
 def lies_in_runs(rows: DataFrame, column: str) -> bool:
@@ -166,6 +169,23 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: DataFrame, count: int) -> int | None:
+    """Return how many tasks it takes to sort ``count`` rows in memory; None if the session has enough."""
+    usual = shuffle_tasks(rows)
+    waves = math.ceil(count / (usual * MAX_TASK_ROWS))
+    return usual * waves if waves > 1 else None
+
+
+def spread_over(rows: DataFrame, tasks: int | None, *key: str) -> DataFrame:
+    """Have the next step by ``key`` run in so many ``tasks``; with None its shuffle is left to Spark."""
+    return rows.repartition(tasks, *key) if tasks else rows
+
+
+def shuffled(rows: DataFrame, tasks: int | None, *key: str) -> DataFrame:
+    """Partition the rows by ``key``, for so many ``tasks`` or for as many as Spark chooses."""
+    return rows.repartition(tasks, *key) if tasks else rows.repartition(*key)
+
+
 def bucket(columns: Sequence[str], buckets: Column) -> Column:
     """Assign a row to a bucket by its values, so that a repeated task assigns it alike."""
     return F.pmod(F.xxhash64(*columns), buckets).cast("int")

@@ -113,9 +113,9 @@ def transcript_nodes(transcripts: Transcripts) -> Graph:
 
 def statement_nodes(transcripts: Transcripts, passages: DataFrame) -> DataFrame:
     """Return one node, with its text, per component among some of the transcripts' passages."""
-    if "componenttext" in passages.columns:
+    if transcripts.partitions or "componenttext" in passages.columns:
         # Ranking would sort, and spill, each input split's text before the shuffle, to drop a few copies.
-        passages = passages.repartition(shuffle_tasks(passages), COMPONENT)
+        passages = passages.repartition(transcripts.partitions or shuffle_tasks(passages), COMPONENT)
     once = keep_first(passages, [COMPONENT], [F.desc("companyid")])
     return as_statement_nodes(transcripts.with_text(once, by_component=True))
 

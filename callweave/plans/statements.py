@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callweave.functions.conditions import first_that_applies
+from callweave.functions.conditions import first_that_applies, total
 from callweave.operators.bitmaps import bitmap_count, fit_bitmaps, with_ids_of
 from callweave.operators.bloom import filtered_by, reduced_to
 from callweave.operators.joins import (
@@ -21,6 +21,10 @@ from callweave.operators.joins import (
     near_ids,
     run_join,
     salted_join,
+    shuffled,
+    spread_over,
+    tasks_for,
+    within_range_of,
 )
 from callweave.operators.ranking import keep_first
 from callweave.operators.stacking import stack
@@ -71,6 +75,8 @@ class Transcripts:
     """The source values that are no ids and spoil a company's statements; see ``traced_bad_ids``."""
     extent: tuple[int, int] | None = None
     """How many ids and bitmaps the ``passages`` take at most, if the ``texts`` are to be cut down to them."""
+    partitions: int | None = None
+    """Into how many parts the text is shuffled by component, if not into as many as the session uses."""
 
     def with_text(self, rows: DataFrame, *, by_component: bool = False) -> DataFrame:
         """Add ``componenttext`` to rows that hold a company and a component id, unless they have it.
@@ -82,9 +88,11 @@ class Transcripts:
         texts, key = self.texts, self.texts.drop("componenttext").columns
         if self.extent:
             texts = filtered_by(texts, self.passages.select(COMPONENT), *self.extent)
-        if by_component or key != [COMPONENT]:
+        if key != [COMPONENT]:
             return rows.join(texts, key)
-        return run_join(rows, texts, COMPONENT)
+        if by_component:
+            return rows.join(spread_over(texts, self.partitions, COMPONENT), key)
+        return run_join(rows, texts, COMPONENT, tasks_for(texts, self.extent[0]) if self.extent else None)
 
     def statements(self, passages: DataFrame | None = None) -> DataFrame:
         """Return all passages, or the given ones, with every column of a staged statement."""
@@ -161,7 +169,12 @@ def newest_passages(sources: Sources, listings: DataFrame) -> DataFrame:
         lambda: fit_bitmaps(speakers, "transcriptcomponentid"),
     )
     versions = published_versions(sources, listings)
-    if in_runs and markable and not crowded and longest <= MAX_ORDINARY_PASSAGES:
+    ordinary = in_runs and not crowded and longest <= MAX_ORDINARY_PASSAGES
+    if ordinary and not markable:
+        # Speaker rows without a passage name nobody, but their stray ids can take a bitmap each.
+        speakers = within_range_of(speakers, passages, "transcriptcomponentid")
+        markable = fit_bitmaps(speakers, "transcriptcomponentid")
+    if ordinary and markable:
         return choose_by_version(passages, speakers, versions)
     return choose_by_passage(passages, speakers, versions, crowded)
 
@@ -194,12 +207,14 @@ def choose_by_version(passages: DataFrame, speakers: DataFrame, versions: DataFr
     newest_first = Window.partitionBy("keydevid", "companyid", "stretch").orderBy(F.desc("transcriptid"))
     taken = F.bit_or("offered").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
     won = F.col("offered").bitwiseAND(F.bitwise_not(F.zeroifnull(taken))).alias("won")
-    winners = materialize(offers.select(*part, "companyid", "keydevid", won).where(F.col("won") != 0))
+    wins = offers.select(*part, "companyid", "keydevid", won).where(F.col("won") != 0)
+    counted = Measured(wins, statements=total(F.bit_count("won")))
+    winners, tasks = counted.rows, tasks_for(passages, counted.measures["statements"])
 
     candidates = reduced_to(spoken, winners.select("transcriptid"))
-    first = keep_first(candidates.repartition(*part), [*part, POSITION], [COMPONENT])
+    first = keep_first(shuffled(candidates, tasks, *part), [*part, POSITION], [COMPONENT])
     newest = first.join(winners, part).where(F.col("won").bitwiseAND(bit) != 0)
-    named = first_in_runs(with_ids_of(speakers, candidates, COMPONENT), COMPONENT, SPEAKER)
+    named = first_in_runs(with_ids_of(speakers, candidates, COMPONENT), COMPONENT, SPEAKER, tasks)
     statements = run_join(_once_per_company(newest, "stretch"), named, COMPONENT)
     return statements.select(*_STATEMENT, *SPEAKER, "keydevid", "copies")
 

@@ -19,6 +19,8 @@ from callweave.storage.formats import TEXT_PARQUET, FileFormat
 FILE_ROWS = 1_000_000
 
 _BUCKETS = "_buckets"
+# A bucket that is sized for one task would fill about one file, which no lookup could skip.
+_FILES_PER_SIZED_BUCKET = 8
 
 
 @dataclass(frozen=True)
@@ -28,36 +30,39 @@ class Clustered(FileFormat):
     key: Sequence[str] = ()
 
     @classmethod
-    def by(cls, key: Sequence[str]) -> "Clustered":
+    def by(cls, key: Sequence[str], **layout) -> "Clustered":
         """Return the format for a key. Its Bloom filters are sized to the values that each one holds."""
         options = {"parquet.bloom.filter.adaptive.enabled": True, "parquet.block.row.count.limit": FILE_ROWS}
         for name in key:
             options[f"parquet.bloom.filter.enabled#{name}"] = True
             options[f"parquet.bloom.filter.candidates.number#{name}"] = 10
-        return cls("parquet", options, key=key)
+        return cls("parquet", options, key=key, **layout)
 
     def save(self, rows: DataFrame, folder: str, beside: Sequence[str], partition_by: Sequence[str]) -> int:
         ranged = rows if _is_small(rows) else rows.repartitionByRange(*self.key)
         return super().save(ranged.sortWithinPartitions(*self.key), folder, beside, partition_by)
 
 
+@dataclass(frozen=True)
 class Bucketed(Clustered):
     """Spark's bucketed, sorted files, which it joins on their key without a shuffle. No key may be null.
 
-    A table gets as many buckets as the session has shuffle partitions, and keeps them until it is next
+    A table gets the given ``buckets``, or one per shuffle partition, and keeps them until it is next
     replaced. Within a bucket the files hold consecutive ranges. Spark knows buckets only from its catalog,
     so the folder is an external table for the moment that it takes to plan a read or to finish a write.
     """
 
+    buckets: int | None = None
     has_null_keys = False
 
     def save(self, rows: DataFrame, folder: str, beside: Sequence[str], partition_by: Sequence[str]) -> int:
         spark = rows.sparkSession
-        buckets = _bucket_count(spark, beside[0]) if beside else shuffle_tasks(rows)
+        buckets = bucket_count(spark, beside[0]) if beside else self.buckets or shuffle_tasks(rows)
         if not buckets:
             return super().save(rows, folder, beside, partition_by)
         writer, written = self.writer(rows.repartition(buckets, *self.key))
-        writer = writer.options(path=files.qualified(spark, folder), maxRecordsPerFile=FILE_ROWS)
+        file_rows = FILE_ROWS // _FILES_PER_SIZED_BUCKET if self.buckets else FILE_ROWS
+        writer = writer.options(path=files.qualified(spark, folder), maxRecordsPerFile=file_rows)
         writer = writer.options(**TEXT_PARQUET.write_options)
         with _catalog_entry(spark) as name:
             writer.bucketBy(buckets, *self.key).sortBy(*self.key).saveAsTable(name)
@@ -65,7 +70,7 @@ class Bucketed(Clustered):
         return written.get["rows"]
 
     def load(self, spark: SparkSession, schema: StructType, base: str, folders: Sequence[str]) -> DataFrame:
-        buckets, key = _bucket_count(spark, folders[0]), ", ".join(self.key)
+        buckets, key = bucket_count(spark, folders[0]), ", ".join(self.key)
         if not buckets:
             return super().load(spark, schema, base, folders)
         with _catalog_entry(spark) as name:
@@ -81,7 +86,7 @@ def _is_small(rows: DataFrame) -> bool:
     return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _bucket_count(spark: SparkSession, folder: str) -> int:
+def bucket_count(spark: SparkSession, folder: str) -> int:
     """Zero for a folder that was written without buckets; its table stays so until it is compacted."""
     return int(files.read_text(spark, f"{folder}/{_BUCKETS}") or 0)
 

@@ -161,12 +161,16 @@ class Warehouse:
         path = f"{[staged.path, *staged.folders()][-1]}/_parquet"
         return Table(self.spark, path, staged.schema, file_format=TEXT_PARQUET)
 
-    def graph_table(self, kind: str) -> Table:
-        """Return the table of a node label or an edge type. The one with all the text is bucketed."""
+    def graph_table(self, kind: str, buckets: int | None = None) -> Table:
+        """Return the table of a node label or an edge type.
+
+        The one with all the text is bucketed; ``buckets`` is for its first write.
+        """
         schema = ", ".join(f"{name} {data_type}" for name, data_type in columns_of(kind).items())
         layer = "nodes" if kind in NODES else "edges"
-        file_format = (Bucketed if kind == "Statement" else Clustered).by(key_of(kind))
-        return self.table(f"graph/{layer}/{kind}", schema, key_of(kind), file_format=file_format)
+        key = key_of(kind)
+        file_format = Bucketed.by(key, buckets=buckets) if kind == "Statement" else Clustered.by(key)
+        return self.table(f"graph/{layer}/{kind}", schema, key, file_format=file_format)
 
     def has_graph(self, kinds: Iterable[str]) -> bool:
         """Tell whether all of the given node and edge tables have been written."""
