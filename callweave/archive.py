@@ -122,15 +122,20 @@ class DerivedArchive(Archive):
 
     @cached_property
     def graph(self) -> Graph:
-        calls, _ = self.calls_and_transcripts()
+        self.calls_and_transcripts()
+        return self.graph_with(self.loaded_transcripts)
+
+    def graph_with(self, transcripts: Transcripts) -> Graph:
+        """Return the graph of this archive's companies and calls, and of the given transcripts."""
+        calls = self.calls
         # Every edge starts at a node by construction; only its call may be missing.
         linked = {
-            kind: edges.distinct().join(node_keys(calls, "dst"), "dst", "left_semi").select("src", "dst")
-            for kind, edges in transcript_edges(self.loaded_transcripts).items()
+            kind: edges.join(node_keys(calls, "dst"), "dst", "left_semi").select("src", "dst").distinct()
+            for kind, edges in transcript_edges(transcripts).items()
         }
         return {
             **master_nodes(self.companies, calls),
-            **transcript_nodes(self.loaded_transcripts),
+            **transcript_nodes(transcripts),
             **master_edges(self.companies, calls),
             **linked,
         }

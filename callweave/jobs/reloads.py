@@ -5,6 +5,7 @@ up by repeated loads drifts away from one built afresh. These jobs show by how m
 """
 
 from datetime import UTC, datetime
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from callweave.loaders.run import Run
 from callweave.operators.stacking import stack
 from callweave.plans.companies import build_companies
 from callweave.plans.graph import KINDS, NODES, Graph, key_of
+from callweave.plans.statements import sharing_texts
 from callweave.session import for_each, together
 from callweave.sources.schemas import MASTER_SOURCES, UPSTREAM_SOURCES
 from callweave.sources.tables import Sources
@@ -76,7 +78,7 @@ def reload_transcript_edges(
     it, and ``stale`` if the present sources no longer produce it.
     """
     run = Run.open(spark, source_dir, warehouse_dir)
-    old, new = _then_and_now(run.sources, as_of)
+    old, new = for_each(spark, attrgetter("graph"), _then_and_now(run.sources, as_of))
 
     def reload(kind: str) -> DataFrame:
         table = run.warehouse.table(f"reloads/{kind}", "src bigint, dst bigint, run_no int", key_of(kind))
@@ -97,7 +99,10 @@ def graph_change_report(
     spark: SparkSession, source_dir: str, *, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Count, per kind, what a rebuild would add, remove and change in a graph of an earlier time."""
-    return compare_graphs(*_then_and_now(Sources.at(spark, source_dir), as_of))
+    sources = Sources.at(spark, source_dir)
+    old, new = _then_and_now(sources, as_of)
+    earlier, later = sharing_texts(sources, for_each(spark, attrgetter("loaded_transcripts"), [old, new]))
+    return compare_graphs(old.graph_with(earlier), new.graph_with(later))
 
 
 def compare_graphs(old: Graph, new: Graph) -> DataFrame:
@@ -120,9 +125,14 @@ def compare_graphs(old: Graph, new: Graph) -> DataFrame:
     return stack({kind: compare(kind) for kind in KINDS})
 
 
-def _then_and_now(sources: Sources, as_of: datetime) -> list[Graph]:
+def _then_and_now(sources: Sources, as_of: datetime) -> list[DerivedArchive]:
+    def derive(snapshot: Sources) -> DerivedArchive:
+        archive = DerivedArchive(snapshot)
+        archive.calls_and_transcripts()
+        return archive
+
     snapshots = [sources.check(*UPSTREAM_SOURCES).published_before(as_of), sources]
-    return for_each(sources.spark, lambda snapshot: DerivedArchive(snapshot).graph, snapshots)
+    return for_each(sources.spark, derive, snapshots)
 
 
 def _run_number(last_id_of_first_run: int) -> Column:

@@ -5,8 +5,10 @@ a call are the newest passage at each position. Text is by far the widest column
 are made on ids and names, and the text is joined to the winners last.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -241,6 +243,21 @@ def transcripts_of(sources: Sources, passages: DataFrame, listings: DataFrame) -
     )
 
 
+def sharing_texts(sources: Sources, choices: Sequence[Transcripts]) -> list[Transcripts]:
+    """Give several choices among the passages of the ``sources`` the same texts, partitioned alike.
+
+    A query over all their Statement nodes then shuffles each text once, and joins them where they lie.
+    """
+    ids = reduce(DataFrame.union, (choice.passages.select(COMPONENT) for choice in choices))
+    count, bitmaps = ids.agg(F.count("*"), bitmap_count(COMPONENT)).first()
+    components = sources["transcript_component"].withColumnRenamed("transcriptcomponentid", COMPONENT)
+    texts = components.select(COMPONENT, "componenttext")
+    if count >= MIN_FILTERED_PASSAGES and allows_broadcasts(sources.spark):
+        texts = filtered_by(texts, ids, count, bitmaps)
+    partitions = tasks_for(texts, count)
+    return [replace(choice, texts=texts, extent=None, partitions=partitions) for choice in choices]
+
+
 def texts_of(sources: Sources, passages: DataFrame) -> DataFrame:
     """Return the texts of a few scattered ``passages``, and of hardly any others."""
     texts = sources["transcript_component"].select("transcriptcomponentid", "componenttext")
