@@ -75,7 +75,7 @@ def upload_statement_feed(
     its number of ``calls`` and its ``outcome``: created, updated, unchanged, or untouched by the delivery.
     """
     run = Run.open(spark, source_dir, warehouse_dir)
-    outcomes, _ = _merge_statements(run)
+    outcomes = _merge_statements(run, _admitted_lines(run))
     nodes, edges = run.warehouse.graph(["Statement", "WAS_GIVEN_AT"]).values()
     calls = edges.groupBy(F.col("src").alias(COMPONENT)).agg(F.count("*").alias("calls"))
     return (
@@ -94,31 +94,43 @@ def upload_deliveries(spark: SparkSession, source_dir: str, warehouse_dir: str |
     those ``waited`` for it, and how many are now ``linked`` in the stored graph.
     """
     run = Run.open(spark, source_dir, warehouse_dir)
-    warehouse = run.warehouse
-    _, edges = _merge_statements(run)
-    asked = materialize(edges.dropna().distinct())
+    warehouse, lines = run.warehouse, _admitted_lines(run)
+    # The calls enter only their master here. The statements do not see them until they have nodes.
+    asked, *_ = together(
+        spark,
+        lambda: materialize(_edges_of(lines).dropna().distinct()),
+        lambda: _merge_statements(run, lines),
+        lambda: append_call_feed(spark, source_dir, warehouse.root),
+    )
     waited = warehouse.waiting_edges.lookup(asked)
-    append_call_feed(spark, source_dir, warehouse.root)
     store_master_graph(run)
     linked = warehouse.graph_table("WAS_GIVEN_AT").lookup(asked).distinct()
     counted = counts_by("dst", {"statements": asked, "waited": waited, "linked": linked})
     return counted.withColumnRenamed("dst", "keydevid")
 
 
-def _merge_statements(run: Run) -> tuple[DataFrame, DataFrame]:
-    """Merge the delivered statements. Return the outcome of each, and the edges that their lines ask for."""
+def _admitted_lines(run: Run) -> DataFrame:
+    """Return the delivered statements that may enter the graph, while making sure that there is one."""
     spark, warehouse = run.spark, run.warehouse
     parsed = parse_statements(run.sources["statement_feed"])
     valid, _ = together(
         spark, lambda: admit_statements(warehouse, materialize(parsed)), lambda: ensure_transcript_graph(run)
     )
-    lines, nodes = without_deleted_calls(warehouse, valid), warehouse.graph_table("Statement")
+    return without_deleted_calls(warehouse, valid)
+
+
+def _merge_statements(run: Run, lines: DataFrame) -> DataFrame:
+    """Merge the delivered statements and their edges, and return the outcome of each statement."""
+    nodes = run.warehouse.graph_table("Statement")
     delivered = as_statement_nodes(keep_first(lines, [COMPONENT], [F.desc("line_no")]))
     compared = materialize(_with_outcome(delivered, nodes.lookup(lines)))
     nodes.upsert(compared.where(F.col("outcome") != "unchanged"))
-    edges = lines.select(COMPONENT, "keydevid").toDF("src", "dst")
-    link_or_wait(warehouse, edges)
-    return compared.select(COMPONENT, "outcome"), edges
+    link_or_wait(run.warehouse, _edges_of(lines))
+    return compared.select(COMPONENT, "outcome")
+
+
+def _edges_of(lines: DataFrame) -> DataFrame:
+    return lines.select(COMPONENT, "keydevid").toDF("src", "dst")
 
 
 def _with_outcome(delivered: DataFrame, stored: DataFrame) -> DataFrame:

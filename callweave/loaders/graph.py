@@ -67,10 +67,9 @@ def merge_edges(warehouse: Warehouse, edges: Graph, tasks: int | None = None) ->
     """Add the edges that are new and run between stored nodes. So many ``tasks`` drop the repeated ones."""
 
     def merge(kind: str) -> None:
-        table, new = warehouse.graph_table(kind), edges[kind]
-        # The new edges are read three times, and participations come from ranking all statements.
-        if table.exists() or kind == "PARTICIPATED_IN":
-            new = materialize(table.absent(new))
+        table = warehouse.graph_table(kind)
+        # After a first load, the new edges are read several times to find the nodes that they name.
+        new = materialize(table.absent(edges[kind])) if table.exists() else edges[kind]
         new = between_stored_nodes(warehouse, kind, new)
         table.append(spread_over(new, tasks, *table.key).distinct())
 
@@ -196,14 +195,16 @@ def between_stored_nodes(warehouse: Warehouse, kind: str, edges: DataFrame) -> D
     """Keep the edges of which both ends are stored. Only about the keys that they name are shuffled.
 
     Statements are by far the most nodes, so their ids are checked against bitmaps where they fit those.
+    The first edges of a type name nearly all nodes, so they are checked against all keys.
     """
+    first_load = not warehouse.has_graph([kind])
 
     def named_nodes(side: str) -> tuple[str, DataFrame, bool]:
         label = ends_of(kind)[side]
         table = warehouse.graph_table(label)
-        keys = node_keys(table.candidates(edges.select(side).toDF(*table.key)), side)
+        keys = node_keys(table.keys(None if first_load else edges.select(side).toDF(*table.key)), side)
         many = label == "Statement" and not files.fit_a_broadcast(warehouse.spark, table.folders())
-        return side, keys, many and fit_bitmaps(keys, side)
+        return side, keys, many and (first_load or fit_bitmaps(edges, side)) and fit_bitmaps(keys, side)
 
     kept = edges
     for side, keys, markable in for_each(warehouse.spark, named_nodes, ["src", "dst"]):

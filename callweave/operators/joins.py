@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callweave.operators.bitmaps import MAX_BITMAPS, bitmap_count, bitmaps_of, marked_in
-from callweave.operators.ranking import Order, keep_first
+from callweave.operators.ranking import Order, keep_first_within
 from callweave.storage.scratch import Measured, materialize
 
 DEFAULT_SALTS = 8
@@ -93,7 +93,7 @@ def run_join(rows: DataFrame, others: DataFrame, column: str, tasks: int | None
 
 def first_in_runs(rows: DataFrame, column: str, order: Order, tasks: int | None = None) -> DataFrame:
     """Keep the first row of each id, partitioned so that ``run_join`` need not shuffle them again."""
-    return keep_first(shuffled(_with_run(rows, column), tasks, _RUN), [_RUN, column], order)
+    return keep_first_within(shuffled(_with_run(rows, column), tasks, _RUN), [_RUN], column, order)
 
 
 def lies_in_runs(rows: DataFrame, column: str) -> bool:

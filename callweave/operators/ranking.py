@@ -26,3 +26,13 @@ def top_k(rows: DataFrame, group: Sequence[str], order: Order, k: int, rank: str
 def keep_first(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     """Keep the first row of each group. Null is a group value like any other."""
     return top_k(rows, group, order, 1, "_rank").drop("_rank")
+
+
+def keep_first_within(rows: DataFrame, block: Sequence[str], column: str, order: Order) -> DataFrame:
+    """Do as ``keep_first`` by ``block`` and ``column``, for rows that are partitioned by bounded blocks.
+
+    Spark sets up a window for every group. Where most groups are a single row, one per block is cheaper.
+    """
+    window = Window.partitionBy(*block).orderBy(column, *sort_keys(order))
+    repeated = (F.row_number().over(window) > 1) & F.lag(column).over(window).eqNullSafe(F.col(column))
+    return rows.withColumn("_repeated", repeated).where(~F.col("_repeated")).drop("_repeated")

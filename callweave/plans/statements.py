@@ -28,7 +28,7 @@ from callweave.operators.joins import (
     tasks_for,
     within_range_of,
 )
-from callweave.operators.ranking import keep_first
+from callweave.operators.ranking import keep_first, keep_first_within
 from callweave.operators.stacking import stack
 from callweave.plans.calls import listings_from
 from callweave.session import allows_broadcasts, together
@@ -214,10 +214,17 @@ def choose_by_version(passages: DataFrame, speakers: DataFrame, versions: DataFr
     winners, tasks = counted.rows, tasks_for(passages, counted.measures["statements"])
 
     candidates = reduced_to(spoken, winners.select("transcriptid"))
-    first = keep_first(shuffled(candidates, tasks, *part), [*part, POSITION], [COMPONENT])
-    newest = first.join(winners, part).where(F.col("won").bitwiseAND(bit) != 0)
+    first = keep_first_within(shuffled(candidates, tasks, *part), part, POSITION, [COMPONENT])
+    # A version may win under several calls of a company. Each of its passages stays with the lowest.
+    calls = Window.partitionBy(*part, "companyid").orderBy(F.asc_nulls_last("keydevid"))
+    lower = F.bit_or("won").over(calls.rowsBetween(Window.unboundedPreceding, -1))
+    higher = F.collect_list("won").over(calls.rowsBetween(1, Window.unboundedFollowing))
+    kept = F.col("won").bitwiseAND(F.bitwise_not(F.zeroifnull(lower)))
+    holders = shuffled(winners, tasks, *part).withColumns({"kept": kept, "higher": higher})
+    copies = F.size(F.filter("higher", lambda mask: mask.bitwiseAND(bit) != 0)).cast("bigint") + 1
+    newest = first.join(holders, part).where(F.col("kept").bitwiseAND(bit) != 0).withColumn("copies", copies)
     named = first_in_runs(with_ids_of(speakers, candidates, COMPONENT), COMPONENT, SPEAKER, tasks)
-    statements = run_join(_once_per_company(newest, "stretch"), named, COMPONENT)
+    statements = run_join(newest, named, COMPONENT)
     return statements.select(*_STATEMENT, *SPEAKER, "keydevid", "copies")
 
 

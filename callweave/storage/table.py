@@ -106,6 +106,16 @@ class Table:
         small = files.fit_a_broadcast(self.spark, self.folders())
         return self.read() if small else reduced_to(self.read(), values)
 
+    def keys(self, near: DataFrame | None = None) -> DataFrame:
+        """Return the stored keys, or at least those in ``near``. A key that was upserted may come again.
+
+        An upsert removes no key, so this spares working out which rows it has displaced.
+        """
+        writes = self._current_writes()
+        keys = (self._scan(writes) if writes else self.read()).select(self.key)
+        whole = near is None or files.fit_a_broadcast(self.spark, self.folders())
+        return keys if whole else reduced_to(keys, near)
+
     def delete(self, rows: DataFrame) -> None:
         """Remove the stored rows that share a key with ``rows``, rewriting only the files that hold one.
 
